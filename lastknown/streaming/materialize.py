@@ -1,0 +1,126 @@
+"""Keep latest-value tables up to date from decoded records or from raw messages."""
+
+from collections.abc import Mapping
+from urllib.parse import quote
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import LongType, StringType, StructType
+
+from lastknown.functions.avro_schema import assess
+from lastknown.functions.columns import APPENDED_AT, LOG_ORDER, OFFSET, PARTITION, SENSOR_ID
+from lastknown.functions.evolution import widened
+from lastknown.operators.messages import (
+    MESSAGE_IDENTITY,
+    PAYLOAD,
+    REASON,
+    TOPIC,
+    VALUE_SUFFIX,
+    MessageDecoder,
+    reject_null_ids,
+)
+from lastknown.session import cached, stacked
+from lastknown.sources.folders import Folder, Journal
+from lastknown.sources.latest_table import LatestTable, table_name
+from lastknown.sources.registry import SchemaRegistry
+from lastknown.sources.tables import Batch, DistinctTable
+from lastknown.streaming.runner import start_job
+
+QUARANTINE_COLUMNS = (
+    f"{TOPIC} string, {PARTITION} int, {OFFSET} bigint, {APPENDED_AT} timestamp_ntz, {REASON} string, {PAYLOAD} binary"
+)
+
+
+def message_quarantine(folder: Folder) -> DistinctTable:
+    """The table of messages that could not feed a latest-value table, each with its reason and its bytes."""
+    return DistinctTable(folder / "quarantine", StructType.fromDDL(QUARANTINE_COLUMNS), MESSAGE_IDENTITY, APPENDED_AT)
+
+
+def upsert_messages(
+    tables: Mapping[str, LatestTable],
+    quarantine: DistinctTable,
+    registry: SchemaRegistry,
+    messages: DataFrame,
+    batch: Batch,
+) -> None:
+    """Decode a batch once, and put each message either into its topic's table or into the quarantine.
+
+    The registry is asked for every batch, so a version registered while the job runs is understood at once.
+    """
+    decoder = MessageDecoder(registry.versions(), [name for table in tables.values() for name in table.schema.names])
+    kept = [*MESSAGE_IDENTITY, APPENDED_AT, PAYLOAD]
+    with cached(decoder.decode(messages.select(*kept))) as decoded:
+        homeless = decoded.where(~F.col(TOPIC).isin(*tables))
+        rejected = [homeless.withColumn(REASON, F.coalesce(REASON, F.lit("no_table")))]
+        for topic, table in tables.items():
+            readings = reject_null_ids(decoder.typed(decoded.where(F.col(TOPIC) == topic), table.schema))
+            table.upsert(readings.where(F.col(REASON).isNull()), batch)
+            rejected.append(readings.where(F.col(REASON).isNotNull()))
+        quarantine.append(stacked(rows.select(*kept, REASON) for rows in rejected), batch)
+
+
+class TopicFanout:
+    """One latest-value table per topic, all fed by one stream that mixes the topics' raw messages.
+
+    A topic gets its table when it first appears, with the columns of its newest schema at that time.
+    """
+
+    def __init__(self, messages: DataFrame, folder: Folder, registry: SchemaRegistry):
+        self.quarantine = message_quarantine(folder)
+        self._messages = messages
+        self._folder = folder
+        self._registry = registry
+        self._versions = Journal(folder / "schema_versions", {})
+        self._tables: dict[str, LatestTable] = {}
+
+    def start(self) -> StreamingQuery:
+        return start_job(self._messages, self._folder, self._on_batch)
+
+    def tables(self) -> dict[str, LatestTable]:
+        for topic, version in self._versions.latest()[1].items():
+            if topic not in self._tables:
+                schema = widened(self._registry.get(topic, version).reading_schema())
+                self._tables[topic] = LatestTable(self._folder / table_name(quote(topic, safe="")), schema)
+        return dict(self._tables)
+
+    def _on_batch(self, messages: DataFrame, batch: Batch) -> None:
+        newest = {each.subject: each for each in self._registry.versions()}
+        subjects = messages.select(F.concat(TOPIC, F.lit(VALUE_SUFFIX)).alias("subject")).distinct()
+        present = {
+            subject.removesuffix(VALUE_SUFFIX): newest[subject]
+            for (subject,) in subjects.where(F.col("subject").isin(*newest)).collect()
+        }
+        fit = {topic: each.schema_version for topic, each in present.items() if assess(each.avro_schema).verdict == "ok"}
+        number, known = self._versions.latest()
+        if fit.keys() - known.keys():
+            self._versions.publish(number + 1, fit | known)
+        tables = {topic: table for topic, table in self.tables().items() if topic in present}
+        upsert_messages(tables, self.quarantine, self._registry, messages, batch)
+
+
+class ValidatedLatest:
+    """A latest-value table of plausible readings only, which counts each sensor's ``rejected`` records.
+
+    ``fault`` gives the reason to reject a record, or null. Rejected records go to the quarantine, each once.
+    """
+
+    def __init__(self, records: DataFrame, folder: Folder, fault: Column):
+        counted = StructType([*records.schema]).add("rejected", LongType())
+        explained = StructType([*records.schema]).add(REASON, StringType())
+        self.table = LatestTable(folder, counted, tallies={"rejected": F.sum})
+        self.quarantine = DistinctTable(folder / "quarantine", explained, LOG_ORDER, APPENDED_AT)
+        self._records = records.withColumn(REASON, fault)
+
+    def start(self) -> StreamingQuery:
+        return start_job(self._records, self.table.folder, self._on_batch)
+
+    def _on_batch(self, records: DataFrame, batch: Batch) -> None:
+        if self.quarantine.has(batch):
+            return
+        # The quarantine commits last, so a batch that is repeated after a failure finds the same records new.
+        rejects = self.quarantine.stage(self.quarantine.unseen(records.where(F.col(REASON).isNotNull())))
+        counts = self.quarantine.scan([rejects]).select(SENSOR_ID, *LOG_ORDER, F.lit(1).alias("rejected"))
+        accepted = records.where(F.col(REASON).isNull()).withColumn("rejected", F.lit(0))
+        self.table.upsert(stacked([accepted, counts]), batch)
+        self.quarantine.add(rejects, batch)
