@@ -10,7 +10,7 @@ from dataclasses import replace
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lastknown.functions.columns import APPENDED_AT, LOG_ORDER, SENSOR_ID, columns
+from lastknown.functions.columns import APPENDED_AT, LOG_ORDER, SENSOR_ID, column, columns
 from lastknown.operators.projection import identified
 from lastknown.operators.timeline import Running, Timeline, highest
 from lastknown.session import stacked
@@ -33,21 +33,21 @@ def as_of(
 
     ``identity`` names the one or two integer columns that tell questions apart.
     """
-
-    def placed(time: str, is_question: bool, numbers: Sequence[str]) -> list[Column]:
-        ties = [F.col(name).cast("bigint").alias(f"_tie_{number}") for number, name in enumerate(numbers)]
-        return [F.col(time).alias("_time"), F.lit(is_question == sees_same_instant).alias("_goes_last"), *ties]
-
-    inputs = {name: f"_measure_{number}" for number, name in enumerate(measures)}
-    records = identified(log).select(
-        SENSOR_ID,
-        *placed(APPENDED_AT, False, LOG_ORDER),
-        *(measure.value.alias(inputs[name]) for name, measure in measures.items()),
+    # A question takes the place of a record: its time as ``appended_at``, and its identity as the position.
+    renamed = {name: f"_asked_{name}" for name in questions.columns}
+    renamed |= {SENSOR_ID: SENSOR_ID, asked_at: APPENDED_AT, **dict(zip(identity, LOG_ORDER))}
+    asked = questions.select(*(column(name).alias(renamed[name]) for name in questions.columns))
+    both = stacked(
+        [
+            asked.withColumn("_goes_last", F.lit(sees_same_instant)),
+            identified(log).withColumn("_goes_last", F.lit(not sees_same_instant)),
+        ]
     )
-    both = stacked([questions.select("*", *placed(asked_at, True, identity)), records])
+    is_question = F.col("_goes_last") == sees_same_instant
+    over_records = {name: replace(each, value=F.when(~is_question, each.value)) for name, each in measures.items()}
     return (
-        Timeline.of(both, [SENSOR_ID], ["_time", "_goes_last", "_tie_0", "_tie_1"])
-        .running({inputs[name]: replace(measure, value=F.col(inputs[name])) for name, measure in measures.items()})
-        .rows.where(F.col("_goes_last") == sees_same_instant)
-        .select(*columns(questions.columns), *(F.col(inputs[name]).alias(name) for name in measures))
+        Timeline.of(both, [SENSOR_ID], [APPENDED_AT, "_goes_last", *LOG_ORDER])
+        .running(over_records)
+        .rows.where(is_question)
+        .select(*(column(renamed[name]).alias(name) for name in questions.columns), *columns(measures))
     )

@@ -14,7 +14,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from lastknown.functions.columns import LOG_ORDER, SENSOR_ID, last_non_null
+from lastknown.functions.columns import LOG_ORDER, SENSOR_ID, any_of, differs, last_non_null
 from lastknown.operators.projection import drop_copies, identified
 from lastknown.session import shuffle_width
 
@@ -26,6 +26,7 @@ SAMPLES_PER_STRETCH = 16
 # Stretches grow beyond their usual size rather than beyond this number, which bounds the sample and both broadcasts.
 MAX_STRETCHES = 200_000
 
+_IS_CUT = "_is_cut"
 _STRETCH = "_stretch"
 
 
@@ -73,49 +74,54 @@ class Timeline:
     order: Sequence[str]
     has_copies: bool
     has_cuts: bool
+    is_sorted: bool = False
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], has_copies: bool = True) -> Timeline:
         """Count and sample the rows now, to learn where to cut."""
         cuts = _sample_cuts(rows, keys, order)
         if cuts is None:
-            return cls(rows.withColumn(_STRETCH, F.lit(None).cast("int")), keys, order, has_copies, False)
+            return cls(rows, keys, order, has_copies, has_cuts=False)
         if has_copies and cuts.fall_within_copies:
             rows, has_copies = drop_copies(rows, [*keys, *order]), False
-        return cls(_number_stretches(rows, keys, order, cuts), keys, order, has_copies, True)
+        return cls(_number_stretches(rows, keys, order, cuts), keys, order, has_copies, has_cuts=True)
 
     @property
     def rows(self) -> DataFrame:
-        return self.cut_rows.drop(_STRETCH)
+        return self.cut_rows.drop(_IS_CUT, _STRETCH)
 
     def running(self, measures: Mapping[str, Running]) -> Timeline:
-        """Add or replace one column per measure. Successive calls share one shuffle of the rows."""
+        """Add or replace one column per measure. Successive calls share one shuffle and one sort of the rows."""
         if self.has_copies and not all(each.ignores_copies for each in measures.values()):
             return self.running({}).running(measures)
 
-        window = Window.partitionBy(*self.keys, _STRETCH).orderBy(*self.order)
+        stretch = [*self.keys, _IS_CUT, _STRETCH] if self.has_cuts else self.keys
+        window = Window.partitionBy(*stretch).orderBy(*self.order)
         own = {
             f"_own_{number}": each.accumulate(each.value).over(_up_to(window, each.last_row))
             for number, each in enumerate(measures.values())
         }
-        place = F.struct(*self.order)
-        is_copy = F.lag(place).over(window).eqNullSafe(place) if self.has_copies else F.lit(False)
-        rows = self.cut_rows.withColumns({**own, "_is_copy": is_copy}).where(~F.col("_is_copy"))
+        is_new = any_of(differs(F.lag(name).over(window), F.col(name)) for name in self.order)
+        rows = self.cut_rows
+        if not self.is_sorted:
+            # The window would do this too, but only after widening each row by the values of all measures.
+            rows = rows.repartition(*stretch).sortWithinPartitions(*stretch, *self.order)
+        rows = rows.withColumns({**own, "_is_new": is_new if self.has_copies else F.lit(True)}).where("_is_new")
 
         earlier = [f"_earlier_{number}" for number in range(len(measures))]
         if self.has_cuts and measures:
-            starts = self._totals_before(dict(zip(earlier, measures.values())))
-            rows = rows.join(F.broadcast(starts), [*self.keys, _STRETCH], "left")
+            rows = _attach(rows, self._totals_before(dict(zip(earlier, measures.values()))), [*self.keys, _STRETCH])
         results = {
             name: each.continue_from(F.col(within), F.col(before) if self.has_cuts else F.lit(None))
             for (name, each), within, before in zip(measures.items(), own, earlier)
         }
-        return replace(self, cut_rows=rows.withColumns(results).drop("_is_copy", *own, *earlier), has_copies=False)
+        rows = rows.withColumns(results).drop("_is_new", *own, *earlier)
+        return replace(self, cut_rows=rows, has_copies=False, is_sorted=True)
 
     def _totals_before(self, measures: Mapping[str, Running]) -> DataFrame:
         """One row per stretch of a cut key, with each measure over all the stretches before it."""
         totals = (
-            self.cut_rows.where(F.col(_STRETCH).isNotNull())
+            self.cut_rows.where(_IS_CUT)
             .groupBy(*self.keys, _STRETCH)
             .agg(*(each.summarize(each.value, F.struct(*self.order)).alias(name) for name, each in measures.items()))
         )
@@ -175,11 +181,18 @@ def _sample_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
 
 
 def _number_stretches(rows: DataFrame, keys: Sequence[str], order: Sequence[str], cuts: _Cuts) -> DataFrame:
-    """Add each row's stretch by binary search in its key's cuts. It is null for keys that are not cut."""
-    rows = rows.join(F.broadcast(cuts.by_key), list(keys), "left")
-    rows = rows.withColumn(_STRETCH, F.when(F.col("_cuts").isNotNull(), 0))
+    """Add each row's stretch, the number of its key's cuts at or before it, by binary search."""
+    rows = _attach(rows, cuts.by_key, keys).withColumns({_IS_CUT: F.col("_cuts").isNotNull(), _STRETCH: F.lit(0)})
+    place, stretch = F.struct(*order), F.col(_STRETCH)
     for bit in reversed(range(cuts.most_per_key.bit_length())):
-        further = F.col(_STRETCH) + (1 << bit)
-        reached = F.get("_cuts", further - 1) <= F.struct(*order)
-        rows = rows.withColumn(_STRETCH, F.when(reached, further).otherwise(F.col(_STRETCH)))
-    return rows.drop("_cuts")
+        further = stretch + (1 << bit)
+        rows = rows.withColumn(_STRETCH, F.when(F.get("_cuts", further - 1) <= place, further).otherwise(stretch))
+    # Exploding hides the steps from the optimizer, which would inline them into an expression of exponential size.
+    return rows.withColumn(_STRETCH, F.explode(F.array(stretch))).drop("_cuts")
+
+
+def _attach(rows: DataFrame, per_stretch: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Left join a frame of at most about ``MAX_STRETCHES`` entries. A null key is a key like any other."""
+    renamed = {name: f"_attached_{name}" for name in keys}
+    matches = [F.col(name).eqNullSafe(F.col(other)) for name, other in renamed.items()]
+    return rows.join(F.broadcast(per_stretch.withColumnsRenamed(renamed)), matches, "left").drop(*renamed.values())

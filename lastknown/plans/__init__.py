@@ -4,8 +4,26 @@ A job that stores something does so in a new folder under ``spark.checkpoint.dir
 Where SQL can state a job's result, a ``.sql`` file of the job's name lies beside it, in DuckDB's dialect.
 """
 
+import inspect
+from collections.abc import Callable
+from importlib import import_module
 from pathlib import Path
 
+from pyspark.sql import DataFrame, SparkSession
+
+AREAS = "lifecycle topics messages latest lookups upkeep history live audits fleet learning".split()
+
+
+def all_jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """Every ready-made job by name: the public functions of each area's ``jobs`` module."""
+    modules = [import_module(f"{__name__}.{area}.jobs") for area in AREAS]
+    return {
+        name: job
+        for module in modules
+        for name, job in vars(module).items()
+        if inspect.isfunction(job) and job.__module__ == module.__name__ and not name.startswith("_")
+    }
+
 
 def sql_definitions() -> dict[str, str]:
     """The SQL statement of each job that has one, over views named like the tables."""

@@ -8,7 +8,7 @@ from lastknown.functions.columns import SENSOR_ID, SENT_AT
 from lastknown.manager import SensorTypes
 from lastknown.operators import lookups
 from lastknown.operators.lookups import REQUEST_ID, REQUESTED_AT, SENSOR_TYPE
-from lastknown.plans.lifecycle.jobs import add_decoded_topics, new_sensor_types
+from lastknown.plans.managers import add_decoded_topics, new_sensor_types
 from lastknown.session import stacked
 from lastknown.sources.dataset import CARGO, DRONES, REQUESTS, WEATHER, Dataset
 from lastknown.sources.folders import work_folder

@@ -1,7 +1,8 @@
 -- Each drone's latest values among its plausible records, and the number of the others.
 WITH judged AS (
     SELECT DISTINCT *,
-           coalesce(latitude BETWEEN -90 AND 90, true) AND coalesce(longitude BETWEEN -180 AND 180, true)
+           coalesce(isfinite(latitude) AND latitude BETWEEN -90 AND 90, true)
+           AND coalesce(isfinite(longitude) AND longitude BETWEEN -180 AND 180, true)
            AND coalesce(isfinite(altitude), true) AS accepted
     FROM drone_locations
 )

@@ -14,6 +14,16 @@ from pyspark.sql.types import StructType
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
+def session_builder() -> SparkSession.Builder:
+    """Settings that suit the jobs. They run in any session, so none of these is required."""
+    return (
+        SparkSession.builder.appName("lastknown")
+        .config("spark.ui.enabled", "false")
+        # Recording the Python call site of every column expression costs more than planning a small batch.
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
+    )
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors reach. Only a single-machine session may leave it unnamed."""
     context = spark.sparkContext

@@ -260,4 +260,5 @@ class DistinctTable(StoredTable):
         return distinct.join(stored, [distinct[name].eqNullSafe(stored[name]) for name in self._identity], "left_anti")
 
     def stage(self, rows: DataFrame, *split_by: str) -> Segment:
-        return super().stage(rows.withColumn("_day", self._day).sortWithinPartitions("_day"), *split_by)
+        dated = rows if "_day" in rows.columns else rows.withColumn("_day", self._day)
+        return super().stage(dated.sortWithinPartitions("_day"), *split_by)

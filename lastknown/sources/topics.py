@@ -90,7 +90,7 @@ class AvroTopic:
         return self._write(assign_positions(readings, order_by, end.next_offsets, has_copies), end)
 
     def append_placed(self, records: DataFrame) -> int:
-        """Add records under the positions that they have already, and return the number of the append."""
+        """Add records under their own positions, which must follow the topic's, and return the append's number."""
         return self._write(records, self._end())
 
     def read(self) -> DataFrame:
@@ -162,11 +162,10 @@ class _End(NamedTuple):
     history: str | None
 
 
-def _offsets_after(records: DataFrame, at_least: Sequence[int]) -> list[int]:
-    """The next offset of every partition. This fetches one row per partition."""
-    ends = dict(records.groupBy(PARTITION).agg(F.max(OFFSET) + 1).collect())
-    known = dict(enumerate(at_least))
-    return [max(ends.get(number, 0), known.get(number, 0)) for number in range(max([*ends, *known]) + 1)]
+def _offsets_after(records: DataFrame, before: Sequence[int]) -> list[int]:
+    """The next offset of every partition once ``records`` are in the topic. This fetches one row per partition."""
+    ends = dict(enumerate(before)) | dict(records.groupBy(PARTITION).agg(F.max(OFFSET) + 1).collect())
+    return [ends.get(number, 0) for number in range(max(ends) + 1)]
 
 
 class Topics:

@@ -30,6 +30,8 @@ def rows_of(rows: DataFrame | Iterable) -> list[tuple]:
 def sql_over(data_dir: str) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB with one view per table of a data folder."""
     connection = duckdb.connect()
+    # Parquet's minimum and maximum leave out NaN, so range conditions must not be decided from them.
+    connection.execute("SET disabled_optimizers = 'statistics_propagation,filter_pushdown'")
     for path in Path(data_dir).glob("*.parquet"):
         connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(path.stem)
     return connection
