@@ -7,7 +7,7 @@ import threading
 from collections.abc import Callable, Mapping
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import ExitStack
-from functools import partial
+from functools import cached_property, partial
 from typing import NamedTuple
 
 from pyspark import inheritable_thread_target
@@ -17,13 +17,14 @@ from pyspark.sql.types import StructType
 
 from lastknown.errors import AlreadyExists, UnexpectedJobs, UnknownType
 from lastknown.functions.columns import LOG_ORDER, columns
-from lastknown.functions.evolution import widened
+from lastknown.operators.latest import latest_by_offset
 from lastknown.sources.folders import Folder, Journal, OwnFolder
 from lastknown.sources.latest_table import LatestTable, table_name
+from lastknown.sources.tables import DistinctTable
 from lastknown.sources.topics import Topics, check_name
 from lastknown.streaming.materialize import message_quarantine, upsert_messages
 from lastknown.streaming.named import NamedStream
-from lastknown.streaming.runner import jobs_of, start_job
+from lastknown.streaming.runner import AT_ONCE, jobs_of, start_job
 
 logger = logging.getLogger(__name__)
 
@@ -43,20 +44,22 @@ class Description(NamedTuple):
 class _SensorType:
     """The stream, the table and the job of one type."""
 
-    def __init__(self, topics: Topics, stream: NamedStream, folder: Folder):
+    def __init__(self, stream: NamedStream, folder: Folder):
         self.stream = stream
-        self.table = LatestTable(folder, widened(stream.schema) if stream.log.is_encoded else stream.schema)
-        self.quarantine = message_quarantine(folder)
+        self.table = LatestTable(folder, stream.schema)
         self.query: StreamingQuery | None = None
-        self._registry = topics.registry
+
+    @cached_property
+    def quarantine(self) -> DistinctTable:
+        return message_quarantine(self.table.folder)
 
     def start(self, interval: str) -> None:
         records, on_batch = self.stream.records(), self.table.upsert
         if self.stream.log.is_encoded:
-            on_batch = partial(upsert_messages, {self.stream.topic: self.table}, self.quarantine, self._registry)
+            on_batch = partial(upsert_messages, {self.stream.topic: self.table}, self.quarantine, self.stream.registry)
         else:
             records = records.select(*LOG_ORDER, *columns(self.table.schema.names))
-        self.query = start_job(records, self.table.folder, on_batch, interval=interval)
+        self.query = start_job(records, self.table.folder, on_batch, interval)
 
     def stop(self) -> None:
         if self.query:
@@ -71,12 +74,13 @@ class SensorTypes:
     ``resume`` the jobs. ``interval`` is the shortest time between two batches of a job.
     """
 
-    def __init__(self, folder: Folder, topics: Topics, interval: str = "0 seconds"):
+    def __init__(self, folder: Folder, topics: Topics, interval: str = AT_ONCE):
         self.folder = folder
         self.topics = topics
         self._interval = interval
         self._registrations = Journal(folder / "registrations", {})
         self._open_types: dict[str, _SensorType] = {}
+        self._own_folders: dict[str, OwnFolder] = {}
         self._lock = threading.RLock()
 
     def names(self) -> list[str]:
@@ -96,12 +100,13 @@ class SensorTypes:
                 raise AlreadyExists(f"the sensor type {name} is registered already")
             stream = undo.enter_context(NamedStream(self.topics, name, topic, schema_version))
             folder = undo.enter_context((self.folder / "tables").fresh(table_name(name)))
-            added = _SensorType(self.topics, stream, folder)
+            added = _SensorType(stream, folder)
             undo.callback(added.stop)
             added.start(self._interval)
             entry = {"topic": topic, "schema_version": stream.version.schema_version, "folder": folder.name}
             self._registrations.publish(number + 1, {**registered, name: entry})
             self._open_types[name] = added
+            self._own_folders[folder.name] = folder
             undo.pop_all()
 
     def remove(self, name: str) -> None:
@@ -119,8 +124,8 @@ class SensorTypes:
             number, registered = self._registrations.latest()
             self._registrations.publish(number + 1, {key: entry for key, entry in registered.items() if key != name})
             del self._open_types[name]
-            if isinstance(folder, OwnFolder):
-                folder.remove()
+            if own_folder := self._own_folders.pop(folder.name, None):
+                own_folder.remove()
             else:
                 logger.warning("Removed the sensor type %s. Its files in %s can be deleted.", name, folder.path)
             removed.stream.drop()
@@ -129,7 +134,7 @@ class SensorTypes:
         """Wait until the table holds all that its topic holds now. A failure of the job is raised here."""
         with self._lock:
             opened = self._open(name)
-            if opened.query is None:
+            if opened.query is None or not (opened.query.isActive or opened.query.exception()):
                 opened.start(self._interval)
             query = opened.query
         query.processAllAvailable()
@@ -156,6 +161,14 @@ class SensorTypes:
         """Like ``lookup``, but fetches the row."""
         return self.lookup(name, sensor_id).collect()
 
+    def readings(self, name: str) -> DataFrame:
+        """The type's readings as a stream from the oldest on, for further jobs."""
+        return self._open(name).stream.readings()
+
+    def changes(self, name: str) -> DataFrame:
+        """A stream that, written in update mode, gives the full current row of every sensor that a batch touches."""
+        return latest_by_offset(self.readings(name), self.table(name).values)
+
     def rejected_messages(self, name: str) -> DataFrame:
         """The raw messages that could not feed the type's table, with their positions and reasons."""
         return self._open(name).quarantine.read()
@@ -192,7 +205,7 @@ class SensorTypes:
                 if not (entry := self._registrations.latest()[1].get(name)):
                     raise UnknownType(f"no sensor type {name!r} is registered")
                 stream = NamedStream(self.topics, name, entry["topic"], entry["schema_version"])
-                self._open_types[name] = _SensorType(self.topics, stream, self.folder / "tables" / entry["folder"])
+                self._open_types[name] = _SensorType(stream, self.folder / "tables" / entry["folder"])
             return self._open_types[name]
 
 

@@ -54,7 +54,8 @@ def _examples(log: DataFrame) -> DataFrame:
     probes = F.filter("probe_temps", lambda celsius: celsius.between(low, high))
     probe_mean = F.try_divide(F.aggregate(probes, F.lit(0.0), lambda so_far, celsius: so_far + celsius), F.size(probes))
     records = identified(log).withColumn("probe_mean", probe_mean)
-    latest = {f"prior_{name}": latest_seen(F.col(name)) for name in ("battery_pct", "alarm", "probe_mean", "serviced_on")}
+    reported = ("battery_pct", "alarm", "probe_mean", "serviced_on")
+    latest = {f"prior_{name}": latest_seen(F.col(name)) for name in reported}
 
     flagged = records.where(F.col("alarm").isNotNull()).select(*LOG_ORDER, SENSOR_ID, APPENDED_AT, "alarm")
     measures = {**latest, "last_seen_on": highest(F.col(APPENDED_AT).cast("date"))}

@@ -15,6 +15,7 @@ from lastknown.operators.nearest import LATITUDE, LONGITUDE, placed
 from lastknown.session import checkpointed, small_frame
 from lastknown.sources.folders import Folder
 
+CENTRE_COLUMNS = "cluster_no int, centre_x double, centre_y double, centre_z double"
 MAX_STEPS = 100
 
 # Learning ends when no centre is further than this from the mean of its members.
@@ -33,8 +34,7 @@ def learn_regions(table: DataFrame, regions: int, folder: Folder) -> DataFrame:
     points = checkpointed(placed(table).withColumns(on_unit_sphere).select(SENSOR_ID, *AXES))
     centres = [] if points.isEmpty() else _fill_empty_regions(points, _k_means(points, regions), regions)
     numbered = [(number, *centre) for number, centre in enumerate(centres)]
-    stored = small_frame(table.sparkSession, numbered, "cluster_no int, centre_x double, centre_y double, centre_z double")
-    stored.coalesce(1).write.parquet((folder / "centres").path)
+    small_frame(table.sparkSession, numbered, CENTRE_COLUMNS).coalesce(1).write.parquet((folder / "centres").path)
     return assign_regions(points, centres).drop(*AXES)
 
 

@@ -1,20 +1,20 @@
 """Reports on who writes to a log, and on how far its latest values can be trusted."""
 
 import string
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lastknown.functions.clock import SECOND, elapsed
 from lastknown.functions.columns import APPENDED_AT, LOG_ORDER, OFFSET, PARTITION, SENSOR_ID, SENT_AT, column
-from lastknown.operators.latest import latest_state
+from lastknown.operators.latest import POSITIONS, latest_state
 from lastknown.operators.lookups import SENSOR_TYPE, by_type
-from lastknown.operators.offsets import offset_words
+from lastknown.operators.offsets import offset_bit, offset_words
 from lastknown.operators.projection import identified, value_columns
 from lastknown.operators.skew import salted_join
 from lastknown.operators.timeline import highest, in_log_order
-from lastknown.session import checkpointed
+from lastknown.session import checkpointed, stacked
 
 
 def sensor_activity(log: DataFrame) -> DataFrame:
@@ -77,23 +77,29 @@ def split_sensors(log: DataFrame) -> DataFrame:
 
 def column_coverage(log: DataFrame) -> DataFrame:
     """Per value column, the records and sensors that fill it, and the sensors that carry it from an older record."""
-    values = value_columns(log.schema)
-    flags = {f"_filled_{number}": column(name).isNotNull() for number, name in enumerate(values)}
-    counts = {f"_count{flag}": F.col(flag).cast("int") for flag in flags} | {"_records": F.lit(1)}
-    records = identified(log).withColumns(flags).select(SENSOR_ID, *LOG_ORDER, *flags).distinct()
-    sensors = latest_state(records.withColumns(counts), list(flags), tallies=dict.fromkeys(counts, F.sum))
-    per_column = [
-        F.struct(
-            F.lit(name).alias("column_name"),
-            F.zeroifnull(F.sum("_records")).alias("records"),
-            F.zeroifnull(F.sum(count)).alias("filled_records"),
-            F.count("*").alias("sensors"),
-            F.count_if(F.col(count) > 0).alias("filled_sensors"),
-            F.count_if((F.col(count) > 0) & ~F.col(filled_in_last)).alias("carried_sensors"),
-        )
-        for name, filled_in_last, count in zip(values, flags, counts)
-    ]
-    return sensors.agg(F.array(*per_column).alias("columns")).select(F.inline("columns"))
+    flags = {name: f"_filled_{number}" for number, name in enumerate(value_columns(log.schema))}
+    marks = {flag: F.when(column(name).isNotNull(), True) for name, flag in flags.items()} | {"_any": F.lit(True)}
+    records = identified(log).withColumns(marks)
+
+    def per_column(rows: DataFrame, counts: Callable[[str], dict[str, Column]]) -> DataFrame:
+        entries = [
+            F.struct(F.lit(name).alias("column_name"), *(count.alias(label) for label, count in counts(flag).items()))
+            for name, flag in flags.items()
+        ]
+        return rows.agg(F.array(*entries).alias("entries")).select(F.inline("entries"))
+
+    def record_counts(flag: str) -> dict[str, Column]:
+        return {"records": F.sum(F.bit_count("_bits")), "filled_records": F.sum(F.bit_count(flag))}
+
+    def sensor_counts(flag: str) -> dict[str, Column]:
+        is_carried = F.col(POSITIONS)[flag] < F.col(POSITIONS)["_any"]
+        return {"sensors": F.count("*"), "filled_sensors": F.count(flag), "carried_sensors": F.count_if(is_carried)}
+
+    # Records are counted without their sensors, and sensors without dropping copies, so neither shuffles the log.
+    filled_bits = [F.bit_or(F.when(F.col(flag), offset_bit())).alias(flag) for flag in flags.values()]
+    words, sensors = offset_words(records, [PARTITION], *filled_bits), latest_state(records, list(marks))
+    halves = stacked([per_column(words, record_counts), per_column(sensors, sensor_counts)])
+    return halves.groupBy("column_name").agg(*(F.zeroifnull(F.sum(name)).alias(name) for name in halves.columns[1:]))
 
 
 def sensor_directory(logs: Mapping[str, DataFrame]) -> DataFrame:

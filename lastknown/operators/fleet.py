@@ -26,5 +26,9 @@ def grid_counts(table: DataFrame) -> DataFrame:
     return (
         placed(table)
         .groupBy(*(F.floor(name).cast("int").alias(f"cell_{name}") for name in (LATITUDE, LONGITUDE)))
-        .agg(F.count("*").alias("drones"), F.count(flying_at).alias("airborne"), F.avg(flying_at).alias("mean_altitude"))
+        .agg(
+            F.count("*").alias("drones"),
+            F.count(flying_at).alias("airborne"),
+            F.avg(flying_at).alias("mean_altitude"),
+        )
     )

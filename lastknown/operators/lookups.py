@@ -31,7 +31,8 @@ def answer(requests: DataFrame, table: DataFrame, keys: Sequence[str] = (SENSOR_
 
 def route(requests: DataFrame, tables: Mapping[str, DataFrame]) -> DataFrame:
     """Answer each request from its own type's table. A bad request gets an ``outcome`` like any other."""
-    outcome = F.when(F.col("found"), "found").when(F.col(SENSOR_TYPE).isin(*tables), "no_rows").otherwise("unknown_type")
+    type_is_served = F.col(SENSOR_TYPE).isin(*tables)
+    outcome = F.when(F.col("found"), "found").when(type_is_served, "no_rows").otherwise("unknown_type")
     answers = answer(requests, by_type(tables), [SENSOR_TYPE, SENSOR_ID])
     return answers.withColumn("found", outcome).withColumnRenamed("found", "outcome")
 
@@ -41,7 +42,8 @@ def answer_as_of(requests: DataFrame, log: DataFrame) -> DataFrame:
     values = value_columns(log.schema)
     measures = {"found": highest(F.lit(True)), **{name: latest_seen(column(name)) for name in values}}
     answers = as_of(requests, [REQUEST_ID], REQUESTED_AT, log, measures, sees_same_instant=True)
-    return answers.withColumns({"found": F.col("found").isNotNull(), **{name: column(name)["value"] for name in values}})
+    latest = {name: column(name)["value"] for name in values}
+    return answers.withColumns({"found": F.col("found").isNotNull(), **latest})
 
 
 def hit_rates(requests: DataFrame, logs: Mapping[str, DataFrame]) -> DataFrame:

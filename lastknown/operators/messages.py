@@ -23,6 +23,7 @@ from lastknown.session import small_frame
 
 TOPIC = "topic"
 PAYLOAD = "payload"
+READING = "reading"
 REASON = "reason"
 SCHEMA_VERSION = "schema_version"
 VALUE_SUFFIX = "-value"
@@ -48,8 +49,18 @@ class SchemaVersion:
         if verdict != "ok":
             raise UnfitSchema(f"version {self.schema_version} of {self.subject} fits no sensor type: {verdict}")
         fields = read_schema(self.avro_schema).spark_type()
+        names = [name.lower() for name in (*fields.names, *LOG_ORDER)]
+        if len(set(names)) < len(names):
+            raise UnfitSchema(f"the fields of {self.subject} must differ from each other and from {LOG_ORDER}")
         return T.StructType([*ID_ONLY, *(field for field in fields if not is_sensor_id(field.name))])
 
+    def fits_a_sensor_type(self) -> bool:
+        try:
+            self.reading_schema()
+        except UnfitSchema:
+            return False
+        return True
+
 
 def describe_schemas(versions: DataFrame) -> DataFrame:
     """Each topic's newest value schema: its ID field, its value fields, and whether it can become a sensor type."""
@@ -83,7 +94,7 @@ def encode_messages(readings: DataFrame, version: SchemaVersion, keep: Sequence[
 
 
 def decode_messages(messages: DataFrame, registry: Sequence[SchemaVersion], fields: T.StructType) -> DataFrame:
-    """Every message with its ``schema_version``, the wanted fields, and a ``reason`` if it is unusable.
+    """Every message with its ``schema_version``, the wanted fields as ``reading``, and a ``reason`` if unusable.
 
     A message is decoded under the schema it was written with. Its fields match the wanted ones by name, ignoring
     case and order, and one that it lacks is null. The reasons are ``null_payload``, ``bad_header``,
@@ -96,7 +107,7 @@ def decode_messages(messages: DataFrame, registry: Sequence[SchemaVersion], fiel
 
 def reject_null_ids(decoded: DataFrame) -> DataFrame:
     """Give sound messages that name no sensor the reason ``null_id``, since they cannot feed a table either."""
-    return decoded.withColumn(REASON, F.coalesce(REASON, F.when(F.col(SENSOR_ID).isNull(), "null_id")))
+    return decoded.withColumn(REASON, F.coalesce(REASON, F.when(F.col(READING)[SENSOR_ID].isNull(), "null_id")))
 
 
 def version_rollout(decoded: DataFrame) -> DataFrame:
@@ -107,7 +118,7 @@ def version_rollout(decoded: DataFrame) -> DataFrame:
     records = (
         reject_null_ids(decoded)
         .where(F.col(REASON).isNull())
-        .select(*keys, *LOG_ORDER, APPENDED_AT)
+        .select(TOPIC, SCHEMA_VERSION, *LOG_ORDER, APPENDED_AT, f"{READING}.{SENSOR_ID}")
         .distinct()
         .withColumns({"records": F.lit(1), "first_seen": seen_at, "last_seen": seen_at})
     )
@@ -173,7 +184,7 @@ class MessageDecoder:
             values.append(F.coalesce(*choices.values(), F.lit(None).cast(field.dataType)).alias(field.name))
             conflicts += [F.col(slot).isNotNull() & value.isNull() for slot, value in choices.items()]
         reason = F.coalesce(REASON, F.when(any_of(conflicts), "type_conflict"))
-        return decoded.withColumn(REASON, reason).select("*", *values).drop(*self._slots.values())
+        return decoded.withColumns({REASON: reason, READING: F.struct(*values)}).drop(*self._slots.values())
 
     def _add_writer(self, schema_id: int, schema: AvroType) -> None:
         written = schema.spark_type()

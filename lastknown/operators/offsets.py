@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lastknown.functions.columns import OFFSET, PARTITION, column, home_partition
@@ -27,11 +27,17 @@ def assign_positions(
     return numbered.withColumn(OFFSET, F.col(OFFSET) + starts[F.col(PARTITION)])
 
 
-def offset_words(log: DataFrame, keys: Sequence[str], *aggregates) -> DataFrame:
-    """The offsets of each key as bits of 64-bit words: ``_bits`` of ``_word``. Repeated offsets set one bit."""
-    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.col(OFFSET).bitwiseAND(63).cast("int"))
+def offset_words(log: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
+    """The offsets of each key as bits of 64-bit words: ``_bits`` of ``_word``. Repeated offsets set one bit.
+
+    Counting bits gives the number of distinct records, for as little as one shuffled row in 64.
+    """
     words = log.groupBy(*keys, F.shiftright(OFFSET, WORD_BITS).alias("_word"))
-    return words.agg(F.bit_or(bit).alias("_bits"), *aggregates)
+    return words.agg(F.bit_or(offset_bit()).alias("_bits"), *aggregates)
+
+
+def offset_bit() -> Column:
+    return F.call_function("shiftleft", F.lit(1).cast("bigint"), F.col(OFFSET).bitwiseAND(63).cast("int"))
 
 
 def count_records(log: DataFrame) -> DataFrame:

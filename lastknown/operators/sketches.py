@@ -63,5 +63,8 @@ def delay_quantiles(logs: Mapping[str, DataFrame], percents: tuple[int, ...] = (
     return (
         by_type({name: rows.distinct() for name, rows in delays.items()})
         .groupBy(SENSOR_TYPE, APPENDED_ON)
-        .agg(F.count("*").alias("records"), *(quantiles[i].alias(f"p{percent}_ms") for i, percent in enumerate(percents)))
+        .agg(
+            F.count("*").alias("records"),
+            *(quantiles[index].alias(f"p{percent}_ms") for index, percent in enumerate(percents)),
+        )
     )

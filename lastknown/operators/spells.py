@@ -36,7 +36,7 @@ def join_spells(spells: DataFrame, gap: timedelta, tallies: Tallies | None = Non
 
 
 def pauses(spells: DataFrame, gap: timedelta, now: Column) -> DataFrame:
-    """The pauses longer than ``gap``, from ``silent_since`` to ``resumed_at``, which is null if one lasts to ``now``."""
+    """The pauses longer than ``gap``, from ``silent_since`` to ``resumed_at``, or to ``now`` where that is null."""
     return spells.select(
         SENSOR_ID,
         _active_until(Window.currentRow).alias("silent_since"),

@@ -32,7 +32,7 @@ def bulk_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer all requests for drones at once from the stored table."""
     data = Dataset(spark, data_dir)
     log = data.read(DRONES)
-    table = LatestTable(work_folder(spark, table_name(DRONES)), log.schema)
+    table = LatestTable.for_log(work_folder(spark, table_name(DRONES)), log)
     table.upsert(log)
     answers = lookups.answer(data.requests_for(DRONES).drop(REQUESTED_AT), table.read())
     return answers.select(REQUEST_ID, SENSOR_ID, "found", *table.values)
@@ -85,7 +85,7 @@ def lookup_during_catch_up(spark: SparkSession, data_dir: str, waves: int = 3) -
                 topic.release()
             is_due = F.coalesce(F.col(REQUESTED_AT) < complete_before, F.lit(True))
             state = [F.lit(version).alias("table_version"), complete_before.alias("complete_before")]
-            due = lookups.answer(waiting.where(is_due), rows).select(REQUEST_ID, SENSOR_ID, *state, "found", *table.values)
-            answers.append(saved(due, folder.fresh("answers")))
+            shown = [REQUEST_ID, SENSOR_ID, *state, "found", *table.values]
+            answers.append(saved(lookups.answer(waiting.where(is_due), rows).select(shown), folder.fresh("answers")))
             waiting = waiting.where(~is_due)
     return stacked(answers)

@@ -12,7 +12,9 @@ from lastknown.operators.messages import (
     ID_ONLY,
     MESSAGE_IDENTITY,
     PAYLOAD,
+    READING,
     REASON,
+    SCHEMA_VERSION,
     TOPIC,
     decode_messages,
     describe_schemas,
@@ -31,7 +33,7 @@ from lastknown.streaming.runner import run_to_end
 logger = logging.getLogger(__name__)
 
 METER_COLUMNS = "sensorID string, energy_wh bigint, voltage double, circuit int, tariff string, relay_closed boolean"
-DOOR_COLUMNS = "is_open boolean, battery_mv int"
+ALL_COLUMNS = f"{METER_COLUMNS}, is_open boolean, battery_mv int"
 
 
 def describe_topic_schemas(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,11 +51,12 @@ def avro_decode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decode each usable meter and door message under the schema it was written with, and log how many were not."""
     data = Dataset(spark, data_dir)
     messages = drop_copies(data.read(MESSAGES).select(TOPIC, PARTITION, OFFSET, PAYLOAD), MESSAGE_IDENTITY)
-    decoded = decode_messages(messages, data.registry.versions(), StructType.fromDDL(f"{METER_COLUMNS}, {DOOR_COLUMNS}"))
+    decoded = decode_messages(messages, data.registry.versions(), StructType.fromDDL(ALL_COLUMNS))
     counts = Observation()
     counted = decoded.observe(counts, F.count("*").alias("records"), F.count(REASON).alias("unusable"))
     folder = work_folder(spark, "avro_decode")
-    readings = saved(counted.where(F.col(REASON).isNull()).drop(PAYLOAD, REASON), folder / "readings")
+    usable = counted.where(F.col(REASON).isNull()).select(TOPIC, PARTITION, OFFSET, SCHEMA_VERSION, f"{READING}.*")
+    readings = saved(usable, folder / "readings")
     folder.publish_json("metrics.json", counts.get)
     logger.info("Decoded messages into %s: %s", folder.path, counts.get)
     return readings
@@ -70,7 +73,7 @@ def message_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def schema_version_rollout(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show how many sensors still write each schema version, to judge when a type should be rebuilt."""
+    """Show how many sensors still write each schema version, to decide when a type should be rebuilt."""
     data = Dataset(spark, data_dir)
     messages = data.read(MESSAGES).select(*MESSAGE_IDENTITY, APPENDED_AT, PAYLOAD)
     return version_rollout(decode_messages(messages, data.registry.versions(), ID_ONLY))
@@ -79,7 +82,7 @@ def schema_version_rollout(spark: SparkSession, data_dir: str) -> DataFrame:
 def add_sensor_type_from_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Maintain the meters' table from raw messages of several schema versions, and return it once caught up."""
     folder = work_folder(spark, "add_sensor_type_from_messages")
-    with SensorTypes(folder, Dataset(spark, data_dir).topics(folder)) as types:
+    with SensorTypes(folder, Dataset(spark, data_dir).raw_topics(folder)) as types:
         types.add(METERS, METERS)
         types.catch_up(METERS)
         return types.table(METERS).read()
@@ -89,7 +92,7 @@ def schema_change_rebuild(spark: SparkSession, data_dir: str, old_version: int =
     """Build the meters' table under an old schema, then remove and add it to get the newest columns. Return both."""
     folder = work_folder(spark, "schema_change_rebuild")
     builds = []
-    with SensorTypes(folder, Dataset(spark, data_dir).topics(folder)) as types:
+    with SensorTypes(folder, Dataset(spark, data_dir).raw_topics(folder)) as types:
         for build_no, schema_version in enumerate([old_version, None], start=1):
             types.add(METERS, METERS, schema_version)
             types.catch_up(METERS)
@@ -108,6 +111,6 @@ def topic_fanout_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Dataset(spark, data_dir)
     fanout = TopicFanout(data.stream(MESSAGES), work_folder(spark, "topic_fanout_stream"), data.registry)
     run_to_end(fanout.start())
-    result = empty_frame(spark, StructType.fromDDL(f"{TOPIC} string, {METER_COLUMNS}, {DOOR_COLUMNS}")).drop("circuit")
+    result = empty_frame(spark, StructType.fromDDL(f"{TOPIC} string, {ALL_COLUMNS}")).drop("circuit")
     tables = [table.read().withColumn(TOPIC, F.lit(topic)) for topic, table in fanout.tables().items()]
     return stacked([result, *(conform(table, result.schema) for table in tables)])

@@ -32,7 +32,7 @@ def incremental_state(spark: SparkSession, data_dir: str, stopped_on: date = dat
     with Replay(log, [stopped_on]) as topic:
         for stage in ("stopped", "resumed"):
             topic.release()
-            table = LatestTable(folder, log.schema)
+            table = LatestTable.for_log(folder, log)
             run_to_end(start_job(topic.stream().drop(APPENDED_AT), folder, table.upsert))
             moments.append(table.read().select(F.lit(stage).alias("stage"), "*"))
     return stacked(moments)
@@ -46,7 +46,7 @@ def materialize_table(
     Returns the stored table, with the first and last batch that held a record of each station.
     """
     log = Dataset(spark, data_dir).read(WEATHER).drop(SENT_AT)
-    table = LatestTable(work_folder(spark, table_name(WEATHER)), log.schema)
+    table = LatestTable.for_log(work_folder(spark, table_name(WEATHER)), log)
     planned_failure = f"recovery drill: stopping between writing and committing batch {failing_batch}"
 
     def upsert_until_failure(records: DataFrame, batch: Batch) -> None:
@@ -77,12 +77,12 @@ def emit_changes_stream(spark: SparkSession, data_dir: str, cuts: Sequence[date]
 def backfill_then_stream(
     spark: SparkSession, data_dir: str, backfill_until: date = date(2025, 3, 21), stream_from: date = date(2025, 3, 18)
 ) -> DataFrame:
-    """Build the cargo table in one batch run, hand it over to a stream that overlaps it, and say who saw each sensor."""
+    """Build the cargo table in one batch run, hand it over to an overlapping stream, and say which saw each sensor."""
     data = Dataset(spark, data_dir)
     wanted = [*LOG_ORDER, SENSOR_ID, "load_kg", "serviced_on", "battery_pct", "alarm"]
     history = data.read(CARGO).where(F.col(APPENDED_AT) < moment(backfill_until)).select(wanted)
     recent = data.stream(CARGO).where(F.col(APPENDED_AT) >= moment(stream_from)).select(wanted)
-    table = LatestTable(work_folder(spark, table_name(CARGO)), history.schema)
+    table = LatestTable.for_log(work_folder(spark, table_name(CARGO)), history)
     table.upsert(history)
     run_to_end(start_job(recent, table.folder, table.upsert))
     seen_by = F.when(F.col(LAST_BATCH) == BACKFILL, "backfill").when(F.col(FIRST_BATCH) == BACKFILL, "both")
@@ -93,7 +93,7 @@ def history_backfill_merge(spark: SparkSession, data_dir: str, live_from: date =
     """Merge an archive of older drone records into the live table, and say what that did to each sensor."""
     log = Dataset(spark, data_dir).read(DRONES)
     is_live = F.col(APPENDED_AT) >= moment(live_from)
-    table = LatestTable(work_folder(spark, table_name(DRONES)), log.schema)
+    table = LatestTable.for_log(work_folder(spark, table_name(DRONES)), log)
     table.upsert(log.where(is_live))
     before = table.read()
     table.upsert(log.where(~is_live))

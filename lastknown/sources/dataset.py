@@ -1,5 +1,6 @@
 """A folder of exported sensor data, laid out as the ready-made jobs expect it."""
 
+from dataclasses import replace
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -33,9 +34,10 @@ class Dataset:
 
     def __init__(self, spark: SparkSession, path: str):
         self._folder = Folder(spark, path)
+        self._logs: dict[str, ParquetLog] = {}
 
     def log(self, table: str) -> ParquetLog:
-        return ParquetLog(self._folder / f"{table}.parquet", is_encoded=table == MESSAGES)
+        return self._logs.setdefault(table, ParquetLog(self._folder / f"{table}.parquet", is_encoded=table == MESSAGES))
 
     def read(self, table: str) -> DataFrame:
         """A table, with its ID column spelled ``sensorID``."""
@@ -55,7 +57,10 @@ class Dataset:
         return SchemaRegistry(self.log(SCHEMAS).folder)
 
     def topics(self, folder: Folder) -> Topics:
-        """The data set's topics by name. Any other topic lives in ``folder``."""
-        decoded = {name: self.log(name) for name in DECODED_TOPICS}
-        raw = {name: ParquetLog(self.log(MESSAGES).folder, True, F.col(TOPIC) == name) for name in (METERS, DOORS)}
-        return Topics(folder, self.registry, decoded | raw)
+        """The decoded topics by name. Any other topic lives in ``folder``."""
+        return Topics(folder, self.registry, {name: self.log(name) for name in DECODED_TOPICS})
+
+    def raw_topics(self, folder: Folder) -> Topics:
+        """The topics of raw messages by name. Any other topic lives in ``folder``."""
+        logs = {name: replace(self.log(MESSAGES), only=F.col(TOPIC) == name) for name in (METERS, DOORS)}
+        return Topics(folder, self.registry, logs)

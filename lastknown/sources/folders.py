@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import json
 import uuid
+from bisect import bisect_left
+from collections.abc import Callable
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -39,6 +41,10 @@ class Folder:
         files, path = self._hadoop()
         return files.isFile(path)
 
+    def is_local(self) -> bool:
+        files, _ = self._hadoop()
+        return files.getUri().getScheme() == "file"
+
     def create(self) -> None:
         files, path = self._hadoop()
         files.mkdirs(path)
@@ -49,6 +55,13 @@ class Folder:
         found = [entry.getPath().getName() for entry in files.listStatus(path)] if files.exists(path) else []
         return sorted(name for name in found if not name.startswith(("_", ".")))
 
+    def first_missing(self, name_of: Callable[[int], str], start: int) -> int:
+        """The end of a run of numbered entries that has no holes. A few probes find it, however long the run is."""
+        step = 1
+        while (self / name_of(start + step - 1)).exists():
+            start, step = start + step, step * 2
+        return start + bisect_left(range(start, start + step - 1), True, key=lambda n: not (self / name_of(n)).exists())
+
     def size(self) -> int:
         """The bytes of all files in and below the folder."""
         files, path = self._hadoop()
@@ -117,9 +130,7 @@ class Journal:
     def latest(self) -> tuple[int, Any]:
         """The highest version and its document. Version 0 is the initial document."""
         known, document = self._known
-        version = known or max((int(name.removesuffix(".json")) for name in self._folder.names()), default=0)
-        while (self._folder / self._name(version + 1)).exists():
-            version += 1
+        version = self._folder.first_missing(self._name, known + 1) - 1
         if version > known:
             document = self._folder.read_json(self._name(version))
             self._known = (version, document)

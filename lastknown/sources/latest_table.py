@@ -1,5 +1,7 @@
 """The stored latest-value table of a sensor type."""
 
+from __future__ import annotations
+
 from collections.abc import Sequence
 from functools import partial
 
@@ -9,7 +11,7 @@ from pyspark.sql.types import IntegerType, LongType, StructField, StructType
 
 from lastknown.functions.columns import OFFSET, PARTITION, SENSOR_ID
 from lastknown.operators.latest import POSITIONS, Tallies, latest_state, merge_states
-from lastknown.operators.projection import identified, value_columns
+from lastknown.operators.projection import id_first, identified
 from lastknown.sources.folders import Folder
 from lastknown.sources.tables import Batch, SensorTable
 
@@ -39,12 +41,19 @@ class LatestTable:
         self.folder = folder
         self.keys = keys
         self.tallies = {**(tallies or {}), FIRST_BATCH: F.min, LAST_BATCH: F.max}
-        self.values = [name for name in value_columns(schema) if name not in keys and name not in self.tallies]
+        self.values = [name for name in schema.names if name not in keys and name not in self.tallies]
         self.schema = StructType([schema[name] for name in (*keys, *self.values, *(tallies or {}))])
         stored = StructType([*self.schema]).add(FIRST_BATCH, IntegerType()).add(LAST_BATCH, IntegerType())
         stored.add(POSITIONS, StructType([StructField(name, _POSITION) for name in self.values]))
         self.store = SensorTable(folder, stored, partial(merge_states, keys=keys, tallies=self.tallies))
 
+    @classmethod
+    def for_log(
+        cls, folder: Folder, log: DataFrame, keys: Sequence[str] = (SENSOR_ID,), tallies: Tallies | None = None
+    ) -> LatestTable:
+        """The table for the value columns of a log."""
+        return cls(folder, id_first(log).schema, keys, tallies)
+
     def upsert(self, records: DataFrame, batch: Batch | None = None) -> None:
         """Insert new sensors and update known ones. Readers see all of it or none."""
         self.store.append(self.states_of(records, batch), batch)

@@ -8,6 +8,7 @@ from typing import Protocol
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
+from pyspark.sql.types import StructType
 
 from lastknown.functions.columns import APPENDED_AT, OFFSET, PARTITION
 from lastknown.operators.messages import PAYLOAD, TOPIC
@@ -48,7 +49,7 @@ class ParquetLog:
     only: Column | None = None
 
     @cached_property
-    def _schema(self):
+    def _schema(self) -> StructType:
         return self.folder.spark.read.parquet(self.folder.path).schema
 
     def read(self) -> DataFrame:

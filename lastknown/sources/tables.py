@@ -248,16 +248,16 @@ class DistinctTable(StoredTable):
         if not self.has(batch):
             self.add(self.stage(self.unseen(rows)), batch)
 
-    def unseen(self, rows: DataFrame) -> DataFrame:
-        """One copy of each row that is not in the table yet."""
-        distinct = drop_copies(rows, self._identity)
+    def unseen(self, rows: DataFrame, with_copies: bool = False) -> DataFrame:
+        """The rows that are not in the table yet, each once unless the caller drops the copies itself."""
+        arrived = rows if with_copies else drop_copies(rows, self._identity)
         if not (segments := self.segments()):
-            return distinct
+            return arrived
         stored = self.scan(segments)
         days = [row[0] for row in rows.select(self._day).distinct().take(self.MAX_LISTED_DAYS + 1)]
         if len(days) <= self.MAX_LISTED_DAYS and None not in days:
             stored = stored.where(F.col("_day").isin(days))
-        return distinct.join(stored, [distinct[name].eqNullSafe(stored[name]) for name in self._identity], "left_anti")
+        return arrived.join(stored, [arrived[name].eqNullSafe(stored[name]) for name in self._identity], "left_anti")
 
     def stage(self, rows: DataFrame, *split_by: str) -> Segment:
         dated = rows if "_day" in rows.columns else rows.withColumn("_day", self._day)

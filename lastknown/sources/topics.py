@@ -65,7 +65,11 @@ class AvroTopic:
         self._records = folder / "records"
         stored = read_schema(version.avro_schema).spec
         taken = {name.lower() for name in self.schema.names}
-        envelope = [{"name": n, "type": ["null", kind], "default": None} for n, kind in ENVELOPE.items() if n not in taken]
+        envelope = [
+            {"name": name, "type": ["null", kind], "default": None}
+            for name, kind in ENVELOPE.items()
+            if name not in taken
+        ]
         self._avro_schema = json.dumps({**stored, "fields": [*stored["fields"], *envelope]})
         self._file_schema = read_schema(self._avro_schema).spark_type()
 
@@ -74,7 +78,7 @@ class AvroTopic:
 
         The topic has at least as many partitions as its history needs.
         """
-        if self._records.names():
+        if self._appends():
             raise AlreadyExists(f"there is a topic in {self.folder.path} already")
         starts = _offsets_after(history.read(), [0] * partitions) if history else [0] * partitions
         self._publish(self.folder.fresh("draft"), _End(0, starts, history and history.folder.path))
@@ -91,10 +95,12 @@ class AvroTopic:
 
     def append_placed(self, records: DataFrame) -> int:
         """Add records under their own positions, which must follow the topic's, and return the append's number."""
-        return self._write(records, self._end())
+        # Ranges keep every task from writing a small file into every partition.
+        in_order = records.repartitionByRange(PARTITION, OFFSET).sortWithinPartitions(PARTITION, OFFSET)
+        return self._write(in_order, self._end())
 
     def read(self) -> DataFrame:
-        records = self._load(range(len(self._records.names()))).drop(SOURCE_PARTITION, SOURCE_OFFSET)
+        records = self._load(range(self._appends())).drop(SOURCE_PARTITION, SOURCE_OFFSET)
         return stacked([records, *(conform(log.read(), self.schema, LOG_COLUMNS) for log in self._history())])
 
     def read_append(self, number: int) -> DataFrame:
@@ -115,9 +121,8 @@ class AvroTopic:
         folders = [self._append_folder(number) for number in appends]
         for folder in folders:
             # Avro readers take a file that is cut short for a complete one, so sizes are checked here.
-            for name, size in folder.read_json(_MANIFEST)["sizes"].items():
-                if (folder / name).size() != size:
-                    raise OSError(f"the files in {(folder / name).path} are not as they were written")
+            if folder.size() - (folder / _MANIFEST).size() != folder.read_json(_MANIFEST)["bytes"]:
+                raise OSError(f"the files in {folder.path} are not as they were written")
         paths = [folder.path for folder in folders]
         return self._typed(self.folder.spark.read.load(paths, basePath=self._records.path, **self._source()))
 
@@ -129,15 +134,18 @@ class AvroTopic:
         path = first.exists() and first.read_json(_MANIFEST)["history"]
         return [ParquetLog(Folder(self.folder.spark, path))] if path else []
 
+    def _appends(self) -> int:
+        return self._records.first_missing(lambda number: self._append_folder(number).name, 0)
+
     def _append_folder(self, number: int) -> Folder:
         return self._records / f"{_APPEND}={number}"
 
     def _end(self) -> _End:
-        appends = len(self._records.names())
+        appends = self._appends()
         if not appends:
             return _End(0, [0] * DEFAULT_PARTITIONS, None)
         last = self._append_folder(appends - 1).read_json(_MANIFEST)
-        ends = _offsets_after(self.read_append(appends - 1), last["starts"]) if last["sizes"] else last["starts"]
+        ends = _offsets_after(self.read_append(appends - 1), last["starts"]) if last["bytes"] else last["starts"]
         return _End(appends, ends, last["history"])
 
     def _write(self, records: DataFrame, end: _End) -> int:
@@ -148,8 +156,7 @@ class AvroTopic:
         return end.next_append
 
     def _publish(self, draft: Folder, end: _End) -> None:
-        sizes = {name: (draft / name).size() for name in draft.names()}
-        draft.publish_json(_MANIFEST, {"starts": end.next_offsets, "history": end.history, "sizes": sizes})
+        draft.publish_json(_MANIFEST, {"starts": end.next_offsets, "history": end.history, "bytes": draft.size()})
         self._records.create()
         draft.publish_as(self._append_folder(end.next_append))
 

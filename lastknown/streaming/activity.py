@@ -22,7 +22,7 @@ from lastknown.operators.spells import ENDED_AT, SPAN, STARTED_AT, join_spells,
 from lastknown.session import cached, empty_frame, stacked
 from lastknown.sources.folders import Folder
 from lastknown.sources.tables import Batch, DistinctTable, SensorTable, StoredTable
-from lastknown.streaming.runner import start_job
+from lastknown.streaming.runner import AT_ONCE, start_job
 
 
 class Flights:
@@ -43,8 +43,8 @@ class Flights:
         positions = self._records.select(*LOG_ORDER).schema
         self._counted = DistinctTable(folder / "counted", positions, LOG_ORDER, APPENDED_AT)
 
-    def start(self) -> StreamingQuery:
-        return start_job(self._records, self._table.folder, self._on_batch)
+    def start(self, interval: str = AT_ONCE) -> StreamingQuery:
+        return start_job(self._records, self._table.folder, self._on_batch, interval)
 
     def read(self) -> DataFrame:
         return self._table.read().select(SENSOR_ID, *SPAN, *self.TALLIES, LATITUDE, LONGITUDE)
@@ -77,8 +77,8 @@ class SilenceAlerts:
         self.alerts = SensorTable(folder, StructType.fromDDL(alerts), close)
         self._seen = SensorTable(folder / "seen", StructType.fromDDL(spans), partial(merge_states, tallies=SPAN))
 
-    def start(self) -> StreamingQuery:
-        return start_job(self._records, self.alerts.folder, self._on_batch)
+    def start(self, interval: str = AT_ONCE) -> StreamingQuery:
+        return start_job(self._records, self.alerts.folder, self._on_batch, interval)
 
     def _on_batch(self, records: DataFrame, batch: Batch) -> None:
         if self._seen.has(batch):
@@ -106,8 +106,8 @@ class ExpiringLatest:
         self._values = value_columns(records.schema)
         self.store = StoredTable(folder, self._spells_of(empty_frame(folder.spark, records.schema)).schema)
 
-    def start(self) -> StreamingQuery:
-        return start_job(self._records, self.store.folder, self._on_batch)
+    def start(self, interval: str = AT_ONCE) -> StreamingQuery:
+        return start_job(self._records, self.store.folder, self._on_batch, interval)
 
     def read(self) -> DataFrame:
         """The living sensors. Records without an ID have a stored row too, because they also tell the time."""

@@ -1,36 +1,40 @@
 """Publish the changelog of a latest-value table as readings arrive."""
 
-import threading
-from collections.abc import Iterator
-from contextlib import contextmanager
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from lastknown.operators.latest import latest_by_offset
 from lastknown.sources.folders import Folder
 from lastknown.sources.tables import Batch, StoredTable
-from lastknown.streaming.runner import start_job
+from lastknown.streaming.runner import AT_ONCE, start_job
 
 BATCH_ID = "batch_id"
 
-_settings_lock = threading.Lock()
+# State that never expires belongs on disk, and a batch should upload only what it changed.
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 
 class Changelog:
     """The full current row of every sensor that a batch touches, whether or not a value changed.
 
-    Each sensor's row is carried from batch to batch in Spark's state store, so a batch reads no stored table.
+    Each sensor's row is carried from batch to batch in Spark's state store, so a batch reads no stored table. The
+    state has one partition per core, unless ``spark.sql.shuffle.partitions`` is set when the job first starts.
     """
 
     def __init__(self, records: DataFrame, folder: Folder):
         self._changes = latest_by_offset(records)
         self.table = StoredTable(folder, _numbered(self._changes, 0).schema)
 
-    def start(self) -> StreamingQuery:
-        with _state_store_defaults(self.table.folder.spark):
-            return start_job(self._changes, self.table.folder, self._on_batch, output_mode="update")
+    def start(self, interval: str = AT_ONCE) -> StreamingQuery:
+        folder = self.table.folder
+        defaults = {**_STATE_ON_DISK, "spark.sql.shuffle.partitions": str(folder.spark.sparkContext.defaultParallelism)}
+        return start_job(self._changes, folder, self._on_batch, interval, output_mode="update", defaults=defaults)
 
     def _on_batch(self, changes: DataFrame, batch: Batch) -> None:
         if self.table.has(batch):
@@ -42,27 +46,3 @@ class Changelog:
 
 def _numbered(changes: DataFrame, number: int) -> DataFrame:
     return changes.select(F.lit(number).alias(BATCH_ID), "*")
-
-
-@contextmanager
-def _state_store_defaults(spark: SparkSession) -> Iterator[None]:
-    """State that never expires belongs on disk, with one store per core. Settings that the user made are kept.
-
-    A job copies the settings as it starts, so the session is left as it was.
-    """
-    defaults = {
-        "spark.sql.streaming.stateStore.providerClass": (
-            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-        ),
-        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-        "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism),
-    }
-    with _settings_lock:
-        missing = {key: value for key, value in defaults.items() if spark.conf.get(key, None) is None}
-        try:
-            for key, value in missing.items():
-                spark.conf.set(key, value)
-            yield
-        finally:
-            for key in missing:
-                spark.conf.unset(key)

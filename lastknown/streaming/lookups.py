@@ -12,7 +12,7 @@ from lastknown.operators.lookups import REQUEST_ID, REQUESTED_AT, SENSOR_TYPE, r
 from lastknown.sources.folders import Folder
 from lastknown.sources.latest_table import LatestTable
 from lastknown.sources.tables import Batch, DistinctTable
-from lastknown.streaming.runner import start_job
+from lastknown.streaming.runner import AT_ONCE, start_job
 
 
 class LookupService:
@@ -28,8 +28,8 @@ class LookupService:
         schema = StructType([*requests.schema, StructField("outcome", StringType()), *values.values()])
         self.answers = DistinctTable(folder, schema, [REQUEST_ID], REQUESTED_AT)
 
-    def start(self) -> StreamingQuery:
-        return start_job(self._requests, self.answers.folder, self._on_batch)
+    def start(self, interval: str = AT_ONCE) -> StreamingQuery:
+        return start_job(self._requests, self.answers.folder, self._on_batch, interval)
 
     def _on_batch(self, requests: DataFrame, batch: Batch) -> None:
         if self.answers.has(batch):
@@ -38,4 +38,5 @@ class LookupService:
             name: table.lookup_all(requests.where(F.col(SENSOR_TYPE) == name)).select(SENSOR_ID, *columns(names))
             for name, (table, names) in self._served.items()
         }
-        self.answers.append(route(requests, rows), batch)
+        answers = route(self.answers.unseen(requests, with_copies=True), rows)
+        self.answers.add(self.answers.stage(answers), batch)

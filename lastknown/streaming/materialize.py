@@ -6,14 +6,14 @@ from urllib.parse import quote
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import LongType, StringType, StructType
+from pyspark.sql.types import StructType
 
-from lastknown.functions.avro_schema import assess
 from lastknown.functions.columns import APPENDED_AT, LOG_ORDER, OFFSET, PARTITION, SENSOR_ID
 from lastknown.functions.evolution import widened
 from lastknown.operators.messages import (
     MESSAGE_IDENTITY,
     PAYLOAD,
+    READING,
     REASON,
     TOPIC,
     VALUE_SUFFIX,
@@ -25,7 +25,7 @@ from lastknown.sources.folders import Folder, Journal
 from lastknown.sources.latest_table import LatestTable, table_name
 from lastknown.sources.registry import SchemaRegistry
 from lastknown.sources.tables import Batch, DistinctTable
-from lastknown.streaming.runner import start_job
+from lastknown.streaming.runner import AT_ONCE, start_job
 
 QUARANTINE_COLUMNS = (
     f"{TOPIC} string, {PARTITION} int, {OFFSET} bigint, {APPENDED_AT} timestamp_ntz, {REASON} string, {PAYLOAD} binary"
@@ -55,7 +55,7 @@ def upsert_messages(
         rejected = [homeless.withColumn(REASON, F.coalesce(REASON, F.lit("no_table")))]
         for topic, table in tables.items():
             readings = reject_null_ids(decoder.typed(decoded.where(F.col(TOPIC) == topic), table.schema))
-            table.upsert(readings.where(F.col(REASON).isNull()), batch)
+            table.upsert(readings.where(F.col(REASON).isNull()).select(*LOG_ORDER, f"{READING}.*"), batch)
             rejected.append(readings.where(F.col(REASON).isNotNull()))
         quarantine.append(stacked(rows.select(*kept, REASON) for rows in rejected), batch)
 
@@ -74,8 +74,8 @@ class TopicFanout:
         self._versions = Journal(folder / "schema_versions", {})
         self._tables: dict[str, LatestTable] = {}
 
-    def start(self) -> StreamingQuery:
-        return start_job(self._messages, self._folder, self._on_batch)
+    def start(self, interval: str = AT_ONCE) -> StreamingQuery:
+        return start_job(self._messages, self._folder, self._on_batch, interval)
 
     def tables(self) -> dict[str, LatestTable]:
         for topic, version in self._versions.latest()[1].items():
@@ -91,10 +91,14 @@ class TopicFanout:
             subject.removesuffix(VALUE_SUFFIX): newest[subject]
             for (subject,) in subjects.where(F.col("subject").isin(*newest)).collect()
         }
-        fit = {topic: each.schema_version for topic, each in present.items() if assess(each.avro_schema).verdict == "ok"}
         number, known = self._versions.latest()
-        if fit.keys() - known.keys():
-            self._versions.publish(number + 1, fit | known)
+        added = {
+            topic: version.schema_version
+            for topic, version in present.items()
+            if topic not in known and version.fits_a_sensor_type()
+        }
+        if added:
+            self._versions.publish(number + 1, known | added)
         tables = {topic: table for topic, table in self.tables().items() if topic in present}
         upsert_messages(tables, self.quarantine, self._registry, messages, batch)
 
@@ -106,14 +110,13 @@ class ValidatedLatest:
     """
 
     def __init__(self, records: DataFrame, folder: Folder, fault: Column):
-        counted = StructType([*records.schema]).add("rejected", LongType())
-        explained = StructType([*records.schema]).add(REASON, StringType())
-        self.table = LatestTable(folder, counted, tallies={"rejected": F.sum})
-        self.quarantine = DistinctTable(folder / "quarantine", explained, LOG_ORDER, APPENDED_AT)
         self._records = records.withColumn(REASON, fault)
+        counted = records.withColumn("rejected", F.lit(0).cast("bigint"))
+        self.table = LatestTable.for_log(folder, counted, tallies={"rejected": F.sum})
+        self.quarantine = DistinctTable(folder / "quarantine", self._records.schema, LOG_ORDER, APPENDED_AT)
 
-    def start(self) -> StreamingQuery:
-        return start_job(self._records, self.table.folder, self._on_batch)
+    def start(self, interval: str = AT_ONCE) -> StreamingQuery:
+        return start_job(self._records, self.table.folder, self._on_batch, interval)
 
     def _on_batch(self, records: DataFrame, batch: Batch) -> None:
         if self.quarantine.has(batch):

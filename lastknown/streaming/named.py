@@ -6,10 +6,13 @@ import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from lastknown.errors import Refused
-from lastknown.functions.columns import LOG_COLUMNS
+from lastknown.functions.columns import APPENDED_AT, LOG_COLUMNS, OFFSET, PARTITION
+from lastknown.functions.evolution import widened
+from lastknown.operators.messages import READING, REASON, decode_messages
 from lastknown.operators.projection import conform, with_sensor_id
 from lastknown.sources.topics import DEFAULT_PARTITIONS, AvroTopic, Topics, check_name
 
@@ -24,13 +27,17 @@ class NamedStream:
     def __init__(self, topics: Topics, name: str, topic: str, schema_version: int | None = None):
         self.view = f"{check_name(name)}_{uuid.uuid4().hex[:8]}"
         self.topic = topic
-        self.version = topics.registry.get(topic, schema_version)
+        self.registry = topics.registry
+        self.version = self.registry.get(topic, schema_version)
         self.schema = self.version.reading_schema()
         self.log = topics.open(topic, self.version.schema_version)
         self._spark = topics.folder.spark
         records = self.log.stream()
-        typed = records if self.log.is_encoded else conform(with_sensor_id(records), self.schema, LOG_COLUMNS)
-        typed.createTempView(self.view)
+        if self.log.is_encoded:
+            self.schema = widened(self.schema)
+        else:
+            records = conform(with_sensor_id(records), self.schema, LOG_COLUMNS)
+        records.createTempView(self.view)
 
     @classmethod
     def create(
@@ -42,8 +49,17 @@ class NamedStream:
         return cls(topics, name, topic)
 
     def records(self) -> DataFrame:
+        """What the view delivers."""
         return self._spark.table(self.view)
 
+    def readings(self) -> DataFrame:
+        """The records with their values. Raw messages are decoded by the versions registered now, or left out."""
+        if not self.log.is_encoded:
+            return self.records()
+        decoded = decode_messages(self.records(), self.registry.versions(), self.schema)
+        kept = [name for name in (PARTITION, OFFSET, APPENDED_AT) if name not in self.schema.names]
+        return decoded.where(F.col(REASON).isNull()).select(*kept, f"{READING}.*")
+
     def insert(self, readings: DataFrame, order_by: Sequence[str]) -> None:
         """Append readings to the topic by column name."""
         if not isinstance(self.log, AvroTopic):

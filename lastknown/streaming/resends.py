@@ -8,7 +8,7 @@ from lastknown.functions.columns import SENSOR_ID, SENT_AT, columns
 from lastknown.operators.projection import value_columns
 from lastknown.sources.folders import Folder
 from lastknown.sources.tables import Batch, DistinctTable, StoredTable
-from lastknown.streaming.runner import start_job
+from lastknown.streaming.runner import AT_ONCE, start_job
 
 
 class UniqueReadings:
@@ -23,8 +23,8 @@ class UniqueReadings:
         self.table = DistinctTable(folder, records.select(columns(self._identity)).schema, self._identity, SENT_AT)
         self.unidentified = StoredTable(folder / "unidentified", records.schema)
 
-    def start(self) -> StreamingQuery:
-        return start_job(self._records, self.table.folder, self._on_batch)
+    def start(self, interval: str = AT_ONCE) -> StreamingQuery:
+        return start_job(self._records, self.table.folder, self._on_batch, interval)
 
     def _on_batch(self, records: DataFrame, batch: Batch) -> None:
         is_identified = F.col(SENSOR_ID).isNotNull() & F.col(SENT_AT).isNotNull()

@@ -1,38 +1,52 @@
 """Starting streaming jobs, and waiting for them."""
 
-from collections.abc import Callable, Iterator
+import threading
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from lastknown.sources.folders import Folder
 from lastknown.sources.tables import Batch
 
 MAIN_JOB = "main"
+AT_ONCE = "0 seconds"
+
+_DEFAULTS = {
+    # Each job runs in a copy of the session. An isolated copy compiles its code and starts its Python workers anew.
+    "spark.sql.artifact.isolation.enabled": "false",
+    # A small batch should not be cached in as many partitions as the largest shuffle needs.
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+}
+
+# Without Hadoop's native library, Spark's usual way of renaming a local file starts several processes.
+_DEFAULTS_FOR_LOCAL_FILES = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+    )
+}
+
+_settings_lock = threading.Lock()
 
 
 def start_job(
     stream: DataFrame,
     folder: Folder,
     on_batch: Callable[[DataFrame, Batch], None],
+    interval: str = AT_ONCE,
     job: str = MAIN_JOB,
-    interval: str = "0 seconds",
     output_mode: str = "append",
+    defaults: Mapping[str, str] | None = None,
 ) -> StreamingQuery:
     """Start a job, or resume it where it stopped, and return without waiting for it.
 
     Its progress is kept in ``folder``, with the tables that it writes. Progress without its tables, or tables
-    without their progress, would make a later run skip records without a word.
+    without their progress, would make a later run skip records without a word. ``interval`` is the shortest time
+    between two batches, and ``defaults`` are Spark settings for this job where the user has made none.
     """
-    return (
-        stream.writeStream.queryName(f"{folder.path}#{job}")
-        .option("checkpointLocation", (folder / "progress" / job).path)
-        .outputMode(output_mode)
-        .trigger(processingTime=interval)
-        .foreachBatch(lambda rows, number: on_batch(rows, Batch(job, number)))
-        .start()
-    )
+    writer = stream.writeStream.outputMode(output_mode).foreachBatch(lambda rows, n: on_batch(rows, Batch(job, n)))
+    return _start(writer, folder, job, interval, defaults or {})
 
 
 def jobs_of(folder: Folder) -> list[str]:
@@ -62,10 +76,29 @@ class FolderSink:
     def __init__(self, stream: DataFrame, folder: Folder):
         self._stream = stream
         self._folder = folder
+        self._rows_path = (folder / "rows").path
 
-    def start(self) -> StreamingQuery:
-        progress = self._folder / "progress" / MAIN_JOB
-        return self._stream.writeStream.start((self._folder / "rows").path, "parquet", checkpointLocation=progress.path)
+    def start(self, interval: str = AT_ONCE) -> StreamingQuery:
+        writer = self._stream.writeStream.format("parquet").option("path", self._rows_path)
+        return _start(writer, self._folder, MAIN_JOB, interval, {})
 
     def read(self) -> DataFrame:
-        return self._folder.spark.read.schema(self._stream.schema).parquet((self._folder / "rows").path)
+        return self._folder.spark.read.schema(self._stream.schema).parquet(self._rows_path)
+
+
+def _start(
+    writer: DataStreamWriter, folder: Folder, job: str, interval: str, defaults: Mapping[str, str]
+) -> StreamingQuery:
+    """A job copies the session's settings as it starts, so the defaults are taken back right afterwards."""
+    writer = writer.queryName(f"{folder.path}#{job}").trigger(processingTime=interval)
+    settings = folder.spark.conf
+    wanted = {**_DEFAULTS, **(_DEFAULTS_FOR_LOCAL_FILES if folder.is_local() else {}), **defaults}
+    with _settings_lock:
+        missing = {key: value for key, value in wanted.items() if settings.get(key, None) is None}
+        try:
+            for key, value in missing.items():
+                settings.set(key, value)
+            return writer.start(checkpointLocation=(folder / "progress" / job).path)
+        finally:
+            for key in missing:
+                settings.unset(key)

@@ -14,7 +14,7 @@ from lastknown.session import stacked
 from lastknown.sources.folders import Folder
 from lastknown.sources.latest_table import LatestTable
 from lastknown.sources.tables import Batch, StoredTable
-from lastknown.streaming.runner import start_job
+from lastknown.streaming.runner import AT_ONCE, start_job
 
 SENSORS = "sensors"
 
@@ -28,10 +28,10 @@ class ClosingValues:
 
     def __init__(self, records: DataFrame, folder: Folder, length: timedelta, period: str):
         self._records = records.withColumn(period, period_start(F.coalesce(SENT_AT, APPENDED_AT), length))
-        self.table = LatestTable(folder, self._records.schema, keys=[SENSOR_ID, period])
+        self.table = LatestTable.for_log(folder, self._records, keys=[SENSOR_ID, period])
 
-    def start(self) -> StreamingQuery:
-        return start_job(self._records, self.table.folder, self.table.upsert)
+    def start(self, interval: str = AT_ONCE) -> StreamingQuery:
+        return start_job(self._records, self.table.folder, self.table.upsert, interval)
 
 
 class GroupTotals:
@@ -46,11 +46,11 @@ class GroupTotals:
         self._group = column(group_by)
         self._sums = {SENSORS: F.lit(1), **sums}
         schema = StructType([records.schema[group_by], *(StructField(name, LongType()) for name in self._sums)])
-        self.table = LatestTable(folder, records.schema)
+        self.table = LatestTable.for_log(folder, records)
         self.totals = StoredTable(folder / "totals", schema)
 
-    def start(self) -> StreamingQuery:
-        return start_job(self._records, self.table.folder, self._on_batch)
+    def start(self, interval: str = AT_ONCE) -> StreamingQuery:
+        return start_job(self._records, self.table.folder, self._on_batch, interval)
 
     def _on_batch(self, records: DataFrame, batch: Batch) -> None:
         store = self.table.store

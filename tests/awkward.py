@@ -52,8 +52,13 @@ def write_tables(target: Path, sample: Path) -> str:
     }
     types = [None, "../x", "weather_readings", "cargo_telemetry", *["drone_locations"] * 4]
     requests = [
-        {"request_id": n, "requested_at": _time(pick), "sensor_type": pick.choice(types), "sensorid": _sensor(pick, "new")}
-        for n in range(300)
+        {
+            "request_id": number,
+            "requested_at": _time(pick),
+            "sensor_type": pick.choice(types),
+            "sensorid": _sensor(pick, "new"),
+        }
+        for number in range(300)
     ]
     tables = {
         "drone_locations": _with_copies(pick, [_reading(pick, drone) | place for place in _places(pick, 600)]),
@@ -114,9 +119,10 @@ def _messages(pick: random.Random, registry: list[dict]):
         for place in _places(pick, 300):
             version = pick.choice(versions)
             schema = json.loads(version["avro_schema"])
+            kinds = {field["name"]: field["type"][1] for field in schema["fields"]}
             value = {
-                field["name"]: _sensor(pick) if field["name"].lower() == "sensorid" else pick.choice(values[field["type"][1]])
-                for field in schema["fields"]
+                name: _sensor(pick) if name.lower() == "sensorid" else pick.choice(values[kind])
+                for name, kind in kinds.items()
             }
             sound = plain_avro.message(version["schema_id"], value, schema)
             at = pick.randrange(len(sound))

@@ -48,6 +48,7 @@ NESTED = record(
     tags=["null", {"type": "map", "values": ["null", record("Tag", text="string")]}],
 )
 LONGS = st.integers(-(2**63), 2**63 - 1)
+TAGS = st.fixed_dictionaries({"text": st.text()})
 NESTED_VALUES = st.fixed_dictionaries(
     {
         "id": optional(st.text()),
@@ -58,7 +59,7 @@ NESTED_VALUES = st.fixed_dictionaries(
         "open": st.booleans(),
         "dump": optional(st.binary(max_size=200)),
         "grid": st.lists(st.lists(optional(LONGS), max_size=3), max_size=3),
-        "tags": optional(st.lists(st.tuples(st.text(), optional(st.fixed_dictionaries({"text": st.text()}))), max_size=3)),
+        "tags": optional(st.lists(st.tuples(st.text(), optional(TAGS)), max_size=3)),
     }
 )
 

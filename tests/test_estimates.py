@@ -144,6 +144,6 @@ def test_alarm_risk_ranks_alarms_above_quiet_readings(spark, folder, sample_data
 def test_the_models_fall_back_on_their_priors_without_any_history(spark, folder, awkward_data):
     data = Dataset(spark, awkward_data)
     risks = predict_alarms(data.read(CARGO), date(2000, 1, 1), folder / "risk")
-    assert rows_of(risks.select(F.round("risk", 6)).distinct()) == [(0.5,)]
+    assert all(row.risk == pytest.approx(0.5) for row in risks.collect())
     estimates = nowcast_temperatures(data.read(WEATHER), date(2000, 1, 1), folder / "nowcast")
     assert all(math.isfinite(row.estimate) for row in estimates.collect())

@@ -54,7 +54,8 @@ def test_answers_during_catch_up_come_from_whole_versions_of_the_table(spark, da
         FROM served s LEFT JOIN drone_locations d
           ON d.sensorid = s.sensorid AND d.appended_at < coalesce(complete_before, 'infinity')
         GROUP BY ALL"""
-    assert connection.sql("SELECT table_version FROM versions ORDER BY complete_before").fetchall() == [(1,), (2,), (3,)]
+    in_order = connection.sql("SELECT table_version FROM versions ORDER BY complete_before")
+    assert in_order.fetchall() == [(1,), (2,), (3,)]
     assert_matches_sql(result, connection.sql(expected))
 
 

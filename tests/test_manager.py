@@ -13,13 +13,14 @@ from lastknown.functions.avro_schema import write_schema
 from lastknown.plans.lifecycle.jobs import apply_type_commands
 from lastknown.session import small_frame
 from lastknown.sources.folders import Journal
-from lastknown.streaming.runner import run_to_end, start_job
+from lastknown.streaming.runner import FolderSink, run_to_end, running, start_job
 from tests import plain_avro
 from tests.compare import rows_of, sql_over
 from tests.logs import DRONE_VALUES, LOG, GrowingLog, at
 from tests.test_avro import record
 
 COLUMNS = f"sensorID string, {DRONE_VALUES}"
+RAW_COLUMNS = "topic string, log_partition int, log_offset bigint, appended_at timestamp_ntz, payload binary"
 KITE = ("kite-1", 51.5, -0.12, 80.0)
 OHARE = ("o'hare", 41.97, -87.9, 12.5)
 
@@ -71,6 +72,17 @@ def test_a_table_follows_its_topic_and_is_rebuilt_from_it_after_removal(spark, t
     assert isinstance(too_late.exception(), UnknownType)
 
 
+def test_changes_are_pushed_as_whole_rows(topics, types):
+    send(topics, KITE, OHARE)
+    types.add("drones", "positions")
+    pushed = []
+    writer = types.changes("drones").writeStream.foreachBatch(lambda rows, _: pushed.append(rows_of(rows)))
+    with running(writer.start(outputMode="update", checkpointLocation=(types.folder / "push").path)) as query:
+        query.processAllAvailable()
+        send(topics, ("kite-1", None, None, 0.0))
+    assert pushed == [rows_of([KITE, OHARE]), [("kite-1", 51.5, -0.12, 0.0)]]
+
+
 def test_an_empty_topic_gives_an_empty_table_and_a_name_is_taken_once(types):
     types.add("drones", "positions")
     with pytest.raises(AlreadyExists):
@@ -90,7 +102,8 @@ def test_unknown_types_are_refused(types, call):
 def test_a_failed_add_leaves_nothing_behind(spark, topics, types, monkeypatch):
     views = spark.catalog.listTables()
     topics.registry.register("pings", write_schema(StructType.fromDDL("sensorID string"), "pings"))
-    for name, topic, error in [("../x", "positions", BadName), ("x", "absent", MissingSchema), ("x", "pings", UnfitSchema)]:
+    refusals = [("../x", "positions", BadName), ("x", "absent", MissingSchema), ("x", "pings", UnfitSchema)]
+    for name, topic, error in refusals:
         with pytest.raises(error):
             types.add(name, topic)
 
@@ -158,11 +171,11 @@ def test_a_running_type_understands_a_new_schema_version_but_keeps_its_columns(f
     first = record(sensorID="string", energy="int")
     second = record(tariff="string", ENERGY="long", sensorID="string")
     registry = SchemaRegistry(folder / "schemas")
-    raw = GrowingLog(folder, "topic string, log_partition int, log_offset bigint, appended_at timestamp_ntz, payload binary")
+    raw = GrowingLog(folder, RAW_COLUMNS)
 
     def publish(offset, schema, value):
-        schema_id = registry.register("meters", json.dumps(schema)).schema_id
-        raw.add([("meters", 0, offset, at(), plain_avro.message(schema_id, value, schema)), ("meters", 1, 0, at(), b"?")])
+        payload = plain_avro.message(registry.register("meters", json.dumps(schema)).schema_id, value, schema)
+        raw.add([("meters", 0, offset, at(), payload), ("meters", 1, 0, at(), b"?")])
 
     with SensorTypes(folder / "types", Topics(folder, registry, {"meters": raw.log})) as types:
         publish(0, first, {"sensorID": "m", "energy": 1})
@@ -172,6 +185,9 @@ def test_a_running_type_understands_a_new_schema_version_but_keeps_its_columns(f
         types.catch_up("meters")
         assert types.latest_readings("meters", "m") == [("m", 2**40)]
         assert rows_of(types.rejected_messages("meters")) == [("meters", 1, 0, at(), "bad_header", b"?")]
+        readings = FolderSink(types.readings("meters"), folder / "readings")
+        run_to_end(readings.start())
+        assert rows_of(readings.read()) == [(0, 0, at(), "m", 1), (0, 1, at(), "m", 2**40)]
 
         types.remove("meters")
         types.add("meters", "meters")
@@ -179,6 +195,25 @@ def test_a_running_type_understands_a_new_schema_version_but_keeps_its_columns(f
         assert types.latest_readings("meters", "m") == [("m", "night", 2**40)]
 
 
+def test_fields_may_be_named_like_the_columns_around_them(folder):
+    schema = record(sensorID="string", topic="int", payload="int", reason="int", sent_at="int", appended_at="int")
+    value = {"sensorID": "m", "topic": 1, "payload": 2, "reason": 3, "sent_at": 4, "appended_at": 5}
+    registry = SchemaRegistry(folder / "schemas")
+    raw = GrowingLog(folder, RAW_COLUMNS)
+    schema_id = registry.register("raw", json.dumps(schema)).schema_id
+    raw.add([("raw", 0, 0, at(), plain_avro.message(schema_id, value, schema))])
+    registry.register("own", json.dumps(schema))
+    topics = Topics(folder, registry, {"raw": raw.log})
+    columns = ", ".join(f"{name} {'string' if name == 'sensorID' else 'int'}" for name in value)
+    topics.open("own").append(small_frame(folder.spark, [value.values()], columns), ["sent_at"])
+
+    with SensorTypes(folder / "types", topics) as types:
+        for topic in ("raw", "own"):
+            types.add(topic, topic)
+            types.catch_up(topic)
+            assert [row.asDict() for row in types.latest_readings(topic, "m")] == [value]
+
+
 def test_commands_are_applied_in_order_and_a_refused_one_stops_nothing(spark, awkward_data):
     counts = ", ".join(f"(SELECT count(DISTINCT sensorid) FROM {t})" for t in ("drone_locations", "cargo_telemetry"))
     [(drones, cargo)] = sql_over(awkward_data).sql(f"SELECT {counts}").fetchall()

@@ -128,10 +128,10 @@ def test_nested_values_survive_encoding_and_decoding(spark, awkward_data):
     data = Dataset(spark, awkward_data)
     log, version = data.read(CARGO), data.registry.get(CARGO)
     messages = encode_messages(log, version, keep=LOG_ORDER).withColumn("topic", F.lit(CARGO))
-    back = decode_messages(messages, data.registry.versions(), version.reading_schema())
+    back = decode_messages(messages, data.registry.versions(), version.reading_schema()).select(*LOG_ORDER, "reading.*")
 
     def comparable(rows):
-        return rows_of(rows.withColumn("settings", sorted_entries("settings"))[[*LOG_ORDER, *version.reading_schema().names]])
+        return rows_of(rows.withColumn("settings", sorted_entries("settings")).select(back.columns))
 
     assert comparable(back) == comparable(log)
 
@@ -150,7 +150,7 @@ def test_values_are_promoted_by_name_or_flagged_if_they_cannot_be(spark):
     payloads = [("t", plain_avro.message(number, value, schemas[number])) for number, value in values]
     wanted = StructType.fromDDL("sensorID string, level int, gps struct<lat: double, lon: double>")
     result = decode_messages(small_frame(spark, payloads, "topic string, payload binary"), registry, wanted)
-    assert rows_of(result.select(*wanted.names, "reason")) == [
+    assert rows_of(result.select("reading.*", "reason")) == [
         ("fits", 5, (None, 0.5), None),
         ("text", None, None, "type_conflict"),
         ("too large", None, (None, 0.5), "type_conflict"),
@@ -175,4 +175,5 @@ def test_kafka_records_become_raw_messages_read_from_the_start(spark):
         " TIMESTAMP '2025-03-09 02:30:00.000001Z' AS timestamp"
     )
     assert rows_of(kafka_messages(source)) == [(4, 3, at(days=8, hours=2.5, microseconds=1), "t", b"\x01", b"\x02")]
-    assert KafkaLog(spark, "broker:9092", "t", {"startingOffsets": "latest"}).source_options["startingOffsets"] == "earliest"
+    log = KafkaLog(spark, "broker:9092", "t", {"startingOffsets": "latest"})
+    assert log.source_options["startingOffsets"] == "earliest"

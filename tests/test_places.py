@@ -64,7 +64,8 @@ def test_groups_are_the_connected_components_of_near_pairs(spark, everything_is_
     while ((lowest := np.where(linked, component, len(drones)).min(axis=1)) != component).any():
         component = lowest
     names = np.array([name for name, *_ in drones], object)
-    expected = [(name, min(names[component == own]), int((component == own).sum())) for name, own in zip(names, component)]
+    members = [names[component == own] for own in component]
+    expected = [(name, min(group), len(group)) for name, group in zip(names, members)]
     assert rows_of(proximity_groups(small_frame(spark, drones, COLUMNS), 100)) == rows_of(expected)
 
 

@@ -84,9 +84,10 @@ def ordeal(folder, awkward_data, monkeypatch):
 IN_TIME = (date(2025, 3, 11), date(2025, 3, 21))
 
 
-def test_changelog(spark, ordeal):
+def test_changelog_keeps_its_state_on_disk_and_the_session_as_it_was(spark, ordeal, tmp_path):
     settings = spark.conf.getAll
     ordeal.check(ordeal.run(DRONES, Changelog, IN_TIME).table.read(), "emit_changes_stream")
+    assert any(tmp_path.rglob("*.changelog"))
     assert spark.conf.getAll == settings
 
 
@@ -100,7 +101,8 @@ def test_validated_table_and_its_quarantine(ordeal):
 def test_unique_readings_and_their_side_output(ordeal):
     job = ordeal.run(DRONES, UniqueReadings)
     ordeal.check(job.table.read(), "resend_dedup_stream")
-    assert rows_of(job.unidentified.read()) == rows_of(ordeal.data.read(DRONES).where("sensorID IS NULL OR sent_at IS NULL"))
+    unidentified = ordeal.data.read(DRONES).where("sensorID IS NULL OR sent_at IS NULL")
+    assert rows_of(job.unidentified.read()) == rows_of(unidentified)
 
 
 def test_hourly_values(ordeal):
@@ -134,7 +136,7 @@ def test_expiry(ordeal):
 def test_lookup_service(folder, ordeal):
     served = {}
     for name, value in {DRONES: "altitude", WEATHER: "temperature", CARGO: "battery_pct"}.items():
-        served[name] = (LatestTable(folder / name, ordeal.data.read(name).schema), [value])
+        served[name] = (LatestTable.for_log(folder / name, ordeal.data.read(name)), [value])
         served[name][0].upsert(ordeal.data.read(name))
     job = ordeal.run(REQUESTS, lambda stream, job_folder: LookupService(stream, job_folder, served))
     ordeal.check(job.answers.read().drop("requested_at"), "lookup_stream")

@@ -71,7 +71,7 @@ def large_log(spark):
 
 def test_small_batches_never_rewrite_a_large_table(spark, folder, large_log, monkeypatch):
     monkeypatch.setattr(tables, "MAX_SEGMENTS", 3)
-    table = LatestTable(folder, large_log.schema)
+    table = LatestTable.for_log(folder, large_log)
     table.upsert(large_log)
     (base,) = table.store.segments()
     updates = [(0, 50_000 + number, f"s{number % 2}", float(number), None, None) for number in range(5)]
@@ -84,7 +84,7 @@ def test_small_batches_never_rewrite_a_large_table(spark, folder, large_log, mon
 
 def test_a_lookup_reads_one_bucket_of_a_large_table(spark, folder, large_log, monkeypatch):
     monkeypatch.setattr(tables, "FULL_SEGMENT_BYTES", 400_000)
-    table = LatestTable(folder, large_log.schema)
+    table = LatestTable.for_log(folder, large_log)
     table.upsert(large_log)
     table.upsert(drone_log(spark, [(0, 50_000, "s7", -1.0, None, None)]))
     assert table.store.segments()[0].buckets > 4
