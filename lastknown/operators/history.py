@@ -67,8 +67,9 @@ def recent_values(log: DataFrame, lists: Mapping[str, str], length: int) -> Data
     entries = {name: F.when(is_recent[name], F.struct(*LOG_ORDER, column(name).alias("value"))) for name in lists}
     return (
         newest_first(log)
-        .running(counts)
-        .rows.where(any_of(is_recent.values()))
+        .running({**counts, "_records": total(F.lit(1))})
+        # The newest record always stays, so that a sensor without any values gets its empty lists.
+        .rows.where(any_of(is_recent.values()) | (F.col("_records") == 1))
         .groupBy(SENSOR_ID)
         .agg(*(F.sort_array(F.collect_list(entries[name]))["value"].alias(lists[name]) for name in lists))
     )

@@ -32,7 +32,9 @@ POSITIONS = "_positions"
 # Columns kept beside the latest values, each with an aggregate that can merge its own results: min, max or sum.
 Tallies = Mapping[str, Callable[[Column], Column]]
 
-_VARIABLE_WIDTH = (T.StringType, T.BinaryType, T.ArrayType, T.MapType, T.StructType)
+# Nested values may hold maps, which Spark cannot compare.
+_NESTED = (T.ArrayType, T.MapType, T.StructType)
+_VARIABLE_WIDTH = (T.StringType, T.BinaryType, *_NESTED)
 
 
 def latest_by_offset(log: DataFrame, values: Sequence[str] | None = None) -> DataFrame:
@@ -55,18 +57,15 @@ def latest_state(
             *_tallied(tallies),
         )
         offsets = [F.col(f"_offset_{number}") for number in range(len(values))]
-    positions = [F.when(offset.isNotNull(), F.struct(offset.alias(OFFSET), PARTITION)) for offset in offsets]
-    return _keep_highest(log, keys, dict(zip(values, positions)), tallies)
+    positions = {name: (offset, F.col(PARTITION)) for name, offset in zip(values, offsets)}
+    return _keep_highest(log, keys, positions, tallies)
 
 
 def merge_states(states: DataFrame, keys: Sequence[str] = (SENSOR_ID,), tallies: Tallies | None = None) -> DataFrame:
     """One state per key out of any number of them."""
-    return _keep_highest(states, keys, {name: F.col(POSITIONS)[name] for name in state_values(states)}, tallies)
-
-
-def state_values(states: DataFrame) -> list[str]:
-    """The names of the latest-value columns of a state."""
-    return states.schema[POSITIONS].dataType.names if POSITIONS in states.columns else []
+    values = states.schema[POSITIONS].dataType.names if POSITIONS in states.columns else []
+    origins = {name: F.col(POSITIONS)[name] for name in values}
+    return _keep_highest(states, keys, {name: (at[OFFSET], at[PARTITION]) for name, at in origins.items()}, tallies)
 
 
 def last_records(log: DataFrame, carried: Sequence[str] | None = None) -> DataFrame:
@@ -114,8 +113,23 @@ def _tallied(tallies: Tallies | None) -> list[Column]:
 
 
 def _keep_highest(
-    rows: DataFrame, keys: Sequence[str], positions: Mapping[str, Column], tallies: Tallies | None
+    rows: DataFrame, keys: Sequence[str], positions: Mapping[str, tuple[Column, Column]], tallies: Tallies | None
 ) -> DataFrame:
-    values = [F.max_by(column(name), at).alias(name) for name, at in positions.items()]
-    origins = F.struct(*(F.max(at).alias(name) for name, at in positions.items())).alias(POSITIONS)
-    return rows.groupBy(*keys).agg(*values, *_tallied(tallies), *([origins] if positions else []))
+    """``positions`` gives each value's offset and partition. The offset is null where the value is."""
+
+    def winner(name: str, offset: Column, partition: Column) -> Column:
+        entry = F.struct(offset.alias(OFFSET), partition.alias(PARTITION), column(name).alias("value"))
+        if isinstance(rows.schema[name].dataType, _NESTED):
+            return F.max_by(entry, F.when(offset.isNotNull(), F.struct(offset, partition)))
+        return F.max(F.when(offset.isNotNull(), entry))
+
+    winners = [winner(name, *at).alias(name) for name, at in positions.items()]
+    states = rows.groupBy(*keys).agg(*winners, *_tallied(tallies))
+    if not positions:
+        return states
+    return states.select(
+        *keys,
+        *(column(name)["value"].alias(name) for name in positions),
+        *columns(tallies or ()),
+        F.struct(*(column(name).dropFields("value").alias(name) for name in positions)).alias(POSITIONS),
+    )

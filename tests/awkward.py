@@ -17,8 +17,9 @@ import pyarrow.parquet as pq
 from tests import plain_avro
 
 HOT = "uav-patrol-01"
+MUTE = "sends-only-nulls"
 ODD_IDS = [None, "", " ", "a", "A", "a ", "o'hare", "100%", "café", "café", "～", "\U0001f681", "x" * 400]
-IDS = [*ODD_IDS, *(f"unit-{number}" for number in range(40))]
+IDS = [MUTE, *ODD_IDS, *(f"unit-{number}" for number in range(40))]
 FIRST_OFFSETS = [0, 0, -(2**63), 2**63 - 10**7, 2**32 - 50]
 NUMBERS = [None, None, None, math.nan, math.inf, 0.0, -0.0, 1.5, 1.5, 20.25, -99.9]
 LATITUDES = [None, None, None, math.nan, 91.0, 0.0, -0.0005, 21.5, 21.5003, 21.5011, 21.53]
@@ -86,7 +87,8 @@ def _sensor(pick: random.Random, *more: str) -> str | None:
 
 
 def _reading(pick: random.Random, choices: dict[str, list]) -> dict:
-    return {"sensorid": _sensor(pick), **{name: pick.choice(values) for name, values in choices.items()}}
+    sensor = _sensor(pick)
+    return {"sensorid": sensor, **{name: pick.choice(values) for name, values in choices.items() if sensor != MUTE}}
 
 
 def _places(pick: random.Random, count: int) -> list[dict]:
