@@ -53,6 +53,13 @@ class AvroType:
         """What a non-null value of this type can be."""
         return [part for part in self.parts if part.kind != "null"] if self.kind == "union" else [self]
 
+    @property
+    def item(self) -> AvroType:
+        """What a collection repeats: a list's item, or a map's key and value."""
+        if self.kind == "array":
+            return self.parts[0]
+        return AvroType("record", parts=[AvroType("string"), self.parts[0]], names=["key", "value"])
+
     def spark_type(self, enclosing: tuple[AvroType, ...] = ()) -> T.DataType:
         """The type that Spark's Avro file source gives this type, with every part nullable."""
         if self in enclosing:

@@ -13,7 +13,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lastknown.functions.clock import SECOND, elapsed, moment
+from lastknown.functions.clock import EPOCH, SECOND, elapsed, moment
 from lastknown.functions.columns import APPENDED_AT, LOG_ORDER, OFFSET, PARTITION, SENSOR_ID, SENT_AT
 from lastknown.models.linear import INPUTS, linear_score, training_set
 from lastknown.operators.as_of import as_of, latest_seen
@@ -71,7 +71,7 @@ def _examples(log: DataFrame) -> DataFrame:
     appended_at = F.col(APPENDED_AT)
     clock_is_sound = F.col(SENT_AT).between(appended_at - F.lit(LONGEST_DELAY), appended_at)
     measured_at = F.when(clock_is_sound, F.col(SENT_AT)).otherwise(appended_at)
-    day = elapsed(moment(date(1970, 1, 1)), measured_at, SECOND) / timedelta(days=1).total_seconds()
+    day = elapsed(moment(EPOCH), measured_at, SECOND) / timedelta(days=1).total_seconds()
     records = (
         identified(log)
         .where(F.col("temperature").between(*PLAUSIBLE_CELSIUS))

@@ -1,21 +1,31 @@
-"""Shrink logs and changelogs without changing the latest-value table that they give."""
+"""Shrink a log without changing the latest-value table that it gives."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lastknown.functions.columns import LOG_ORDER, columns
-from lastknown.operators.latest import POSITIONS, latest_state
-from lastknown.operators.projection import drop_copies, identified, value_columns
+from lastknown.functions.columns import LOG_ORDER, SENSOR_ID, columns, position
+from lastknown.operators.projection import identified, value_columns
 
 
 def needed_records(log: DataFrame) -> DataFrame:
-    """Each sensor's last record and the records that supply its latest values, unchanged.
+    """Each sensor's last record and the records that supply its latest values, unchanged and each once.
 
-    Only the positions are aggregated, so wide values cross the network once however many columns there are.
+    This is one aggregation, so every task discards the superseded records that it reads before the shuffle.
     """
     log = identified(log)
-    is_filled = [F.lit(True), *(value.isNotNull() for value in columns(value_columns(log.schema)))]
-    marks = {f"_mark_{number}": F.when(filled, True) for number, filled in enumerate(is_filled)}
-    origins = F.array_distinct(F.array_compact(F.array(f"{POSITIONS}.*")))
-    needed = latest_state(log.withColumns(marks), list(marks)).select(F.inline(origins))
-    return drop_copies(log.join(needed, list(LOG_ORDER), "left_semi"))
+    record = F.struct(*columns(log.drop(SENSOR_ID).columns))
+    roles = [F.lit(True), *(value.isNotNull() for value in columns(value_columns(log.schema)))]
+    last_in_role = F.array(*(F.max_by(record, F.when(role, position())) for role in roles))
+
+    def position_of(kept: Column) -> Column:
+        return F.struct(*(kept[name].alias(name) for name in LOG_ORDER))
+
+    def is_first_mention(kept: Column, index: Column) -> Column:
+        return kept.isNotNull() & (F.array_position(F.transform("_kept", position_of), position_of(kept)) == index + 1)
+
+    return (
+        log.groupBy(SENSOR_ID)
+        .agg(last_in_role.alias("_kept"))
+        .select(SENSOR_ID, F.inline(F.filter("_kept", is_first_mention)))
+        .select(*columns(log.columns))
+    )

@@ -15,7 +15,7 @@ from lastknown.functions import sphere
 from lastknown.functions.columns import SENSOR_ID
 from lastknown.functions.sphere import AXES, EARTH_RADIUS_M, SLACK_M, point
 from lastknown.operators.nearest import LATITUDE, LONGITUDE, NODE, candidates, grid_cell, located, overlapping_cells
-from lastknown.operators.skew import salted_join
+from lastknown.operators.skew import hot_keys, salted_join
 from lastknown.session import checkpointed
 
 # A cell's number packs its three grid indexes into this many bits each.
@@ -38,13 +38,16 @@ def proximity_groups(table: DataFrame, link_m: float) -> DataFrame:
             F.min(SENSOR_ID).alias("group_id"), F.count("*").alias("group_size"), *sphere.bounding_box()
         )
     )
-    members = _with_roots(cells.select("cell", "group_id", "group_size"), _links(sensors, cells, link_m))
+    hot_cells = hot_keys(sensors, ["cell"])
+    links = _links(sensors, cells, hot_cells, link_m)
+    members = _with_roots(cells.select("cell", "group_id", "group_size"), links)
     groups = members.groupBy("root").agg(F.min("group_id").alias("group_id"), F.sum("group_size").alias("group_size"))
     cell_groups = salted_join(members.select("cell", "root"), groups, ["root"], ["cell"])
-    return salted_join(sensors, cell_groups, ["cell"], [SENSOR_ID]).select(SENSOR_ID, "group_id", "group_size")
+    grouped = salted_join(sensors, cell_groups, ["cell"], [SENSOR_ID], hot=hot_cells)
+    return grouped.select(SENSOR_ID, "group_id", "group_size")
 
 
-def _links(sensors: DataFrame, cells: DataFrame, link_m: float) -> DataFrame:
+def _links(sensors: DataFrame, cells: DataFrame, hot_cells: list[int], link_m: float) -> DataFrame:
     """The pairs ``cell`` and ``other_cell`` with a link between them.
 
     Most pairs are settled by their bounding boxes or by one member of each. For the rest, the sensors of the smaller
@@ -65,7 +68,7 @@ def _links(sensors: DataFrame, cells: DataFrame, link_m: float) -> DataFrame:
 
     places = sensors.select("cell", LATITUDE, LONGITUDE, *AXES).distinct()
     probes = (
-        salted_join(places, pairs.where(~F.col("is_sure")), ["cell"], AXES)
+        salted_join(places, pairs.where(~F.col("is_sure")), ["cell"], AXES, hot=hot_cells)
         .where(sphere.box_distance(point(), point(), other_low, other_high) <= reach)
         .select(*places.columns, "other_cell", F.col("other_cell").alias(NODE))
     )

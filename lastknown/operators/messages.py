@@ -13,7 +13,8 @@ from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_type
 
 from lastknown.errors import UnfitSchema
-from lastknown.functions import avro_binary
+from lastknown.functions.avro_decoding import decode, scatter
+from lastknown.functions.avro_encoding import encoded
 from lastknown.functions.avro_schema import AvroType, assess, read_schema
 from lastknown.functions.columns import APPENDED_AT, LOG_ORDER, SENSOR_ID, any_of, columns, is_sensor_id
 from lastknown.functions.evolution import promote
@@ -84,12 +85,8 @@ def encode_messages(readings: DataFrame, version: SchemaVersion, keep: Sequence[
     """The ``keep`` columns and a ``payload`` per reading. Fields take the columns of their name, ignoring case."""
     schema = read_schema(version.avro_schema)
     header = MAGIC_BYTE + (version.schema_id & 0xFFFFFFFF).to_bytes(HEADER_BYTES - len(MAGIC_BYTE), "big")
-
-    @F.arrow_udf(T.BinaryType())
-    def encode(values: pa.Array) -> pa.Array:
-        return avro_binary.encode(values, schema).cast(pa.binary())
-
-    payload = F.concat(F.lit(header), encode(F.struct(*columns(schema.names))))
+    body = encoded(F.struct(*columns(schema.names)), schema)
+    payload = F.concat(F.lit(header), F.coalesce(body, F.raise_error(f"a reading does not fit {version.subject}")))
     return conform(readings, schema.spark_type(), keep).select(*keep, payload.alias(PAYLOAD))
 
 
@@ -207,7 +204,7 @@ class MessageDecoder:
             slots = {field.name: pa.nulls(len(ids), to_arrow_type(field.dataType)) for field in as_written}
             for writer in writers.keys() & set(np.unique(ids[ids >= 0]).tolist()):
                 schema, sources = writers[writer]
-                values = avro_binary.scatter(avro_binary.decode(bodies.filter(ids == writer), schema), ids == writer)
+                values = scatter(decode(bodies.filter(ids == writer), schema), ids == writer)
                 sound |= np.array(values.is_valid())
                 for slot, index in sources.items():
                     slots[slot] = pc.coalesce(slots[slot], pc.struct_field(values, index).cast(slots[slot].type))

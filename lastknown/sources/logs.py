@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
+from lastknown.functions.clock import EPOCH, moment
 from lastknown.functions.columns import APPENDED_AT, OFFSET, PARTITION
 from lastknown.operators.messages import PAYLOAD, TOPIC
 from lastknown.sources.folders import Folder
@@ -90,7 +91,7 @@ class KafkaLog:
 
 def kafka_messages(records: DataFrame) -> DataFrame:
     """The rows of Spark's Kafka source as raw messages."""
-    as_utc = F.lit("1970-01-01").cast("timestamp_ntz") + F.unix_micros("timestamp") * F.expr("INTERVAL 1 MICROSECOND")
+    as_utc = moment(EPOCH) + F.unix_micros("timestamp") * F.expr("INTERVAL 1 MICROSECOND")
     return records.select(
         F.col("offset").alias(OFFSET),
         F.col("partition").alias(PARTITION),

@@ -83,11 +83,11 @@ class SilenceAlerts:
     def _on_batch(self, records: DataFrame, batch: Batch) -> None:
         if self._seen.has(batch):
             return
-        known = self._seen.read()
+        before = newest(self._seen.scan(self._seen.segments()), ENDED_AT)
         with cached(short_spells(records, APPENDED_AT, self._patience)) as arrived:
-            spells = stacked([arrived, known])
-            silences = pauses(identified(spells), self._patience, newest(spells, ENDED_AT))
-            was_raised = F.col("silent_since") + F.lit(self._patience) < newest(known, ENDED_AT)
+            now = F.greatest(before, newest(arrived, ENDED_AT))
+            silences = pauses(identified(stacked([arrived, self._seen.read()])), self._patience, now)
+            was_raised = F.col("silent_since") + F.lit(self._patience) < before
             is_news = F.col("resumed_at").isNotNull() | ~F.coalesce(was_raised, F.lit(False))
             self.alerts.append(silences.where(is_news), batch)
             self._seen.append(self._seen.merge(arrived), batch)

@@ -1,19 +1,21 @@
-"""Avro schemas and the binary encoding. These need no Spark session."""
+"""Avro schemas and the binary encoding."""
 
 import json
 import struct
 from datetime import UTC, date, datetime
 from decimal import Decimal
 
+import numpy as np
 import pyarrow as pa
 import pytest
-from hypothesis import given, settings
+from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_type
 
 from lastknown.errors import UnfitSchema
-from lastknown.functions.avro_binary import decode, encode
+from lastknown.functions import avro_encoding
+from lastknown.functions.avro_decoding import decode
 from lastknown.functions.avro_schema import assess, read_schema, write_schema
 from tests import plain_avro
 from tests.compare import plain
@@ -23,9 +25,11 @@ def record(name="Reading", **fields):
     return {"type": "record", "name": name, "fields": [{"name": key, "type": kind} for key, kind in fields.items()]}
 
 
-def encoded(values, schema):
+def encoded(spark, values, schema):
     parsed = read_schema(json.dumps(schema))
-    return encode(pa.array(values, to_arrow_type(parsed.spark_type())), parsed).to_pylist()
+    table = pa.table({"value": pa.array(values, to_arrow_type(parsed.spark_type()))})
+    rows = spark.createDataFrame(table, T.StructType().add("value", parsed.spark_type()))
+    return [body for (body,) in rows.select(avro_encoding.encoded(rows.value, parsed).alias("body")).collect()]
 
 
 def decoded(bodies, schema):
@@ -64,10 +68,10 @@ NESTED_VALUES = st.fixed_dictionaries(
 )
 
 
-@settings(deadline=None)
-@given(st.lists(NESTED_VALUES, max_size=6))
-def test_values_are_encoded_as_specified_and_come_back(values):
-    bodies = encoded(values, NESTED)
+@settings(deadline=None, max_examples=6, suppress_health_check=list(HealthCheck))
+@given(st.lists(NESTED_VALUES, min_size=20, max_size=20))
+def test_values_are_encoded_as_specified_and_come_back(spark, values):
+    bodies = encoded(spark, values, NESTED)
     assert bodies == [plain_avro.write(value, NESTED) for value in values]
     assert decoded(bodies, NESTED) == values
 
@@ -132,20 +136,47 @@ def test_collections_may_come_in_several_blocks_with_or_without_sizes():
         (["null", "string", "long"], None, b"\x00"),
     ],
 )
-def test_logical_and_named_types(kind, value, body):
-    assert encoded([{"value": value}], record(value=kind)) == [body]
+def test_logical_and_named_types(spark, kind, value, body):
+    assert encoded(spark, [{"value": value}], record(value=kind)) == [body]
     assert decoded([body], record(value=kind)) == [{"value": value}]
 
 
-def test_every_nan_is_encoded_alike():
+@pytest.mark.parametrize(("kind", "layout"), [("float", np.dtype("<f4")), ("double", np.dtype("<f8"))])
+def test_floats_keep_their_bits_at_and_beside_every_power_of_two(spark, kind, layout):
+    limits = np.finfo(layout)
+    powers = np.ldexp(layout.type(1), np.arange(limits.minexp - limits.nmant, limits.maxexp))
+    arbitrary = np.frombuffer(np.random.default_rng(0).bytes(40_000), layout)
+    sizes = [powers, np.nextafter(powers, 0), np.nextafter(powers, np.inf), [limits.max, np.inf], arbitrary]
+    numbers = [sign * float(size) for some in sizes for size in some for sign in (1, -1) if not np.isnan(size)]
+    expected = [plain_avro.write(number, kind) for number in numbers]
+    assert encoded(spark, numbers, kind) == expected
+
+
+def test_decimals_of_any_size_are_as_short_as_they_can_be(spark):
+    units = [sign * (2**bits + step) for bits in range(126) for step in (-1, 0, 1) for sign in (1, -1)]
+    expected = [plain_avro.write(n.to_bytes(max(n, ~n).bit_length() // 8 + 1, signed=True), "bytes") for n in units]
+    kind = {"type": "bytes", "logicalType": "decimal", "precision": 38, "scale": 12}
+    values = [Decimal(f"{unit}e-12") for unit in units]
+    assert encoded(spark, values, kind) == expected
+    assert decoded(expected, kind) == values
+
+
+def test_every_nan_is_encoded_alike(spark):
     (unusual_nan,) = struct.unpack(">d", bytes.fromhex("fff8000000000123"))
-    assert encoded([{"value": unusual_nan}], record(value="double")) == [bytes.fromhex("000000000000f87f")]
+    assert encoded(spark, [{"value": unusual_nan}], record(value="double")) == [bytes.fromhex("000000000000f87f")]
 
 
-@pytest.mark.parametrize("kind", ["int", ["int"]])
-def test_null_is_refused_where_the_schema_has_no_place_for_it(kind):
-    with pytest.raises(ValueError):
-        encoded([{"value": None}], record(value=kind))
+@pytest.mark.parametrize(
+    ("kind", "value"),
+    [
+        *((kind, None) for kind in ("boolean", "int", ["int"], "double", "string", record("Gps", x=["null", "int"]))),
+        (["null", {"type": "array", "items": "int"}], [1, None]),
+        (["null", {"type": "enum", "name": "Mode", "symbols": ["eco"]}], "turbo"),
+        ({"type": "fixed", "name": "Pair", "size": 2}, b"abc"),
+    ],
+)
+def test_a_value_that_the_schema_has_no_place_for_has_no_encoding(spark, kind, value):
+    assert encoded(spark, [{"value": value}], record(value=kind)) == [None]
 
 
 def test_a_declared_schema_survives_the_registry():

@@ -5,6 +5,7 @@ from collections import Counter, defaultdict
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -119,6 +120,12 @@ def test_encoding(spark, data_dir):
     assert rows_of(jobs.avro_encode(spark, data_dir)) == rows_of(expected)
 
 
+def test_a_reading_that_does_not_fit_its_schema_fails_the_encoding(spark):
+    version = SchemaVersion(1, "t-value", 1, json.dumps(record(sensorID="string", level="int")))
+    with pytest.raises(SparkRuntimeException, match="does not fit t-value"):
+        encode_messages(small_frame(spark, [("s", None)], "sensorID string, level int"), version).collect()
+
+
 def test_an_unregistered_subject_has_no_schema(folder):
     with pytest.raises(MissingSchema):
         SchemaRegistry(folder / "schemas").get("drone_locations")
