@@ -20,8 +20,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     options = parser.parse_args(arguments)
 
     if options.command == "list":
-        for name, job in jobs.items():
-            print(f"{name:30} {job.__doc__.splitlines()[0]}")
+        print("".join(f"{name:30} {job.__doc__.splitlines()[0]}\n" for name, job in jobs.items()), end="")
         return
     logging.basicConfig()
     logging.getLogger("lastknown").setLevel(logging.INFO)

@@ -18,6 +18,13 @@ LOG_COLUMNS = (PARTITION, OFFSET, APPENDED_AT, SENT_AT)
 # These two name a record and order the log: equal offsets go to the higher partition.
 LOG_ORDER = (OFFSET, PARTITION)
 
+# A raw message has these in place of an ID and values.
+TOPIC = "topic"
+PAYLOAD = "payload"
+
+# Why a record was set aside. It is null for a usable one.
+REASON = "reason"
+
 
 def column(name: str) -> Column:
     """The top-level column of exactly this name, even if the name holds dots or backticks."""

@@ -21,8 +21,8 @@ from lastknown.operators.latest import latest_by_offset
 from lastknown.sources.folders import Folder, Journal, OwnFolder
 from lastknown.sources.latest_table import LatestTable, table_name
 from lastknown.sources.tables import DistinctTable
-from lastknown.sources.topics import Topics, check_name
-from lastknown.streaming.materialize import message_quarantine, upsert_messages
+from lastknown.sources.topics import Topics, check_name, check_topic_name
+from lastknown.streaming.messages import message_quarantine, upsert_messages
 from lastknown.streaming.named import NamedStream
 from lastknown.streaming.runner import AT_ONCE, jobs_of, start_job
 
@@ -66,6 +66,10 @@ class _SensorType:
             self.query.stop()
         self.query = None
 
+    def close(self) -> None:
+        self.stop()
+        self.stream.drop()
+
 
 class SensorTypes:
     """The sensor types registered in one folder. Each has a table of latest values and a job that maintains it.
@@ -93,7 +97,7 @@ class SensorTypes:
         removed. If anything fails, nothing is left behind.
         """
         check_name(name)
-        check_name(topic)
+        check_topic_name(topic)
         with self._lock, ExitStack() as undo:
             number, registered = self._registrations.latest()
             if name in registered:
@@ -189,9 +193,7 @@ class SensorTypes:
         """Stop all jobs and drop their streams. The types stay registered and their tables readable."""
         with self._lock:
             while self._open_types:
-                _, opened = self._open_types.popitem()
-                opened.stop()
-                opened.stream.drop()
+                self._open_types.popitem()[1].close()
 
     def __enter__(self) -> SensorTypes:
         return self
@@ -200,10 +202,14 @@ class SensorTypes:
         self.close()
 
     def _open(self, name: str) -> _SensorType:
+        """The type as it is registered now, which another process may have changed since the last call."""
         with self._lock:
+            entry = self._registrations.latest()[1].get(name, {})
+            if name in self._open_types and self._open_types[name].table.folder.name != entry.get("folder"):
+                self._open_types.pop(name).close()
+            if not entry:
+                raise UnknownType(f"no sensor type {name!r} is registered")
             if name not in self._open_types:
-                if not (entry := self._registrations.latest()[1].get(name)):
-                    raise UnknownType(f"no sensor type {name!r} is registered")
                 stream = NamedStream(self.topics, name, entry["topic"], entry["schema_version"])
                 self._open_types[name] = _SensorType(stream, self.folder / "tables" / entry["folder"])
             return self._open_types[name]

@@ -3,8 +3,10 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lastknown.functions.columns import SENSOR_ID, any_of, is_finite
-from lastknown.operators.nearest import LATITUDE, LONGITUDE, placed
+from lastknown.functions.columns import SENSOR_ID, any_of, columns, differs, is_finite
+from lastknown.functions.sphere import great_circle_m, is_placed
+from lastknown.operators.latest import latest_by_offset
+from lastknown.operators.nearest import DISTANCE, LATITUDE, LONGITUDE, placed
 
 ALTITUDE = "altitude"
 
@@ -19,6 +21,24 @@ def position_fault() -> Column:
     )
 
 
+def mixed_positions(log: DataFrame) -> DataFrame:
+    """The sensors whose current position was never reported as such, with their last complete fix.
+
+    Each column keeps its own latest value, so a reading with one coordinate pairs it with an older other one.
+    ``distance_m`` is how far that lies from the fix, if both are places on the Earth.
+    """
+    latitude, longitude = F.col(LATITUDE), F.col(LONGITUDE)
+    is_complete = latitude.isNotNull() & longitude.isNotNull()
+    fix = {"fix_latitude": F.when(is_complete, latitude), "fix_longitude": F.when(is_complete, longitude)}
+    fix_latitude, fix_longitude = columns(fix)
+    are_places = is_placed(latitude, longitude) & is_placed(fix_latitude, fix_longitude)
+    return (
+        latest_by_offset(log.withColumns(fix), [LATITUDE, LONGITUDE, *fix])
+        .where(is_complete & (differs(latitude, fix_latitude) | differs(longitude, fix_longitude)))
+        .withColumn(DISTANCE, F.when(are_places, great_circle_m(latitude, longitude, fix_latitude, fix_longitude)))
+    )
+
+
 def grid_counts(table: DataFrame) -> DataFrame:
     """Per one-degree cell, the drones of a latest-value table, those in the air, and how high they fly."""
     altitude = F.col(ALTITUDE)

@@ -2,7 +2,6 @@
 
 from collections.abc import Iterable, Sequence
 from contextlib import suppress
-from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -15,72 +14,21 @@ from pyspark.sql.pandas.types import to_arrow_type
 from lastknown.errors import UnfitSchema
 from lastknown.functions.avro_decoding import decode, scatter
 from lastknown.functions.avro_encoding import encoded
-from lastknown.functions.avro_schema import AvroType, assess, read_schema
-from lastknown.functions.columns import APPENDED_AT, LOG_ORDER, SENSOR_ID, any_of, columns, is_sensor_id
+from lastknown.functions.avro_schema import AvroType, read_schema
+from lastknown.functions.columns import APPENDED_AT, LOG_ORDER, PAYLOAD, REASON, SENSOR_ID, TOPIC, any_of, columns
 from lastknown.functions.evolution import promote
 from lastknown.operators.latest import POSITIONS, latest_state
 from lastknown.operators.projection import conform
+from lastknown.operators.schemas import SCHEMA_VERSION, VALUE_SUFFIX, SchemaVersion
 from lastknown.session import small_frame
 
-TOPIC = "topic"
-PAYLOAD = "payload"
 READING = "reading"
-REASON = "reason"
-SCHEMA_VERSION = "schema_version"
-VALUE_SUFFIX = "-value"
 MESSAGE_IDENTITY = (TOPIC, *LOG_ORDER)
-ID_ONLY = T.StructType().add(SENSOR_ID, T.StringType())
 
 MAGIC_BYTE = b"\x00"
 HEADER_BYTES = 5
 
 
-@dataclass(frozen=True)
-class SchemaVersion:
-    """One entry of the schema registry."""
-
-    schema_id: int
-    subject: str
-    schema_version: int
-    avro_schema: str
-
-    def reading_schema(self) -> T.StructType:
-        """The columns of a sensor type under this schema: ``sensorID``, then the values in schema order."""
-        verdict = assess(self.avro_schema).verdict
-        if verdict != "ok":
-            raise UnfitSchema(f"version {self.schema_version} of {self.subject} fits no sensor type: {verdict}")
-        fields = read_schema(self.avro_schema).spark_type()
-        names = [name.lower() for name in (*fields.names, *LOG_ORDER)]
-        if len(set(names)) < len(names):
-            raise UnfitSchema(f"the fields of {self.subject} must differ from each other and from {LOG_ORDER}")
-        return T.StructType([*ID_ONLY, *(field for field in fields if not is_sensor_id(field.name))])
-
-    def fits_a_sensor_type(self) -> bool:
-        try:
-            self.reading_schema()
-        except UnfitSchema:
-            return False
-        return True
-
-
-def describe_schemas(versions: DataFrame) -> DataFrame:
-    """Each topic's newest value schema: its ID field, its value fields, and whether it can become a sensor type."""
-    result = T.StructType.fromDDL("id_field string, value_fields array<string>, verdict string")
-
-    @F.arrow_udf(result)
-    def assess_all(texts: pa.Array) -> pa.Array:
-        return pa.array([assess(text)._asdict() for text in texts.to_pylist()], to_arrow_type(result))
-
-    topic = F.left("subject", F.length("subject") - len(VALUE_SUFFIX))
-    return (
-        versions.where(F.col("subject").endswith(VALUE_SUFFIX))
-        .groupBy(topic.alias(TOPIC))
-        .agg(F.max(SCHEMA_VERSION).alias(SCHEMA_VERSION), F.max_by("avro_schema", SCHEMA_VERSION).alias("text"))
-        .withColumn("assessment", assess_all("text"))
-        .select(TOPIC, SCHEMA_VERSION, "assessment.*")
-    )
-
-
 def encode_messages(readings: DataFrame, version: SchemaVersion, keep: Sequence[str] = ()) -> DataFrame:
     """The ``keep`` columns and a ``payload`` per reading. Fields take the columns of their name, ignoring case."""
     schema = read_schema(version.avro_schema)

@@ -6,10 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lastknown.functions.clock import newest
-from lastknown.functions.columns import APPENDED_AT, LOG_ORDER, PARTITION
+from lastknown.functions.columns import APPENDED_AT, LOG_ORDER, PARTITION, TOPIC
 from lastknown.operators import audits, offsets, sketches, snapshots
 from lastknown.operators.lookups import by_type
-from lastknown.operators.messages import TOPIC
 from lastknown.session import stacked
 from lastknown.sources.dataset import DECODED_TOPICS, DRONES, MESSAGES, WEATHER, Dataset
 

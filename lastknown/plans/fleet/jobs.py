@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lastknown.functions.columns import SENSOR_ID
-from lastknown.operators.fleet import grid_counts
+from lastknown.operators.fleet import grid_counts, mixed_positions
 from lastknown.operators.groups import proximity_groups
 from lastknown.operators.latest import latest_by_offset
 from lastknown.operators.nearest import DISTANCE, LATITUDE, LONGITUDE, nearest_within
@@ -16,6 +16,11 @@ def fleet_grid_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return grid_counts(latest_by_offset(Dataset(spark, data_dir).read(DRONES)))
 
 
+def mixed_position_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The drones whose current position mixes two readings, and how far it lies from their last complete fix."""
+    return mixed_positions(Dataset(spark, data_dir).read(DRONES))
+
+
 def nearest_station_weather(spark: SparkSession, data_dir: str, radius_m: float = 5_000) -> DataFrame:
     """Give each drone the current weather of the nearest station within the radius."""
     data = Dataset(spark, data_dir)

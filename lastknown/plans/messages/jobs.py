@@ -6,28 +6,23 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from lastknown.functions.columns import APPENDED_AT, OFFSET, PARTITION
+from lastknown.functions.columns import APPENDED_AT, OFFSET, PARTITION, PAYLOAD, REASON, TOPIC
 from lastknown.manager import SensorTypes
 from lastknown.operators.messages import (
-    ID_ONLY,
     MESSAGE_IDENTITY,
-    PAYLOAD,
     READING,
-    REASON,
-    SCHEMA_VERSION,
-    TOPIC,
     decode_messages,
-    describe_schemas,
     encode_messages,
     reject_null_ids,
     version_rollout,
 )
 from lastknown.operators.projection import conform, drop_copies
+from lastknown.operators.schemas import ID_ONLY, SCHEMA_VERSION, describe_schemas
 from lastknown.session import empty_frame, stacked
 from lastknown.sources.dataset import DRONES, INSERTS, MESSAGES, METERS, Dataset
 from lastknown.sources.folders import work_folder
 from lastknown.sources.tables import saved
-from lastknown.streaming.materialize import TopicFanout
+from lastknown.streaming.messages import TopicFanout
 from lastknown.streaming.runner import run_to_end
 
 logger = logging.getLogger(__name__)

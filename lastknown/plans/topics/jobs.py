@@ -6,11 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lastknown.functions.clock import moment
-from lastknown.functions.columns import APPENDED_AT, OFFSET, PARTITION, sorted_entries
+from lastknown.functions.columns import APPENDED_AT, OFFSET, PARTITION, SENSOR_ID, sorted_entries
 from lastknown.operators.compaction import needed_records
+from lastknown.operators.latest import latest_by_offset
 from lastknown.operators.projection import drop_copies
+from lastknown.session import checkpointed
 from lastknown.sources.dataset import CARGO, DRONES, INSERTS, WEATHER, Dataset
 from lastknown.sources.folders import work_folder
+from lastknown.sources.latest_table import table_name
 from lastknown.sources.registry import SchemaRegistry
 from lastknown.sources.topics import SOURCE_OFFSET, SOURCE_PARTITION, AvroTopic, Topics
 from lastknown.streaming.named import NamedStream
@@ -80,6 +83,15 @@ def log_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     return topic.read().select(PARTITION, OFFSET, *topic.schema.names)
 
 
+def table_to_topic(spark: SparkSession, data_dir: str, partitions: int = 4) -> DataFrame:
+    """Publish the drones' latest values as an Avro topic of their own, from which other systems can start."""
+    table = checkpointed(latest_by_offset(Dataset(spark, data_dir).read(DRONES)))
+    folder = work_folder(spark, "table_to_topic")
+    topic = Topics(folder, SchemaRegistry(folder / "schemas")).create(table_name(DRONES), table.schema, partitions)
+    topic.append(table, [SENSOR_ID])
+    return topic.read().select(PARTITION, OFFSET, *topic.schema.names)
+
+
 def topic_rekey(spark: SparkSession, data_dir: str, growth: int = 4) -> DataFrame:
     """Copy the drone log to a topic with ``growth`` times the partitions, each sensor in one, in arrival order."""
     data = Dataset(spark, data_dir)

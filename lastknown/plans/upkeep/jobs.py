@@ -17,9 +17,9 @@ from lastknown.sources.folders import work_folder
 from lastknown.sources.latest_table import BACKFILL, FIRST_BATCH, LAST_BATCH, LatestTable, table_name
 from lastknown.sources.tables import Batch
 from lastknown.streaming.changes import Changelog
-from lastknown.streaming.materialize import ValidatedLatest
 from lastknown.streaming.replay import Replay
 from lastknown.streaming.runner import run_to_end, start_job
+from lastknown.streaming.validation import ValidatedLatest
 
 BATCH_CUTS = (date(2025, 3, 11), date(2025, 3, 21))
 

@@ -6,9 +6,8 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lastknown.functions.columns import SENSOR_ID
+from lastknown.functions.columns import SENSOR_ID, TOPIC
 from lastknown.operators.lookups import SENSOR_TYPE
-from lastknown.operators.messages import TOPIC
 from lastknown.sources.folders import Folder
 from lastknown.sources.logs import ParquetLog
 from lastknown.sources.registry import SchemaRegistry

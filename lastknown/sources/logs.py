@@ -11,8 +11,7 @@ from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from lastknown.functions.clock import EPOCH, moment
-from lastknown.functions.columns import APPENDED_AT, OFFSET, PARTITION
-from lastknown.operators.messages import PAYLOAD, TOPIC
+from lastknown.functions.columns import APPENDED_AT, OFFSET, PARTITION, PAYLOAD, TOPIC
 from lastknown.sources.folders import Folder
 
 # A damaged or missing file fails the job, whatever the session says. Skipping it would lose records silently.
@@ -43,15 +42,19 @@ def file_stream(spark: SparkSession) -> DataStreamReader:
 
 @dataclass(frozen=True, eq=False)
 class ParquetLog:
-    """A Parquet file, or a folder to which files are added. ``only`` picks one topic out of a shared table."""
+    """A Parquet file, or a folder to which files are added. ``only`` picks one topic out of a shared table.
+
+    The columns are taken from one of the files. Give a ``schema`` if there is none yet, or if the files differ.
+    """
 
     folder: Folder
     is_encoded: bool = False
     only: Column | None = None
+    schema: StructType | None = None
 
     @cached_property
     def _schema(self) -> StructType:
-        return self.folder.spark.read.parquet(self.folder.path).schema
+        return self.schema or self.folder.spark.read.parquet(self.folder.path).schema
 
     def read(self) -> DataFrame:
         return self._own(self.folder.spark.read.options(**STRICT_FILES).schema(self._schema).parquet(self.folder.path))

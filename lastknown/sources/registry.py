@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 
 from lastknown.errors import MissingSchema
 from lastknown.functions.avro_schema import read_schema
-from lastknown.operators.messages import VALUE_SUFFIX, SchemaVersion
+from lastknown.operators.schemas import VALUE_SUFFIX, SchemaVersion
 from lastknown.session import empty_frame, small_frame
 from lastknown.sources.folders import Folder
 

@@ -181,8 +181,9 @@ class SensorTable(StoredTable):
         super().__init__(folder, schema)
         self.merge = merge
 
-    def read(self) -> DataFrame:
-        segments = self.segments()
+    def read(self, segments: Sequence[Segment] | None = None) -> DataFrame:
+        """The merged rows of the table as it is now, or as it was when it had these segments."""
+        segments = self.segments() if segments is None else segments
         return self._merged(self.scan(segments), segments)
 
     def read_sensor(self, sensor_id: str) -> DataFrame:

@@ -14,9 +14,9 @@ from pyspark.sql.types import IntegerType, StructType
 from lastknown.errors import AlreadyExists, BadName
 from lastknown.functions.avro_schema import read_schema, write_schema
 from lastknown.functions.columns import APPENDED_AT, LOG_COLUMNS, OFFSET, PARTITION, SENT_AT
-from lastknown.operators.messages import SchemaVersion
 from lastknown.operators.offsets import assign_positions
 from lastknown.operators.projection import conform, find_sensor_id
+from lastknown.operators.schemas import SchemaVersion, reading_schema
 from lastknown.session import stacked
 from lastknown.sources.folders import Folder
 from lastknown.sources.logs import STRICT_FILES, Log, ParquetLog, file_stream
@@ -41,16 +41,22 @@ ENVELOPE = {
 
 _APPEND = "append_no"
 _MANIFEST = "_manifest.json"
-_NAME = re.compile(r"[A-Za-z_][A-Za-z0-9_]*")
 
 
 def check_name(name: str | None) -> str:
-    """Names become folders and views, so they must be plain identifiers."""
-    if name is None or not _NAME.fullmatch(name):
+    """The names of types and streams become folders and views, so they must be plain identifiers."""
+    if name is None or not re.fullmatch(r"[A-Za-z_][A-Za-z0-9_]*", name):
         raise BadName(f"{name!r} is not a letter or underscore followed by letters, digits and underscores")
     return name
 
 
+def check_topic_name(name: str | None) -> str:
+    """A topic may have any name that Kafka allows."""
+    if name is None or not re.fullmatch(r"[A-Za-z0-9._-]{1,249}", name):
+        raise BadName(f"{name!r} is not up to 249 letters, digits, dots, underscores and hyphens")
+    return name
+
+
 class AvroTopic:
     """A log with one folder per append, which appears whole in a single rename. It has one writer at a time.
 
@@ -61,7 +67,7 @@ class AvroTopic:
 
     def __init__(self, folder: Folder, version: SchemaVersion):
         self.folder = folder
-        self.schema = version.reading_schema()
+        self.schema = reading_schema(version.avro_schema)
         self._records = folder / "records"
         stored = read_schema(version.avro_schema).spec
         taken = {name.lower() for name in self.schema.names}
@@ -187,8 +193,9 @@ class Topics:
         """Register a declared schema under ``<name>-value`` and start an empty topic with it."""
         if name in self._external or self._folder_of(name).names():
             raise AlreadyExists(f"the topic {name} exists already")
-        avro_schema = write_schema(schema, name)
-        SchemaVersion(0, name, 1, avro_schema).reading_schema()
+        avro_schema = write_schema(schema, "Reading")
+        # This refuses an unfit schema before it gets into the registry, where it would stay.
+        reading_schema(avro_schema)
         topic = AvroTopic(self._folder_of(name), self.registry.register(name, avro_schema))
         topic.create(partitions)
         return topic
@@ -197,4 +204,4 @@ class Topics:
         return self._external.get(name) or AvroTopic(self._folder_of(name), self.registry.get(name, schema_version))
 
     def _folder_of(self, name: str) -> Folder:
-        return self.folder / f"topic-{check_name(name)}"
+        return self.folder / f"topic-{check_topic_name(name)}"

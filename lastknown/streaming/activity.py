@@ -4,15 +4,15 @@ Time is the log's own: the highest ``appended_at`` so far, of any record. A repl
 the live job gave then.
 """
 
-from datetime import timedelta
+from datetime import datetime, timedelta
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from lastknown.functions.clock import newest
+from lastknown.functions.clock import HOUR, moment, newest
 from lastknown.functions.columns import APPENDED_AT, LOG_ORDER, SENSOR_ID, SENT_AT, columns, is_finite
 from lastknown.operators.fleet import ALTITUDE
 from lastknown.operators.latest import merge_states
@@ -21,7 +21,7 @@ from lastknown.operators.projection import identified, value_columns
 from lastknown.operators.spells import ENDED_AT, SPAN, STARTED_AT, join_spells, pauses, short_spells
 from lastknown.session import cached, empty_frame, stacked
 from lastknown.sources.folders import Folder
-from lastknown.sources.tables import Batch, DistinctTable, SensorTable, StoredTable
+from lastknown.sources.tables import Batch, DistinctTable, SensorTable
 from lastknown.streaming.runner import AT_ONCE, start_job
 
 
@@ -64,8 +64,9 @@ class Flights:
 class SilenceAlerts:
     """An alert for every silence longer than ``patience``, raised as the log's time passes it.
 
-    ``resumed_at`` stays null until the sensor returns. Records must arrive in ``appended_at`` order from batch to
-    batch. One that comes out of order raises no false alert, but does not withdraw an alert either.
+    ``resumed_at`` stays null until the sensor returns. A batch looks only at the sensors that it holds and at those
+    whose time runs out during it. Records must arrive in ``appended_at`` order from batch to batch. One that comes
+    out of order raises no false alert, but does not withdraw an alert either.
     """
 
     def __init__(self, records: DataFrame, folder: Folder, patience: timedelta):
@@ -83,42 +84,59 @@ class SilenceAlerts:
     def _on_batch(self, records: DataFrame, batch: Batch) -> None:
         if self._seen.has(batch):
             return
-        before = newest(self._seen.scan(self._seen.segments()), ENDED_AT)
+        stored = self._seen.scan(self._seen.segments())
         with cached(short_spells(records, APPENDED_AT, self._patience)) as arrived:
-            now = F.greatest(before, newest(arrived, ENDED_AT))
-            silences = pauses(identified(stacked([arrived, self._seen.read()])), self._patience, now)
-            was_raised = F.col("silent_since") + F.lit(self._patience) < before
-            is_news = F.col("resumed_at").isNotNull() | ~F.coalesce(was_raised, F.lit(False))
-            self.alerts.append(silences.where(is_news), batch)
+            ends = stacked([stored.withColumn("before", F.col(ENDED_AT)), arrived])
+            before, now = (moment(time or datetime.min) for time in ends.agg(F.max("before"), F.max(ENDED_AT)).first())
+
+            def runs_out_now(last_seen: str) -> Column:
+                deadline = F.col(last_seen) + F.lit(self._patience)
+                return (before <= deadline) & (deadline < now)
+
+            known = self._seen.read_sensors(stacked([arrived, stored.where(runs_out_now(ENDED_AT))]))
+            silences = pauses(identified(stacked([arrived, known])), self._patience, now)
+            self.alerts.append(silences.where(F.col("resumed_at").isNotNull() | runs_out_now("silent_since")), batch)
             self._seen.append(self._seen.merge(arrived), batch)
 
 
 class ExpiringLatest:
     """A latest-value table that forgets a sensor after more than ``lifetime`` without a record.
 
-    Each batch replaces the table, which holds no more than the sensors of one lifetime. Records must arrive in
-    ``appended_at`` order from batch to batch.
+    Reads never show an expired sensor. Most batches only append their own rows. Each time the log's clock has moved
+    on by ``sweep_every``, a batch rewrites the table without the expired ones. Records must arrive in ``appended_at``
+    order from batch to batch.
     """
 
-    def __init__(self, records: DataFrame, folder: Folder, lifetime: timedelta):
+    def __init__(self, records: DataFrame, folder: Folder, lifetime: timedelta, sweep_every: timedelta = HOUR):
         self._records = records
         self._lifetime = lifetime
+        self._sweep_every = sweep_every
+        self._swept_at = datetime.min
         self._values = value_columns(records.schema)
-        self.store = StoredTable(folder, self._spells_of(empty_frame(folder.spark, records.schema)).schema)
+        schema = self._spells_of(empty_frame(folder.spark, records.schema)).schema
+        self.store = SensorTable(folder, schema, partial(join_spells, gap=lifetime))
 
     def start(self, interval: str = AT_ONCE) -> StreamingQuery:
         return start_job(self._records, self.store.folder, self._on_batch, interval)
 
     def read(self) -> DataFrame:
         """The living sensors. Records without an ID have a stored row too, because they also tell the time."""
-        alive_since = F.col(STARTED_AT).alias("alive_since")
-        return identified(self.store.read()).select(SENSOR_ID, alive_since, *columns(self._values))
+        segments = self.store.segments()
+        living = self._alive(self.store.read(segments), newest(self.store.scan(segments), ENDED_AT))
+        return identified(living).select(SENSOR_ID, F.col(STARTED_AT).alias("alive_since"), *columns(self._values))
 
     def _on_batch(self, records: DataFrame, batch: Batch) -> None:
-        known = self.store.read()
-        now = F.greatest(newest(known, ENDED_AT), newest(records, APPENDED_AT))
-        spells = join_spells(stacked([self._spells_of(records), known]), self._lifetime)
-        self.store.replace(spells.where(F.col(ENDED_AT) + F.lit(self._lifetime) >= now), batch)
+        arrived = self._spells_of(records)
+        now = records.agg(F.max(APPENDED_AT)).first()[0]
+        if now is None or now - self._swept_at < self._sweep_every:
+            self.store.append(self.store.merge(arrived), batch)
+            return
+        spells = self.store.merge(stacked([arrived, self.store.scan(self.store.segments())]))
+        self.store.replace(self._alive(spells, moment(now)), batch)
+        self._swept_at = now
 
     def _spells_of(self, records: DataFrame) -> DataFrame:
         return short_spells(records, APPENDED_AT, self._lifetime, self._values)
+
+    def _alive(self, spells: DataFrame, now: Column) -> DataFrame:
+        return spells.where(F.col(ENDED_AT) + F.lit(self._lifetime) >= now)

@@ -1,25 +1,17 @@
-"""Keep latest-value tables up to date from decoded records or from raw messages."""
+"""Keep latest-value tables up to date straight from raw messages."""
 
 from collections.abc import Mapping
 from urllib.parse import quote
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from lastknown.functions.columns import APPENDED_AT, LOG_ORDER, OFFSET, PARTITION, SENSOR_ID
+from lastknown.functions.columns import APPENDED_AT, LOG_ORDER, OFFSET, PARTITION, PAYLOAD, REASON, TOPIC
 from lastknown.functions.evolution import widened
-from lastknown.operators.messages import (
-    MESSAGE_IDENTITY,
-    PAYLOAD,
-    READING,
-    REASON,
-    TOPIC,
-    VALUE_SUFFIX,
-    MessageDecoder,
-    reject_null_ids,
-)
+from lastknown.operators.messages import MESSAGE_IDENTITY, READING, MessageDecoder, reject_null_ids
+from lastknown.operators.schemas import VALUE_SUFFIX, fits_a_sensor_type, reading_schema
 from lastknown.session import cached, stacked
 from lastknown.sources.folders import Folder, Journal
 from lastknown.sources.latest_table import LatestTable, table_name
@@ -80,7 +72,7 @@ class TopicFanout:
     def tables(self) -> dict[str, LatestTable]:
         for topic, version in self._versions.latest()[1].items():
             if topic not in self._tables:
-                schema = widened(self._registry.get(topic, version).reading_schema())
+                schema = widened(reading_schema(self._registry.get(topic, version).avro_schema))
                 self._tables[topic] = LatestTable(self._folder / table_name(quote(topic, safe="")), schema)
         return dict(self._tables)
 
@@ -95,35 +87,9 @@ class TopicFanout:
         added = {
             topic: version.schema_version
             for topic, version in present.items()
-            if topic not in known and version.fits_a_sensor_type()
+            if topic not in known and fits_a_sensor_type(version.avro_schema)
         }
         if added:
             self._versions.publish(number + 1, known | added)
         tables = {topic: table for topic, table in self.tables().items() if topic in present}
         upsert_messages(tables, self.quarantine, self._registry, messages, batch)
-
-
-class ValidatedLatest:
-    """A latest-value table of plausible readings only, which counts each sensor's ``rejected`` records.
-
-    ``fault`` gives the reason to reject a record, or null. Rejected records go to the quarantine, each once.
-    """
-
-    def __init__(self, records: DataFrame, folder: Folder, fault: Column):
-        self._records = records.withColumn(REASON, fault)
-        counted = records.withColumn("rejected", F.lit(0).cast("bigint"))
-        self.table = LatestTable.for_log(folder, counted, tallies={"rejected": F.sum})
-        self.quarantine = DistinctTable(folder / "quarantine", self._records.schema, LOG_ORDER, APPENDED_AT)
-
-    def start(self, interval: str = AT_ONCE) -> StreamingQuery:
-        return start_job(self._records, self.table.folder, self._on_batch, interval)
-
-    def _on_batch(self, records: DataFrame, batch: Batch) -> None:
-        if self.quarantine.has(batch):
-            return
-        # The quarantine commits last, so a batch that is repeated after a failure finds the same records new.
-        rejects = self.quarantine.stage(self.quarantine.unseen(records.where(F.col(REASON).isNotNull())))
-        counts = self.quarantine.scan([rejects]).select(SENSOR_ID, *LOG_ORDER, F.lit(1).alias("rejected"))
-        accepted = records.where(F.col(REASON).isNull()).withColumn("rejected", F.lit(0))
-        self.table.upsert(stacked([accepted, counts]), batch)
-        self.quarantine.add(rejects, batch)

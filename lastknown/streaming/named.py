@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from lastknown.errors import Refused
-from lastknown.functions.columns import APPENDED_AT, LOG_COLUMNS, OFFSET, PARTITION
+from lastknown.functions.columns import APPENDED_AT, LOG_COLUMNS, OFFSET, PARTITION, REASON
 from lastknown.functions.evolution import widened
-from lastknown.operators.messages import READING, REASON, decode_messages
+from lastknown.operators.messages import READING, decode_messages
 from lastknown.operators.projection import conform, with_sensor_id
+from lastknown.operators.schemas import reading_schema
 from lastknown.sources.topics import DEFAULT_PARTITIONS, AvroTopic, Topics, check_name
 
 
@@ -29,7 +30,7 @@ class NamedStream:
         self.topic = topic
         self.registry = topics.registry
         self.version = self.registry.get(topic, schema_version)
-        self.schema = self.version.reading_schema()
+        self.schema = reading_schema(self.version.avro_schema)
         self.log = topics.open(topic, self.version.schema_version)
         self._spark = topics.folder.spark
         records = self.log.stream()

@@ -76,6 +76,16 @@ def test_values_are_encoded_as_specified_and_come_back(spark, values):
     assert decoded(bodies, NESTED) == values
 
 
+def test_the_plain_encoding_is_the_one_of_the_java_library(spark):
+    avro = spark._jvm.org.apache.avro
+    value = {"id": "é", "count": -65, "energy": 2**40, "level": 0.1, "speed": 0.5, "open": True, "dump": None}
+    value |= {"grid": [[], [None, -1]], "tags": [("k", {"text": ""})]}
+    reader = avro.generic.GenericDatumReader(avro.Schema.Parser().parse(json.dumps(NESTED)))
+    body = avro.io.DecoderFactory.get().binaryDecoder(plain_avro.write(value, NESTED), None)
+    assert json.loads(reader.read(None, body).toString()) == value | {"tags": dict(value["tags"])}
+    assert body.isEnd()
+
+
 @settings(deadline=None, max_examples=300)
 @given(st.lists(st.tuples(NESTED_VALUES, st.integers(0, 999), st.integers(0, 2), st.binary(max_size=3)), max_size=6))
 def test_damaged_bodies_are_told_from_sound_ones_without_harming_their_neighbours(cases):

@@ -1,7 +1,9 @@
-"""Plans, the command line, and lookups from a table that is still catching up."""
+"""Plans, empty logs, the command line, and lookups from a table that is still catching up."""
 
 import re
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from lastknown.__main__ import main
@@ -59,6 +61,23 @@ def test_answers_during_catch_up_come_from_whole_versions_of_the_table(spark, da
     assert_matches_sql(result, connection.sql(expected))
 
 
+@pytest.fixture(scope="module")
+def empty_data(awkward_data, tmp_path_factory):
+    folder = tmp_path_factory.mktemp("empty")
+    for path in Path(awkward_data).iterdir():
+        table = pq.read_table(path)
+        pq.write_table(table if path.stem == "schema_versions" else table.slice(0, 0), folder / path.name)
+    return str(folder)
+
+
+@pytest.mark.parametrize(
+    "name",
+    "topic_rekey avro_decode topic_fanout_stream daily_snapshots silence_alerts_stream position_clusters".split(),
+)
+def test_empty_logs_give_empty_results(spark, empty_data, name):
+    assert all_jobs()[name](spark, empty_data).collect() == []
+
+
 def test_the_command_line_lists_and_runs_jobs(spark, sample_data, tmp_path, capsys):
     main(["list"])
     assert [line.split()[0] for line in capsys.readouterr().out.splitlines()] == list(all_jobs())

@@ -19,6 +19,7 @@ from tests.compare import rows_of, sql_over
 from tests.logs import DRONE_VALUES, LOG, GrowingLog, at
 from tests.test_avro import record
 
+TOPIC = "fleet.positions-v1"
 COLUMNS = f"sensorID string, {DRONE_VALUES}"
 RAW_COLUMNS = "topic string, log_partition int, log_offset bigint, appended_at timestamp_ntz, payload binary"
 KITE = ("kite-1", 51.5, -0.12, 80.0)
@@ -27,13 +28,13 @@ OHARE = ("o'hare", 41.97, -87.9, 12.5)
 
 def send(topics, *readings):
     rows = [(number, *reading) for number, reading in enumerate(readings)]
-    topics.open("positions").append(small_frame(topics.folder.spark, rows, f"n int, {COLUMNS}"), ["n"])
+    topics.open(TOPIC).append(small_frame(topics.folder.spark, rows, f"n int, {COLUMNS}"), ["n"])
 
 
 @pytest.fixture
 def topics(folder):
     topics = Topics(folder / "topics", SchemaRegistry(folder / "schemas"))
-    topics.create("positions", StructType.fromDDL(COLUMNS))
+    topics.create(TOPIC, StructType.fromDDL(COLUMNS))
     return topics
 
 
@@ -45,7 +46,7 @@ def types(folder, topics):
 
 def test_a_table_follows_its_topic_and_is_rebuilt_from_it_after_removal(spark, topics, types):
     send(topics, KITE, OHARE)
-    types.add("drones", "positions")
+    types.add("drones", TOPIC)
     types.catch_up("drones")
     assert types.latest_readings("drones", "o'hare") == [OHARE]
     for stranger in ("KITE-1", "kite-%", "x' OR '1'='1", None):
@@ -63,7 +64,7 @@ def test_a_table_follows_its_topic_and_is_rebuilt_from_it_after_removal(spark, t
     assert not spark.streams.active
 
     with AsyncSensorTypes(types) as background:
-        background.add("drones", "positions")
+        background.add("drones", TOPIC)
         background.catch_up("drones")
         answer = background.latest_readings("drones", "kite-1")
         background.remove("drones")
@@ -74,7 +75,7 @@ def test_a_table_follows_its_topic_and_is_rebuilt_from_it_after_removal(spark, t
 
 def test_changes_are_pushed_as_whole_rows(topics, types):
     send(topics, KITE, OHARE)
-    types.add("drones", "positions")
+    types.add("drones", TOPIC)
     pushed = []
     writer = types.changes("drones").writeStream.foreachBatch(lambda rows, _: pushed.append(rows_of(rows)))
     with running(writer.start(outputMode="update", checkpointLocation=(types.folder / "push").path)) as query:
@@ -84,9 +85,9 @@ def test_changes_are_pushed_as_whole_rows(topics, types):
 
 
 def test_an_empty_topic_gives_an_empty_table_and_a_name_is_taken_once(types):
-    types.add("drones", "positions")
+    types.add("drones", TOPIC)
     with pytest.raises(AlreadyExists):
-        types.add("drones", "positions")
+        types.add("drones", TOPIC)
     types.catch_up("drones")
     assert types.lookup("drones", "kite-1").schema == StructType.fromDDL(COLUMNS)
     assert types.table("drones").read().isEmpty()
@@ -102,7 +103,7 @@ def test_unknown_types_are_refused(types, call):
 def test_a_failed_add_leaves_nothing_behind(spark, topics, types, monkeypatch):
     views = spark.catalog.listTables()
     topics.registry.register("pings", write_schema(StructType.fromDDL("sensorID string"), "pings"))
-    refusals = [("../x", "positions", BadName), ("x", "absent", MissingSchema), ("x", "pings", UnfitSchema)]
+    refusals = [("../x", TOPIC, BadName), ("x", "absent", MissingSchema), ("x", "pings", UnfitSchema)]
     for name, topic, error in refusals:
         with pytest.raises(error):
             types.add(name, topic)
@@ -112,14 +113,14 @@ def test_a_failed_add_leaves_nothing_behind(spark, topics, types, monkeypatch):
 
     monkeypatch.setattr(Journal, "publish", full_disk)
     with pytest.raises(OSError):
-        types.add("drones", "positions")
+        types.add("drones", TOPIC)
     assert (types.names(), (types.folder / "tables").names(), spark.streams.active) == ([], [], [])
     assert spark.catalog.listTables() == views
 
 
 def test_a_later_process_resumes_without_reading_anything_twice(topics, types):
     send(topics, KITE)
-    types.add("drones", "positions")
+    types.add("drones", TOPIC)
     types.catch_up("drones")
     types.close()
     send(topics, OHARE)
@@ -140,10 +141,22 @@ def test_a_later_process_resumes_without_reading_anything_twice(topics, types):
         assert store.folder.exists()
 
 
+def test_a_reader_elsewhere_follows_a_removal_and_a_rebuild(topics, types):
+    send(topics, KITE)
+    with SensorTypes(types.folder, topics) as reader:
+        for _ in range(2):
+            types.add("drones", TOPIC)
+            types.catch_up("drones")
+            assert reader.latest_readings("drones", "kite-1") == [KITE]
+            types.remove("drones")
+        with pytest.raises(UnknownType):
+            reader.table("drones")
+
+
 def test_a_table_with_a_second_job_is_not_removed(topics, types):
-    types.add("drones", "positions")
+    types.add("drones", TOPIC)
     table = types.table("drones")
-    run_to_end(start_job(topics.open("positions").stream(), table.folder, table.upsert, job="mirror"))
+    run_to_end(start_job(topics.open(TOPIC).stream(), table.folder, table.upsert, job="mirror"))
     with pytest.raises(UnexpectedJobs):
         types.remove("drones")
     assert types.describe("drones").is_running
@@ -155,11 +168,11 @@ def test_one_failing_type_does_not_stop_the_others(folder, topics):
     broken.log.read()
     # This file is corrupt on purpose.
     (Path(broken.log.folder.path) / "damaged.parquet").write_text("not Parquet")
-    topics.registry.register("damaged", topics.registry.get("positions").avro_schema)
+    topics.registry.register("damaged", topics.registry.get(TOPIC).avro_schema)
 
     with SensorTypes(folder / "types", Topics(topics.folder, topics.registry, {"damaged": broken.log})) as types:
         with AsyncSensorTypes(types) as background:
-            tables = background.add_all({"failing": "damaged", "misspelt": "positons", "drones": "positions"})
+            tables = background.add_all({"failing": "damaged", "misspelt": "positons", "drones": TOPIC})
         assert isinstance(tables["failing"].exception(), StreamingQueryException)
         assert isinstance(tables["misspelt"].exception(), MissingSchema)
         assert rows_of(tables["drones"].result()) == [KITE]

@@ -11,7 +11,8 @@ from pyspark.sql.types import StructType
 
 from lastknown.errors import MissingSchema
 from lastknown.functions.columns import LOG_ORDER, sorted_entries
-from lastknown.operators.messages import SchemaVersion, decode_messages, encode_messages
+from lastknown.operators.messages import decode_messages, encode_messages
+from lastknown.operators.schemas import SchemaVersion, reading_schema
 from lastknown.plans.messages import jobs
 from lastknown.session import small_frame
 from lastknown.sources.dataset import CARGO, Dataset
@@ -135,7 +136,7 @@ def test_nested_values_survive_encoding_and_decoding(spark, awkward_data):
     data = Dataset(spark, awkward_data)
     log, version = data.read(CARGO), data.registry.get(CARGO)
     messages = encode_messages(log, version, keep=LOG_ORDER).withColumn("topic", F.lit(CARGO))
-    back = decode_messages(messages, data.registry.versions(), version.reading_schema()).select(*LOG_ORDER, "reading.*")
+    back = decode_messages(messages, [version], reading_schema(version.avro_schema)).select(*LOG_ORDER, "reading.*")
 
     def comparable(rows):
         return rows_of(rows.withColumn("settings", sorted_entries("settings")).select(back.columns))

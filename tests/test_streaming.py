@@ -18,11 +18,12 @@ from lastknown.sources.latest_table import LatestTable
 from lastknown.streaming.activity import ExpiringLatest, Flights, SilenceAlerts
 from lastknown.streaming.changes import Changelog
 from lastknown.streaming.lookups import LookupService
-from lastknown.streaming.materialize import TopicFanout, ValidatedLatest
+from lastknown.streaming.messages import TopicFanout
 from lastknown.streaming.replay import Replay
 from lastknown.streaming.resends import UniqueReadings
 from lastknown.streaming.runner import run_to_end
 from lastknown.streaming.summaries import ClosingValues, GroupTotals
+from lastknown.streaming.validation import ValidatedLatest
 from tests.compare import assert_matches_sql, rows_of, sql_over
 from tests.logs import LOG, GrowingLog, at
 
@@ -182,6 +183,18 @@ def test_an_expired_sensor_leaves_the_stored_table_and_starts_afresh(folder):
     assert after((0, 3, "s", at(hours=74), None)) == [("s", at(hours=74), None)]
 
 
+def test_between_sweeps_a_batch_only_appends_and_expired_sensors_are_still_hidden(folder):
+    topic = GrowingLog(folder, f"{LOG}, appended_at timestamp_ntz, level int")
+    job = ExpiringLatest(topic.log.stream(), folder / "job", 72 * HOUR, sweep_every=100 * HOUR)
+    topic.add([(0, 0, "gone", at(), 1), (0, 1, "back", at(), 2), (0, 2, "steady", at(hours=10), 3)])
+    run_to_end(job.start())
+    (first,) = job.store.segments()
+    topic.add([(0, 3, "back", at(hours=80), None), (0, 4, "steady", at(hours=80), None)])
+    run_to_end(job.start())
+    assert first in job.store.segments()
+    assert rows_of(job.read()) == [("back", at(hours=80), None), ("steady", at(hours=10), 3)]
+
+
 def test_an_empty_wave_is_a_batch_of_its_own(folder):
     topic = GrowingLog(folder, f"{LOG}, appended_at timestamp_ntz, level int")
     topic.add([(0, 0, "s", at(days=25), 5)])

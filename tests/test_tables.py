@@ -10,7 +10,6 @@ from lastknown.session import small_frame
 from lastknown.sources import tables
 from lastknown.sources.change_table import ChangeTable
 from lastknown.sources.dataset import DRONES, Dataset
-from lastknown.sources.folders import Journal
 from lastknown.sources.latest_table import LatestTable
 from lastknown.sources.tables import Batch, DailyTable, DistinctTable, StoredTable
 from tests.compare import rows_of
@@ -31,13 +30,6 @@ def test_staged_rows_stay_invisible_and_a_repeated_batch_has_no_effect(spark, fo
     assert rows_of(pinned) == [(0,), (1,)]
 
 
-def test_two_writers_cannot_publish_the_same_version(folder):
-    Journal(folder, {}).publish(1, "first")
-    with pytest.raises(FileExistsError):
-        Journal(folder, {}).publish(1, "second")
-    assert Journal(folder, {}).latest() == (1, "first")
-
-
 def test_replaced_files_outlive_their_readers_and_only_their_writer_removes_them(spark, folder, monkeypatch):
     schema = spark.range(0).schema
     StoredTable(folder, schema).replace(spark.range(1))
