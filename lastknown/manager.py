@@ -88,6 +88,7 @@ class SensorTypes:
         self._lock = threading.RLock()
 
     def names(self) -> list[str]:
+        """The registered types."""
         return sorted(self._registrations.latest()[1])
 
     def add(self, name: str, topic: str, schema_version: int | None = None) -> None:
@@ -155,6 +156,7 @@ class SensorTypes:
                 self._open(name).start(self._interval)
 
     def table(self, name: str) -> LatestTable:
+        """The type's stored table, which is readable whether or not its job is running."""
         return self._open(name).table
 
     def lookup(self, name: str, sensor_id: str) -> DataFrame:
@@ -178,6 +180,7 @@ class SensorTypes:
         return self._open(name).quarantine.read()
 
     def describe(self, name: str) -> Description:
+        """The type's topic, columns, stream, folder and jobs."""
         opened = self._open(name)
         return Description(
             topic=opened.stream.topic,

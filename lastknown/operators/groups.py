@@ -16,13 +16,14 @@ from lastknown.functions.columns import SENSOR_ID
 from lastknown.functions.sphere import AXES, EARTH_RADIUS_M, SLACK_M, point
 from lastknown.operators.nearest import LATITUDE, LONGITUDE, NODE, candidates, grid_cell, located, overlapping_cells
 from lastknown.operators.skew import hot_keys, salted_join
-from lastknown.session import checkpointed
+from lastknown.session import checkpointed, shuffle_width
 
 # A cell's number packs its three grid indexes into this many bits each.
 INDEX_BITS = 21
 
 # Components are found within tiles of 2**8 cells a side, then in ever larger ones, and last for the whole Earth.
 TILE_BITS = (8, 12, 15, INDEX_BITS)
+BUNDLES_PER_TASK = 8
 
 
 def proximity_groups(table: DataFrame, link_m: float) -> DataFrame:
@@ -89,8 +90,10 @@ def _with_roots(cells: DataFrame, links: DataFrame) -> DataFrame:
         if links.isEmpty():
             break
         tile, other_tile = _tile(F.col("cell"), bits), _tile(F.col("other_cell"), bits)
-        inner = links.where(tile == other_tile).withColumn("tile", tile)
-        roots = checkpointed(inner.groupBy("tile").applyInArrow(_components, "_from bigint, _to bigint"))
+        # Most tiles hold a few links, so tiles go to Python in bundles.
+        bundle = F.pmod(F.xxhash64(tile), F.lit(BUNDLES_PER_TASK * shuffle_width(links.sparkSession)))
+        inner = links.where(tile == other_tile).withColumn("bundle", bundle)
+        roots = checkpointed(inner.groupBy("bundle").applyInArrow(_components, "_from bigint, _to bigint"))
         cells = _relabel(cells, "root", roots)
         links = _relabel(_relabel(links.where(tile != other_tile), "cell", roots), "other_cell", roots).distinct()
     return checkpointed(cells)
@@ -107,7 +110,7 @@ def _relabel(rows: DataFrame, name: str, roots: DataFrame) -> DataFrame:
 
 
 def _components(links: pa.Table) -> pa.Table:
-    """The root of each cell of one tile: hook higher roots onto lower ones and shorten the paths, until all agree."""
+    """The root of each linked cell: hook higher roots onto lower ones and shorten the paths, until all agree."""
     cells, ends = np.unique([links["cell"].to_numpy(), links["other_cell"].to_numpy()], return_inverse=True)
     root = np.arange(len(cells))
     while ((linked := root[ends.reshape(2, -1)])[0] != linked[1]).any():

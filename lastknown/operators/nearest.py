@@ -46,6 +46,7 @@ def overlapping_cells(rows: DataFrame, low: sphere.Point, high: sphere.Point, ma
 
 
 def grid_cell(at: sphere.Point, side: float) -> Column:
+    """The grid cell of a point, as ``overlapping_cells`` names it."""
     return F.xxhash64(*(F.floor(coordinate / side) for coordinate in at))
 
 

@@ -37,6 +37,7 @@ def offset_words(log: DataFrame, keys: Sequence[str], *aggregates: Column) -> Da
 
 
 def offset_bit() -> Column:
+    """A record's bit within the word of its offset."""
     return F.call_function("shiftleft", F.lit(1).cast("bigint"), F.col(OFFSET).bitwiseAND(63).cast("int"))
 
 

@@ -18,6 +18,7 @@ from lastknown.functions.columns import LOG_ORDER, SENSOR_ID, any_of, differs, l
 from lastknown.operators.projection import drop_copies, identified
 from lastknown.session import shuffle_width
 
+# Within these limits a stretch is a small share of a task's rows, so that hashing spreads the stretches evenly.
 MIN_STRETCH_ROWS = 25_000
 MAX_STRETCH_ROWS = 1_000_000
 STRETCHES_PER_TASK = 16
@@ -32,7 +33,11 @@ _STRETCH = "_stretch"
 
 @dataclass(frozen=True)
 class Running:
-    """A value accumulated along a timeline. Build one with ``last_known``, ``highest`` or ``total``."""
+    """A value accumulated along a timeline. Build one with ``last_known``, ``highest`` or ``total``.
+
+    ``accumulate`` is the window function within a stretch, ``summarize`` the aggregate of a whole stretch given the
+    value and the order, and ``continue_from`` combines the result within a stretch with that of the earlier ones.
+    """
 
     value: Column
     accumulate: Callable[[Column], Column]
@@ -93,6 +98,7 @@ class Timeline:
     def running(self, measures: Mapping[str, Running]) -> Timeline:
         """Add or replace one column per measure. Successive calls share one shuffle and one sort of the rows."""
         if self.has_copies and not all(each.ignores_copies for each in measures.values()):
+            # Sums would count copies, so those go first.
             return self.running({}).running(measures)
 
         stretch = [*self.keys, _IS_CUT, _STRETCH] if self.has_cuts else self.keys

@@ -31,7 +31,7 @@ class Folder:
 
     def fresh(self, label: str) -> OwnFolder:
         """A place inside this folder that nobody has used before."""
-        return OwnFolder(self, label)
+        return OwnFolder(self.spark, f"{self.path}/{label[:MAX_LABEL_LENGTH]}-{uuid.uuid4().hex}")
 
     def exists(self) -> bool:
         files, path = self._hadoop()
@@ -99,10 +99,11 @@ class Folder:
 
 
 class OwnFolder(Folder):
-    """A folder that this process named itself. These are the only folders that the library ever removes."""
+    """A folder that this process made through ``fresh``. These are the only folders that the library ever removes."""
 
-    def __init__(self, parent: Folder, label: str):
-        super().__init__(parent.spark, f"{parent.path}/{label[:MAX_LABEL_LENGTH]}-{uuid.uuid4().hex}")
+    def parts(self) -> list[OwnFolder]:
+        """The folders that this process has written into this one."""
+        return [OwnFolder(self.spark, f"{self.path}/{name}") for name in self.names()]
 
     def remove(self) -> None:
         files, path = self._hadoop()
@@ -137,6 +138,7 @@ class Journal:
         return version, document
 
     def publish(self, version: int, document: Any) -> None:
+        """Add the next version. This fails if another writer has taken its number."""
         self._folder.publish_json(self._name(version), document)
         self._known = (version, document)
 

@@ -65,9 +65,11 @@ class LatestTable:
         return latest_state(numbered, self.values, self.keys, self.tallies)
 
     def read(self) -> DataFrame:
+        """The table as it is now. Later batches do not change the returned frame."""
         return _values_only(self.store.read())
 
     def lookup(self, sensor_id: str) -> DataFrame:
+        """The rows of one sensor."""
         return _values_only(self.store.read_sensor(sensor_id))
 
     def lookup_all(self, wanted: DataFrame) -> DataFrame:

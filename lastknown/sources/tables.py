@@ -54,6 +54,15 @@ class Segment:
     days: list[str] = field(default_factory=list)
     buckets: int = 0
 
+    @property
+    def pieces(self) -> set[str]:
+        """What can leave the table on its own: the segment, and each of its days."""
+        return {self.name, *(f"{self.name}/{day}" for day in self.days)}
+
+
+def _pieces(segments: Sequence[Segment]) -> set[str]:
+    return {piece for segment in segments for piece in segment.pieces}
+
 
 class StoredTable:
     """Rows that are appended or replaced a batch at a time."""
@@ -72,6 +81,7 @@ class StoredTable:
         return self._commits.latest()[0]
 
     def segments(self) -> list[Segment]:
+        """What the table consists of now."""
         return [Segment(**entry) for entry in self._commits.latest()[1]["segments"]]
 
     def has(self, batch: Batch | None) -> bool:
@@ -83,10 +93,12 @@ class StoredTable:
         return self.scan(self.segments())
 
     def append(self, rows: DataFrame, batch: Batch | None = None) -> None:
+        """Add rows, unless their batch is in the table already."""
         if not self.has(batch):
             self.add(self.stage(rows), batch)
 
     def replace(self, rows: DataFrame, batch: Batch | None = None) -> None:
+        """Put rows in place of the whole table, unless their batch is in the table already."""
         if not self.has(batch):
             segment = self.stage(rows)
             self._commit(lambda _: [segment], batch)
@@ -100,6 +112,7 @@ class StoredTable:
         return Segment(folder.name, folder.size())
 
     def add(self, segment: Segment, batch: Batch | None = None) -> None:
+        """Commit a staged segment, then fold segments if there are too many."""
         with self._commit_lock:
             if self.has(batch):
                 return
@@ -136,9 +149,10 @@ class StoredTable:
             after = change(before)
             batches = current["batches"] | (dict([batch]) if batch else {})
             self._commits.publish(version + 1, {"segments": list(map(asdict, after)), "batches": batches})
-            self._retire({segment.name for segment in before} - {segment.name for segment in after})
+            self._retire(_pieces(before) - _pieces(after))
 
     def _retire(self, names: set[str]) -> None:
+        """Remove what has left the table once its readers have had their time, if this object wrote it."""
         now = time.monotonic()
         self._retired += [(now, self._written.pop(name)) for name in names if name in self._written]
         while self._retired and self._retired[0][0] + READER_GRACE_SECONDS <= now:
@@ -154,17 +168,20 @@ class DailyTable(StoredTable):
 
     def replace_days(self, rows: DataFrame, first: date = date.min, last: date = date.max) -> None:
         """Put rows, which must lie from ``first`` to ``last``, in place of all that the table has for those days."""
-        added = self.stage(rows)
 
         def without_those_days(segment: Segment) -> Segment:
             return replace(segment, days=[day for day in segment.days if not first <= date.fromisoformat(day) <= last])
 
+        added = self.stage(rows)
+        if strays := without_those_days(added).days:
+            raise ValueError(f"the days {strays} do not lie from {first} to {last}")
         self._commit(lambda segments: [each for each in [*map(without_those_days, segments), added] if each.days])
 
     def stage(self, rows: DataFrame, *split_by: str) -> Segment:
         segment = super().stage(rows, self.day, *split_by)
-        parts = (self.folder / "data" / segment.name).names()
-        return replace(segment, days=[part.partition("=")[2] for part in parts])
+        days = {part.name.partition("=")[2]: part for part in self._written[segment.name].parts()}
+        self._written |= {f"{segment.name}/{day}": part for day, part in days.items()}
+        return replace(segment, days=list(days))
 
     def scan(self, segments: Sequence[Segment]) -> DataFrame:
         return self._scan(segments, lambda segment: F.col(self.day).cast("string").isin(segment.days))

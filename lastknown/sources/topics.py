@@ -201,6 +201,7 @@ class Topics:
         return topic
 
     def open(self, name: str, schema_version: int | None = None) -> Log:
+        """A topic by name. One of the library's own is read and written under that schema version, or the newest."""
         return self._external.get(name) or AvroTopic(self._folder_of(name), self.registry.get(name, schema_version))
 
     def _folder_of(self, name: str) -> Folder:

@@ -9,7 +9,6 @@ from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from lastknown.functions.clock import HOUR, moment, newest
@@ -22,10 +21,10 @@ from lastknown.operators.spells import ENDED_AT, SPAN, STARTED_AT, join_spells,
 from lastknown.session import cached, empty_frame, stacked
 from lastknown.sources.folders import Folder
 from lastknown.sources.tables import Batch, DistinctTable, SensorTable
-from lastknown.streaming.runner import AT_ONCE, start_job
+from lastknown.streaming.runner import StreamingJob
 
 
-class Flights:
+class Flights(StreamingJob):
     """Each drone's flights: its records, by the sender's time, with no pause longer than ``gap``.
 
     A batch stores the flights that it holds, and reading joins those that touch. A record therefore counts however
@@ -35,17 +34,14 @@ class Flights:
     TALLIES = {"records": F.sum, "peak_altitude": F.max}
 
     def __init__(self, records: DataFrame, folder: Folder, gap: timedelta):
-        self._records = identified(records).where(F.col(SENT_AT).isNotNull())
+        super().__init__(identified(records).where(F.col(SENT_AT).isNotNull()), folder)
         self._gap = gap
         self._join = partial(join_spells, gap=gap, tallies=self.TALLIES)
-        schema = self._flights_of(empty_frame(folder.spark, self._records.schema)).schema
+        schema = self._flights_of(empty_frame(folder.spark, self.stream.schema)).schema
         self._table = SensorTable(folder, schema, self._join)
-        positions = self._records.select(*LOG_ORDER).schema
+        positions = self.stream.select(*LOG_ORDER).schema
         self._counted = DistinctTable(folder / "counted", positions, LOG_ORDER, APPENDED_AT)
 
-    def start(self, interval: str = AT_ONCE) -> StreamingQuery:
-        return start_job(self._records, self._table.folder, self._on_batch, interval)
-
     def read(self) -> DataFrame:
         return self._table.read().select(SENSOR_ID, *SPAN, *self.TALLIES, LATITUDE, LONGITUDE)
 
@@ -61,7 +57,7 @@ class Flights:
         return self._join(short_spells(counted, SENT_AT, self._gap, [LATITUDE, LONGITUDE], self.TALLIES))
 
 
-class SilenceAlerts:
+class SilenceAlerts(StreamingJob):
     """An alert for every silence longer than ``patience``, raised as the log's time passes it.
 
     ``resumed_at`` stays null until the sensor returns. A batch looks only at the sensors that it holds and at those
@@ -70,7 +66,7 @@ class SilenceAlerts:
     """
 
     def __init__(self, records: DataFrame, folder: Folder, patience: timedelta):
-        self._records = records.select(SENSOR_ID, APPENDED_AT)
+        super().__init__(records.select(SENSOR_ID, APPENDED_AT), folder)
         self._patience = patience
         alerts = f"{SENSOR_ID} string, silent_since timestamp_ntz, resumed_at timestamp_ntz"
         spans = f"{SENSOR_ID} string, {STARTED_AT} timestamp_ntz, {ENDED_AT} timestamp_ntz"
@@ -78,9 +74,6 @@ class SilenceAlerts:
         self.alerts = SensorTable(folder, StructType.fromDDL(alerts), close)
         self._seen = SensorTable(folder / "seen", StructType.fromDDL(spans), partial(merge_states, tallies=SPAN))
 
-    def start(self, interval: str = AT_ONCE) -> StreamingQuery:
-        return start_job(self._records, self.alerts.folder, self._on_batch, interval)
-
     def _on_batch(self, records: DataFrame, batch: Batch) -> None:
         if self._seen.has(batch):
             return
@@ -99,7 +92,7 @@ class SilenceAlerts:
             self._seen.append(self._seen.merge(arrived), batch)
 
 
-class ExpiringLatest:
+class ExpiringLatest(StreamingJob):
     """A latest-value table that forgets a sensor after more than ``lifetime`` without a record.
 
     Reads never show an expired sensor. Most batches only append their own rows. Each time the log's clock has moved
@@ -108,7 +101,7 @@ class ExpiringLatest:
     """
 
     def __init__(self, records: DataFrame, folder: Folder, lifetime: timedelta, sweep_every: timedelta = HOUR):
-        self._records = records
+        super().__init__(records, folder)
         self._lifetime = lifetime
         self._sweep_every = sweep_every
         self._swept_at = datetime.min
@@ -116,9 +109,6 @@ class ExpiringLatest:
         schema = self._spells_of(empty_frame(folder.spark, records.schema)).schema
         self.store = SensorTable(folder, schema, partial(join_spells, gap=lifetime))
 
-    def start(self, interval: str = AT_ONCE) -> StreamingQuery:
-        return start_job(self._records, self.store.folder, self._on_batch, interval)
-
     def read(self) -> DataFrame:
         """The living sensors. Records without an ID have a stored row too, because they also tell the time."""
         segments = self.store.segments()

@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from lastknown.operators.latest import latest_by_offset
 from lastknown.sources.folders import Folder
 from lastknown.sources.tables import Batch, StoredTable
-from lastknown.streaming.runner import AT_ONCE, start_job
+from lastknown.streaming.runner import AT_ONCE, StreamingJob, start_job
 
 BATCH_ID = "batch_id"
 
@@ -20,7 +20,7 @@ _STATE_ON_DISK = {
 }
 
 
-class Changelog:
+class Changelog(StreamingJob):
     """The full current row of every sensor that a batch touches, whether or not a value changed.
 
     Each sensor's row is carried from batch to batch in Spark's state store, so a batch reads no stored table. The
@@ -28,13 +28,13 @@ class Changelog:
     """
 
     def __init__(self, records: DataFrame, folder: Folder):
-        self._changes = latest_by_offset(records)
-        self.table = StoredTable(folder, _numbered(self._changes, 0).schema)
+        super().__init__(latest_by_offset(records), folder)
+        self.table = StoredTable(folder, _numbered(self.stream, 0).schema)
 
     def start(self, interval: str = AT_ONCE) -> StreamingQuery:
-        folder = self.table.folder
-        defaults = {**_STATE_ON_DISK, "spark.sql.shuffle.partitions": str(folder.spark.sparkContext.defaultParallelism)}
-        return start_job(self._changes, folder, self._on_batch, interval, output_mode="update", defaults=defaults)
+        cores = self.folder.spark.sparkContext.defaultParallelism
+        defaults = {**_STATE_ON_DISK, "spark.sql.shuffle.partitions": str(cores)}
+        return start_job(self.stream, self.folder, self._on_batch, interval, output_mode="update", defaults=defaults)
 
     def _on_batch(self, changes: DataFrame, batch: Batch) -> None:
         if self.table.has(batch):

@@ -4,7 +4,6 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StringType, StructField, StructType
 
 from lastknown.functions.columns import SENSOR_ID, columns
@@ -12,25 +11,22 @@ from lastknown.operators.lookups import REQUEST_ID, REQUESTED_AT, SENSOR_TYPE, r
 from lastknown.sources.folders import Folder
 from lastknown.sources.latest_table import LatestTable
 from lastknown.sources.tables import Batch, DistinctTable
-from lastknown.streaming.runner import AT_ONCE, start_job
+from lastknown.streaming.runner import StreamingJob
 
 
-class LookupService:
+class LookupService(StreamingJob):
     """Answers each request once, from the table of its type as that stands when the request is served.
 
     ``served`` gives each type's table and the columns of it that go into an answer.
     """
 
     def __init__(self, requests: DataFrame, folder: Folder, served: Mapping[str, tuple[LatestTable, Sequence[str]]]):
-        self._requests = requests
+        super().__init__(requests, folder)
         self._served = served
         values = {name: table.schema[name] for table, names in served.values() for name in names}
         schema = StructType([*requests.schema, StructField("outcome", StringType()), *values.values()])
         self.answers = DistinctTable(folder, schema, [REQUEST_ID], REQUESTED_AT)
 
-    def start(self, interval: str = AT_ONCE) -> StreamingQuery:
-        return start_job(self._requests, self.answers.folder, self._on_batch, interval)
-
     def _on_batch(self, requests: DataFrame, batch: Batch) -> None:
         if self.answers.has(batch):
             return

@@ -5,7 +5,6 @@ from urllib.parse import quote
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from lastknown.functions.columns import APPENDED_AT, LOG_ORDER, OFFSET, PARTITION, PAYLOAD, REASON, TOPIC
@@ -17,7 +16,7 @@ from lastknown.sources.folders import Folder, Journal
 from lastknown.sources.latest_table import LatestTable, table_name
 from lastknown.sources.registry import SchemaRegistry
 from lastknown.sources.tables import Batch, DistinctTable
-from lastknown.streaming.runner import AT_ONCE, start_job
+from lastknown.streaming.runner import StreamingJob
 
 QUARANTINE_COLUMNS = (
     f"{TOPIC} string, {PARTITION} int, {OFFSET} bigint, {APPENDED_AT} timestamp_ntz, {REASON} string, {PAYLOAD} binary"
@@ -52,28 +51,25 @@ def upsert_messages(
         quarantine.append(stacked(rows.select(*kept, REASON) for rows in rejected), batch)
 
 
-class TopicFanout:
+class TopicFanout(StreamingJob):
     """One latest-value table per topic, all fed by one stream that mixes the topics' raw messages.
 
     A topic gets its table when it first appears, with the columns of its newest schema at that time.
     """
 
     def __init__(self, messages: DataFrame, folder: Folder, registry: SchemaRegistry):
+        super().__init__(messages, folder)
         self.quarantine = message_quarantine(folder)
-        self._messages = messages
-        self._folder = folder
         self._registry = registry
         self._versions = Journal(folder / "schema_versions", {})
         self._tables: dict[str, LatestTable] = {}
 
-    def start(self, interval: str = AT_ONCE) -> StreamingQuery:
-        return start_job(self._messages, self._folder, self._on_batch, interval)
-
     def tables(self) -> dict[str, LatestTable]:
+        """The table of every topic seen so far."""
         for topic, version in self._versions.latest()[1].items():
             if topic not in self._tables:
                 schema = widened(reading_schema(self._registry.get(topic, version).avro_schema))
-                self._tables[topic] = LatestTable(self._folder / table_name(quote(topic, safe="")), schema)
+                self._tables[topic] = LatestTable(self.folder / table_name(quote(topic, safe="")), schema)
         return dict(self._tables)
 
     def _on_batch(self, messages: DataFrame, batch: Batch) -> None:

@@ -2,30 +2,26 @@
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from lastknown.functions.columns import SENSOR_ID, SENT_AT, columns
 from lastknown.operators.projection import value_columns
 from lastknown.sources.folders import Folder
 from lastknown.sources.tables import Batch, DistinctTable, StoredTable
-from lastknown.streaming.runner import AT_ONCE, start_job
+from lastknown.streaming.runner import StreamingJob
 
 
-class UniqueReadings:
+class UniqueReadings(StreamingJob):
     """Rows are one reading if they agree in sensor, sender's time and all values, whatever their positions.
 
     Rows without a sensor or a time cannot be told apart, so they go to ``unidentified`` as they are.
     """
 
     def __init__(self, records: DataFrame, folder: Folder):
-        self._records = records
+        super().__init__(records, folder)
         self._identity = [SENSOR_ID, SENT_AT, *value_columns(records.schema)]
         self.table = DistinctTable(folder, records.select(columns(self._identity)).schema, self._identity, SENT_AT)
         self.unidentified = StoredTable(folder / "unidentified", records.schema)
 
-    def start(self, interval: str = AT_ONCE) -> StreamingQuery:
-        return start_job(self._records, self.table.folder, self._on_batch, interval)
-
     def _on_batch(self, records: DataFrame, batch: Batch) -> None:
         is_identified = F.col(SENSOR_ID).isNotNull() & F.col(SENT_AT).isNotNull()
         self.table.append(records.where(is_identified).select(columns(self._identity)), batch)

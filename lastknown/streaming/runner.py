@@ -1,6 +1,7 @@
 """Starting streaming jobs, and waiting for them."""
 
 import threading
+from abc import ABC, abstractmethod
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 
@@ -49,6 +50,22 @@ def start_job(
     return _start(writer, folder, job, interval, defaults or {})
 
 
+class StreamingJob(ABC):
+    """A job that turns each batch of a stream into commits to the tables in its folder."""
+
+    def __init__(self, stream: DataFrame, folder: Folder):
+        self.stream = stream
+        self.folder = folder
+
+    def start(self, interval: str = AT_ONCE) -> StreamingQuery:
+        """Start the job, or resume it where it stopped, and return without waiting for it."""
+        return start_job(self.stream, self.folder, self._on_batch, interval)
+
+    @abstractmethod
+    def _on_batch(self, rows: DataFrame, batch: Batch, /) -> None:
+        """Apply one batch. After a failure the same batch comes again, and some tables may have it already."""
+
+
 def jobs_of(folder: Folder) -> list[str]:
     """The jobs, running or not, that keep their progress in a folder."""
     return (folder / "progress").names()

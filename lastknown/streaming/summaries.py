@@ -5,7 +5,6 @@ from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import LongType, StructField, StructType
 
 from lastknown.functions.clock import period_start
@@ -14,12 +13,12 @@ from lastknown.session import stacked
 from lastknown.sources.folders import Folder
 from lastknown.sources.latest_table import LatestTable
 from lastknown.sources.tables import Batch, StoredTable
-from lastknown.streaming.runner import AT_ONCE, start_job
+from lastknown.streaming.runner import StreamingJob
 
 SENSORS = "sensors"
 
 
-class ClosingValues:
+class ClosingValues(StreamingJob):
     """Each sensor's latest values per period of the sender's time, or of the log's where that is missing.
 
     A watermark would drop readings that come weeks late, and a state store without one would grow for ever. The
@@ -27,14 +26,14 @@ class ClosingValues:
     """
 
     def __init__(self, records: DataFrame, folder: Folder, length: timedelta, period: str):
-        self._records = records.withColumn(period, period_start(F.coalesce(SENT_AT, APPENDED_AT), length))
-        self.table = LatestTable.for_log(folder, self._records, keys=[SENSOR_ID, period])
+        super().__init__(records.withColumn(period, period_start(F.coalesce(SENT_AT, APPENDED_AT), length)), folder)
+        self.table = LatestTable.for_log(folder, self.stream, keys=[SENSOR_ID, period])
 
-    def start(self, interval: str = AT_ONCE) -> StreamingQuery:
-        return start_job(self._records, self.table.folder, self.table.upsert, interval)
+    def _on_batch(self, records: DataFrame, batch: Batch) -> None:
+        self.table.upsert(records, batch)
 
 
-class GroupTotals:
+class GroupTotals(StreamingJob):
     """Per latest value of one column, the number of ``sensors`` and integer ``sums`` over their latest values.
 
     A batch takes the sensors that it touches out of their old groups and adds them to their new ones, so the rest of
@@ -42,16 +41,13 @@ class GroupTotals:
     """
 
     def __init__(self, records: DataFrame, folder: Folder, group_by: str, sums: Mapping[str, Column]):
-        self._records = records
+        super().__init__(records, folder)
         self._group = column(group_by)
         self._sums = {SENSORS: F.lit(1), **sums}
         schema = StructType([records.schema[group_by], *(StructField(name, LongType()) for name in self._sums)])
         self.table = LatestTable.for_log(folder, records)
         self.totals = StoredTable(folder / "totals", schema)
 
-    def start(self, interval: str = AT_ONCE) -> StreamingQuery:
-        return start_job(self._records, self.table.folder, self._on_batch, interval)
-
     def _on_batch(self, records: DataFrame, batch: Batch) -> None:
         store = self.table.store
         if store.has(batch):

@@ -2,30 +2,26 @@
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from lastknown.functions.columns import APPENDED_AT, LOG_ORDER, REASON, SENSOR_ID
 from lastknown.session import stacked
 from lastknown.sources.folders import Folder
 from lastknown.sources.latest_table import LatestTable
 from lastknown.sources.tables import Batch, DistinctTable
-from lastknown.streaming.runner import AT_ONCE, start_job
+from lastknown.streaming.runner import StreamingJob
 
 
-class ValidatedLatest:
+class ValidatedLatest(StreamingJob):
     """A latest-value table of plausible readings only, which counts each sensor's ``rejected`` records.
 
     ``fault`` gives the reason to reject a record, or null. Rejected records go to the quarantine, each once.
     """
 
     def __init__(self, records: DataFrame, folder: Folder, fault: Column):
-        self._records = records.withColumn(REASON, fault)
+        super().__init__(records.withColumn(REASON, fault), folder)
         counted = records.withColumn("rejected", F.lit(0).cast("bigint"))
         self.table = LatestTable.for_log(folder, counted, tallies={"rejected": F.sum})
-        self.quarantine = DistinctTable(folder / "quarantine", self._records.schema, LOG_ORDER, APPENDED_AT)
-
-    def start(self, interval: str = AT_ONCE) -> StreamingQuery:
-        return start_job(self._records, self.table.folder, self._on_batch, interval)
+        self.quarantine = DistinctTable(folder / "quarantine", self.stream.schema, LOG_ORDER, APPENDED_AT)
 
     def _on_batch(self, records: DataFrame, batch: Batch) -> None:
         if self.quarantine.has(batch):

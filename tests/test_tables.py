@@ -89,14 +89,18 @@ def test_a_lookup_reads_one_bucket_of_a_large_table(spark, folder, large_log, mo
     assert table.read().count() == 20_000
 
 
-def test_running_a_day_again_replaces_only_that_day(spark, folder):
+def test_running_a_day_again_replaces_only_that_day_and_frees_its_files(spark, folder, tmp_path, monkeypatch):
     def rows(*pairs):
         return small_frame(spark, [(date(2025, 3, day), text) for day, text in pairs], "day date, text string")
 
+    monkeypatch.setattr(tables, "READER_GRACE_SECONDS", 0)
     table = DailyTable(folder, rows().schema, "day")
     table.replace_days(rows((1, "kept"), (2, "old"), (3, "gone")))
     table.replace_days(rows((2, "new")), date(2025, 3, 2), date(2025, 3, 3))
     assert rows_of(table.read()) == rows_of(rows((1, "kept"), (2, "new")))
+    assert sorted(path.name for path in tmp_path.rglob("day=*")) == ["day=2025-03-01", "day=2025-03-02"]
+    with pytest.raises(ValueError, match="2025-03-01"):
+        table.replace_days(rows((1, "stray")), date(2025, 3, 2), date(2025, 3, 3))
 
 
 def test_copies_are_recognised_across_batches_among_the_same_days_only(spark, folder):
