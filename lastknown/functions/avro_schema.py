@@ -30,6 +30,9 @@ LOGICAL_TYPES = {
     ("long", "local-timestamp-millis"): T.TimestampNTZType(),
 }
 
+# Avro's named types, with the attribute that defines each.
+NAMED_TYPES = {"record": ("fields", list), "enum": ("symbols", list), "fixed": ("size", int)}
+
 
 @dataclass(eq=False, repr=False)
 class AvroType:
@@ -42,11 +45,14 @@ class AvroType:
 
     @property
     def logical(self) -> str:
-        return self.spec.get("logicalType", "")
+        return str(self.spec.get("logicalType", ""))
 
     @property
     def is_decimal(self) -> bool:
-        return self.kind in ("bytes", "fixed") and self.logical == "decimal"
+        """A decimal that Spark cannot hold, or whose digits make no sense, is left as plain bytes."""
+        precision, scale = self.spec.get("precision"), self.spec.get("scale", 0)
+        has_digits = precision in range(1, 39) and scale in range(int(precision) + 1)
+        return self.kind in ("bytes", "fixed") and self.logical == "decimal" and has_digits
 
     @property
     def choices(self) -> list[AvroType]:
@@ -105,8 +111,11 @@ def _resolve(node: Any, namespace: str, named: dict[str, AvroType]) -> AvroType:
         return AvroType(kind, spec)
     if kind in ("array", "map"):
         return AvroType(kind, spec, [_resolve(spec["items" if kind == "array" else "values"], namespace, named)])
-    if kind not in ("record", "enum", "fixed"):
+    if kind not in NAMED_TYPES:
         return named.get(f"{namespace}.{kind}") or named[kind]
+    attribute, expected = NAMED_TYPES[kind]
+    if not isinstance(spec[attribute], expected):
+        raise TypeError(f"the {attribute} of a {kind} must be a {expected.__name__}")
 
     prefix, _, name = spec["name"].rpartition(".")
     namespace = prefix or spec.get("namespace", namespace) or ""

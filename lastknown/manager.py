@@ -9,6 +9,7 @@ from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import ExitStack
 from functools import cached_property, partial
 from typing import NamedTuple
+from weakref import WeakValueDictionary
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, Row
@@ -85,7 +86,8 @@ class SensorTypes:
         self._registrations = Journal(folder / "registrations", {})
         self._open_types: dict[str, _SensorType] = {}
         self._own_folders: dict[str, OwnFolder] = {}
-        self._lock = threading.RLock()
+        self._type_locks: WeakValueDictionary[str, threading.RLock] = WeakValueDictionary()
+        self._lock = threading.Lock()
 
     def names(self) -> list[str]:
         """The registered types."""
@@ -99,9 +101,8 @@ class SensorTypes:
         """
         check_name(name)
         check_topic_name(topic)
-        with self._lock, ExitStack() as undo:
-            number, registered = self._registrations.latest()
-            if name in registered:
+        with self._lock_of(name), ExitStack() as undo:
+            if name in self.names():
                 raise AlreadyExists(f"the sensor type {name} is registered already")
             stream = undo.enter_context(NamedStream(self.topics, name, topic, schema_version))
             folder = undo.enter_context((self.folder / "tables").fresh(table_name(name)))
@@ -109,7 +110,7 @@ class SensorTypes:
             undo.callback(added.stop)
             added.start(self._interval)
             entry = {"topic": topic, "schema_version": stream.version.schema_version, "folder": folder.name}
-            self._registrations.publish(number + 1, {**registered, name: entry})
+            self._register(name, entry)
             self._open_types[name] = added
             self._own_folders[folder.name] = folder
             undo.pop_all()
@@ -120,14 +121,13 @@ class SensorTypes:
         Only a table that was added through this object is deleted. The folder of an older one is left for its owner
         to delete. No later type uses it, so adding the name again always rebuilds from the oldest record.
         """
-        with self._lock:
+        with self._lock_of(name):
             removed = self._open(name)
             folder = removed.table.folder
             if len(jobs := jobs_of(folder)) != 1:
                 raise UnexpectedJobs(f"{table_name(name)} should be fed by one job, but has {jobs}")
             removed.stop()
-            number, registered = self._registrations.latest()
-            self._registrations.publish(number + 1, {key: entry for key, entry in registered.items() if key != name})
+            self._register(name, None)
             del self._open_types[name]
             if own_folder := self._own_folders.pop(folder.name, None):
                 own_folder.remove()
@@ -137,7 +137,7 @@ class SensorTypes:
 
     def catch_up(self, name: str) -> None:
         """Wait until the table holds all that its topic holds now. A failure of the job is raised here."""
-        with self._lock:
+        with self._lock_of(name):
             opened = self._open(name)
             if opened.query is None or not (opened.query.isActive or opened.query.exception()):
                 opened.start(self._interval)
@@ -146,12 +146,12 @@ class SensorTypes:
 
     def stop(self, name: str) -> None:
         """Stop the type's job. Its table stays readable."""
-        with self._lock:
+        with self._lock_of(name):
             self._open(name).stop()
 
     def resume(self, name: str) -> None:
         """Start a stopped or failed job again, from the first record that it has not yet put into the table."""
-        with self._lock:
+        with self._lock_of(name):
             if not self.describe(name).is_running:
                 self._open(name).start(self._interval)
 
@@ -194,9 +194,10 @@ class SensorTypes:
 
     def close(self) -> None:
         """Stop all jobs and drop their streams. The types stay registered and their tables readable."""
-        with self._lock:
-            while self._open_types:
-                self._open_types.popitem()[1].close()
+        for name in list(self._open_types):
+            with self._lock_of(name):
+                if opened := self._open_types.pop(name, None):
+                    opened.close()
 
     def __enter__(self) -> SensorTypes:
         return self
@@ -204,9 +205,21 @@ class SensorTypes:
     def __exit__(self, *_: object) -> None:
         self.close()
 
+    def _lock_of(self, name: str) -> threading.RLock:
+        """Calls for one type take turns, while those for other types go on."""
+        with self._lock:
+            return self._type_locks.setdefault(name, threading.RLock())
+
+    def _register(self, name: str, entry: dict | None) -> None:
+        """Store a type's registration, or drop it if ``entry`` is None."""
+        with self._lock:
+            number, registered = self._registrations.latest()
+            changed = {**registered, name: entry}
+            self._registrations.publish(number + 1, {key: value for key, value in changed.items() if value})
+
     def _open(self, name: str) -> _SensorType:
         """The type as it is registered now, which another process may have changed since the last call."""
-        with self._lock:
+        with self._lock_of(name):
             entry = self._registrations.latest()[1].get(name, {})
             if name in self._open_types and self._open_types[name].table.folder.name != entry.get("folder"):
                 self._open_types.pop(name).close()
@@ -221,7 +234,7 @@ class SensorTypes:
 class AsyncSensorTypes:
     """The calls of ``SensorTypes`` without blocking. Each returns a future, which also carries any failure.
 
-    The calls for one type run in the order they were made. Different types never wait for each other's tables.
+    The calls for one type run in the order they were made. Different types do not wait for each other.
     """
 
     def __init__(self, types: SensorTypes):

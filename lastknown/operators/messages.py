@@ -15,9 +15,18 @@ from lastknown.errors import UnfitSchema
 from lastknown.functions.avro_decoding import decode, scatter
 from lastknown.functions.avro_encoding import encoded
 from lastknown.functions.avro_schema import AvroType, read_schema
-from lastknown.functions.columns import APPENDED_AT, LOG_ORDER, PAYLOAD, REASON, SENSOR_ID, TOPIC, any_of, columns
+from lastknown.functions.columns import (
+    APPENDED_AT,
+    LOG_ORDER,
+    PAYLOAD,
+    REASON,
+    SENSOR_ID,
+    TOPIC,
+    any_of,
+    columns,
+    position,
+)
 from lastknown.functions.evolution import promote
-from lastknown.operators.latest import POSITIONS, latest_state
 from lastknown.operators.projection import conform
 from lastknown.operators.schemas import SCHEMA_VERSION, VALUE_SUFFIX, SchemaVersion
 from lastknown.session import small_frame
@@ -57,20 +66,20 @@ def reject_null_ids(decoded: DataFrame) -> DataFrame:
 
 def version_rollout(decoded: DataFrame) -> DataFrame:
     """Per topic and schema version, the records, the sensors that ever wrote it, and those that still do."""
-    keys = [TOPIC, SENSOR_ID, SCHEMA_VERSION]
-    tallies = {"records": F.sum, "first_seen": F.min, "last_seen": F.max}
-    seen_at = F.col(APPENDED_AT)
-    records = (
+    is_current = F.col("last_position") == F.max("last_position").over(Window.partitionBy(TOPIC, SENSOR_ID))
+    return (
         reject_null_ids(decoded)
         .where(F.col(REASON).isNull())
         .select(TOPIC, SCHEMA_VERSION, *LOG_ORDER, APPENDED_AT, f"{READING}.{SENSOR_ID}")
         .distinct()
-        .withColumns({"records": F.lit(1), "first_seen": seen_at, "last_seen": seen_at})
-    )
-    last_position = F.col(POSITIONS)[APPENDED_AT]
-    return (
-        latest_state(records, [APPENDED_AT], keys, tallies)
-        .withColumn("is_current", last_position == F.max(last_position).over(Window.partitionBy(TOPIC, SENSOR_ID)))
+        .groupBy(TOPIC, SENSOR_ID, SCHEMA_VERSION)
+        .agg(
+            F.count("*").alias("records"),
+            F.min(APPENDED_AT).alias("first_seen"),
+            F.max(APPENDED_AT).alias("last_seen"),
+            F.max(position()).alias("last_position"),
+        )
+        .withColumn("is_current", is_current)
         .groupBy(TOPIC, SCHEMA_VERSION)
         .agg(
             F.sum("records").alias("records"),
@@ -100,6 +109,7 @@ class MessageDecoder:
                 self._add_writer(version.schema_id, read_schema(version.avro_schema))
 
     def decode(self, messages: DataFrame) -> DataFrame:
+        """The messages with their ``schema_version``, their ``reason`` and the slots."""
         payload = F.col(PAYLOAD)
         is_framed = (F.length(payload) >= HEADER_BYTES) & (F.substring(payload, 1, 1) == MAGIC_BYTE)
         schema_id = F.when(is_framed, F.conv(F.hex(F.substring(payload, 2, 4)), 16, 10).cast("bigint"))
@@ -122,6 +132,7 @@ class MessageDecoder:
         )
 
     def typed(self, decoded: DataFrame, fields: T.StructType) -> DataFrame:
+        """Decoded messages with a ``reading`` of these fields in place of the slots."""
         values, conflicts = [], []
         for field in fields:
             slots = {slot: written for (name, written), slot in self._slots.items() if name == field.name.lower()}

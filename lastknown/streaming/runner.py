@@ -28,7 +28,8 @@ _DEFAULTS_FOR_LOCAL_FILES = {
     )
 }
 
-_settings_lock = threading.Lock()
+# Jobs start one at a time, since that touches the session's settings and sets up PySpark's way back into Python.
+_start_lock = threading.RLock()
 
 
 def start_job(
@@ -46,8 +47,9 @@ def start_job(
     without their progress, would make a later run skip records without a word. ``interval`` is the shortest time
     between two batches, and ``defaults`` are Spark settings for this job where the user has made none.
     """
-    writer = stream.writeStream.outputMode(output_mode).foreachBatch(lambda rows, n: on_batch(rows, Batch(job, n)))
-    return _start(writer, folder, job, interval, defaults or {})
+    with _start_lock:
+        writer = stream.writeStream.foreachBatch(lambda rows, number: on_batch(rows, Batch(job, number)))
+        return _start(writer.outputMode(output_mode), folder, job, interval, defaults or {})
 
 
 class StreamingJob(ABC):
@@ -110,7 +112,7 @@ def _start(
     writer = writer.queryName(f"{folder.path}#{job}").trigger(processingTime=interval)
     settings = folder.spark.conf
     wanted = {**_DEFAULTS, **(_DEFAULTS_FOR_LOCAL_FILES if folder.is_local() else {}), **defaults}
-    with _settings_lock:
+    with _start_lock:
         missing = {key: value for key, value in wanted.items() if settings.get(key, None) is None}
         try:
             for key, value in missing.items():

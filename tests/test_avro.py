@@ -196,6 +196,11 @@ def test_a_declared_schema_survives_the_registry():
     assert read_schema(write_schema(declared, "cargo")).spark_type() == declared
 
 
+@pytest.mark.parametrize("digits", [{}, {"precision": 39}, {"precision": 2, "scale": 3}])
+def test_an_unusable_decimal_is_plain_bytes(digits):
+    assert read_schema(json.dumps({"type": "bytes", "logicalType": "decimal", **digits})).spark_type() == T.BinaryType()
+
+
 def test_named_types_can_be_used_again_but_not_inside_themselves():
     reused = record("geo.Trip", start=record("Place", x="double"), end="Place", via="geo.Place")
     assert len({field.dataType for field in read_schema(json.dumps(reused)).spark_type()}) == 1
@@ -214,6 +219,7 @@ def test_named_types_can_be_used_again_but_not_inside_themselves():
         (record(sensorID="string", SensorId="string", level="int"), (None, ["level"], "ambiguous_id")),
         (record(device=record("Device", sensorID="string")), (None, ["device"], "no_id")),
         (record(sensorID="string", level="no_such_type"), (None, [], "not_record")),
+        (record(sensorID="string", mode={"type": "enum", "name": "NoSymbols"}), (None, [], "not_record")),
         ({"type": "record", "name": "NoFields"}, (None, [], "not_record")),
         ("string", (None, [], "not_record")),
         (7, (None, [], "not_record")),

@@ -1,6 +1,7 @@
 """The life of a sensor type: add, look up, stop, resume, remove, add again."""
 
 import json
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -73,6 +74,24 @@ def test_a_table_follows_its_topic_and_is_rebuilt_from_it_after_removal(spark, t
     assert isinstance(too_late.exception(), UnknownType)
 
 
+def test_two_drones_are_found_before_and_after_a_rebuild(topics, types):
+    drones = [("drone321", 37.83, 122.29, 98.2), ("drone814", 47.61, 122.33, 18.1)]
+    send(topics, *drones)
+    for _ in range(2):
+        types.add("drones", TOPIC)
+        types.catch_up("drones")
+        assert [types.latest_readings("drones", drone[0]) for drone in drones] == [[drone] for drone in drones]
+        types.remove("drones")
+
+
+def test_simultaneous_adds_register_each_name_once(spark, types):
+    with ThreadPoolExecutor(6) as callers:
+        adds = [callers.submit(types.add, name, TOPIC) for name in "aabbcc"]
+    assert sorted(type(add.exception()).__name__ for add in adds) == ["AlreadyExists"] * 3 + ["NoneType"] * 3
+    assert types.names() == ["a", "b", "c"]
+    assert len(spark.streams.active) == 3
+
+
 def test_changes_are_pushed_as_whole_rows(topics, types):
     send(topics, KITE, OHARE)
     types.add("drones", TOPIC)

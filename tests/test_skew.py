@@ -66,6 +66,14 @@ def test_a_flooding_sensor_is_scanned_by_many_tasks(wide_shuffles, everything_is
     assert counted.agg(F.max("n")).first()[0] == ROWS // 3
 
 
+def test_successive_measures_shuffle_all_rows_once_and_only_the_cut_keys_again(wide_shuffles):
+    line = Timeline.of(flooded(wide_shuffles), ["sensorID"], ["id"], has_copies=False)
+    plan = plan_of(line.running({"n": total(F.lit(1))}).running({"m": total(F.col("n"))}).rows)
+    _, all_rows, cut_keys = plan.split("REPARTITION_BY_COL")
+    assert "LeftOuter" in all_rows
+    assert "Inner" in cut_keys
+
+
 def test_one_topic_partition_is_numbered_by_many_tasks(wide_shuffles, everything_is_hot):
     placed = assign_positions(flooded(wide_shuffles), ["id"], next_offsets=[10])
     assert largest_share(placed, F.nullif("log_offset", F.lit(0))) < 0.15
