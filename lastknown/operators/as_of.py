@@ -31,7 +31,8 @@ def as_of(
 ) -> DataFrame:
     """Each distinct question with the measures over its sensor's records that were appended before it was asked.
 
-    ``identity`` names the one or two integer columns that tell questions apart.
+    ``identity`` names the one or two integer columns that tell questions apart. ``sees_same_instant`` says whether a
+    record that was appended at the very time of the question counts too.
     """
     # A question takes the place of a record: its time as ``appended_at``, and its identity as the position.
     renamed = {name: f"_asked_{name}" for name in questions.columns}
