@@ -24,9 +24,12 @@ MAX_STRETCH_ROWS = 1_000_000
 STRETCHES_PER_TASK = 16
 SAMPLES_PER_STRETCH = 16
 
-# Stretches grow beyond their usual size rather than beyond this number, which bounds the sample and both broadcasts.
+# Stretches grow beyond their usual size rather than beyond this number, which bounds the sample and the broadcasts.
 MAX_STRETCHES = 200_000
 
+# A row searches fewer than 2**PAGE_BITS cuts at a time.
+PAGE_BITS = 9
+
 _IS_CUT = "_is_cut"
 _STRETCH = "_stretch"
 
@@ -187,14 +190,38 @@ def _sample_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
 
 
 def _number_stretches(rows: DataFrame, keys: Sequence[str], order: Sequence[str], cuts: _Cuts) -> DataFrame:
-    """Add each row's stretch, the number of its key's cuts at or before it, by binary search."""
-    rows = _attach(rows, cuts.by_key, keys).withColumns({_IS_CUT: F.col("_cuts").isNotNull(), _STRETCH: F.lit(0)})
-    place, stretch = F.struct(*order), F.col(_STRETCH)
-    for bit in reversed(range(cuts.most_per_key.bit_length())):
-        further = stretch + (1 << bit)
-        rows = rows.withColumn(_STRETCH, F.when(F.get("_cuts", further - 1) <= place, further).otherwise(stretch))
-    # Exploding hides the steps from the optimizer, which would inline them into an expression of exponential size.
-    return rows.withColumn(_STRETCH, F.explode(F.array(stretch))).drop("_cuts")
+    """Add each row's stretch, the number of its key's cuts at or before it, by binary search.
+
+    Wide rows are copied at every step together with the cuts that they hold, so they hold one page at a time.
+    """
+    place, stretch, passed = F.struct(*order), F.col(_STRETCH), F.col("_passed")
+    bits = cuts.most_per_key.bit_length()
+    rows = rows.withColumn(_STRETCH, F.lit(0))
+    for lowest_bit in reversed(range(0, bits, PAGE_BITS)):
+        stride = 1 << lowest_bit
+        if bits <= PAGE_BITS:
+            rows = _attach(rows, cuts.by_key, keys)
+        else:
+            rows = _attach(rows, _pages(cuts.by_key, keys, stride), [*keys, _STRETCH])
+        rows = rows.withColumns({_IS_CUT: F.col("_cuts").isNotNull() | (stretch > 0), "_passed": F.lit(0)})
+        for bit in reversed(range(min(PAGE_BITS, bits - lowest_bit))):
+            further = passed + (1 << bit)
+            rows = rows.withColumn("_passed", F.when(F.get("_cuts", further - 1) <= place, further).otherwise(passed))
+        # Exploding hides the steps from the optimizer, which would inline them into an expression of exponential size.
+        rows = rows.withColumn(_STRETCH, F.explode(F.array(stretch + passed * stride))).drop("_cuts", "_passed")
+    return rows
+
+
+def _pages(cuts_by_key: DataFrame, keys: Sequence[str], stride: int) -> DataFrame:
+    """Every ``stride``-th cut, in pages that are each named by the stretch at which the coarser search left off."""
+    number = F.col("_index") + 1
+    within_page = number % (stride << PAGE_BITS)
+    return (
+        cuts_by_key.select(*keys, F.posexplode("_cuts").alias("_index", "_cut"))
+        .where((number % stride == 0) & (within_page > 0))
+        .groupBy(*keys, (number - within_page).alias(_STRETCH))
+        .agg(F.sort_array(F.collect_list("_cut")).alias("_cuts"))
+    )
 
 
 def _attach(rows: DataFrame, per_stretch: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 import re
 from collections.abc import Mapping, Sequence
+from datetime import UTC, datetime
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -13,6 +14,7 @@ from pyspark.sql.types import IntegerType, StructType
 
 from lastknown.errors import AlreadyExists, BadName
 from lastknown.functions.avro_schema import read_schema, write_schema
+from lastknown.functions.clock import moment
 from lastknown.functions.columns import APPENDED_AT, LOG_COLUMNS, OFFSET, PARTITION, SENT_AT
 from lastknown.operators.offsets import assign_positions
 from lastknown.operators.projection import conform, find_sensor_id
@@ -93,9 +95,12 @@ class AvroTopic:
         """Add readings by column name, each sensor's to its own partition, and return the number of the append.
 
         Offsets follow the ``order_by`` columns. Readings that are equal in those count once if ``has_copies``.
+        They keep their ``appended_at`` if they come from another log, and otherwise get the present time in UTC.
         """
         find_sensor_id(readings.schema)
         readings = conform(readings, self.schema, list(dict.fromkeys([*order_by, *ENVELOPE])), strict=True)
+        if APPENDED_AT not in map(str.lower, readings.columns):
+            readings = readings.withColumn(APPENDED_AT, moment(datetime.now(UTC).replace(tzinfo=None)))
         end = self._end()
         return self._write(assign_positions(readings, order_by, end.next_offsets, has_copies), end)
 

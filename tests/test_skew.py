@@ -59,6 +59,14 @@ def test_running_values_equal_a_scan_of_each_key(spark, everything_is_hot, copie
     assert rows_of(line.rows) == rows_of(expected)
 
 
+def test_searching_the_cuts_page_by_page_finds_the_same_stretches(spark, everything_is_hot, monkeypatch):
+    rows = spark.range(1500).select(F.floor(F.log2(F.col("id") + 1)).alias("key"), "id")
+    in_one_page = rows_of(Timeline.of(rows, ["key"], ["id"]).cut_rows)
+    monkeypatch.setattr(timeline, "PAGE_BITS", 2)
+    assert rows_of(Timeline.of(rows, ["key"], ["id"]).cut_rows) == in_one_page
+    assert max(stretch for _, _, stretch, _ in in_one_page) > 4**2
+
+
 @pytest.mark.parametrize("hot", ["hot", None])
 def test_a_flooding_sensor_is_scanned_by_many_tasks(wide_shuffles, everything_is_hot, hot):
     counted = Timeline.of(flooded(wide_shuffles, hot), ["sensorID"], ["id"]).running({"n": total(F.lit(1))}).rows

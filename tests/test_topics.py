@@ -1,6 +1,7 @@
 """Avro topics, the schema registry and named streams."""
 
 import hashlib
+from datetime import UTC, datetime
 from pathlib import Path
 
 import pytest
@@ -56,6 +57,13 @@ def test_appends_continue_without_gaps_and_reach_a_reader_once_across_restarts(s
     assert topics.registry.get("tanks").subject == "tanks-value"
 
 
+def test_new_records_get_the_time_of_their_append_in_utc(spark, topics):
+    topic = topics.create("tanks", StructType.fromDDL(COLUMNS))
+    before = datetime.now(UTC)
+    topic.append(readings(spark, [1]), ["n"])
+    assert before <= topic.read().first().appended_at.replace(tzinfo=UTC) <= datetime.now(UTC)
+
+
 def test_a_topic_continues_a_log_that_stays_where_it_is(spark, folder, topics):
     history = GrowingLog(folder, f"{LOG}, level double")
     history.add(old := [(0, 41, "s1", 0.5), (4, 2**40, "s2", 1.5)])
