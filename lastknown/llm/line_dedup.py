@@ -15,6 +15,11 @@ class LongRun:
     lines: int = 3
     chars: int = 200
 
+    @property
+    def reach(self) -> int:
+        """How many lines a match is extended to. Matches of this length overlap along any longer one."""
+        return max(self.lines, 2)
+
     def holds_for(self, run: Column) -> Column:
         chars = F.aggregate(run, F.lit(0), lambda total, line: total + line["chars"])
         return (F.size(run) >= self.lines) | (chars >= self.chars)
@@ -80,8 +85,8 @@ def _fingerprints(lines: Column, long_run: LongRun) -> Column:
         return start + let(window, lambda hashes: F.array_position(hashes, F.array_min(hashes))).cast("int") - 1
 
     def with_neighbours(at: Column) -> Column:
-        before = F.least(at, F.lit(long_run.lines - 1))
-        around = F.slice(lines, at - before + 1, before + long_run.lines)
+        before = F.least(at, F.lit(long_run.reach - 1))
+        around = F.slice(lines, at - before + 1, before + long_run.reach)
         return F.struct(lines[at]["hash"].alias("fingerprint"), before.alias("before"), around.alias("around"))
 
     return F.transform(F.array_distinct(F.array_compact(F.transform(lines, selected))), with_neighbours)
@@ -98,8 +103,8 @@ def _extensions(around: Column, before: Column, long_run: LongRun) -> Column:
     """The long runs that a matched line grows into, by some lines upwards and some downwards."""
     runs = [
         F.when((before >= up) & (before + down < F.size(around)), F.slice(around, before - up + 1, up + 1 + down))
-        for up in range(long_run.lines)
-        for down in range(long_run.lines - up)
+        for up in range(long_run.reach)
+        for down in range(long_run.reach - up)
     ]
 
     def described(run: Column) -> Column:
