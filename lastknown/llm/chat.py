@@ -118,13 +118,12 @@ def format_chats(
     conversation is spread over many rows and tasks; a usual one is just part 0.
 
     A null role or text is empty. Turns without a number come last, in a null part. Ties go by role and text, repeated
-    rows are repeated turns, and null is a ``conv_id`` like any other. Texts are never cut. Other columns are ignored,
-    and an empty table gives no rows.
+    rows are repeated turns, and null is a ``conv_id`` like any other. Texts are never cut, and bytes that are not
+    UTF-8 become U+FFFD. Other columns are ignored, and an empty table gives no rows.
     """
     role, text = F.col("role"), F.col("text")
-    sources = turns.select(
-        "conv_id", "turn", F.coalesce(role, F.lit("")).alias("role"), F.coalesce(text, F.lit("")).alias("text")
-    )
+    said = [F.make_valid_utf8(F.coalesce(name, F.lit(""))).alias(name) for name in ("role", "text")]
+    sources = turns.select("conv_id", "turn", *said)
 
     def survives(escaping: Escaping) -> Column:
         rendered = F.concat(F.lit(template.start), template.render_turn(role, text, escaping))
