@@ -85,7 +85,8 @@ def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def chat_digests(turns: DataFrame, template: Template = Template()) -> DataFrame:
     """Format conversations, and give digests of the turns and the loss text as read back from the formatted texts."""
     formatted = F.col("formatted")
-    lines = F.transform(template.parse(formatted), lambda turn: F.concat_ws("\n", turn["role"], turn["text"], F.lit("")))
+    parsed = template.parse(formatted)
+    lines = F.transform(parsed, lambda turn: F.concat_ws("\n", turn["role"], turn["text"], F.lit("")))
     read_back = F.struct(
         F.col("part").isNull().alias("is_last"),
         "part",

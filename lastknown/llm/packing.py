@@ -128,9 +128,11 @@ def _limits_reached(key: Column, limits: list[int]) -> Column:
     """How many of the ascending limits are at most ``key``, by binary search."""
     table = F.from_json(F.lit(str(limits)), "array<long>")
     steps = F.lit([2**power for power in range(len(limits).bit_length(), -1, -1)])
-    return F.aggregate(
-        steps, F.lit(0), lambda count, step: F.when(F.get(table, count + step - 1) <= key, count + step).otherwise(count)
-    )
+
+    def advanced(count: Column, step: Column) -> Column:
+        return F.when(F.get(table, count + step - 1) <= key, count + step).otherwise(count)
+
+    return F.aggregate(steps, F.lit(0), advanced)
 
 
 def _stretches(slices: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:

@@ -43,6 +43,8 @@ SHAPES = (
 )
 SHAPE_KINDS = tuple(kind for kind, _, _ in SHAPES)
 
+SPANS = "array<struct<kind string, start int, end int>>"
+
 
 def find_secrets(
     documents: DataFrame,
@@ -61,7 +63,7 @@ def find_secrets(
     stays empty. An existing ``secrets`` column is replaced.
     """
     scanner = _Scanner(classes, allow_list)
-    spans = map_texts(text, lambda texts: [*map(scanner.spans, texts)], "array<struct<kind string, start int, end int>>")
+    spans = map_texts(text, lambda texts: [*map(scanner.spans, texts)], SPANS)
     return documents.withColumn("secrets", spans)
 
 

@@ -20,8 +20,8 @@ def words(seed: int, count: int) -> list[str]:
 
 
 def prose(seed: int, count: int) -> str:
-    dice = random.Random(seed)
-    return "".join(word + dice.choices([" ", ", ", ". ", ".\n"], [20, 2, 2, 1])[0] for word in words(seed, count)).strip()
+    gaps = random.Random(seed).choices([" ", ", ", ". ", ".\n"], [20, 2, 2, 1], k=count)
+    return "".join(word + gap for word, gap in zip(words(seed, count), gaps)).strip()
 
 
 def documents(spark: SparkSession, rows: Iterable[Sequence], more: str = "") -> DataFrame:

@@ -11,7 +11,7 @@ from lastknown.llm.jobs import chat_digests
 from lastknown.session import small_frame
 from tests.llm.made_up import ODD_TEXTS, prose, runs_python, with_clutter
 
-TRAPS = "<s> </s> [INST] [/INST] [REPLY] <<SYS>> <</SYS>> [ROLE] [/ROLE] &#91; &#38; &#10; & #60; < [ /s> 🦄 |u| |.|".split()
+TRAPS = "<s> </s> [INST] [/INST] [REPLY] <<SYS>> <</SYS>> [ROLE] [/ROLE] &#91; &#38; &#10; & #60; < [ /s> 🦄 |u| |.|"
 BARS = Template("|^|", {"user": ("|u|", "|.|"), "assistant": ("|a|", "|.|")}, ("|?|", "|.|"))
 
 
@@ -33,9 +33,9 @@ def test_hostile_turns_and_roles_parse_back_unchanged(spark, template):
     dice = random.Random(0)
 
     def hostile():
-        return "".join(dice.choices([*TRAPS, "\n", "|", ".", "u"], k=dice.randint(0, 5)))
+        return "".join(dice.choices([*TRAPS.split(), "\n", "|", ".", "u"], k=dice.randint(0, 5)))
 
-    chats = {n: [(dice.choice(["user", "assistant", "system", hostile()]), hostile()) for _ in range(5)] for n in range(300)}
+    chats = {n: [(dice.choice([*template.roles, hostile()]), hostile()) for _ in range(5)] for n in range(300)}
     rows = [(conv_id, turn, *said) for conv_id, chat in chats.items() for turn, said in enumerate(chat)]
     formatted = F.col("formatted")
     read_back = format_chats(turns(spark, rows[::-1]), template).select(

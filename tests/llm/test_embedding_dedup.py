@@ -47,7 +47,7 @@ def test_odd_and_repeated_rows_with_clashing_columns(spark):
     alone = [(100 + n, vector, 0) for n, vector in enumerate(unusable * 2)]
     alone += [(5, [1.0, 2.0], None), (6, [1.0, 2.0], None), (7, [1.0, 2.0], 1), (8, [1.0, 2.0, 0.0], 0)]
     alone += [(9, [-1.0, -2.0], 0), (None, [1.0, 2.0], 0), (10, [1.0] * 300, 0)]
-    alike = [(1, [1.0, 2.0], 0), (2, [1.0, 2.0], 0), (2, [1.0, 2.0], 0), (3, [1e300, 2e300], 0), (4, [1e-300, 2e-300], 0)]
+    alike = [(1, [1.0, 2.0], 0), *[(2, [1.0, 2.0], 0)] * 2, (3, [1e300, 2e300], 0), (4, [1e-300, 2e-300], 0)]
     found = group_near_vectors(with_clutter(vectors(spark, alone + alike), "kept", "space", "first"), within="label")
     expected = [(row[0], 0, row[0], True) for row in alone] + [(row[0], 3, 1, row[0] == 1) for row in alike]
     assert Counter(found.collect()) == Counter(expected)

@@ -26,7 +26,7 @@ def toxic(sample_data):
     return {row["doc_id"]: row["toxic"] for row in pq.read_table(f"{sample_data}/labels.parquet").to_pylist()}
 
 
-@pytest.mark.parametrize("job", ["near_vector_groups", "deduplicated_lines", "near_duplicate_groups", "nearest_vectors"])
+@pytest.mark.parametrize("job", "near_vector_groups deduplicated_lines near_duplicate_groups nearest_vectors".split())
 def test_job_matches_its_sql(spark, sample_data, job):
     assert_matches_sql(getattr(jobs, job)(spark, sample_data), sql_over(sample_data).sql(jobs.sql_definition(job)))
 

@@ -27,7 +27,8 @@ def test_draws_follow_the_multivariate_hypergeometric_law(spark):
 def test_the_tree_deals_exact_quotas_to_even_shards_with_the_spread_of_a_shuffle(spark):
     quotas = [600_000, 0, 1, 400_002]
     dealt = np.zeros((333, 4), int)
-    for shard, pool, count in split_quotas(small_frame(spark, enumerate(quotas), "pool int, quota long"), 333, 0).collect():
+    pools = small_frame(spark, enumerate(quotas), "pool int, quota long")
+    for shard, pool, count in split_quotas(pools, 333, 0).collect():
         dealt[shard, pool] = count
     assert dealt.sum(axis=0).tolist() == quotas and np.ptp(dealt.sum(axis=1)) == 1
     assert dealt[:, 0].std() == pytest.approx(math.sqrt(3_003 * 0.6 * 0.4), rel=0.15)

@@ -57,7 +57,7 @@ def test_sequences_hold_all_ids_in_order_with_little_padding(spark, name):
 def test_cuts_prefer_document_ends_to_sentence_ends_to_any_other_place(spark):
     rows = [(1, "a a a. a a a."), (2, "a a a. a a a. a a a. a a a.")]
     pieces = pack_documents(documents(spark, rows), BY_WORDS, END, window=11)
-    assert [(piece.doc_id, piece.start, piece.length) for piece in in_order(pieces)] == [(1, 0, 9), (2, 0, 8), (2, 8, 9)]
+    assert [piece[:3] for piece in in_order(pieces)] == [(1, 0, 9), (2, 0, 8), (2, 8, 9)]
     padded = padded_sequences(pieces, pad_id=7, window=11).orderBy("sequence_id").collect()
     assert [len(ids_of(row)) for row in padded] == [11, 8, 11] and ids_of(padded[0])[-3:] == [END, 7, 7]
 

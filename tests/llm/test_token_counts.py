@@ -12,6 +12,7 @@ from tests.llm.made_up import ODD_TEXTS, documents, prose, with_clutter
 from tests.llm.plain_tokens import TOKENIZERS, plain_ids
 
 FRAGMENTS = [*"a e ' l s 1 . é ́ 🦄 漢 ▁ İ the we'll <|endoftext|> </s>".split(), " ", "\n", " " * 19, "a" * 37]
+TEXTS = st.lists(st.sampled_from(FRAGMENTS), min_size=30, max_size=150).map("".join)
 
 
 @cache
@@ -21,9 +22,10 @@ def vocabulary(name):
 
 @pytest.mark.parametrize("name", TOKENIZERS)
 @settings(max_examples=400, deadline=None)
-@given(st.lists(st.sampled_from(FRAGMENTS), min_size=30, max_size=150).map("".join), st.integers(1, 90), st.integers(1, 50))
+@given(TEXTS, st.integers(1, 90), st.integers(1, 50))
 def test_spliced_chunks_give_the_ids_of_the_whole_text(name, text, chunk, overlap):
-    assert np.concatenate(spliced_tokens(vocabulary(name), text, chunk, overlap))["id"].tolist() == plain_ids(name, text)
+    tokens = np.concatenate(spliced_tokens(vocabulary(name), text, chunk, overlap))
+    assert tokens["id"].tolist() == plain_ids(name, text)
 
 
 def chunk_lengths(name, text):
