@@ -43,12 +43,13 @@ def encoded(value: Column, schema: AvroType) -> Column:
 
 def _union(value: Column, schema: AvroType) -> Column:
     def branch(part: AvroType) -> Column:
-        is_one_of_several = len(schema.choices) > 1 and part in schema.choices
+        is_one_of_several = len(schema.choices) > 1 and part in schema.choices and not schema.widest
         member = value[f"member{schema.choices.index(part)}"] if is_one_of_several else value
         tag = _varint(F.lit(schema.parts.index(part)), bits=len(schema.parts).bit_length() + 1)
         return F.concat(tag, encoded(member, part))
 
-    return F.coalesce(*map(branch, sorted(schema.parts, key=lambda part: part.kind == "null")))
+    parts = [part for part in schema.parts if schema.widest in (None, part) or part.kind == "null"]
+    return F.coalesce(*map(branch, sorted(parts, key=lambda part: part.kind == "null")))
 
 
 def _collection(items: Column, item: AvroType) -> Column:

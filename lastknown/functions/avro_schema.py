@@ -59,6 +59,13 @@ class AvroType:
         """What a non-null value of this type can be."""
         return [part for part in self.parts if part.kind != "null"] if self.kind == "union" else [self]
 
+    @property
+    def widest(self) -> AvroType | None:
+        """Of a union of int and long, or of float and double, the branch that holds the values of both."""
+        plain = {part.kind: part for part in self.choices if not part.logical}
+        is_pair = len(self.choices) == 2 and set(plain) in ({"int", "long"}, {"float", "double"})
+        return plain.get("long", plain.get("double")) if is_pair else None
+
     @property
     def item(self) -> AvroType:
         """What a collection repeats: a list's item, or a map's key and value."""
@@ -75,6 +82,8 @@ class AvroType:
         match self.kind:
             case "record":
                 return T.StructType([T.StructField(name, held) for name, held in zip(self.names, inner)])
+            case "union" if self.widest:
+                return self.widest.spark_type()
             case "union" if len(inner) > 1:
                 return T.StructType([T.StructField(f"member{i}", held) for i, held in enumerate(inner)])
             case "union":

@@ -4,6 +4,13 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+# In each chain, a type holds all values of the types before it.
+WIDENINGS = (
+    (T.ByteType(), T.ShortType(), T.IntegerType(), T.LongType()),
+    (T.ByteType(), T.ShortType(), T.IntegerType(), T.DoubleType()),
+    (T.ByteType(), T.ShortType(), T.FloatType(), T.DoubleType()),
+)
+
 
 def widened(held: T.DataType) -> T.DataType:
     """The same type with 64-bit numbers, so that it can hold the values of a later version that widens them."""
@@ -21,6 +28,23 @@ def widened(held: T.DataType) -> T.DataType:
     return held
 
 
+def holds_exactly(wanted: T.DataType, given: T.DataType) -> bool:
+    """Whether every value of the given type is also a value of the wanted one."""
+    match given, wanted:
+        case T.NullType(), _:
+            return True
+        case T.StructType(), T.StructType():
+            fields = {field.name.lower(): field.dataType for field in wanted}
+            return all(holds_exactly(fields.get(field.name.lower()), field.dataType) for field in given)
+        case T.ArrayType(), T.ArrayType():
+            return holds_exactly(wanted.elementType, given.elementType)
+        case T.MapType(), T.MapType():
+            return given.keyType == wanted.keyType and holds_exactly(wanted.valueType, given.valueType)
+        case T.DecimalType(), T.DecimalType():
+            return given.scale <= wanted.scale and given.precision - given.scale <= wanted.precision - wanted.scale
+    return given == wanted or any(given in chain and wanted in chain[chain.index(given) :] for chain in WIDENINGS)
+
+
 def promote(value: Column, written: T.DataType, wanted: T.DataType) -> Column:
     """A value as the wanted type, or null if that type cannot hold it. Struct fields match by name, ignoring case."""
     match written, wanted:

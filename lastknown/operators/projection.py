@@ -9,6 +9,7 @@ from pyspark.sql import types as T
 
 from lastknown.errors import UnfitSchema
 from lastknown.functions.columns import LOG_COLUMNS, LOG_ORDER, SENSOR_ID, column, columns, is_sensor_id
+from lastknown.functions.evolution import holds_exactly
 
 
 def find_sensor_id(schema: T.StructType) -> str:
@@ -45,7 +46,8 @@ def identified(readings: DataFrame) -> DataFrame:
 def conform(rows: DataFrame, schema: T.StructType, keep: Sequence[str] = (), strict: bool = False) -> DataFrame:
     """The ``keep`` columns, then the schema's fields, matched by name ignoring case and cast to its types.
 
-    A field without a column is null. A column without a field is dropped, or refused when ``strict``.
+    A field without a column is null. A column without a field is dropped. If ``strict``, it is refused instead, and
+    so is a column whose values the field's type cannot hold exactly.
     """
     by_name = {name.lower(): name for name in rows.columns}
     fields = {name.lower() for name in schema.names}
@@ -54,6 +56,10 @@ def conform(rows: DataFrame, schema: T.StructType, keep: Sequence[str] = (), str
     strangers = [name for name in rows.columns if name.lower() not in fields and name not in keep]
     if strict and strangers:
         raise UnfitSchema(f"the columns {strangers} are not among the fields {schema.names}")
+    for field in schema if strict else ():
+        given = rows.schema[by_name[field.name.lower()]].dataType if field.name.lower() in by_name else field.dataType
+        if not holds_exactly(field.dataType, given):
+            raise UnfitSchema(f"{field.simpleString()} cannot hold every {given.simpleString()} exactly")
 
     kept = [rows.schema[name] for name in keep if name in rows.columns and name.lower() not in fields]
     matched = [
