@@ -3,9 +3,8 @@
 from dataclasses import dataclass
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StringType, StructType
 
 from lastknown.errors import UnfitSchema
@@ -48,17 +47,71 @@ def fits_a_sensor_type(avro_schema: str) -> bool:
 
 def describe_schemas(versions: DataFrame) -> DataFrame:
     """Each topic's newest value schema: its ID field, its value fields, and whether it can become a sensor type."""
-    result = StructType.fromDDL("id_field string, value_fields array<string>, verdict string")
-
-    @F.arrow_udf(result)
-    def assess_all(texts: pa.Array) -> pa.Array:
-        return pa.array([assess(text)._asdict() for text in texts.to_pylist()], to_arrow_type(result))
-
     topic = F.left("subject", F.length("subject") - len(VALUE_SUFFIX))
-    return (
+    newest = (
         versions.where(F.col("subject").endswith(VALUE_SUFFIX))
         .groupBy(topic.alias(TOPIC))
         .agg(F.max(SCHEMA_VERSION).alias(SCHEMA_VERSION), F.max_by("avro_schema", SCHEMA_VERSION).alias("text"))
-        .withColumn("assessment", assess_all("text"))
-        .select(TOPIC, SCHEMA_VERSION, "assessment.*")
     )
+    # Whether all the names within a schema resolve takes recursion, which column expressions do not have.
+    is_readable = F.arrow_udf(_are_readable, "boolean")("text")
+    schema = _unwrapped(F.try_parse_json("text"))
+    fields = F.when(is_readable & (_kind(schema) == "record"), F.try_variant_get(schema, "$.fields", "array<variant>"))
+
+    def name_of(field: Column) -> Column:
+        return F.try_variant_get(field, "$.name", "string")
+
+    def is_id(field: Column) -> Column:
+        return F.lower(name_of(field)) == SENSOR_ID.lower()
+
+    ids = F.filter("fields", is_id)
+    values = F.transform(F.filter("fields", lambda field: ~is_id(field)), name_of)
+    verdict = (
+        F.when(F.col("fields").isNull(), "not_record")
+        .when(F.size(ids) == 0, "no_id")
+        .when(F.size(ids) > 1, "ambiguous_id")
+        .when(~_is_string(F.try_variant_get(ids[0], "$.type", "variant")), "id_not_string")
+        .when(F.size(values) == 0, "id_only")
+        .otherwise("ok")
+    )
+    return newest.withColumn("fields", fields).select(
+        TOPIC,
+        SCHEMA_VERSION,
+        F.when(F.size(ids) == 1, name_of(ids[0])).alias("id_field"),
+        F.coalesce(values, F.array()).alias("value_fields"),
+        verdict.alias("verdict"),
+    )
+
+
+def _unwrapped(node: Column) -> Column:
+    """A type without the ``{"type": ...}`` layers that may surround an object or a union."""
+
+    def peeled(outer: Column, _: Column) -> Column:
+        inner = F.try_variant_get(outer, "$.type", "variant")
+        return F.when(F.schema_of_variant(inner) != "STRING", inner).otherwise(outer)
+
+    at_most_one_layer_each = F.split(F.to_json(node), r"\{")
+    return F.aggregate(at_most_one_layer_each, node, peeled)
+
+
+def _kind(node: Column) -> Column:
+    """The name of a type, whether it is written ``"string"`` or ``{"type": "string"}``."""
+    return F.coalesce(F.try_variant_get(node, "$.type", "string"), F.try_variant_get(node, "$", "string"))
+
+
+def _is_string(node: Column) -> Column:
+    """Whether a type is string, or a union of just string and null."""
+    branches = F.coalesce(F.try_variant_get(_unwrapped(node), "$", "array<variant>"), F.array(node))
+    kinds = F.transform(branches, lambda branch: _kind(_unwrapped(branch)))
+    return F.array_remove(kinds, "null") == F.array(F.lit("string"))
+
+
+def _are_readable(texts: pa.Array) -> pa.Array:
+    def is_readable(text: str) -> bool:
+        try:
+            read_schema(text)
+        except UnfitSchema:
+            return False
+        return True
+
+    return pa.array(map(is_readable, texts.to_pylist()), pa.bool_())

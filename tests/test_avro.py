@@ -17,6 +17,9 @@ from lastknown.errors import UnfitSchema
 from lastknown.functions import avro_encoding
 from lastknown.functions.avro_decoding import decode
 from lastknown.functions.avro_schema import assess, read_schema, write_schema
+from lastknown.operators.messages import decode_messages, encode_messages
+from lastknown.operators.schemas import SchemaVersion, describe_schemas
+from lastknown.session import small_frame
 from tests import plain_avro
 from tests.compare import plain
 
@@ -208,26 +211,50 @@ def test_named_types_can_be_used_again_but_not_inside_themselves():
         read_schema(json.dumps(record("Chain", next=["null", "Chain"]))).spark_type()
 
 
-@pytest.mark.parametrize(
-    ("schema", "expected"),
-    [
-        (record(level="int", SENSORID="string"), ("SENSORID", ["level"], "ok")),
-        (record(sensorid=[{"type": "string"}, "null"], level="int"), ("sensorid", ["level"], "ok")),
-        (record(sensorID=["null", "string"]), ("sensorID", [], "id_only")),
-        (record(sensorID=["null", "string", "long"], level="int"), ("sensorID", ["level"], "id_not_string")),
-        (record(sensorID="long"), ("sensorID", [], "id_not_string")),
-        (record(sensorID="string", SensorId="string", level="int"), (None, ["level"], "ambiguous_id")),
-        (record(device=record("Device", sensorID="string")), (None, ["device"], "no_id")),
-        (record(sensorID="string", level="no_such_type"), (None, [], "not_record")),
-        (record(sensorID="string", mode={"type": "enum", "name": "NoSymbols"}), (None, [], "not_record")),
-        ({"type": "record", "name": "NoFields"}, (None, [], "not_record")),
-        ("string", (None, [], "not_record")),
-        (7, (None, [], "not_record")),
-    ],
-)
+VERDICTS = [
+    (record(level="int", SENSORID="string"), ("SENSORID", ["level"], "ok")),
+    (record(sensorid=[{"type": "string"}, "null"], level="int"), ("sensorid", ["level"], "ok")),
+    (record(sensorID=["null", "string"]), ("sensorID", [], "id_only")),
+    (record(sensorID=["null", "string", "long"], level="int"), ("sensorID", ["level"], "id_not_string")),
+    (record(sensorID="long"), ("sensorID", [], "id_not_string")),
+    (record(sensorID="string", SensorId="string", level="int"), (None, ["level"], "ambiguous_id")),
+    (record(device=record("Device", sensorID="string")), (None, ["device"], "no_id")),
+    (record(sensorID="string", level="no_such_type"), (None, [], "not_record")),
+    (record(sensorID="string", mode={"type": "enum", "name": "NoSymbols"}), (None, [], "not_record")),
+    ({"type": "record", "name": "NoFields"}, (None, [], "not_record")),
+    ("string", (None, [], "not_record")),
+    (7, (None, [], "not_record")),
+    ({"type": record(sensorID={"type": {"type": ["string"]}}, level="int")}, ("sensorID", ["level"], "ok")),
+    (record(sensorID={"type": "array", "items": "string"}, n="int"), ("sensorID", ["n"], "id_not_string")),
+    ([record(sensorID="string", level="int")], (None, [], "not_record")),
+]
+
+
+@pytest.mark.parametrize(("schema", "expected"), VERDICTS)
 def test_whether_a_schema_fits_a_sensor_type(schema, expected):
     assert assess(json.dumps(schema)) == expected
 
 
 def test_text_that_is_not_json_is_not_a_record():
     assert assess("{record").verdict == "not_record"
+
+
+def test_the_description_of_a_registry_gives_the_same_verdicts(spark):
+    cases = [*((json.dumps(schema), expected) for schema, expected in VERDICTS), ("{record", (None, [], "not_record"))]
+    rows = [(f"{number:02}-value", 1, text) for number, (text, _) in enumerate(cases)]
+    described = describe_schemas(small_frame(spark, rows, "subject string, schema_version int, avro_schema string"))
+    assert [row[2:] for row in described.orderBy("topic").collect()] == [expected for _, expected in cases]
+
+
+def test_a_union_of_two_widths_of_a_number_is_the_wider_number(spark):
+    schema = json.dumps(record(count=["null", "int", "long"], level=["float", "double"]))
+    version, fields = SchemaVersion(1, "t-value", 1, schema), T.StructType.fromDDL("count bigint, level double")
+    bodies = {
+        b"\x02\x06\x00" + struct.pack("<f", 1.5): (3, 1.5),
+        b"\x04\x80\x80\x80\x80\x20\x02" + struct.pack("<d", 0.1): (2**32, 0.1),
+        b"\x00\x02" + struct.pack("<d", 2): (None, 2.0),
+    }
+    written = small_frame(spark, [(b"\0\0\0\0\1" + body,) for body in bodies], "payload binary")
+    encoded_here = encode_messages(spark.createDataFrame(bodies.values(), fields), version)
+    decoded = decode_messages(written.union(encoded_here).selectExpr("'t' AS topic", "payload"), [version], fields)
+    assert decoded.select("reason", "reading").collect() == [(None, value) for value in bodies.values()] * 2
