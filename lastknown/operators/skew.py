@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from lastknown.session import shuffle_width
 
 MIN_HOT_ROWS = 25_000
-MAX_HOT_KEYS = 1_000
+
+# The most items that Spark's sketch can report at the accuracy used here.
+MAX_HOT_KEYS = 31_250
 
 
 def frequent_items(item: Column, reported: int) -> Column:
@@ -21,8 +23,10 @@ def frequent_items(item: Column, reported: int) -> Column:
 
 def hot_keys(rows: DataFrame, keys: Sequence[str]) -> list[int]:
     """The hashes of the keys with more rows than a task should get. This reads the key columns once."""
-    found = rows.agg(F.count("*").alias("rows"), frequent_items(F.xxhash64(*keys), MAX_HOT_KEYS).alias("top")).first()
-    limit = max(MIN_HOT_ROWS, found.rows / (4 * shuffle_width(rows.sparkSession)))
+    # No more keys than there are shares can each exceed one share, so every hot key is reported.
+    shares = min(4 * shuffle_width(rows.sparkSession), MAX_HOT_KEYS)
+    found = rows.agg(F.count("*").alias("rows"), frequent_items(F.xxhash64(*keys), shares).alias("top")).first()
+    limit = max(MIN_HOT_ROWS, found.rows / shares)
     return [entry["item"] for entry in found.top if entry["count"] > limit]
 
 

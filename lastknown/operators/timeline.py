@@ -13,6 +13,7 @@ from dataclasses import dataclass, replace
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from lastknown.functions.columns import LOG_ORDER, SENSOR_ID, any_of, differs, last_non_null
 from lastknown.operators.projection import drop_copies, identified
@@ -119,7 +120,9 @@ class Timeline:
 
         earlier = [f"_earlier_{number}" for number in range(len(measures))]
         if self.has_cuts and measures:
-            rows = _attach(rows, self._totals_before(dict(zip(earlier, measures.values()))), [*self.keys, _STRETCH])
+            totals = self._totals_before(dict(zip(earlier, measures.values())))
+            is_small = all(_has_fixed_width(totals.schema[name].dataType) for name in earlier)
+            rows = _attach(rows, totals, [*self.keys, _STRETCH], is_small)
         results = {
             name: each.continue_from(F.col(within), F.col(before) if self.has_cuts else F.lit(None))
             for (name, each), within, before in zip(measures.items(), own, earlier)
@@ -224,8 +227,18 @@ def _pages(cuts_by_key: DataFrame, keys: Sequence[str], stride: int) -> DataFram
     )
 
 
-def _attach(rows: DataFrame, per_stretch: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Left join a frame of at most about ``MAX_STRETCHES`` entries. A null key is a key like any other."""
+def _has_fixed_width(held: T.DataType) -> bool:
+    if isinstance(held, T.StructType):
+        return all(_has_fixed_width(field.dataType) for field in held)
+    return not isinstance(held, (T.StringType, T.BinaryType, T.ArrayType, T.MapType))
+
+
+def _attach(rows: DataFrame, per_stretch: DataFrame, keys: Sequence[str], is_small: bool = True) -> DataFrame:
+    """Left join a frame of at most about ``MAX_STRETCHES`` entries. A null key is a key like any other.
+
+    Entries that carry texts or lists have no bounded size, so Spark decides on those once it has measured them.
+    """
     renamed = {name: f"_attached_{name}" for name in keys}
     matches = [F.col(name).eqNullSafe(F.col(other)) for name, other in renamed.items()]
-    return rows.join(F.broadcast(per_stretch.withColumnsRenamed(renamed)), matches, "left").drop(*renamed.values())
+    entries = per_stretch.withColumnsRenamed(renamed)
+    return rows.join(F.broadcast(entries) if is_small else entries, matches, "left").drop(*renamed.values())

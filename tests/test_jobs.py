@@ -7,6 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from lastknown.__main__ import main
+from lastknown.operators import timeline
 from lastknown.plans import all_jobs
 from lastknown.plans.latest.jobs import latest_by_offset
 from lastknown.plans.lookups.jobs import lookup_during_catch_up
@@ -33,6 +34,16 @@ def test_batch_jobs_stay_in_the_jvm_and_shuffle_no_more_than_they_must(spark, sa
     assert not re.search("Python|Cartesian|NestedLoop|SinglePartition", plan)
 
 
+@pytest.mark.parametrize(("name", "scans", "exchanges"), [("emit_changes_history", 2, 6), ("lookup_as_of", 4, 6)])
+def test_splitting_a_flooding_sensor_takes_one_more_pass_and_no_single_task(
+    spark, sample_data, monkeypatch, name, scans, exchanges
+):
+    monkeypatch.setattr(timeline, "MIN_STRETCH_ROWS", 500)
+    plan = plan_of(all_jobs()[name](spark, sample_data))
+    assert (plan.count("FileScan"), plan.count("Exchange")) == (scans, exchanges)
+    assert not re.search("Python|Cartesian|NestedLoop|SinglePartition", plan)
+
+
 def test_the_log_is_pruned_and_hashed_down_before_it_is_shuffled(spark, sample_data):
     below_first_shuffle = plan_of(latest_by_offset(spark, sample_data)).rpartition("Exchange")[2]
     assert "HashAggregate" in below_first_shuffle
