@@ -11,6 +11,7 @@ from lastknown.sources.logs import KafkaLog, ParquetLog
 from lastknown.sources.registry import SchemaRegistry
 from lastknown.sources.topics import Topics
 from lastknown.streaming.named import NamedStream
+from lastknown.streaming.subscribers import Subscriber
 
 __all__ = [
     "AsyncSensorTypes",
@@ -20,6 +21,7 @@ __all__ = [
     "ParquetLog",
     "SchemaRegistry",
     "SensorTypes",
+    "Subscriber",
     "Topics",
     "latest_by_offset",
 ]

@@ -41,3 +41,15 @@ class UnexpectedJobs(Refused):
     """A table is not fed by exactly one job, so removing it could break someone else's."""
 
     outcome = "unexpected_jobs"
+
+
+class ForeignFolder(Refused):
+    """A registration names a folder that is not that type's own table."""
+
+    outcome = "foreign_folder"
+
+
+class TooLate(Refused):
+    """A record is so old that the state it belongs to has been deleted."""
+
+    outcome = "too_late"

@@ -9,6 +9,7 @@ EPOCH = date(1970, 1, 1)
 MILLISECOND = timedelta(milliseconds=1)
 SECOND = timedelta(seconds=1)
 HOUR = timedelta(hours=1)
+DAY = timedelta(days=1)
 
 
 def moment(when: date) -> Column:

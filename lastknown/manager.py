@@ -2,33 +2,37 @@
 
 from __future__ import annotations
 
+import hashlib
 import logging
 import threading
 from collections.abc import Callable, Mapping
-from concurrent.futures import Future, ThreadPoolExecutor
+from concurrent.futures import Future, ThreadPoolExecutor, wait
 from contextlib import ExitStack
-from functools import cached_property, partial
+from dataclasses import dataclass, field
+from datetime import date
+from functools import partial
 from typing import NamedTuple
 from weakref import WeakValueDictionary
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, Row
-from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from lastknown.errors import AlreadyExists, UnexpectedJobs, UnknownType
-from lastknown.functions.columns import LOG_ORDER, columns
-from lastknown.operators.latest import latest_by_offset
-from lastknown.sources.folders import Folder, Journal, OwnFolder
-from lastknown.sources.latest_table import LatestTable, table_name
-from lastknown.sources.tables import DistinctTable
+from lastknown.errors import AlreadyExists, ForeignFolder, Refused, UnexpectedJobs, UnfitSchema, UnknownType
+from lastknown.sensor_type import SensorType
+from lastknown.sources.folders import MAX_LABEL_LENGTH, Folder, Journal, release
+from lastknown.sources.latest_table import table_name
+from lastknown.sources.tables import saved
 from lastknown.sources.topics import Topics, check_name, check_topic_name
-from lastknown.streaming.messages import message_quarantine, upsert_messages
+from lastknown.sources.type_table import Exclusions, TypeTable
 from lastknown.streaming.named import NamedStream
-from lastknown.streaming.runner import AT_ONCE, jobs_of, start_job
+from lastknown.streaming.runner import AT_ONCE
 
 logger = logging.getLogger(__name__)
 
+# This document in a table's folder names the type that the folder belongs to.
+_OWNER = "_owner.json"
+
 
 class Description(NamedTuple):
     """What a sensor type is made of."""
@@ -37,46 +41,18 @@ class Description(NamedTuple):
     schema_version: int
     schema: StructType
     stream_view: str
+    table_view: str
     table_path: str
     jobs: list[str]
     is_running: bool
 
 
-class _SensorType:
-    """The stream, the table and the job of one type."""
-
-    def __init__(self, stream: NamedStream, folder: Folder):
-        self.stream = stream
-        self.table = LatestTable(folder, stream.schema)
-        self.query: StreamingQuery | None = None
-
-    @cached_property
-    def quarantine(self) -> DistinctTable:
-        return message_quarantine(self.table.folder)
-
-    def start(self, interval: str) -> None:
-        records, on_batch = self.stream.records(), self.table.upsert
-        if self.stream.log.is_encoded:
-            on_batch = partial(upsert_messages, {self.stream.topic: self.table}, self.quarantine, self.stream.registry)
-        else:
-            records = records.select(*LOG_ORDER, *columns(self.table.schema.names))
-        self.query = start_job(records, self.table.folder, on_batch, interval)
-
-    def stop(self) -> None:
-        if self.query:
-            self.query.stop()
-        self.query = None
-
-    def close(self) -> None:
-        self.stop()
-        self.stream.drop()
-
-
 class SensorTypes:
     """The sensor types registered in one folder. Each has a table of latest values and a job that maintains it.
 
-    Registrations, tables and progress are stored, so a later process can open the same folder, read the tables and
-    ``resume`` the jobs. ``interval`` is the shortest time between two batches of a job.
+    In SQL, a type's stream is ``<name>`` and its table is ``<name>_materialized``, which follows every batch that this
+    object's job commits. Registrations, tables and progress are stored, so a later process can open the same folder,
+    read the tables and ``resume`` the jobs. ``interval`` is the shortest time between two batches of a job.
     """
 
     def __init__(self, folder: Folder, topics: Topics, interval: str = AT_ONCE):
@@ -84,8 +60,7 @@ class SensorTypes:
         self.topics = topics
         self._interval = interval
         self._registrations = Journal(folder / "registrations", {})
-        self._open_types: dict[str, _SensorType] = {}
-        self._own_folders: dict[str, OwnFolder] = {}
+        self._open_types: dict[str, SensorType] = {}
         self._type_locks: WeakValueDictionary[str, threading.RLock] = WeakValueDictionary()
         self._lock = threading.Lock()
 
@@ -106,34 +81,60 @@ class SensorTypes:
                 raise AlreadyExists(f"the sensor type {name} is registered already")
             stream = undo.enter_context(NamedStream(self.topics, name, topic, schema_version))
             folder = undo.enter_context((self.folder / "tables").fresh(table_name(name)))
-            added = _SensorType(stream, folder)
-            undo.callback(added.stop)
+            folder.publish_json(_OWNER, name)
+            added = SensorType(name, stream, folder, self._exclusions(name))
+            undo.callback(added.close)
             added.start(self._interval)
             entry = {"topic": topic, "schema_version": stream.version.schema_version, "folder": folder.name}
             self._register(name, entry)
             self._open_types[name] = added
-            self._own_folders[folder.name] = folder
             undo.pop_all()
 
-    def remove(self, name: str) -> None:
-        """Stop the type's job, delete its table and progress, and drop its stream. The topic and its schemas stay.
+    def remove(self, name: str) -> list[str]:
+        """Stop the type's job, delete its table, changelog and progress, and drop its names. The topic stays.
 
-        Only a table that was added through this object is deleted. The folder of an older one is left for its owner
-        to delete. No later type uses it, so adding the name again always rebuilds from the oldest record.
+        The library deletes only what the running process made, through whichever manager. If an earlier process added
+        the type, its folder is returned for the caller to delete. No later type uses that folder, so adding the name
+        again always rebuilds from the oldest record.
         """
         with self._lock_of(name):
             removed = self._open(name)
-            folder = removed.table.folder
-            if len(jobs := jobs_of(folder)) != 1:
+            if len(jobs := removed.jobs()) != 1:
                 raise UnexpectedJobs(f"{table_name(name)} should be fed by one job, but has {jobs}")
             removed.stop()
             self._register(name, None)
-            del self._open_types[name]
-            if own_folder := self._own_folders.pop(folder.name, None):
-                own_folder.remove()
-            else:
-                logger.warning("Removed the sensor type %s. Its files in %s can be deleted.", name, folder.path)
-            removed.stream.drop()
+            self._open_types.pop(name).close()
+            return _reported(release([removed.table.folder]))
+
+    def switch(self, name: str, topic: str) -> None:
+        """Finish the type's topic and go on with another of the same columns, whose records win over all so far."""
+        with self._lock_of(name):
+            moved = self._open(name)
+            with NamedStream(self.topics, name, check_topic_name(topic)) as trial:
+                if sorted(trial.schema, key=str) != sorted(moved.stream.schema, key=str):
+                    raise UnfitSchema(f"the topic {topic} does not have the columns of {table_name(name)}")
+            if topic == moved.stream.topic:
+                raise AlreadyExists(f"the sensor type {name} follows the topic {topic} already")
+            self.catch_up(name)
+            moved.stop()
+            change = {"topic": topic, "schema_version": trial.version.schema_version, "switches": moved.switches + 1}
+            self._register(name, self._registrations.latest()[1][name] | change)
+            self.resume(name)
+
+    def erase(self, name: str, sensors: DataFrame) -> list[str]:
+        """Delete the sensors in the column ``sensorID`` from the type's table and changelog, for good.
+
+        Neither later readings nor a rebuild bring them back; the topic is not changed. Returns the outdated folders
+        that an earlier process wrote. The erasure is complete once the caller has deleted those.
+        """
+        return _reported(self._open(name).erase(sensors))
+
+    def retract(self, name: str, start: date, end: date) -> None:
+        """Take the records appended from ``start`` until before ``end`` out of the table, and publish corrections."""
+        opened = self._open(name)
+        if opened.switches or not opened.stream.has_log_time:
+            raise Refused(f"the topic of {name} must hold all its records, with the times at which they were appended")
+        opened.table.retract(opened.stream.readings_so_far(), start, end)
 
     def catch_up(self, name: str) -> None:
         """Wait until the table holds all that its topic holds now. A failure of the job is raised here."""
@@ -155,7 +156,7 @@ class SensorTypes:
             if not self.describe(name).is_running:
                 self._open(name).start(self._interval)
 
-    def table(self, name: str) -> LatestTable:
+    def table(self, name: str) -> TypeTable:
         """The type's stored table, which is readable whether or not its job is running."""
         return self._open(name).table
 
@@ -168,12 +169,20 @@ class SensorTypes:
         return self.lookup(name, sensor_id).collect()
 
     def readings(self, name: str) -> DataFrame:
-        """The type's readings as a stream from the oldest on, for further jobs."""
-        return self._open(name).stream.readings()
+        """The type's readings as a stream from the oldest on. Those of a raw topic come as its job decodes them."""
+        return self._open(name).readings()
 
     def changes(self, name: str) -> DataFrame:
-        """A stream that, written in update mode, gives the full current row of every sensor that a batch touches."""
-        return latest_by_offset(self.readings(name), self.table(name).values)
+        """The stored changelog as a stream: ``_entry``, which orders the changes, the row, and ``_is_deleted``."""
+        return self.table(name).changelog.stream()
+
+    def consumed(self, name: str) -> DataFrame:
+        """Per partition of the type's topic, how many ``records`` its job has consumed, and the ``highest_offset``."""
+        return self._open(name).consumed.summary()
+
+    def lag(self, name: str) -> DataFrame:
+        """Per partition, how many records and seconds the table is behind its topic now, also while its job rests."""
+        return self._open(name).lag()
 
     def rejected_messages(self, name: str) -> DataFrame:
         """The raw messages that could not feed the type's table, with their positions and reasons."""
@@ -187,13 +196,14 @@ class SensorTypes:
             schema_version=opened.stream.version.schema_version,
             schema=opened.table.schema,
             stream_view=opened.stream.view,
+            table_view=opened.view.name,
             table_path=opened.table.folder.path,
-            jobs=jobs_of(opened.table.folder),
+            jobs=opened.jobs(),
             is_running=bool(opened.query and opened.query.isActive),
         )
 
     def close(self) -> None:
-        """Stop all jobs and drop their streams. The types stay registered and their tables readable."""
+        """Stop all jobs and drop their names. The types stay registered and their tables readable."""
         for name in list(self._open_types):
             with self._lock_of(name):
                 if opened := self._open_types.pop(name, None):
@@ -217,7 +227,19 @@ class SensorTypes:
             changed = {**registered, name: entry}
             self._registrations.publish(number + 1, {key: value for key, value in changed.items() if value})
 
-    def _open(self, name: str) -> _SensorType:
+    def _exclusions(self, name: str) -> Exclusions:
+        # The digest tells apart long names, and names that differ only in case where the file system does not.
+        label = f"{name[:MAX_LABEL_LENGTH]}-{hashlib.sha256(name.encode()).hexdigest()[:16]}"
+        return Exclusions(self.folder / "exclusions" / label)
+
+    def _table_folder(self, name: str, registered: str) -> Folder:
+        tables = self.folder / "tables"
+        folder = tables / registered
+        if registered not in tables.names() or (folder / _OWNER).exists() and folder.read_json(_OWNER) != name:
+            raise ForeignFolder(f"{folder.path} is not the table of the sensor type {name}")
+        return folder
+
+    def _open(self, name: str) -> SensorType:
         """The type as it is registered now, which another process may have changed since the last call."""
         with self._lock_of(name):
             entry = self._registrations.latest()[1].get(name, {})
@@ -225,24 +247,49 @@ class SensorTypes:
                 self._open_types.pop(name).close()
             if not entry:
                 raise UnknownType(f"no sensor type {name!r} is registered")
-            if name not in self._open_types:
-                stream = NamedStream(self.topics, name, entry["topic"], entry["schema_version"])
-                self._open_types[name] = _SensorType(stream, self.folder / "tables" / entry["folder"])
+            new_stream = partial(NamedStream, self.topics, name, entry["topic"], entry["schema_version"])
+            opened, switches = self._open_types.get(name), entry.get("switches", 0)
+            if opened is None:
+                folder = self._table_folder(name, entry["folder"])
+                self._open_types[name] = SensorType(name, new_stream(), folder, self._exclusions(name), switches)
+            elif opened.switches != switches:
+                opened.stream.drop()
+                opened.follow(new_stream(), switches)
             return self._open_types[name]
 
 
+def _reported(leftovers: list[str]) -> list[str]:
+    if leftovers:
+        logger.warning("These folders of an earlier process are no longer used and can be deleted: %s", leftovers)
+    return leftovers
+
+
+@dataclass
+class _Lane:
+    """The calls for one type: a thread for those that take turns, its last add or remove, and the open lookups."""
+
+    turns: ThreadPoolExecutor = field(default_factory=partial(ThreadPoolExecutor, 1, "sensor-type"))
+    last_change: list[Future] = field(default_factory=list)
+    lookups: list[Future] = field(default_factory=list)
+
+
 class AsyncSensorTypes:
     """The calls of ``SensorTypes`` without blocking. Each returns a future, which also carries any failure.
 
-    The calls for one type run in the order they were made. Different types do not wait for each other.
+    A type's adds, catch-ups and removals run in the order they were made. Up to ``lookups_at_once`` lookups run side
+    by side. A lookup waits for an earlier add or removal of its type, but never for a catch-up: it answers from the
+    table as that stands. Different types do not wait for each other.
     """
 
-    def __init__(self, types: SensorTypes):
+    def __init__(self, types: SensorTypes, lookups_at_once: int = 16):
         self._types = types
-        self._lanes: dict[str, ThreadPoolExecutor] = {}
+        self._lanes: dict[str, _Lane] = {}
+        self._readers = ThreadPoolExecutor(lookups_at_once, "sensor-lookup")
+        self._in_job_group = inheritable_thread_target(types.folder.spark)
+        self._lock = threading.RLock()
 
     def add(self, name: str, topic: str, schema_version: int | None = None) -> Future[None]:
-        return self.submit(name, partial(self._types.add, name, topic, schema_version))
+        return self._change(name, partial(self._types.add, name, topic, schema_version))
 
     def add_all(self, topics: Mapping[str, str]) -> dict[str, Future[DataFrame]]:
         """Start every type before waiting for any. Each future gives the caught-up table, or that type's failure."""
@@ -259,15 +306,33 @@ class AsyncSensorTypes:
         return self.submit(name, partial(self._types.catch_up, name))
 
     def latest_readings(self, name: str, sensor_id: str) -> Future[list[Row]]:
-        return self.submit(name, partial(self._types.latest_readings, name, sensor_id))
+        return self.read(name, lambda table: table.lookup(sensor_id).collect())
+
+    def lookup_all(self, name: str, wanted: DataFrame, answer_folder: Folder) -> Future[DataFrame]:
+        """The current rows of the sensors that ``wanted`` names, stored in a new folder however many they are."""
+        return self.read(name, lambda table: saved(table.lookup_all(wanted), answer_folder))
 
-    def remove(self, name: str) -> Future[None]:
-        return self.submit(name, partial(self._types.remove, name))
+    def remove(self, name: str) -> Future[list[str]]:
+        return self._change(name, partial(self._types.remove, name))
+
+    def read(self, name: str, query: Callable[[TypeTable], object]) -> Future:
+        """Run any lookup on the type's table, in the caller's Spark job group."""
+        with self._lock:
+            lane = self._lanes.setdefault(name, _Lane())
+            call = _after(lane.last_change, lambda: query(self._types.table(name)))
+            answer = self._readers.submit(self._in_job_group(call))
+            lane.lookups = [*(each for each in lane.lookups if not each.done()), answer]
+            return answer
 
     def submit(self, name: str, call: Callable[[], object]) -> Future:
-        """Run any call after the type's earlier ones, in the caller's Spark job group."""
-        lane = self._lanes.setdefault(name, ThreadPoolExecutor(1, thread_name_prefix="sensor-type"))
-        return lane.submit(inheritable_thread_target(self._types.folder.spark)(call))
+        """Run any call after the type's earlier ones, lookups aside, in the caller's Spark job group."""
+        return self._lanes.setdefault(name, _Lane()).turns.submit(self._in_job_group(call))
+
+    def _change(self, name: str, call: Callable[[], object]) -> Future:
+        with self._lock:
+            lane = self._lanes.setdefault(name, _Lane())
+            lane.last_change = [self.submit(name, _after(lane.lookups, call))]
+            return lane.last_change[0]
 
     def __enter__(self) -> AsyncSensorTypes:
         return self
@@ -275,4 +340,13 @@ class AsyncSensorTypes:
     def __exit__(self, *_: object) -> None:
         """Wait for the calls that are still under way."""
         for lane in self._lanes.values():
-            lane.shutdown()
+            lane.turns.shutdown()
+        self._readers.shutdown()
+
+
+def _after(earlier: list[Future], call: Callable[[], object]) -> Callable[[], object]:
+    def in_turn() -> object:
+        wait(earlier)
+        return call()
+
+    return in_turn

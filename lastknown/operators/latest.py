@@ -68,6 +68,13 @@ def merge_states(states: DataFrame, keys: Sequence[str] = (SENSOR_ID,), tallies:
     return _keep_highest(states, keys, {name: (at[OFFSET], at[PARTITION]) for name, at in origins.items()}, tallies)
 
 
+def as_oldest(states: DataFrame) -> DataFrame:
+    """The same states with each value placed before every possible record, so that any record replaces it."""
+    oldest = F.struct(F.lit(-(2**63)).alias(OFFSET), F.lit(-(2**31)).alias(PARTITION))
+    values = states.schema[POSITIONS].dataType.names
+    return states.withColumn(POSITIONS, F.struct(*(F.when(column(v).isNotNull(), oldest).alias(v) for v in values)))
+
+
 def last_records(log: DataFrame, carried: Sequence[str] | None = None) -> DataFrame:
     """Each sensor's last record, nulls and all, for types in which a null means that the value is gone."""
     carried = carried or value_columns(log.schema)

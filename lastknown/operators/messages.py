@@ -47,16 +47,29 @@ def encode_messages(readings: DataFrame, version: SchemaVersion, keep: Sequence[
     return conform(readings, schema.spark_type(), keep).select(*keep, payload.alias(PAYLOAD))
 
 
-def decode_messages(messages: DataFrame, registry: Sequence[SchemaVersion], fields: T.StructType) -> DataFrame:
+def decode_messages(
+    messages: DataFrame, versions: Sequence[SchemaVersion], fields: T.StructType, registry: DataFrame | None = None
+) -> DataFrame:
     """Every message with its ``schema_version``, the wanted fields as ``reading``, and a ``reason`` if unusable.
 
     A message is decoded under the schema it was written with. Its fields match the wanted ones by name, ignoring
     case and order, and one that it lacks is null. The reasons are ``null_payload``, ``bad_header``,
     ``unknown_schema``, ``wrong_subject`` (a schema of another topic), ``bad_body`` and ``type_conflict`` (a value
-    that the wanted type cannot hold).
+    that the wanted type cannot hold). ``versions`` need only be those of the messages' own topics, if the whole
+    ``registry`` is there to tell the schemas of other topics from unknown ones.
     """
-    decoder = MessageDecoder(registry, fields.names)
-    return decoder.typed(decoder.decode(messages), fields)
+    if registry is None:
+        entries = [(each.schema_id, each.subject, each.schema_version) for each in versions]
+        registry = small_frame(messages.sparkSession, entries, f"schema_id long, subject string, {SCHEMA_VERSION} int")
+    decoder = MessageDecoder(versions, fields.names)
+    return decoder.typed(decoder.decode(messages, registry), fields)
+
+
+def usable_readings(decoded: DataFrame) -> DataFrame:
+    """The messages without a ``reason`` as the records of a decoded log."""
+    fields = [name.lower() for name in decoded.schema[READING].dataType.names]
+    envelope = [name for name in (*LOG_ORDER, APPENDED_AT) if name not in fields]
+    return decoded.where(F.col(REASON).isNull()).select(*envelope, f"{READING}.*")
 
 
 def reject_null_ids(decoded: DataFrame) -> DataFrame:
@@ -98,23 +111,21 @@ class MessageDecoder:
     written, and ``typed`` turns them into the columns of one reader, so several readers can share one decoding.
     """
 
-    def __init__(self, registry: Sequence[SchemaVersion], names: Iterable[str]):
-        self._registry = registry
+    def __init__(self, versions: Sequence[SchemaVersion], names: Iterable[str]):
         self._wanted = {name.lower() for name in names}
         self._slots: dict[tuple[str, T.DataType], str] = {}
         self._writers: dict[int, tuple[AvroType, dict[str, int]]] = {}
-        for version in registry:
+        for version in versions:
             # No body is a valid value of an unreadable schema, so its messages come out as bad.
             with suppress(UnfitSchema):
                 self._add_writer(version.schema_id, read_schema(version.avro_schema))
 
-    def decode(self, messages: DataFrame) -> DataFrame:
+    def decode(self, messages: DataFrame, registry: DataFrame) -> DataFrame:
         """The messages with their ``schema_version``, their ``reason`` and the slots."""
         payload = F.col(PAYLOAD)
         is_framed = (F.length(payload) >= HEADER_BYTES) & (F.substring(payload, 1, 1) == MAGIC_BYTE)
         schema_id = F.when(is_framed, F.conv(F.hex(F.substring(payload, 2, 4)), 16, 10).cast("bigint"))
-        entries = [(each.schema_id, each.subject, each.schema_version) for each in self._registry]
-        known = small_frame(messages.sparkSession, entries, f"_schema_id bigint, _subject string, {SCHEMA_VERSION} int")
+        known = registry.select("schema_id", "subject", SCHEMA_VERSION).toDF("_schema_id", "_subject", SCHEMA_VERSION)
         reason = (
             F.when(payload.isNull(), "null_payload")
             .when(F.col("_schema_id").isNull(), "bad_header")
@@ -126,8 +137,7 @@ class MessageDecoder:
         return (
             messages.withColumn("_schema_id", schema_id)
             .withColumn("_body", self._body(F.col("_schema_id"), F.substr(payload, F.lit(HEADER_BYTES + 1))))
-            # The registry checks its size when it loads these entries.
-            .join(F.broadcast(known), "_schema_id", "left")
+            .join(known, "_schema_id", "left")
             .select(*messages.columns, SCHEMA_VERSION, reason.alias(REASON), *slots)
         )
 

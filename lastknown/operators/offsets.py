@@ -5,7 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lastknown.functions.columns import OFFSET, PARTITION, column, home_partition
+from lastknown.functions.clock import SECOND, elapsed
+from lastknown.functions.columns import APPENDED_AT, OFFSET, PARTITION, column, home_partition
 from lastknown.operators.projection import find_sensor_id
 from lastknown.operators.timeline import Timeline, total
 
@@ -46,6 +47,32 @@ def count_records(log: DataFrame) -> DataFrame:
     return offset_words(log, [PARTITION]).agg(F.coalesce(F.sum(F.bit_count("_bits")), F.lit(0)).alias("records"))
 
 
+def partition_lag(log: DataFrame, waiting: DataFrame, applied: DataFrame) -> DataFrame:
+    """Per partition of a log, its ``applied_offset`` and its end, and how many records are ``waiting`` since when.
+
+    ``seconds_behind`` runs from the oldest waiting record to the newest record of the whole log.
+    """
+    ends = log.groupBy(PARTITION).agg(F.max(OFFSET).alias("end_offset"), F.max(APPENDED_AT).alias("newest"))
+    behind = (
+        offset_words(waiting, [PARTITION], F.min(APPENDED_AT).alias("oldest"))
+        .groupBy(PARTITION)
+        .agg(F.sum(F.bit_count("_bits")).alias("records"), F.min("oldest").alias("waiting_since"))
+    )
+    now = F.max("newest").over(Window.partitionBy())
+    return (
+        ends.join(applied, PARTITION, "left")
+        .join(behind, PARTITION, "left")
+        .select(
+            PARTITION,
+            "applied_offset",
+            "end_offset",
+            F.zeroifnull("records").alias("records_behind"),
+            "waiting_since",
+            F.zeroifnull(elapsed(F.col("waiting_since"), now, SECOND)).alias("seconds_behind"),
+        )
+    )
+
+
 def offset_gaps(log: DataFrame, keys: Sequence[str] = (PARTITION,)) -> DataFrame:
     """Per key, the range of offsets, the records and repeats in it, and the runs of missing offsets.
 

@@ -26,6 +26,7 @@ def changelog_compaction(spark: SparkSession, data_dir: str, keep_from: date = d
     changes = ChangeTable(work_folder(spark, "changelog_compaction"), log.schema)
     changes.rebuild(log)
     changes.compact(keep_from)
+    changes.store.clean_up()
     return changes.read()
 
 

@@ -46,7 +46,7 @@ def avro_decode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decode each usable meter and door message under the schema it was written with, and log how many were not."""
     data = Dataset(spark, data_dir)
     messages = drop_copies(data.read(MESSAGES).select(TOPIC, PARTITION, OFFSET, PAYLOAD), MESSAGE_IDENTITY)
-    decoded = decode_messages(messages, data.registry.versions(), StructType.fromDDL(ALL_COLUMNS))
+    decoded = _decoded(data, messages, StructType.fromDDL(ALL_COLUMNS))
     counts = Observation()
     counted = decoded.observe(counts, F.count("*").alias("records"), F.count(REASON).alias("unusable"))
     folder = work_folder(spark, "avro_decode")
@@ -61,7 +61,7 @@ def message_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sort every raw message into an accepted or a quarantine folder, and return the rejected ones with reasons."""
     data = Dataset(spark, data_dir)
     messages = drop_copies(data.read(MESSAGES), MESSAGE_IDENTITY)
-    judged = reject_null_ids(decode_messages(messages, data.registry.versions(), ID_ONLY))
+    judged = reject_null_ids(_decoded(data, messages, ID_ONLY))
     judged = judged.withColumn("verdict", F.when(F.col(REASON).isNull(), "accepted").otherwise("quarantine"))
     stored = saved(judged, work_folder(spark, "message_quarantine"), split_by=["verdict"])
     return stored.where(F.col("verdict") == "quarantine").select(TOPIC, PARTITION, OFFSET, REASON, PAYLOAD)
@@ -71,7 +71,7 @@ def schema_version_rollout(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how many sensors still write each schema version, to decide when a type should be rebuilt."""
     data = Dataset(spark, data_dir)
     messages = data.read(MESSAGES).select(*MESSAGE_IDENTITY, APPENDED_AT, PAYLOAD)
-    return version_rollout(decode_messages(messages, data.registry.versions(), ID_ONLY))
+    return version_rollout(_decoded(data, messages, ID_ONLY))
 
 
 def add_sensor_type_from_messages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -109,3 +109,7 @@ def topic_fanout_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     result = empty_frame(spark, StructType.fromDDL(f"{TOPIC} string, {ALL_COLUMNS}")).drop("circuit")
     tables = [table.read().withColumn(TOPIC, F.lit(topic)) for topic, table in fanout.tables().items()]
     return stacked([result, *(conform(table, result.schema) for table in tables)])
+
+
+def _decoded(data: Dataset, messages: DataFrame, fields: StructType) -> DataFrame:
+    return decode_messages(messages, data.registry.versions_for(data.read(MESSAGES)), fields, data.registry.index())

@@ -1,11 +1,14 @@
 """The Spark session, and the shared storage that jobs keep their working data in."""
 
 import tempfile
-from collections.abc import Iterable, Iterator, Sequence
+import threading
+import uuid
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from functools import reduce
 
 import pyarrow as pa
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -73,3 +76,35 @@ def small_frame(spark: SparkSession, rows: Iterable[Sequence], ddl: str) -> Data
 def stacked(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of the frames, matched by column name. A column that a frame lacks is null in its rows."""
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), frames)
+
+
+class View:
+    """A name by which SQL finds a frame, until it is dropped.
+
+    Spark's view names ignore case and are shared by everything in the session. If the wanted name is taken, its owner
+    keeps it, and this view's ``name`` gets a suffix.
+    """
+
+    def __init__(self, name: str, rows: DataFrame):
+        self._spark = rows.sparkSession
+        self._lock = threading.Lock()
+        self._is_dropped = False
+        try:
+            rows.createTempView(name)
+        except AnalysisException as error:
+            if error.getCondition() != "TEMP_TABLE_OR_VIEW_ALREADY_EXISTS":
+                raise
+            name = f"{name}_{uuid.uuid4().hex[:8]}"
+            rows.createTempView(name)
+        self.name = name
+
+    def refresh(self, read: Callable[[], DataFrame]) -> None:
+        with self._lock:
+            if not self._is_dropped:
+                read().createOrReplaceTempView(self.name)
+
+    def drop(self) -> None:
+        with self._lock:
+            if not self._is_dropped:
+                self._spark.catalog.dropTempView(self.name)
+            self._is_dropped = True

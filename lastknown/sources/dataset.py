@@ -24,6 +24,7 @@ DOORS = "door_contacts"
 
 INSERTS = "drone_inserts"
 REQUESTS = "lookup_requests"
+ERASURES = "erasure_requests"
 COMMANDS = "type_commands"
 SCHEMAS = "schema_versions"
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 import json
 import uuid
 from bisect import bisect_left
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -14,6 +14,9 @@ from lastknown.session import shared_folder
 
 MAX_LABEL_LENGTH = 100
 
+# The folders that this process has made and not yet removed, by their paths.
+_own_folders: dict[str, OwnFolder] = {}
+
 
 class Folder:
     """A path on a Hadoop file system. It can be read and added to, but not removed."""
@@ -67,6 +70,10 @@ class Folder:
         files, path = self._hadoop()
         return files.getContentSummary(path).getLength() if files.exists(path) else 0
 
+    def file_count(self) -> int:
+        files, path = self._hadoop()
+        return files.getContentSummary(path).getFileCount() if files.exists(path) else 0
+
     def read_json(self, name: str) -> Any:
         files, path = (self / name)._hadoop()
         stream = files.open(path)
@@ -85,6 +92,7 @@ class Folder:
         finally:
             stream.close()
         draft.publish_as(self / name)
+        _own_folders.pop((self / name).path, None)
 
     def publish_as(self, target: Folder) -> None:
         """Give finished files the name under which readers look for them, in one rename."""
@@ -101,13 +109,25 @@ class Folder:
 class OwnFolder(Folder):
     """A folder that this process made through ``fresh``. These are the only folders that the library ever removes."""
 
+    def __init__(self, spark: SparkSession, path: str):
+        super().__init__(spark, path)
+        _own_folders[self.path] = self
+
     def parts(self) -> list[OwnFolder]:
         """The folders that this process has written into this one."""
         return [OwnFolder(self.spark, f"{self.path}/{name}") for name in self.names()]
 
+    def publish_as(self, target: Folder) -> None:
+        super().publish_as(target)
+        _own_folders.pop(self.path, None)
+        _own_folders[target.path] = OwnFolder(self.spark, target.path)
+
     def remove(self) -> None:
         files, path = self._hadoop()
         files.delete(path, True)
+        for known in list(_own_folders):
+            if f"{known}/".startswith(f"{self.path}/"):
+                _own_folders.pop(known, None)
 
     def __enter__(self) -> OwnFolder:
         return self
@@ -116,6 +136,17 @@ class OwnFolder(Folder):
         self.remove()
 
 
+def release(unused: Iterable[Folder]) -> list[str]:
+    """Remove those of the folders that this process made, and return the paths of the others for their owner."""
+    leftovers = []
+    for folder in unused:
+        if own := _own_folders.get(folder.path):
+            own.remove()
+        else:
+            leftovers.append(folder.path)
+    return leftovers
+
+
 def work_folder(spark: SparkSession, label: str) -> OwnFolder:
     """A new folder for one job, in the storage that the cluster shares."""
     return Folder(spark, shared_folder(spark)).fresh(label)

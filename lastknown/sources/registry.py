@@ -5,18 +5,20 @@ import threading
 from dataclasses import astuple
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from lastknown.errors import MissingSchema
 from lastknown.functions.avro_schema import read_schema
+from lastknown.functions.columns import TOPIC
 from lastknown.operators.schemas import VALUE_SUFFIX, SchemaVersion
 from lastknown.session import empty_frame, small_frame
 from lastknown.sources.folders import Folder
 
 COLUMNS = "schema_id bigint, subject string, schema_version int, avro_schema string"
 
-# Schemas shape query plans, so they are held in memory. More than this many means that something registers in a loop.
-MAX_VERSIONS = 100_000
+# Up to this many versions, their IDs and subjects are broadcast to the messages. More are joined by a shuffle.
+MAX_BROADCAST_VERSIONS = 200_000
 
 
 class SchemaRegistry:
@@ -26,23 +28,36 @@ class SchemaRegistry:
         self.folder = folder
         self._lock = threading.RLock()
         self._loaded_size = 0
-        self._loaded: list[SchemaVersion] = []
+        self._loaded: dict[str | None, list[SchemaVersion]] = {}
+        self._count: int | None = None
 
     def read(self) -> DataFrame:
         if not self.folder.exists():
             return empty_frame(self.folder.spark, StructType.fromDDL(COLUMNS))
         return self.folder.spark.read.schema(COLUMNS).parquet(self.folder.path)
 
+    def index(self) -> DataFrame:
+        """The ID, subject and number of every version, for joining to messages."""
+        with self._lock:
+            self._notice_growth()
+            entries = self.read().drop("avro_schema")
+            if self._count is None:
+                self._count = entries.count()
+            return F.broadcast(entries) if self._count <= MAX_BROADCAST_VERSIONS else entries
+
     def versions(self, topic: str | None = None) -> list[SchemaVersion]:
-        """All versions, or those of one topic's values, oldest first. The table is read again once it has grown."""
+        """The versions of one topic's values, or all versions, oldest first. Only those are fetched."""
         with self._lock:
-            if (size := self.folder.size()) != self._loaded_size:
-                rows = self.read().take(MAX_VERSIONS + 1)
-                if len(rows) > MAX_VERSIONS:
-                    raise RuntimeError(f"{self.folder.path} holds more than {MAX_VERSIONS} schema versions")
-                self._loaded = sorted((SchemaVersion(*row) for row in rows), key=lambda each: each.schema_version)
-                self._loaded_size = size
-            return [each for each in self._loaded if topic is None or each.subject == topic + VALUE_SUFFIX]
+            self._notice_growth()
+            if topic not in self._loaded:
+                is_wanted = F.lit(True) if topic is None else F.col("subject") == topic + VALUE_SUFFIX
+                self._loaded[topic] = _fetched(self.read().where(is_wanted)) if self._loaded_size else []
+            return list(self._loaded[topic])
+
+    def versions_for(self, messages: DataFrame) -> list[SchemaVersion]:
+        """The versions of the topics that occur in some messages, oldest first."""
+        subjects = messages.select(F.concat(TOPIC, F.lit(VALUE_SUFFIX)).alias("subject")).distinct()
+        return _fetched(self.read().join(subjects, "subject", "left_semi"))
 
     def get(self, topic: str, version: int | None = None) -> SchemaVersion:
         """One version of a topic's value schema, by default the newest."""
@@ -56,11 +71,26 @@ class SchemaRegistry:
         """Make a schema the topic's newest, unless it is that already."""
         read_schema(avro_schema)
         with self._lock:
-            newest = self.versions(topic)[-1:]
-            if newest and json.loads(newest[0].avro_schema) == json.loads(avro_schema):
-                return newest[0]
-            schema_id = max((each.schema_id for each in self.versions()), default=0) + 1
-            number = newest[0].schema_version + 1 if newest else 1
-            added = SchemaVersion(schema_id, topic + VALUE_SUFFIX, number, avro_schema)
-            small_frame(self.folder.spark, [astuple(added)], COLUMNS).write.parquet(self.folder.path, mode="append")
+            older = self.versions(topic)
+            if older and json.loads(older[-1].avro_schema) == json.loads(avro_schema):
+                return older[-1]
+            highest_id = self.read().agg(F.max("schema_id")).first()[0] if self._loaded_size else None
+            number = older[-1].schema_version + 1 if older else 1
+            added = SchemaVersion((highest_id or 0) + 1, topic + VALUE_SUFFIX, number, avro_schema)
+            self.adopt(small_frame(self.folder.spark, [astuple(added)], COLUMNS))
+            self._notice_growth()
+            self._loaded[topic] = [*older, added]
             return added
+
+    def adopt(self, versions: DataFrame) -> None:
+        """Add rows of another registry under their own IDs, which messages written elsewhere refer to."""
+        with self._lock:
+            versions.to(StructType.fromDDL(COLUMNS)).write.parquet(self.folder.path, mode="append")
+
+    def _notice_growth(self) -> None:
+        if (size := self.folder.size()) != self._loaded_size:
+            self._loaded_size, self._loaded, self._count = size, {}, None
+
+
+def _fetched(rows: DataFrame) -> list[SchemaVersion]:
+    return sorted((SchemaVersion(**row.asDict()) for row in rows.collect()), key=lambda each: each.schema_version)

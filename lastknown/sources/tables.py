@@ -17,12 +17,11 @@ from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, StructField, StructType
+from pyspark.sql.types import StructType
 
 from lastknown.functions.columns import SENSOR_ID, columns
-from lastknown.operators.projection import drop_copies
 from lastknown.session import empty_frame, stacked
-from lastknown.sources.folders import Folder, Journal, OwnFolder
+from lastknown.sources.folders import Folder, Journal, OwnFolder, release
 
 # Small segments are folded into one when there are more than this many.
 MAX_SEGMENTS = 16
@@ -31,6 +30,9 @@ FULL_SEGMENT_BYTES = 256 * 2**20
 # Files that have left the table stay this long for the queries that are still reading them.
 READER_GRACE_SECONDS = 6 * 3600
 
+# A scan is told up to this many wanted values of a column. More would hardly let it skip anything.
+MAX_LISTED_VALUES = 1_000
+
 
 def saved(rows: DataFrame, folder: Folder, split_by: Sequence[str] = ()) -> DataFrame:
     """Write rows that will never change to a new folder of plain Parquet, and read them back."""
@@ -38,6 +40,16 @@ def saved(rows: DataFrame, folder: Folder, split_by: Sequence[str] = ()) -> Data
     return folder.spark.read.schema(rows.schema).parquet(folder.path)
 
 
+def narrowed(stored: DataFrame, wanted: DataFrame, *names: str) -> DataFrame:
+    """``stored`` with filters that its scan can use to skip rows whose values of these columns are not ``wanted``."""
+    for name in names:
+        values = [value for (value,) in wanted.select(name).distinct().take(MAX_LISTED_VALUES + 1)]
+        if len(values) <= MAX_LISTED_VALUES:
+            is_listed = F.col(name).isin([value for value in values if value is not None])
+            stored = stored.where(is_listed | F.col(name).isNull() if None in values else is_listed)
+    return stored
+
+
 class Batch(NamedTuple):
     """One micro-batch of one streaming job. Spark gives a repeated batch the same number."""
 
@@ -65,11 +77,15 @@ def _pieces(segments: Sequence[Segment]) -> set[str]:
 
 
 class StoredTable:
-    """Rows that are appended or replaced a batch at a time."""
+    """Rows that are appended or replaced a batch at a time. A write can store ``notes`` in the same commit."""
+
+    # A filtered scan skips whole pages of this many rows.
+    PAGE_ROWS = 20_000
 
     def __init__(self, folder: Folder, schema: StructType):
         self.folder = folder
         self.schema = schema
+        self.on_commit: Callable[[], None] = lambda: None
         self._commits = Journal(folder / "commits", {"segments": [], "batches": {}})
         self._commit_lock = threading.RLock()
         self._written: dict[str, OwnFolder] = {}
@@ -80,9 +96,17 @@ class StoredTable:
         """The number of commits so far."""
         return self._commits.latest()[0]
 
+    @property
+    def notes(self) -> dict:
+        return self.snapshot()[1]
+
     def segments(self) -> list[Segment]:
-        """What the table consists of now."""
-        return [Segment(**entry) for entry in self._commits.latest()[1]["segments"]]
+        return self.snapshot()[0]
+
+    def snapshot(self) -> tuple[list[Segment], dict]:
+        """What the table consists of now, and the notes that go with it."""
+        commit = self._commits.latest()[1]
+        return [Segment(**entry) for entry in commit["segments"]], commit.get("notes", {})
 
     def has(self, batch: Batch | None) -> bool:
         """Whether this batch is in the table already."""
@@ -92,31 +116,44 @@ class StoredTable:
         """The table as it is now. Later commits do not change the returned frame."""
         return self.scan(self.segments())
 
-    def append(self, rows: DataFrame, batch: Batch | None = None) -> None:
+    def append(self, rows: DataFrame, batch: Batch | None = None, **notes: object) -> None:
         """Add rows, unless their batch is in the table already."""
         if not self.has(batch):
-            self.add(self.stage(rows), batch)
+            self.add(self.stage(rows), batch, **notes)
 
-    def replace(self, rows: DataFrame, batch: Batch | None = None) -> None:
+    def replace(self, rows: DataFrame, batch: Batch | None = None, **notes: object) -> None:
         """Put rows in place of the whole table, unless their batch is in the table already."""
         if not self.has(batch):
             segment = self.stage(rows)
-            self._commit(lambda _: [segment], batch)
+            self._commit(lambda _: [segment], batch, **notes)
+
+    def clean_up(self) -> list[str]:
+        """Free the files that are not in the table, at a time when nothing writes and nobody reads an older version.
+
+        Returns the folders that another process wrote, which are safe for their owner to delete.
+        """
+        data, segments = self.folder / "data", {segment.name: segment for segment in self.segments()}
+        unused = [data / name for name in data.names() if name not in segments]
+        for name, segment in segments.items():
+            parts = (data / name).names() if segment.days else []
+            unused += [data / name / part for part in parts if part.partition("=")[2] not in segment.days]
+        return release(unused)
 
     def stage(self, rows: DataFrame, *split_by: str) -> Segment:
         """Write rows where readers do not look. ``scan`` reads them back, and ``add`` makes them part of the table."""
         folder = (self.folder / "data").fresh("segment")
         self._written[folder.name] = folder
         extra = [name for name in split_by if name not in self.schema.names]
-        rows.select(*columns(self.schema.names), *extra).write.parquet(folder.path, partitionBy=list(split_by))
+        writer = rows.select(*columns(self.schema.names), *extra).write
+        writer.option("parquet.page.row.count.limit", self.PAGE_ROWS).parquet(folder.path, partitionBy=list(split_by))
         return Segment(folder.name, folder.size())
 
-    def add(self, segment: Segment, batch: Batch | None = None) -> None:
+    def add(self, segment: Segment, batch: Batch | None = None, **notes: object) -> None:
         """Commit a staged segment, then fold segments if there are too many."""
         with self._commit_lock:
             if self.has(batch):
                 return
-            self._commit(lambda segments: [*segments, segment], batch)
+            self._commit(lambda segments: [*segments, segment], batch, **notes)
             if due := self._due_for_folding(self.segments()):
                 folded = self._fold(due)
                 self._commit(lambda segments: [folded, *(each for each in segments if each not in due)])
@@ -142,13 +179,16 @@ class StoredTable:
     def _fold(self, segments: Sequence[Segment]) -> Segment:
         return self.stage(self.scan(segments).hint("rebalance"))
 
-    def _commit(self, change: Callable[[list[Segment]], list[Segment]], batch: Batch | None = None) -> None:
+    def _commit(
+        self, change: Callable[[list[Segment]], list[Segment]], batch: Batch | None = None, **notes: object
+    ) -> None:
         with self._commit_lock:
             version, current = self._commits.latest()
             before = self.segments()
             after = change(before)
-            batches = current["batches"] | (dict([batch]) if batch else {})
-            self._commits.publish(version + 1, {"segments": list(map(asdict, after)), "batches": batches})
+            progress = {"batches": current["batches"] | (dict([batch]) if batch else {}), "notes": self.notes | notes}
+            self._commits.publish(version + 1, {"segments": list(map(asdict, after)), **progress})
+            self.on_commit()
             self._retire(_pieces(before) - _pieces(after))
 
     def _retire(self, names: set[str]) -> None:
@@ -168,14 +208,21 @@ class DailyTable(StoredTable):
 
     def replace_days(self, rows: DataFrame, first: date = date.min, last: date = date.max) -> None:
         """Put rows, which must lie from ``first`` to ``last``, in place of all that the table has for those days."""
+        added = self.stage(rows)
+        if strays := _outside([added], first, last):
+            raise ValueError(f"the days {strays[0].days} do not lie from {first} to {last}")
+        self._commit(lambda segments: [each for each in [*_outside(segments, first, last), added] if each.days])
 
-        def without_those_days(segment: Segment) -> Segment:
-            return replace(segment, days=[day for day in segment.days if not first <= date.fromisoformat(day) <= last])
+    @property
+    def dropped_until(self) -> date:
+        """The last day that ``drop_days`` has taken rows from."""
+        return date.fromisoformat(self.notes.get("dropped_until", date.min.isoformat()))
 
-        added = self.stage(rows)
-        if strays := without_those_days(added).days:
-            raise ValueError(f"the days {strays} do not lie from {first} to {last}")
-        self._commit(lambda segments: [each for each in [*map(without_those_days, segments), added] if each.days])
+    def drop_days(self, last: date) -> None:
+        """Drop all days up to ``last``, without reading them."""
+        if days := [day for segment in self.segments() for day in segment.days if day <= last.isoformat()]:
+            until = max(*days, self.dropped_until.isoformat())
+            self._commit(lambda segments: _outside(segments, date.min, last), dropped_until=until)
 
     def stage(self, rows: DataFrame, *split_by: str) -> Segment:
         segment = super().stage(rows, self.day, *split_by)
@@ -187,6 +234,13 @@ class DailyTable(StoredTable):
         return self._scan(segments, lambda segment: F.col(self.day).cast("string").isin(segment.days))
 
 
+def _outside(segments: Sequence[Segment], first: date, last: date) -> list[Segment]:
+    def other_days(segment: Segment) -> list[str]:
+        return [day for day in segment.days if not first <= date.fromisoformat(day) <= last]
+
+    return [replace(segment, days=days) for segment in segments if (days := other_days(segment))]
+
+
 class SensorTable(StoredTable):
     """A table of rows about sensors that is updated by appending, so a batch costs what the batch holds.
 
@@ -211,10 +265,14 @@ class SensorTable(StoredTable):
         return self._merged(rows.where(F.col(SENSOR_ID) == wanted), segments)
 
     def read_sensors(self, wanted: DataFrame) -> DataFrame:
-        """The rows of the sensors that ``wanted`` names. Only those are merged."""
-        segments = self.segments()
-        rows = self.scan(segments).join(wanted.select(SENSOR_ID).distinct(), SENSOR_ID)
-        return self._merged(rows, segments)
+        """The rows of the sensors that ``wanted`` names. Only their buckets are opened, and only they are merged."""
+        segments, sensors = self.segments(), wanted.select(SENSOR_ID).distinct()
+
+        def their_buckets(segment: Segment) -> Column:
+            buckets = sensors.select(_bucket(F.col(SENSOR_ID), segment.buckets)).distinct()
+            return F.col("sensor_bucket").isin([bucket for (bucket,) in buckets.collect()])
+
+        return self._merged(self._scan(segments, their_buckets).join(sensors, SENSOR_ID), segments)
 
     def _merged(self, rows: DataFrame, segments: Sequence[Segment]) -> DataFrame:
         return self.merge(rows) if len(segments) > 1 else rows
@@ -243,40 +301,3 @@ class SensorTable(StoredTable):
 def _bucket(sensor_id: Column, buckets: int) -> Column:
     """The same rule by which Spark repartitions, so that one task writes one bucket."""
     return F.pmod(F.hash(sensor_id), F.lit(buckets))
-
-
-class DistinctTable(StoredTable):
-    """An append-only table that holds each row once, however far apart its copies arrive.
-
-    The table is its own memory, so no state store grows without end. Copies share their ``time``, so a batch is
-    checked only against the files that hold its days.
-    """
-
-    MAX_LISTED_DAYS = 1_000
-
-    def __init__(self, folder: Folder, schema: StructType, identity: Sequence[str], time: str):
-        super().__init__(folder, StructType([*schema, StructField("_day", DateType())]))
-        self._identity = identity
-        self._day = F.col(time).cast("date")
-
-    def read(self) -> DataFrame:
-        return super().read().drop("_day")
-
-    def append(self, rows: DataFrame, batch: Batch | None = None) -> None:
-        if not self.has(batch):
-            self.add(self.stage(self.unseen(rows)), batch)
-
-    def unseen(self, rows: DataFrame, with_copies: bool = False) -> DataFrame:
-        """The rows that are not in the table yet, each once unless the caller drops the copies itself."""
-        arrived = rows if with_copies else drop_copies(rows, self._identity)
-        if not (segments := self.segments()):
-            return arrived
-        stored = self.scan(segments)
-        days = [row[0] for row in rows.select(self._day).distinct().take(self.MAX_LISTED_DAYS + 1)]
-        if len(days) <= self.MAX_LISTED_DAYS and None not in days:
-            stored = stored.where(F.col("_day").isin(days))
-        return arrived.join(stored, [arrived[name].eqNullSafe(stored[name]) for name in self._identity], "left_anti")
-
-    def stage(self, rows: DataFrame, *split_by: str) -> Segment:
-        dated = rows if "_day" in rows.columns else rows.withColumn("_day", self._day)
-        return super().stage(dated.sortWithinPartitions("_day"), *split_by)

@@ -8,7 +8,7 @@ from collections.abc import Mapping, Sequence
 from datetime import UTC, datetime
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructType
 
@@ -44,6 +44,9 @@ ENVELOPE = {
 _APPEND = "append_no"
 _MANIFEST = "_manifest.json"
 
+# The ends of up to this many partitions are noted while writing. For more, reading the offsets back is cheaper.
+MAX_OBSERVED_PARTITIONS = 16
+
 
 def check_name(name: str | None) -> str:
     """The names of types and streams become folders and views, so they must be plain identifiers."""
@@ -62,7 +65,8 @@ def check_topic_name(name: str | None) -> str:
 class AvroTopic:
     """A log with one folder per append, which appears whole in a single rename. It has one writer at a time.
 
-    Each append's manifest holds the offsets at which it started, so appending reads only the append before it.
+    An append's manifest holds its end offsets, so the next one reads no old records. Only after ``append_placed``,
+    or with very many partitions, does it read the offsets of the one append before it.
     """
 
     is_encoded = False
@@ -89,7 +93,7 @@ class AvroTopic:
         if self._appends():
             raise AlreadyExists(f"there is a topic in {self.folder.path} already")
         starts = _offsets_after(history.read(), [0] * partitions) if history else [0] * partitions
-        self._publish(self.folder.fresh("draft"), _End(0, starts, history and history.folder.path))
+        self._publish(self.folder.fresh("draft"), _End(0, starts, history and history.folder.path), starts)
 
     def append(self, readings: DataFrame, order_by: Sequence[str], has_copies: bool = False) -> int:
         """Add readings by column name, each sensor's to its own partition, and return the number of the append.
@@ -102,13 +106,14 @@ class AvroTopic:
         if APPENDED_AT not in map(str.lower, readings.columns):
             readings = readings.withColumn(APPENDED_AT, moment(datetime.now(UTC).replace(tzinfo=None)))
         end = self._end()
-        return self._write(assign_positions(readings, order_by, end.next_offsets, has_copies), end)
+        placed = assign_positions(readings, order_by, end.next_offsets, has_copies)
+        return self._write(placed, end, len(end.next_offsets))
 
     def append_placed(self, records: DataFrame) -> int:
         """Add records under their own positions, which must follow the topic's, and return the append's number."""
         # Ranges keep every task from writing a small file into every partition.
         in_order = records.repartitionByRange(PARTITION, OFFSET).sortWithinPartitions(PARTITION, OFFSET)
-        return self._write(in_order, self._end())
+        return self._write(in_order, self._end(), partitions=None)
 
     def read(self) -> DataFrame:
         records = self._load(range(self._appends())).drop(SOURCE_PARTITION, SOURCE_OFFSET)
@@ -156,18 +161,23 @@ class AvroTopic:
         if not appends:
             return _End(0, [0] * DEFAULT_PARTITIONS, None)
         last = self._append_folder(appends - 1).read_json(_MANIFEST)
-        ends = _offsets_after(self.read_append(appends - 1), last["starts"]) if last["bytes"] else last["starts"]
+        ends = last.get("ends") or _offsets_after(self.read_append(appends - 1), last["starts"])
         return _End(appends, ends, last["history"])
 
-    def _write(self, records: DataFrame, end: _End) -> int:
-        draft = self.folder.fresh("draft")
+    def _write(self, records: DataFrame, end: _End, partitions: int | None) -> int:
+        draft, seen = self.folder.fresh("draft"), Observation()
         rows = conform(records, self._file_schema, [PARTITION])
+        if is_observed := partitions is not None and partitions <= MAX_OBSERVED_PARTITIONS:
+            highest = [F.max(F.when(F.col(PARTITION) == number, F.col(OFFSET))) for number in range(partitions)]
+            after = [F.coalesce(offset + 1, F.lit(start)) for offset, start in zip(highest, end.next_offsets)]
+            rows = rows.observe(seen, *(offset.alias(str(number)) for number, offset in enumerate(after)))
         rows.write.save(draft.path, AVRO, partitionBy=PARTITION, avroSchema=self._avro_schema)
-        self._publish(draft, end)
+        self._publish(draft, end, [seen.get[str(number)] for number in range(partitions)] if is_observed else None)
         return end.next_append
 
-    def _publish(self, draft: Folder, end: _End) -> None:
-        draft.publish_json(_MANIFEST, {"starts": end.next_offsets, "history": end.history, "bytes": draft.size()})
+    def _publish(self, draft: Folder, end: _End, ends: list[int] | None) -> None:
+        manifest = {"starts": end.next_offsets, "ends": ends, "history": end.history, "bytes": draft.size()}
+        draft.publish_json(_MANIFEST, manifest)
         self._records.create()
         draft.publish_as(self._append_folder(end.next_append))
 

@@ -1,9 +1,10 @@
 """Jobs that follow when sensors are active: flights, alerts on silence, and tables that forget silent sensors.
 
 Time is the log's own: the highest ``appended_at`` so far, of any record. A replay of last month therefore gives what
-the live job gave then.
+the live job gave then. Batches may come in any order, as they do when a large backlog is taken file by file.
 """
 
+from collections.abc import Sequence
 from datetime import datetime, timedelta
 from functools import partial
 
@@ -11,18 +12,22 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from lastknown.functions.clock import HOUR, moment, newest
-from lastknown.functions.columns import APPENDED_AT, LOG_ORDER, SENSOR_ID, SENT_AT, columns, is_finite
+from lastknown.errors import TooLate
+from lastknown.functions.clock import DAY, moment
+from lastknown.functions.columns import APPENDED_AT, SENSOR_ID, SENT_AT, columns, differs, is_finite
 from lastknown.operators.fleet import ALTITUDE
 from lastknown.operators.latest import merge_states
 from lastknown.operators.nearest import LATITUDE, LONGITUDE
-from lastknown.operators.projection import identified, value_columns
+from lastknown.operators.projection import drop_copies, identified, value_columns
 from lastknown.operators.spells import ENDED_AT, SPAN, STARTED_AT, join_spells, pauses, short_spells
 from lastknown.session import cached, empty_frame, stacked
 from lastknown.sources.folders import Folder
-from lastknown.sources.tables import Batch, DistinctTable, SensorTable
+from lastknown.sources.seen import OffsetSet
+from lastknown.sources.tables import Batch, DailyTable, Segment, SensorTable, StoredTable
 from lastknown.streaming.runner import StreamingJob
 
+_ENDED_ON = "ended_on"
+
 
 class Flights(StreamingJob):
     """Each drone's flights: its records, by the sender's time, with no pause longer than ``gap``.
@@ -39,8 +44,7 @@ class Flights(StreamingJob):
         self._join = partial(join_spells, gap=gap, tallies=self.TALLIES)
         schema = self._flights_of(empty_frame(folder.spark, self.stream.schema)).schema
         self._table = SensorTable(folder, schema, self._join)
-        positions = self.stream.select(*LOG_ORDER).schema
-        self._counted = DistinctTable(folder / "counted", positions, LOG_ORDER, APPENDED_AT)
+        self._counted = OffsetSet(folder / "counted_offsets")
 
     def read(self) -> DataFrame:
         return self._table.read().select(SENSOR_ID, *SPAN, *self.TALLIES, LATITUDE, LONGITUDE)
@@ -48,8 +52,8 @@ class Flights(StreamingJob):
     def _on_batch(self, records: DataFrame, batch: Batch) -> None:
         if not self._counted.has(batch):
             # The positions commit last, so a batch that is repeated after a failure finds the same records new.
-            self._table.append(self._flights_of(self._counted.unseen(records)), batch)
-            self._counted.add(self._counted.stage(records), batch)
+            self._table.append(self._flights_of(self._counted.unseen(drop_copies(records))), batch)
+            self._counted.append(self._counted.words_of(records), batch)
 
     def _flights_of(self, records: DataFrame) -> DataFrame:
         altitude = F.col(ALTITUDE)
@@ -57,76 +61,154 @@ class Flights(StreamingJob):
         return self._join(short_spells(counted, SENT_AT, self._gap, [LATITUDE, LONGITUDE], self.TALLIES))
 
 
+class _AlertTable(SensorTable):
+    """Late records only shorten a silence, so the earliest ``resumed_at`` holds. Length zero withdraws an alert."""
+
+    KEY = (SENSOR_ID, "silent_since")
+
+    def __init__(self, folder: Folder):
+        schema = StructType.fromDDL(f"{SENSOR_ID} string, silent_since timestamp_ntz, resumed_at timestamp_ntz")
+        super().__init__(folder, schema, partial(merge_states, keys=self.KEY, tallies={"resumed_at": F.min}))
+
+    def read(self, segments: Sequence[Segment] | None = None) -> DataFrame:
+        return super().read(segments).where(differs(F.col("resumed_at"), F.col("silent_since")))
+
+    def revise(self, old: DataFrame, new: DataFrame, batch: Batch) -> None:
+        """Store how the ``new`` alerts of some sensors differ from their ``old`` ones."""
+        was = old.select(*self.KEY, F.struct("resumed_at").alias("was"))
+        now = new.select(*self.KEY, F.struct("resumed_at").alias("now"))
+        changed = was.join(now, list(self.KEY), "full").where(differs(F.col("was"), F.col("now")))
+        resumed_at = F.when(F.col("now").isNull(), F.col("silent_since")).otherwise(F.col("now.resumed_at"))
+        self.append(changed.withColumn("resumed_at", resumed_at), batch)
+
+
+class _WatchList(DailyTable):
+    """When the sensors that are not yet overdue were heard from."""
+
+    def __init__(self, folder: Folder):
+        schema = StructType.fromDDL(f"{SENSOR_ID} string, {ENDED_AT} timestamp_ntz, {_ENDED_ON} date")
+        super().__init__(folder, schema, _ENDED_ON)
+
+    def _fold(self, segments: Sequence[Segment]) -> Segment:
+        return self.stage(_dated(_last_heard(self.scan(segments))))
+
+
 class SilenceAlerts(StreamingJob):
     """An alert for every silence longer than ``patience``, raised as the log's time passes it.
 
-    ``resumed_at`` stays null until the sensor returns. A batch looks only at the sensors that it holds and at those
-    whose time runs out during it. Records must arrive in ``appended_at`` order from batch to batch. One that comes
-    out of order raises no false alert, but does not withdraw an alert either.
+    ``resumed_at`` stays null until the sensor returns. Each sensor's spells of activity are kept, so a late record
+    shortens, splits or withdraws the alerts that it falls into. A batch reads only the spells of the sensors that it
+    holds, and a list of the sensors heard within the last ``patience``. Neither grows with the history.
     """
 
     def __init__(self, records: DataFrame, folder: Folder, patience: timedelta):
         super().__init__(records.select(SENSOR_ID, APPENDED_AT), folder)
         self._patience = patience
-        alerts = f"{SENSOR_ID} string, silent_since timestamp_ntz, resumed_at timestamp_ntz"
-        spans = f"{SENSOR_ID} string, {STARTED_AT} timestamp_ntz, {ENDED_AT} timestamp_ntz"
-        close = partial(merge_states, keys=[SENSOR_ID, "silent_since"], tallies={"resumed_at": F.min})
-        self.alerts = SensorTable(folder, StructType.fromDDL(alerts), close)
-        self._seen = SensorTable(folder / "seen", StructType.fromDDL(spans), partial(merge_states, tallies=SPAN))
+        spells = StructType.fromDDL(f"{SENSOR_ID} string, {STARTED_AT} timestamp_ntz, {ENDED_AT} timestamp_ntz")
+        self.alerts = _AlertTable(folder)
+        self._spells = SensorTable(folder / "spells", spells, partial(join_spells, gap=patience))
+        self._watched = _WatchList(folder / "watched")
 
     def _on_batch(self, records: DataFrame, batch: Batch) -> None:
-        if self._seen.has(batch):
+        if self._spells.has(batch) or (newest := records.agg(F.max(APPENDED_AT)).first()[0]) is None:
             return
-        stored = self._seen.scan(self._seen.segments())
-        with cached(short_spells(records, APPENDED_AT, self._patience)) as arrived:
-            ends = stacked([stored.withColumn("before", F.col(ENDED_AT)), arrived])
-            before, now = (moment(time or datetime.min) for time in ends.agg(F.max("before"), F.max(ENDED_AT)).first())
-
-            def runs_out_now(last_seen: str) -> Column:
-                deadline = F.col(last_seen) + F.lit(self._patience)
-                return (before <= deadline) & (deadline < now)
-
-            known = self._seen.read_sensors(stacked([arrived, stored.where(runs_out_now(ENDED_AT))]))
-            silences = pauses(identified(stacked([arrived, known])), self._patience, now)
-            self.alerts.append(silences.where(F.col("resumed_at").isNotNull() | runs_out_now("silent_since")), batch)
-            self._seen.append(self._seen.merge(arrived), batch)
+        before = _noted(self._spells, "clock") or newest
+        now = max(before, newest)
+        staged = self._spells.stage(self._spells.merge(short_spells(identified(records), APPENDED_AT, self._patience)))
+        arrived = self._spells.scan([staged])
+        is_overdue = F.col(ENDED_AT) < moment(now - self._patience)
+        due = _last_heard(_ended_since(self._watched, before - self._patience)).where(is_overdue)
+        fallen_silent = due.join(arrived, SENSOR_ID, "left_anti").withColumn(STARTED_AT, F.col(ENDED_AT))
+        with cached(stacked([self._spells.read_sensors(arrived), fallen_silent])) as known:
+            old = pauses(known, self._patience, moment(before))
+            self.alerts.revise(old, pauses(stacked([arrived, known]), self._patience, moment(now)), batch)
+        self._watched.append(_dated(arrived.where(~is_overdue)), batch)
+        # The spells commit last, so a batch that is repeated after a failure finds the same alerts new.
+        self._spells.add(staged, batch, **_as_notes(clock=now))
+        self._watched.drop_days((now - self._patience - DAY).date())
 
 
 class ExpiringLatest(StreamingJob):
     """A latest-value table that forgets a sensor after more than ``lifetime`` without a record.
 
     Reads never show an expired sensor. Most batches only append their own rows. Each time the log's clock has moved
-    on by ``sweep_every``, a batch rewrites the table without the expired ones. Records must arrive in ``appended_at``
-    order from batch to batch.
+    on by ``sweep_every``, a batch rewrites the table, which holds only the recent sensors, without the expired ones.
+
+    A late record can show that a sensor was not silent after all. So swept rows wait aside, by day, for ``max_delay``,
+    and a late record brings back those of its sensor. A record that needs rows which are gone fails the job.
     """
 
-    def __init__(self, records: DataFrame, folder: Folder, lifetime: timedelta, sweep_every: timedelta = HOUR):
+    def __init__(
+        self,
+        records: DataFrame,
+        folder: Folder,
+        lifetime: timedelta,
+        sweep_every: timedelta = DAY,
+        max_delay: timedelta = 90 * DAY,
+    ):
         super().__init__(records, folder)
-        self._lifetime = lifetime
-        self._sweep_every = sweep_every
-        self._swept_at = datetime.min
+        self._lifetime, self._sweep_every, self._max_delay = lifetime, sweep_every, max_delay
         self._values = value_columns(records.schema)
-        schema = self._spells_of(empty_frame(folder.spark, records.schema)).schema
-        self.store = SensorTable(folder, schema, partial(join_spells, gap=lifetime))
+        no_spells = self._spells_of(empty_frame(folder.spark, records.schema))
+        self.store = SensorTable(folder, no_spells.schema, partial(join_spells, gap=lifetime))
+        self._swept = DailyTable(folder / "swept", _dated(no_spells).schema, _ENDED_ON)
 
     def read(self) -> DataFrame:
-        """The living sensors. Records without an ID have a stored row too, because they also tell the time."""
-        segments = self.store.segments()
-        living = self._alive(self.store.read(segments), newest(self.store.scan(segments), ENDED_AT))
-        return identified(living).select(SENSOR_ID, F.col(STARTED_AT).alias("alive_since"), *columns(self._values))
+        """The living sensors."""
+        segments, notes = self.store.snapshot()
+        now = datetime.fromisoformat(notes["clock"]) if segments else datetime.max
+        living = self.store.read(segments).where(self._is_alive(now))
+        return living.select(SENSOR_ID, F.col(STARTED_AT).alias("alive_since"), *columns(self._values))
 
     def _on_batch(self, records: DataFrame, batch: Batch) -> None:
-        arrived = self._spells_of(records)
-        now = records.agg(F.max(APPENDED_AT)).first()[0]
-        if now is None or now - self._swept_at < self._sweep_every:
-            self.store.append(self.store.merge(arrived), batch)
+        oldest, newest = records.agg(F.min(APPENDED_AT), F.max(APPENDED_AT)).first()
+        if self.store.has(batch) or newest is None:
+            return
+        now = max(_noted(self.store, "clock") or newest, newest)
+        next_sweep = _noted(self.store, "next_sweep") or oldest + max(self._lifetime, self._sweep_every)
+        arrived = self._with_revived(self._spells_of(records), oldest)
+        if now <= next_sweep:
+            self.store.append(self.store.merge(arrived), batch, **_as_notes(clock=now, next_sweep=next_sweep))
             return
-        spells = self.store.merge(stacked([arrived, self.store.scan(self.store.segments())]))
-        self.store.replace(self._alive(spells, moment(now)), batch)
-        self._swept_at = now
+        notes = _as_notes(clock=now, swept_at=now, next_sweep=now + self._sweep_every)
+        with cached(self.store.merge(stacked([arrived, self.store.scan(self.store.segments())]))) as spells:
+            self._swept.append(_dated(spells.where(~self._is_alive(now))), batch)
+            self.store.replace(spells.where(self._is_alive(now)), batch, **notes)
+        self._swept.drop_days((now - self._max_delay - self._lifetime - DAY).date())
+
+    def _with_revived(self, arrived: DataFrame, oldest: datetime) -> DataFrame:
+        """The arrived spells, and the swept ones that they may join."""
+        swept_at = _noted(self.store, "swept_at")
+        if swept_at is None or oldest >= swept_at:
+            return arrived
+        if (oldest - self._lifetime).date() <= self._swept.dropped_until:
+            raise TooLate(f"a record of {oldest} needs expired rows that were deleted; rebuild with a longer max_delay")
+        late = arrived.where(F.col(STARTED_AT) < moment(swept_at))
+        revived = _ended_since(self._swept, oldest - self._lifetime).join(late, SENSOR_ID, "left_semi")
+        return stacked([arrived, revived])
 
     def _spells_of(self, records: DataFrame) -> DataFrame:
-        return short_spells(records, APPENDED_AT, self._lifetime, self._values)
+        return short_spells(identified(records), APPENDED_AT, self._lifetime, self._values)
+
+    def _is_alive(self, now: datetime) -> Column:
+        return F.col(ENDED_AT) >= moment(now - self._lifetime)
+
+
+def _as_notes(**times: datetime) -> dict[str, str]:
+    return {name: time.isoformat() for name, time in times.items()}
+
+
+def _noted(table: StoredTable, name: str) -> datetime | None:
+    return datetime.fromisoformat(table.notes[name]) if name in table.notes else None
+
+
+def _last_heard(spells: DataFrame) -> DataFrame:
+    return spells.groupBy(SENSOR_ID).agg(F.max(ENDED_AT).alias(ENDED_AT))
+
+
+def _dated(spells: DataFrame) -> DataFrame:
+    return spells.withColumn(_ENDED_ON, F.col(ENDED_AT).cast("date"))
+
 
-    def _alive(self, spells: DataFrame, now: Column) -> DataFrame:
-        return spells.where(F.col(ENDED_AT) + F.lit(self._lifetime) >= now)
+def _ended_since(spells: DailyTable, time: datetime) -> DataFrame:
+    return spells.read().where((F.col(_ENDED_ON) >= time.date()) & (F.col(ENDED_AT) >= moment(time))).drop(_ENDED_ON)

@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from lastknown.operators.latest import latest_by_offset
+from lastknown.session import shuffle_width
 from lastknown.sources.folders import Folder
 from lastknown.sources.tables import Batch, StoredTable
-from lastknown.streaming.runner import AT_ONCE, StreamingJob, start_job
+from lastknown.streaming.runner import AT_ONCE, MAIN_JOB, StreamingJob, start_job
 
 BATCH_ID = "batch_id"
 
@@ -24,17 +25,18 @@ class Changelog(StreamingJob):
     """The full current row of every sensor that a batch touches, whether or not a value changed.
 
     Each sensor's row is carried from batch to batch in Spark's state store, so a batch reads no stored table. The
-    state has one partition per core, unless ``spark.sql.shuffle.partitions`` is set when the job first starts.
+    first start fixes its ``state_partitions`` for good, so choose them for the number of sensors to come. The default
+    is the session's shuffle width.
     """
 
-    def __init__(self, records: DataFrame, folder: Folder):
+    def __init__(self, records: DataFrame, folder: Folder, state_partitions: int | None = None):
         super().__init__(latest_by_offset(records), folder)
+        self._state_partitions = state_partitions or shuffle_width(folder.spark)
         self.table = StoredTable(folder, _numbered(self.stream, 0).schema)
 
     def start(self, interval: str = AT_ONCE) -> StreamingQuery:
-        cores = self.folder.spark.sparkContext.defaultParallelism
-        defaults = {**_STATE_ON_DISK, "spark.sql.shuffle.partitions": str(cores)}
-        return start_job(self.stream, self.folder, self._on_batch, interval, output_mode="update", defaults=defaults)
+        width = {"spark.sql.shuffle.partitions": str(self._state_partitions)}
+        return start_job(self.stream, self.folder, self._on_batch, interval, MAIN_JOB, "update", _STATE_ON_DISK, width)
 
     def _on_batch(self, changes: DataFrame, batch: Batch) -> None:
         if self.table.has(batch):

@@ -10,7 +10,8 @@ from lastknown.functions.columns import SENSOR_ID, columns
 from lastknown.operators.lookups import REQUEST_ID, REQUESTED_AT, SENSOR_TYPE, route
 from lastknown.sources.folders import Folder
 from lastknown.sources.latest_table import LatestTable
-from lastknown.sources.tables import Batch, DistinctTable
+from lastknown.sources.seen import DistinctTable
+from lastknown.sources.tables import Batch
 from lastknown.streaming.runner import StreamingJob
 
 

@@ -1,21 +1,23 @@
 """Keep latest-value tables up to date straight from raw messages."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from typing import NamedTuple
 from urllib.parse import quote
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from lastknown.functions.columns import APPENDED_AT, LOG_ORDER, OFFSET, PARTITION, PAYLOAD, REASON, TOPIC
+from lastknown.functions.columns import APPENDED_AT, OFFSET, PARTITION, PAYLOAD, REASON, TOPIC
 from lastknown.functions.evolution import widened
-from lastknown.operators.messages import MESSAGE_IDENTITY, READING, MessageDecoder, reject_null_ids
+from lastknown.operators.messages import MESSAGE_IDENTITY, MessageDecoder, reject_null_ids, usable_readings
 from lastknown.operators.schemas import VALUE_SUFFIX, fits_a_sensor_type, reading_schema
 from lastknown.session import cached, stacked
 from lastknown.sources.folders import Folder, Journal
 from lastknown.sources.latest_table import LatestTable, table_name
 from lastknown.sources.registry import SchemaRegistry
-from lastknown.sources.tables import Batch, DistinctTable
+from lastknown.sources.seen import DistinctTable
+from lastknown.sources.tables import Batch
 from lastknown.streaming.runner import StreamingJob
 
 QUARANTINE_COLUMNS = (
@@ -28,25 +30,29 @@ def message_quarantine(folder: Folder) -> DistinctTable:
     return DistinctTable(folder / "quarantine", StructType.fromDDL(QUARANTINE_COLUMNS), MESSAGE_IDENTITY, APPENDED_AT)
 
 
-def upsert_messages(
-    tables: Mapping[str, LatestTable],
-    quarantine: DistinctTable,
-    registry: SchemaRegistry,
-    messages: DataFrame,
-    batch: Batch,
+class Route(NamedTuple):
+    """Where the readings of a topic go, and with which fields."""
+
+    fields: StructType
+    deliver: Callable[[DataFrame, Batch], None]
+
+
+def route_messages(
+    routes: Mapping[str, Route], quarantine: DistinctTable, registry: SchemaRegistry, messages: DataFrame, batch: Batch
 ) -> None:
-    """Decode a batch once, and put each message either into its topic's table or into the quarantine.
+    """Decode a batch once, and send each message either along its topic's route or into the quarantine.
 
     The registry is asked for every batch, so a version registered while the job runs is understood at once.
     """
-    decoder = MessageDecoder(registry.versions(), [name for table in tables.values() for name in table.schema.names])
+    wanted = [name for route in routes.values() for name in route.fields.names]
+    decoder = MessageDecoder(registry.versions_for(messages), wanted)
     kept = [*MESSAGE_IDENTITY, APPENDED_AT, PAYLOAD]
-    with cached(decoder.decode(messages.select(*kept))) as decoded:
-        homeless = decoded.where(~F.col(TOPIC).isin(*tables))
+    with cached(decoder.decode(messages.select(*kept), registry.index())) as decoded:
+        homeless = decoded.where(~F.col(TOPIC).isin(*routes))
         rejected = [homeless.withColumn(REASON, F.coalesce(REASON, F.lit("no_table")))]
-        for topic, table in tables.items():
-            readings = reject_null_ids(decoder.typed(decoded.where(F.col(TOPIC) == topic), table.schema))
-            table.upsert(readings.where(F.col(REASON).isNull()).select(*LOG_ORDER, f"{READING}.*"), batch)
+        for topic, route in routes.items():
+            readings = reject_null_ids(decoder.typed(decoded.where(F.col(TOPIC) == topic), route.fields))
+            route.deliver(usable_readings(readings), batch)
             rejected.append(readings.where(F.col(REASON).isNotNull()))
         quarantine.append(stacked(rows.select(*kept, REASON) for rows in rejected), batch)
 
@@ -73,12 +79,7 @@ class TopicFanout(StreamingJob):
         return dict(self._tables)
 
     def _on_batch(self, messages: DataFrame, batch: Batch) -> None:
-        newest = {each.subject: each for each in self._registry.versions()}
-        subjects = messages.select(F.concat(TOPIC, F.lit(VALUE_SUFFIX)).alias("subject")).distinct()
-        present = {
-            subject.removesuffix(VALUE_SUFFIX): newest[subject]
-            for (subject,) in subjects.where(F.col("subject").isin(*newest)).collect()
-        }
+        present = {each.subject.removesuffix(VALUE_SUFFIX): each for each in self._registry.versions_for(messages)}
         number, known = self._versions.latest()
         added = {
             topic: version.schema_version
@@ -87,5 +88,5 @@ class TopicFanout(StreamingJob):
         }
         if added:
             self._versions.publish(number + 1, known | added)
-        tables = {topic: table for topic, table in self.tables().items() if topic in present}
-        upsert_messages(tables, self.quarantine, self._registry, messages, batch)
+        routes = {topic: Route(each.schema, each.upsert) for topic, each in self.tables().items() if topic in present}
+        route_messages(routes, self.quarantine, self._registry, messages, batch)

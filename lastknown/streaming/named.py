@@ -2,43 +2,47 @@
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from lastknown.errors import Refused
-from lastknown.functions.columns import APPENDED_AT, LOG_COLUMNS, OFFSET, PARTITION, REASON
+from lastknown.functions.columns import APPENDED_AT, LOG_COLUMNS
 from lastknown.functions.evolution import widened
-from lastknown.operators.messages import READING, decode_messages
+from lastknown.operators.messages import decode_messages, usable_readings
 from lastknown.operators.projection import conform, with_sensor_id
 from lastknown.operators.schemas import reading_schema
+from lastknown.session import View
 from lastknown.sources.topics import DEFAULT_PARTITIONS, AvroTopic, Topics, check_name
 
 
 class NamedStream:
     """A name and a schema version bound to a topic, from its oldest record. Dropping it leaves the topic as it is.
 
-    ``view`` is the name for SQL. It has a suffix, because Spark's view names ignore case and are shared by everything
-    in the session. The stream of a topic of raw messages delivers those messages.
+    ``view`` is its name in SQL. The stream of a topic of raw messages delivers those messages.
     """
 
     def __init__(self, topics: Topics, name: str, topic: str, schema_version: int | None = None):
-        self.view = f"{check_name(name)}_{uuid.uuid4().hex[:8]}"
+        check_name(name)
         self.topic = topic
         self.registry = topics.registry
         self.version = self.registry.get(topic, schema_version)
         self.schema = reading_schema(self.version.avro_schema)
         self.log = topics.open(topic, self.version.schema_version)
-        self._spark = topics.folder.spark
         records = self.log.stream()
         if self.log.is_encoded:
             self.schema = widened(self.schema)
         else:
             records = conform(with_sensor_id(records), self.schema, LOG_COLUMNS)
-        records.createTempView(self.view)
+        self._records = records
+        self._view = View(name, records)
+        self.view = self._view.name
+
+    @property
+    def has_log_time(self) -> bool:
+        """Whether the readings carry the log's ``appended_at``, and not a value of that name."""
+        return APPENDED_AT in self._records.columns and APPENDED_AT not in map(str.lower, self.schema.names)
 
     @classmethod
     def create(
@@ -51,15 +55,14 @@ class NamedStream:
 
     def records(self) -> DataFrame:
         """What the view delivers."""
-        return self._spark.table(self.view)
+        return self._records
 
-    def readings(self) -> DataFrame:
-        """The records with their values. Raw messages are decoded by the versions registered now, or left out."""
+    def readings_so_far(self) -> DataFrame:
+        """The topic's present records with their values. Of raw messages, these are the usable ones."""
+        records = self.log.read()
         if not self.log.is_encoded:
-            return self.records()
-        decoded = decode_messages(self.records(), self.registry.versions(), self.schema)
-        kept = [name for name in (PARTITION, OFFSET, APPENDED_AT) if name not in self.schema.names]
-        return decoded.where(F.col(REASON).isNull()).select(*kept, f"{READING}.*")
+            return conform(with_sensor_id(records), self.schema, LOG_COLUMNS)
+        return usable_readings(decode_messages(records, self.registry.versions(self.topic), self.schema))
 
     def insert(self, readings: DataFrame, order_by: Sequence[str]) -> None:
         """Append readings to the topic by column name."""
@@ -68,7 +71,7 @@ class NamedStream:
         self.log.append(readings, order_by)
 
     def drop(self) -> None:
-        self._spark.catalog.dropTempView(self.view)
+        self._view.drop()
 
     def __enter__(self) -> NamedStream:
         return self

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import date
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,24 +12,28 @@ from pyspark.sql.streaming import StreamingQuery
 
 from lastknown.functions.clock import moment
 from lastknown.functions.columns import APPENDED_AT
+from lastknown.session import empty_frame
 from lastknown.sources.folders import Folder, work_folder
 from lastknown.sources.logs import STRICT_FILES
 from lastknown.streaming.runner import running
 
+_WAVE = "wave_no"
+
 
 class Replay:
-    """A log that gets the records of another in *waves*, which ``cuts`` separate by ``appended_at``.
+    """A log that gets the records of another in *waves*, which ``cuts`` separate by their ``arrival`` time.
 
-    A file stream takes files in the order they were written, whatever is in them. Jobs that follow the log's clock
-    need its time order instead. The waves are copies in shared storage, removed when the ``with`` block ends.
+    A file stream takes files in the order they were written, whatever is in them; a replay gives it the log's time
+    order instead. One pass copies the log into waves in shared storage, and each then arrives by a rename. The copies
+    are removed when the ``with`` block ends.
     """
 
-    is_encoded = False
-
-    def __init__(self, log: DataFrame, cuts: Sequence[date]):
+    def __init__(self, log: DataFrame, cuts: Sequence[date], arrival: str = APPENDED_AT, is_encoded: bool = False):
+        self.is_encoded = is_encoded
         self.cuts = cuts
         self.released = 0
         self._log = log
+        self._arrival = arrival
         self._folder = work_folder(log.sparkSession, "replay")
         self._waves = self._folder / "waves"
         self._waves.create()
@@ -53,29 +58,27 @@ class Replay:
 
     def release(self) -> None:
         """Let the next wave arrive."""
-        self._publish(self._write_next())
+        wave = self._copy / f"{_WAVE}={self.released}"
+        if not wave.exists():
+            # Without a file, an empty wave would not be a batch.
+            empty_frame(wave.spark, self._log.schema).write.parquet(wave.path)
+        wave.publish_as(self._waves / str(self.released))
+        self.released += 1
 
     def play(self, query: StreamingQuery) -> None:
         """Give a job each remaining wave as one batch, empty ones too, and stop it."""
         with running(query):
             while not self.is_over:
-                wave = self._write_next()
-                query.processAllAvailable()
-                self._publish(wave)
-
-    def _write_next(self) -> Folder:
-        rows = self._log
-        if self.released > 0:
-            rows = rows.where(F.col(APPENDED_AT) >= moment(self.cuts[self.released - 1]))
-        if self.released < len(self.cuts):
-            rows = rows.where(F.col(APPENDED_AT) < moment(self.cuts[self.released]))
-        draft = self._folder.fresh("draft")
-        rows.write.parquet(draft.path)
-        return draft
-
-    def _publish(self, wave: Folder) -> None:
-        wave.publish_as(self._waves / str(self.released))
-        self.released += 1
+                if self.released:
+                    query.processAllAvailable()
+                self.release()
+
+    @cached_property
+    def _copy(self) -> Folder:
+        wave = sum(((F.col(self._arrival) >= moment(cut)).cast("int") for cut in self.cuts), F.lit(0))
+        folder = self._folder / "copy"
+        self._log.withColumn(_WAVE, wave).write.parquet(folder.path, partitionBy=_WAVE)
+        return folder
 
     def __enter__(self) -> Replay:
         return self

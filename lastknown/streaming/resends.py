@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from lastknown.functions.columns import SENSOR_ID, SENT_AT, columns
 from lastknown.operators.projection import value_columns
 from lastknown.sources.folders import Folder
-from lastknown.sources.tables import Batch, DistinctTable, StoredTable
+from lastknown.sources.seen import DistinctTable
+from lastknown.sources.tables import Batch, StoredTable
 from lastknown.streaming.runner import StreamingJob
 
 

@@ -40,16 +40,17 @@ def start_job(
     job: str = MAIN_JOB,
     output_mode: str = "append",
     defaults: Mapping[str, str] | None = None,
+    overrides: Mapping[str, str] | None = None,
 ) -> StreamingQuery:
     """Start a job, or resume it where it stopped, and return without waiting for it.
 
     Its progress is kept in ``folder``, with the tables that it writes. Progress without its tables, or tables
     without their progress, would make a later run skip records without a word. ``interval`` is the shortest time
-    between two batches, and ``defaults`` are Spark settings for this job where the user has made none.
+    between two batches. ``overrides`` are Spark settings for this job, as are ``defaults`` where the user has none.
     """
     with _start_lock:
         writer = stream.writeStream.foreachBatch(lambda rows, number: on_batch(rows, Batch(job, number)))
-        return _start(writer.outputMode(output_mode), folder, job, interval, defaults or {})
+        return _start(writer.outputMode(output_mode), folder, job, interval, defaults or {}, overrides or {})
 
 
 class StreamingJob(ABC):
@@ -99,25 +100,34 @@ class FolderSink:
 
     def start(self, interval: str = AT_ONCE) -> StreamingQuery:
         writer = self._stream.writeStream.format("parquet").option("path", self._rows_path)
-        return _start(writer, self._folder, MAIN_JOB, interval, {})
+        return _start(writer, self._folder, MAIN_JOB, interval, {}, {})
 
     def read(self) -> DataFrame:
         return self._folder.spark.read.schema(self._stream.schema).parquet(self._rows_path)
 
 
 def _start(
-    writer: DataStreamWriter, folder: Folder, job: str, interval: str, defaults: Mapping[str, str]
+    writer: DataStreamWriter,
+    folder: Folder,
+    job: str,
+    interval: str,
+    defaults: Mapping[str, str],
+    overrides: Mapping[str, str],
 ) -> StreamingQuery:
-    """A job copies the session's settings as it starts, so the defaults are taken back right afterwards."""
+    """A job copies the session's settings as it starts, so its own are taken back right afterwards."""
     writer = writer.queryName(f"{folder.path}#{job}").trigger(processingTime=interval)
     settings = folder.spark.conf
     wanted = {**_DEFAULTS, **(_DEFAULTS_FOR_LOCAL_FILES if folder.is_local() else {}), **defaults}
     with _start_lock:
-        missing = {key: value for key, value in wanted.items() if settings.get(key, None) is None}
+        own = {key: value for key, value in wanted.items() if settings.get(key, None) is None} | dict(overrides)
+        before = {key: settings.get(key, None) for key in own}
         try:
-            for key, value in missing.items():
+            for key, value in own.items():
                 settings.set(key, value)
             return writer.start(checkpointLocation=(folder / "progress" / job).path)
         finally:
-            for key in missing:
-                settings.unset(key)
+            for key, value in before.items():
+                if value is None:
+                    settings.unset(key)
+                else:
+                    settings.set(key, value)

@@ -7,7 +7,8 @@ from lastknown.functions.columns import APPENDED_AT, LOG_ORDER, REASON, SENSOR_I
 from lastknown.session import stacked
 from lastknown.sources.folders import Folder
 from lastknown.sources.latest_table import LatestTable
-from lastknown.sources.tables import Batch, DistinctTable
+from lastknown.sources.seen import DistinctTable
+from lastknown.sources.tables import Batch
 from lastknown.streaming.runner import StreamingJob
 
 

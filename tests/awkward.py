@@ -70,6 +70,7 @@ def write_tables(target: Path, sample: Path) -> str:
         "lookup_requests": _with_copies(pick, requests),
         "schema_versions": registry,
         "type_commands": _commands(),
+        "erasure_requests": [request | {"erasure_id": request["request_id"]} for request in requests[:30] * 2],
     }
     for name, rows in tables.items():
         schema = pq.ParquetDataset(sample / f"{name}.parquet").schema

@@ -14,11 +14,10 @@ from lastknown.models.alarm_risk import predict_alarms
 from lastknown.models.nowcast import nowcast_temperatures
 from lastknown.models.regions import learn_regions
 from lastknown.plans import sql_definitions
-from lastknown.plans.audits import jobs as audits
-from lastknown.plans.learning import jobs as learning
 from lastknown.session import small_frame
 from lastknown.sources.dataset import CARGO, WEATHER, Dataset
 from tests.compare import assert_matches_sql, rows_of, sql_over
+from tests.result_columns import run_job
 
 ALL_LOGS = " UNION ALL ".join(
     f"SELECT '{name}' AS type, appended_at::DATE AS day, sensorid, log_offset, log_partition, appended_at, sent_at"
@@ -28,7 +27,7 @@ ALL_LOGS = " UNION ALL ".join(
 
 
 def test_sensor_counts_are_within_five_percent(spark, data_dir):
-    estimates = {row[:2]: row[2:] for row in rows_of(audits.approx_active_sensors(spark, data_dir))}
+    estimates = {row[:2]: row[2:] for row in rows_of(run_job("approx_active_sensors", spark, data_dir))}
     days = f"SELECT type, day, list(sensorid) FROM ({ALL_LOGS}) WHERE sensorid IS NOT NULL GROUP BY ALL ORDER BY day"
     known = defaultdict(set)
     for sensor_type, day, ids in sql_over(data_dir).sql(days).fetchall():
@@ -39,7 +38,7 @@ def test_sensor_counts_are_within_five_percent(spark, data_dir):
 
 
 def test_hot_sensors_are_all_found_and_quiet_ones_never(spark, data_dir):
-    estimates = {row[:2]: row[2] for row in rows_of(audits.approx_hot_sensors(spark, data_dir))}
+    estimates = {row[:2]: row[2] for row in rows_of(run_job("approx_hot_sensors", spark, data_dir))}
     counts = """SELECT appended_at::DATE AS day, sensorid, count(*), sum(count(*)) OVER (PARTITION BY day)
                 FROM drone_locations WHERE sensorid IS NOT NULL GROUP BY day, sensorid"""
     for day, sensor, rows, all_rows in sql_over(data_dir).sql(counts).fetchall():
@@ -51,7 +50,7 @@ def test_hot_sensors_are_all_found_and_quiet_ones_never(spark, data_dir):
 
 
 def test_delay_quantiles_are_within_half_a_percent_of_their_rank(spark, data_dir):
-    estimates = {row[:2]: row[2:] for row in rows_of(audits.approx_delay_quantiles(spark, data_dir))}
+    estimates = {row[:2]: row[2:] for row in rows_of(run_job("approx_delay_quantiles", spark, data_dir))}
     days = f"""SELECT type, day, list_sort(list((epoch_us(appended_at) - epoch_us(sent_at)) // 1000))
                FROM (SELECT DISTINCT * FROM ({ALL_LOGS})) WHERE sent_at <= appended_at GROUP BY ALL"""
     for sensor_type, day, delays in sql_over(data_dir).sql(days).fetchall():
@@ -80,7 +79,7 @@ def assert_settled(result, positions, regions):
 def test_regions_are_a_settled_clustering(spark, data_dir):
     placed = f"FROM ({sql_definitions()['latest_by_offset']}) WHERE abs(latitude) <= 90 AND abs(longitude) <= 180"
     positions = {row[0]: row[1:3] for row in sql_over(data_dir).sql(placed).fetchall()}
-    assert_settled(learning.position_clusters(spark, data_dir), positions, min(12, len(set(positions.values()))))
+    assert_settled(run_job("position_clusters", spark, data_dir), positions, min(12, len(set(positions.values()))))
 
 
 @pytest.mark.parametrize(("places", "regions"), [(3, 3), (13, 12)])
@@ -99,7 +98,7 @@ def test_the_nowcast_is_tested_on_the_right_records(spark, data_dir):
                arg_max(e.temperature, (e.log_offset, e.log_partition)) AS carried
         FROM used r JOIN used e ON e.sensorid = r.sensorid AND e.appended_at < r.appended_at
         WHERE r.appended_at >= '2025-03-22' GROUP BY ALL"""
-    result = learning.temperature_nowcast(spark, data_dir)
+    result = run_job("temperature_nowcast", spark, data_dir)
     assert_matches_sql(result.drop("estimate"), sql_over(data_dir).sql(expected))
     assert all(math.isfinite(row.estimate) for row in result.collect())
 
@@ -127,7 +126,7 @@ def test_alarm_risk_is_tested_on_the_right_records(spark, data_dir):
                arg_max(e.alarm, (e.log_offset, e.log_partition)) AS prior_alarm
         FROM cargo_telemetry r JOIN cargo_telemetry e ON e.sensorid = r.sensorid AND e.appended_at < r.appended_at
         WHERE r.appended_at >= '2025-03-22' AND r.alarm IS NOT NULL GROUP BY ALL"""
-    result = learning.cargo_alarm_risk(spark, data_dir)
+    result = run_job("cargo_alarm_risk", spark, data_dir)
     assert_matches_sql(result.drop("risk"), sql_over(data_dir).sql(expected))
     assert all(0 <= row.risk <= 1 for row in result.collect())
 

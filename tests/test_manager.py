@@ -11,13 +11,13 @@ from pyspark.sql.types import StructType
 from lastknown import AsyncSensorTypes, SchemaRegistry, SensorTypes, Topics
 from lastknown.errors import AlreadyExists, BadName, MissingSchema, UnexpectedJobs, UnfitSchema, UnknownType
 from lastknown.functions.avro_schema import write_schema
-from lastknown.plans.lifecycle.jobs import apply_type_commands
 from lastknown.session import small_frame
 from lastknown.sources.folders import Journal
 from lastknown.streaming.runner import FolderSink, run_to_end, running, start_job
 from tests import plain_avro
 from tests.compare import rows_of, sql_over
 from tests.logs import DRONE_VALUES, LOG, GrowingLog, at
+from tests.result_columns import run_job
 from tests.test_avro import record
 
 TOPIC = "fleet.positions-v1"
@@ -66,7 +66,7 @@ def test_a_table_follows_its_topic_and_is_rebuilt_from_it_after_removal(spark, t
 
     with AsyncSensorTypes(types) as background:
         background.add("drones", TOPIC)
-        background.catch_up("drones")
+        background.catch_up("drones").result()
         answer = background.latest_readings("drones", "kite-1")
         background.remove("drones")
         too_late = background.latest_readings("drones", "kite-1")
@@ -97,10 +97,13 @@ def test_changes_are_pushed_as_whole_rows(topics, types):
     types.add("drones", TOPIC)
     pushed = []
     writer = types.changes("drones").writeStream.foreachBatch(lambda rows, _: pushed.append(rows_of(rows)))
-    with running(writer.start(outputMode="update", checkpointLocation=(types.folder / "push").path)) as query:
+    with running(writer.start(checkpointLocation=(types.folder / "push").path)) as query:
+        types.catch_up("drones")
         query.processAllAvailable()
         send(topics, ("kite-1", None, None, 0.0))
-    assert pushed == [rows_of([KITE, OHARE]), [("kite-1", 51.5, -0.12, 0.0)]]
+        types.catch_up("drones")
+        assert "changelog" in query.lastProgress.sources[0].description
+    assert pushed == [rows_of([(0, *KITE, False), (0, *OHARE, False)]), [(1, "kite-1", 51.5, -0.12, 0.0, False)]]
 
 
 def test_an_empty_topic_gives_an_empty_table_and_a_name_is_taken_once(types):
@@ -113,7 +116,7 @@ def test_an_empty_topic_gives_an_empty_table_and_a_name_is_taken_once(types):
     assert types.describe("drones").is_running
 
 
-@pytest.mark.parametrize("call", ["remove", "table", "catch_up", "describe", "stop", "resume"])
+@pytest.mark.parametrize("call", ["remove", "table", "catch_up", "describe", "stop", "resume", "lag", "changes"])
 def test_unknown_types_are_refused(types, call):
     with pytest.raises(UnknownType):
         getattr(types, call)("drones")
@@ -155,9 +158,10 @@ def test_a_later_process_resumes_without_reading_anything_twice(topics, types):
         assert store.scan(store.segments()).count() == 2
         assert rows_of(later.table("drones").read()) == rows_of([KITE, OHARE])
 
-        later.remove("drones")
+        assert later.remove("drones") == []
         assert later.names() == types.names() == []
-        assert store.folder.exists()
+        assert not store.folder.exists()
+        assert topics.open(TOPIC).read().count() == 2
 
 
 def test_a_reader_elsewhere_follows_a_removal_and_a_rebuild(topics, types):
@@ -213,12 +217,14 @@ def test_a_running_type_understands_a_new_schema_version_but_keeps_its_columns(f
         publish(0, first, {"sensorID": "m", "energy": 1})
         types.add("meters", "meters")
         types.catch_up("meters")
-        publish(1, second, {"sensorID": "m", "ENERGY": 2**40, "tariff": "night"})
-        types.catch_up("meters")
+        readings = FolderSink(types.readings("meters"), folder / "readings")
+        changes = FolderSink(types.changes("meters"), folder / "changes")
+        with running(readings.start()), running(changes.start()):
+            publish(1, second, {"sensorID": "m", "ENERGY": 2**40, "tariff": "night"})
+            types.catch_up("meters")
+        assert rows_of(changes.read()) == [(0, "m", 1, False), (1, "m", 2**40, False)]
         assert types.latest_readings("meters", "m") == [("m", 2**40)]
         assert rows_of(types.rejected_messages("meters")) == [("meters", 1, 0, at(), "bad_header", b"?")]
-        readings = FolderSink(types.readings("meters"), folder / "readings")
-        run_to_end(readings.start())
         assert rows_of(readings.read()) == [(0, 0, at(), "m", 1), (0, 1, at(), "m", 2**40)]
 
         types.remove("meters")
@@ -249,7 +255,8 @@ def test_fields_may_be_named_like_the_columns_around_them(folder):
 def test_commands_are_applied_in_order_and_a_refused_one_stops_nothing(spark, awkward_data):
     counts = ", ".join(f"(SELECT count(DISTINCT sensorid) FROM {t})" for t in ("drone_locations", "cargo_telemetry"))
     [(drones, cargo)] = sql_over(awkward_data).sql(f"SELECT {counts}").fetchall()
-    assert [row[1:] for row in apply_type_commands(spark, awkward_data).orderBy("command_id").collect()] == [
+    outcomes = run_job("apply_type_commands", spark, awkward_data)
+    assert [row[1:] for row in outcomes.orderBy("command_id").collect()] == [
         ("unknown_type", None),
         ("added", drones),
         ("added", 0),

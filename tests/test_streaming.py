@@ -11,9 +11,10 @@ from lastknown.functions.clock import HOUR
 from lastknown.operators.fleet import position_fault
 from lastknown.plans import sql_definitions
 from lastknown.plans.messages.jobs import message_quarantine, topic_fanout_stream
-from lastknown.sources import tables
+from lastknown.session import shuffle_width
+from lastknown.sources import logs, tables
 from lastknown.sources.dataset import CARGO, DRONES, MESSAGES, REQUESTS, WEATHER, Dataset
-from lastknown.sources.folders import Journal
+from lastknown.sources.folders import Folder, Journal
 from lastknown.sources.latest_table import LatestTable
 from lastknown.streaming.activity import ExpiringLatest, Flights, SilenceAlerts
 from lastknown.streaming.changes import Changelog
@@ -21,7 +22,7 @@ from lastknown.streaming.lookups import LookupService
 from lastknown.streaming.messages import TopicFanout
 from lastknown.streaming.replay import Replay
 from lastknown.streaming.resends import UniqueReadings
-from lastknown.streaming.runner import run_to_end
+from lastknown.streaming.runner import run_to_end, running
 from lastknown.streaming.summaries import ClosingValues, GroupTotals
 from lastknown.streaming.validation import ValidatedLatest
 from tests.compare import assert_matches_sql, rows_of, sql_over
@@ -123,13 +124,14 @@ def test_group_totals(ordeal):
     ordeal.check(totals.selectExpr(shown), "health_counts_stream")
 
 
-def test_silence_alerts(ordeal):
-    job = ordeal.run(WEATHER, lambda stream, folder: SilenceAlerts(stream, folder, 48 * HOUR), IN_TIME)
+@pytest.mark.parametrize("cuts", [IN_TIME, None])
+def test_silence_alerts(ordeal, cuts):
+    job = ordeal.run(WEATHER, lambda stream, folder: SilenceAlerts(stream, folder, 48 * HOUR), cuts)
     ordeal.check(job.alerts.read(), "silence_alerts_stream")
 
 
-def test_expiry(ordeal):
-    cuts = (date(2025, 3, 27), date(2025, 4, 1))
+@pytest.mark.parametrize("cuts", [(date(2025, 3, 27), date(2025, 4, 1)), None])
+def test_expiry(ordeal, cuts):
     job = ordeal.run(WEATHER, lambda stream, folder: ExpiringLatest(stream, folder, 72 * HOUR), cuts)
     ordeal.check(job.read().drop("humidity", "wind_speed", "raining"), "latest_with_expiry_stream")
 
@@ -203,3 +205,51 @@ def test_an_empty_wave_is_a_batch_of_its_own(folder):
         replay.play(changelog.start())
         assert rows_of(replay.read()) == rows_of(topic.log.read())
     assert rows_of(changelog.table.read()) == [(2, "s", 5)]
+
+
+def test_alerts_and_expiry_do_not_depend_on_how_a_backlog_is_cut_into_batches(spark, folder, sample_data, monkeypatch):
+    monkeypatch.setattr(logs, "BATCH_BYTES_PER_CORE", 1)
+    weather = Dataset(spark, sample_data).read(WEATHER).drop("humidity", "wind_speed", "raining")
+    for partition in range(4):
+        weather.where(F.col("log_partition") == partition).write.parquet((folder / "log").path, mode="append")
+    stream = logs.ParquetLog(folder / "log").stream()
+    alerts, expiring = SilenceAlerts(stream, folder / "a", 48 * HOUR), ExpiringLatest(stream, folder / "e", 72 * HOUR)
+    with running(alerts.start()), running(expiring.start()):
+        pass
+    assert alerts.alerts.version == expiring.store.version == 4
+    assert_matches_sql(alerts.alerts.read(), sql_over(sample_data).sql(sql_definitions()["silence_alerts_stream"]))
+    assert_matches_sql(expiring.read(), sql_over(sample_data).sql(sql_definitions()["latest_with_expiry_stream"]))
+
+
+def test_a_record_whose_expired_rows_are_gone_fails_the_job(folder):
+    topic = GrowingLog(folder, f"{LOG}, appended_at timestamp_ntz, level int")
+    job = ExpiringLatest(topic.log.stream(), folder / "job", 72 * HOUR, max_delay=timedelta(days=10))
+    topic.add([(0, 0, "s", at(), 1), (0, 1, "other", at(days=30), 2)])
+    run_to_end(job.start())
+    topic.add([(0, 2, "s", at(days=2), None)])
+    with pytest.raises(StreamingQueryException, match="longer max_delay"):
+        run_to_end(job.start())
+
+
+@pytest.mark.parametrize("chosen", [3, None])
+def test_the_state_is_as_wide_as_chosen_or_as_the_sessions_shuffles(spark, folder, chosen):
+    topic = GrowingLog(folder, f"{LOG}, level int")
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", 40)
+    stream = logs.ParquetLog(Folder(session, topic.log.folder.path)).stream()
+    run_to_end(Changelog(stream, Folder(session, folder.path) / "job", chosen).start())
+    assert len((folder / "job/progress/main/state/0").names()) == (chosen or shuffle_width(session))
+    assert session.conf.get("spark.sql.shuffle.partitions") == "40"
+
+
+def test_a_replay_reads_its_source_once(folder, tmp_path):
+    topic = GrowingLog(folder, f"{LOG}, appended_at timestamp_ntz")
+    topic.add(rows := [(0, day, "s", at(days=day)) for day in (1, 15, 25)])
+    with Replay(topic.log.read(), IN_TIME) as replay:
+        replay.release()
+        # The source is corrupted on purpose, so that reading it again would fail.
+        for file in (tmp_path / "log").glob("*.parquet"):
+            file.write_text("gone")
+        replay.release()
+        replay.release()
+        assert rows_of(replay.read()) == rows_of(rows)

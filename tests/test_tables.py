@@ -7,11 +7,12 @@ from pyspark.sql import functions as F
 
 from lastknown.operators.latest import last_records, latest_by_offset
 from lastknown.session import small_frame
-from lastknown.sources import tables
+from lastknown.sources import folders, tables
 from lastknown.sources.change_table import ChangeTable
 from lastknown.sources.dataset import DRONES, Dataset
 from lastknown.sources.latest_table import LatestTable
-from lastknown.sources.tables import Batch, DailyTable, DistinctTable, StoredTable
+from lastknown.sources.seen import DistinctTable, OffsetSet
+from lastknown.sources.tables import Batch, DailyTable, StoredTable
 from tests.compare import rows_of
 from tests.logs import at, drone_log, plan_of
 
@@ -125,3 +126,30 @@ def test_compacting_a_changelog_keeps_the_table_and_changes_nothing_the_second_t
     assert rows_of(changes.read()) == once
     assert len(once) < full.count()
     assert rows_of(last_records(changes.read()).select(latest_by_offset(log).columns)) == rows_of(latest_by_offset(log))
+
+
+def test_cleaning_up_after_a_compaction_frees_space_or_names_what_an_earlier_process_left(
+    spark, folder, sample_data, monkeypatch
+):
+    log = Dataset(spark, sample_data).read(DRONES)
+    changes = ChangeTable(folder, log.schema)
+    changes.rebuild(log)
+    full_size = folder.size()
+    changes.compact(date(2025, 3, 21))
+    compacted = rows_of(changes.read())
+    with monkeypatch.context() as later_process:
+        later_process.setattr(folders, "_own_folders", {})
+        assert len(changes.store.clean_up()) == 20 and folder.size() > full_size
+    assert changes.store.clean_up() == [] and folder.size() < full_size / 2
+    assert rows_of(changes.read()) == compacted
+
+
+def test_an_offset_set_knows_exactly_its_positions_whatever_their_order(spark, folder):
+    def positions(*rows):
+        return small_frame(spark, rows, "log_partition int, log_offset bigint")
+
+    seen = OffsetSet(folder)
+    for some in [positions((0, 63), (0, 64), (1, 2**63 - 1)), positions((0, 1), (0, 63), (2, -(2**63)))]:
+        seen.append(seen.words_of(some))
+    assert rows_of(seen.summary()) == [(0, 3, 64), (1, 1, 2**63 - 1), (2, 1, -(2**63))]
+    assert rows_of(seen.unseen(positions((0, 0), (0, 1), (0, 63), (1, 63), (2, -(2**63))))) == [(0, 0), (1, 63)]

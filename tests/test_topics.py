@@ -1,6 +1,7 @@
 """Avro topics, the schema registry and named streams."""
 
 import hashlib
+from contextlib import nullcontext
 from datetime import UTC, datetime
 from pathlib import Path
 
@@ -88,6 +89,42 @@ def test_inserts_that_do_not_fit_are_refused(spark, topics, columns):
     assert topic.read().isEmpty()
 
 
+@pytest.mark.parametrize(
+    ("field", "given", "fits"),
+    [
+        ("int", "double", False),
+        ("int", "bigint", False),
+        ("string", "boolean", False),
+        ("double", "bigint", False),
+        ("decimal(9,2)", "decimal(9,3)", False),
+        ("array<struct<x float>>", "array<struct<x double>>", False),
+        ("bigint", "int", True),
+        ("decimal(9,2)", "decimal(5,1)", True),
+        ("array<struct<x double>>", "array<struct<X float>>", True),
+    ],
+)
+def test_an_insert_may_widen_a_value_but_not_lose_anything(spark, topics, field, given, fits):
+    topic = topics.create("tanks", StructType.fromDDL(f"sensorID string, level {field}"))
+    with nullcontext() if fits else pytest.raises(UnfitSchema):
+        topic.append(small_frame(spark, [(1, "s", None)], f"n int, sensorID string, level {given}"), ["n"])
+
+
+def test_an_append_reads_no_old_records(spark, topics, monkeypatch):
+    topic = topics.create("tanks", StructType.fromDDL(COLUMNS))
+    with monkeypatch.context() as patch:
+        patch.delattr(AvroTopic, "_load")
+        for numbers in (range(3), range(3, 20)):
+            topic.append(readings(spark, numbers), ["n"])
+    assert rows_of(topic.read().select(SHOWN)) == rows_of(laid_out(range(20), [0] * 4))
+
+
+def test_a_huge_registry_still_serves_one_topic(spark, topics):
+    others = ["id AS schema_id", "concat(id, '-value') AS subject", "1 AS schema_version", "'{}' AS avro_schema"]
+    topics.registry.adopt(spark.range(250_000).selectExpr(others))
+    topics.create("tanks", StructType.fromDDL(COLUMNS))
+    assert SchemaRegistry(topics.registry.folder).get("tanks").schema_id == 250_000
+
+
 def test_a_topic_needs_a_safe_new_name_and_a_fit_schema(spark, topics):
     with pytest.raises(BadName):
         topics.create("../tanks", StructType.fromDDL(COLUMNS))
