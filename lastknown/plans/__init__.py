@@ -11,7 +11,7 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
-AREAS = "lifecycle topics messages latest lookups upkeep history live audits fleet learning".split()
+AREAS = "lifecycle operations topics messages latest lookups upkeep history live audits fleet learning".split()
 
 
 def all_jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:

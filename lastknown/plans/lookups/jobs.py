@@ -2,14 +2,16 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from lastknown.functions.clock import moment
-from lastknown.functions.columns import SENSOR_ID, SENT_AT
-from lastknown.manager import SensorTypes
+from lastknown.functions.columns import SENSOR_ID, SENT_AT, columns
+from lastknown.manager import AsyncSensorTypes, SensorTypes
 from lastknown.operators import lookups
 from lastknown.operators.lookups import REQUEST_ID, REQUESTED_AT, SENSOR_TYPE
+from lastknown.operators.projection import value_columns
 from lastknown.plans.managers import add_decoded_topics, new_sensor_types
-from lastknown.session import stacked
+from lastknown.session import empty_frame, stacked
 from lastknown.sources.dataset import CARGO, DRONES, REQUESTS, WEATHER, Dataset
 from lastknown.sources.folders import work_folder
 from lastknown.sources.latest_table import LatestTable, table_name
@@ -61,6 +63,31 @@ def lookup_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return service.answers.read().select(REQUEST_ID, SENSOR_TYPE, SENSOR_ID, "outcome", *shown.values())
 
 
+def concurrent_lookups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Make one non-blocking call per type and week of requests, all at once, and count what each got back."""
+    call = [SENSOR_TYPE, "week_start"]
+    week_start = F.trunc(F.col(REQUESTED_AT).cast("date"), "week").alias("week_start")
+    requests = Dataset(spark, data_dir).read(REQUESTS).select(SENSOR_TYPE, week_start, SENSOR_ID).distinct()
+    with new_sensor_types(spark, data_dir, "concurrent_lookups") as types, AsyncSensorTypes(types) as background:
+        add_decoded_topics(types)
+        asked = saved(requests.withColumn("call", F.xxhash64(*call)), types.folder / "asked", split_by=["call"])
+        calls = asked.groupBy("call", *call).agg(F.count(SENSOR_ID).alias("ids_asked"))
+        answers = {
+            number: background.lookup_all(name, asked.where(F.col("call") == number), types.folder.fresh("answer"))
+            for number, name in calls.select("call", SENSOR_TYPE).collect()
+        }
+
+    def counted(number: int, rows: DataFrame) -> DataFrame:
+        values = sum(F.count(value) for value in columns(value_columns(rows.schema))).alias("values_returned")
+        return rows.agg(F.lit(number).alias("call"), F.count("*").alias("rows_returned"), values)
+
+    counts = [counted(number, answer.result()) for number, answer in answers.items() if not answer.exception()]
+    none = empty_frame(spark, StructType.fromDDL("call long, rows_returned long, values_returned long"))
+    outcome = F.when(F.col("rows_returned").isNull(), "failed").otherwise("answered").alias("outcome")
+    report = calls.join(stacked([none, *counts]), "call", "left")
+    return report.select(*call, "ids_asked", outcome, "rows_returned", "values_returned")
+
+
 def lookup_during_catch_up(spark: SparkSession, data_dir: str, waves: int = 3) -> DataFrame:
     """Answer the requests for drones while the newly added type is still working through its backlog.
 

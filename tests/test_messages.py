@@ -2,6 +2,7 @@
 
 import json
 from collections import Counter, defaultdict
+from datetime import date
 
 import pyarrow.parquet as pq
 import pytest
@@ -13,7 +14,6 @@ from lastknown.errors import MissingSchema
 from lastknown.functions.columns import LOG_ORDER, sorted_entries
 from lastknown.operators.messages import decode_messages, encode_messages
 from lastknown.operators.schemas import SchemaVersion, reading_schema
-from lastknown.plans.messages import jobs
 from lastknown.session import small_frame
 from lastknown.sources.dataset import CARGO, Dataset
 from lastknown.sources.logs import KafkaLog, kafka_messages
@@ -21,6 +21,7 @@ from lastknown.sources.registry import SchemaRegistry
 from tests import plain_avro
 from tests.compare import rows_of
 from tests.logs import at, plan_of
+from tests.result_columns import run_job
 from tests.test_avro import record
 
 
@@ -68,36 +69,52 @@ def latest(records, topic=None):
 
 def test_decoding(spark, data_dir, records, caplog):
     with caplog.at_level("INFO", "lastknown"):
-        result = jobs.avro_decode(spark, data_dir)
+        result = run_job("avro_decode", spark, data_dir)
     assert rows_of(result) == shown((row for row in records if "reason" not in row), result.columns)
     assert f"'unusable': {sum('reason' in row for row in records)}" in caplog.text
 
 
 def test_quarantine(spark, data_dir, records):
-    result = jobs.message_quarantine(spark, data_dir)
+    result = run_job("message_quarantine", spark, data_dir)
     rejected = [{"reason": "null_id"} | row for row in records if row.get("sensorid") is None]
     assert len({row["reason"] for row in rejected}) == 6
     assert rows_of(result) == shown(rejected, result.columns)
 
 
 def test_table_from_messages(spark, data_dir, records):
-    result = jobs.add_sensor_type_from_messages(spark, data_dir)
+    result = run_job("add_sensor_type_from_messages", spark, data_dir)
     assert result.columns == ["sensorID", "energy_wh", "voltage", "tariff", "relay_closed"]
     assert rows_of(result) == shown(latest(records, "power_meters"), result.columns)
 
 
 def test_rebuild_picks_up_new_columns(spark, data_dir, records):
-    result = jobs.schema_change_rebuild(spark, data_dir)
+    result = run_job("schema_change_rebuild", spark, data_dir)
     builds = [{"build_no": 1, "tariff": None, "relay_closed": None}, {"build_no": 2, "circuit": None}]
     expected = [row | build for row in latest(records, "power_meters") for build in builds]
     assert rows_of(result) == shown(expected, result.columns)
 
 
 def test_fanout(spark, data_dir, records):
-    result = jobs.topic_fanout_stream(spark, data_dir)
+    result = run_job("topic_fanout_stream", spark, data_dir)
     assert rows_of(result) == shown(latest(records), result.columns)
 
 
+def test_subscribers_get_every_change_across_a_restart_and_a_new_schema_version(spark, data_dir, records):
+    def batch_of(row):
+        return sum(row["appended_at"].date() >= date(2025, 3, day) for day in (11, 21))
+
+    usable = [row for row in records if batch_of(row) > 0 or row.get("schema_version", 0) <= 2]
+    expected = []
+    for batch in range(3):
+        rows = latest([row for row in usable if batch_of(row) <= batch], "power_meters")
+        touched = {row["sensorid"] for row in latest([row for row in usable if batch_of(row) == batch], "power_meters")}
+        changes = [row for row in rows if row["sensorid"] in touched]
+        for subscriber, received in {"early": changes, "late": [[], rows, changes][batch]}.items():
+            expected += [row | {"subscriber": subscriber, "batch_id": batch} for row in received]
+    result = run_job("changelog_subscribers", spark, data_dir)
+    assert rows_of(result) == shown(expected, result.columns)
+
+
 def test_rollout(spark, data_dir, records):
     groups = defaultdict(list)
     for row in records:
@@ -108,7 +125,7 @@ def test_rollout(spark, data_dir, records):
     for key, rows in groups.items():
         times = [row["appended_at"] for row in rows]
         expected.append((*key, len(rows), len({row["sensorid"] for row in rows}), current[key], min(times), max(times)))
-    assert rows_of(jobs.schema_version_rollout(spark, data_dir)) == rows_of(expected)
+    assert rows_of(run_job("schema_version_rollout", spark, data_dir)) == rows_of(expected)
 
 
 def test_encoding(spark, data_dir):
@@ -118,7 +135,7 @@ def test_encoding(spark, data_dir):
         (row["insert_id"], plain_avro.message(version.schema_id, row | {"sensorID": row["sensorid"]}, schema))
         for row in table(data_dir, "drone_inserts")
     ]
-    assert rows_of(jobs.avro_encode(spark, data_dir)) == rows_of(expected)
+    assert rows_of(run_job("avro_encode", spark, data_dir)) == rows_of(expected)
 
 
 def test_a_reading_that_does_not_fit_its_schema_fails_the_encoding(spark):
@@ -166,11 +183,11 @@ def test_values_are_promoted_by_name_or_flagged_if_they_cannot_be(spark):
 
 
 def test_each_message_is_decoded_once(spark, sample_data):
-    assert plan_of(jobs.schema_version_rollout(spark, sample_data)).count("ArrowEvalPython") == 1
+    assert plan_of(run_job("schema_version_rollout", spark, sample_data)).count("ArrowEvalPython") == 1
 
 
 def test_topics_are_described_by_their_newest_value_schema(spark, sample_data):
-    described = {row[0]: row[1:] for row in rows_of(jobs.describe_topic_schemas(spark, sample_data))}
+    described = {row[0]: row[1:] for row in rows_of(run_job("describe_topic_schemas", spark, sample_data))}
     assert described["leak_alarms"] == (10, "sensorID", ("wet",), "ok")
     assert described["gate_counters"] == (2, None, ("passes", "lane"), "no_id")
     assert described["plain_notes"] == (1, None, (), "not_record")
