@@ -15,6 +15,7 @@ from lastknown.llm.batches import keyed_slices, map_texts, portions, utf8
 from lastknown.llm.components import local_roots, with_components
 from lastknown.llm.frames import stored, with_group_totals
 from lastknown.llm.shingles import half_keys, shingle_sets, similar_pairs
+from lastknown.llm.sieve import Sieve
 
 # Each side of a tile holds about this load. A document weighs its shingles and a fixed amount, which bounds the pairs.
 TILE_LOAD = 500_000
@@ -69,8 +70,7 @@ def group_near_duplicates(documents: DataFrame, similarity: Similarity = Similar
     copies = stored(copies.where(F.col("doc_id") != F.col("other")).select("doc_id", "other"), "copies")
 
     candidates = stored(_with_shared_halves(usable.join(copies, "doc_id", "left_anti")), "candidates")
-    texts = documents.join(candidates, "doc_id", "left_semi").select("doc_id", utf8("text").alias("text"))
-    texts = stored(texts, "candidate-texts")
+    texts = stored(Sieve(candidates).only(documents).select("doc_id", utf8("text").alias("text")), "candidate-texts")
     near_leaders = stored(_verified_links(_leader_meetings(candidates), texts, similarity), "leader-links")
     others = _verified_links(_remaining_meetings(candidates, near_leaders), texts, similarity)
     return with_components(sketches.select("doc_id", "n_shingles"), "doc_id", near_leaders.union(others).union(copies))
@@ -78,8 +78,8 @@ def group_near_duplicates(documents: DataFrame, similarity: Similarity = Similar
 
 def drop_near_duplicates(documents: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """The rows, with all their columns, of the smallest ``doc_id`` of each group."""
-    dropped = group_near_duplicates(documents, similarity).where(~F.col("kept")).select(F.col("doc_id").alias("id"))
-    return documents.join(dropped, documents["doc_id"] == dropped["id"], "left_anti")
+    dropped = group_near_duplicates(documents, similarity).where(~F.col("kept")).select("doc_id")
+    return Sieve(stored(dropped, "near-duplicates")).without(documents)
 
 
 def _sketch(similarity: Similarity) -> Column:

@@ -1,10 +1,13 @@
 import random
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
+from lastknown.llm import sieve
 from lastknown.llm.components import connected_components, local_roots
 from lastknown.llm.frames import with_group_totals, with_shuffled_offsets
+from lastknown.llm.sieve import Sieve
 from lastknown.llm.words import Words
 from lastknown.session import small_frame
 from tests.llm.made_up import smallest_reachable
@@ -25,6 +28,15 @@ def test_shuffled_offsets_lay_each_group_end_to_end(spark):
         assert [row.id for row in own] != sorted(row.id for row in own)
 
 
+@pytest.mark.parametrize("max_words", [1, 1_000])
+def test_a_sieve_is_exact_even_when_its_filter_is_full(spark, monkeypatch, max_words):
+    monkeypatch.setattr(sieve, "MAX_WORDS", max_words)
+    rows = spark.range(900).selectExpr("nullif(id, 1) AS doc_id", "id", "id AS word", "id AS bits")
+    thirds = Sieve(spark.range(0, 900, 3).toDF("doc_id"))
+    assert sorted(row.id for row in thirds.only(rows).collect()) == list(range(0, 900, 3))
+    assert sorted(row.id for row in thirds.without(rows).collect()) == [n for n in range(900) if n % 3]
+
+
 def test_components_of_a_shuffled_chain_a_hub_and_loops(spark):
     chain = random.Random(0).sample(range(-50, 50), 100)
     links = [*zip(chain, chain[1:]), *((500, leaf) for leaf in range(400, 600)), (7, 7), (900, 900), (401, 500)]
