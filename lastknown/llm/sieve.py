@@ -9,8 +9,10 @@ from pyspark.sql import functions as F
 # The filter has one 64-bit word for every few IDs, which lets about 2% of the other rows through.
 IDS_PER_WORD = 6
 
-# It never has more words than this, which bounds the broadcast. For more IDs it lets more rows through.
+# It never has more words than this, which bounds the broadcast. For more IDs it lets more rows through,
+# and from the second number of IDs per word on so many that the exact join runs alone.
 MAX_WORDS = 2**22
+MAX_IDS_PER_WORD = 24
 
 
 class Sieve:
@@ -18,20 +20,25 @@ class Sieve:
 
     def __init__(self, ids: DataFrame):
         self._ids = ids.select(F.col("doc_id").alias("id"))
-        self._words = min(max(math.ceil(ids.count() / IDS_PER_WORD), 1), MAX_WORDS)
+        count = ids.count()
+        self._words = min(max(math.ceil(count / IDS_PER_WORD), 1), MAX_WORDS)
+        self._is_full = count > MAX_IDS_PER_WORD * self._words
         word, bits = self._place(F.col("id"))
         self._filter = F.broadcast(self._ids.groupBy(word.alias("word")).agg(F.bit_or(bits).alias("bits")))
 
     def only(self, documents: DataFrame) -> DataFrame:
         """The documents that have one of the IDs."""
-        return self._settled(documents, "left_semi")
+        return self._joined(documents if self._is_full else self._sifted(documents, "left_semi"), "left_semi")
 
     def without(self, documents: DataFrame) -> DataFrame:
         """All other documents."""
-        return self._sifted(documents, "left_anti").union(self._settled(documents, "left_anti"))
+        if self._is_full:
+            return self._joined(documents, "left_anti")
+        mistaken = self._joined(self._sifted(documents, "left_semi"), "left_anti")
+        return self._sifted(documents, "left_anti").union(mistaken)
 
-    def _settled(self, documents: DataFrame, how: str) -> DataFrame:
-        return self._sifted(documents, "left_semi").join(self._ids, documents["doc_id"] == self._ids["id"], how)
+    def _joined(self, documents: DataFrame, how: str) -> DataFrame:
+        return documents.join(self._ids, documents["doc_id"] == self._ids["id"], how)
 
     def _sifted(self, documents: DataFrame, how: str) -> DataFrame:
         word, bits = self._place(documents["doc_id"].cast("long"))

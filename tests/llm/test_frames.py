@@ -28,7 +28,7 @@ def test_shuffled_offsets_lay_each_group_end_to_end(spark):
         assert [row.id for row in own] != sorted(row.id for row in own)
 
 
-@pytest.mark.parametrize("max_words", [1, 1_000])
+@pytest.mark.parametrize("max_words", [1, 13, 1_000])
 def test_a_sieve_is_exact_even_when_its_filter_is_full(spark, monkeypatch, max_words):
     monkeypatch.setattr(sieve, "MAX_WORDS", max_words)
     rows = spark.range(900).selectExpr("nullif(id, 1) AS doc_id", "id", "id AS word", "id AS bits")
