@@ -6,6 +6,7 @@ import json
 import uuid
 from bisect import bisect_left
 from collections.abc import Callable, Iterable
+from pathlib import PurePosixPath
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -125,9 +126,7 @@ class OwnFolder(Folder):
     def remove(self) -> None:
         files, path = self._hadoop()
         files.delete(path, True)
-        for known in list(_own_folders):
-            if f"{known}/".startswith(f"{self.path}/"):
-                _own_folders.pop(known, None)
+        _own_folders.pop(self.path, None)
 
     def __enter__(self) -> OwnFolder:
         return self
@@ -138,12 +137,16 @@ class OwnFolder(Folder):
 
 def release(unused: Iterable[Folder]) -> list[str]:
     """Remove those of the folders that this process made, and return the paths of the others for their owner."""
-    leftovers = []
+    removed, leftovers = set(), []
     for folder in unused:
         if own := _own_folders.get(folder.path):
             own.remove()
+            removed.add(PurePosixPath(own.path))
         else:
             leftovers.append(folder.path)
+    for path in list(_own_folders) if removed else ():
+        if not removed.isdisjoint(PurePosixPath(path).parents):
+            _own_folders.pop(path, None)
     return leftovers
 
 

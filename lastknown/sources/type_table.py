@@ -77,8 +77,16 @@ class TypeTable(LatestTable):
 
     def last_changes(self) -> DataFrame:
         """The table as its changelog tells it: each sensor's last change, unless that deleted it."""
-        last = self.changelog.read().groupBy(SENSOR_ID).agg(F.max_by(F.struct("*"), ENTRY).alias("change"))
-        return last.select("change.*").where(~F.col(IS_DELETED)).drop(ENTRY, IS_DELETED)
+        return self._last_entries().where(~F.col(IS_DELETED)).drop(ENTRY, IS_DELETED)
+
+    def compact_changelog(self) -> list[str]:
+        """Keep only each sensor's last change. A subscriber that is behind skips the others and still ends up right.
+
+        Returns the old folders that only their writer may delete.
+        """
+        with self.write_lock:
+            self.changelog.rewrite(self._last_entries())
+            return self.changelog.clean_up()
 
     def erase(self, sensors: DataFrame) -> list[str]:
         """Delete sensors from the files of the table and the changelog, and keep them out from now on.
@@ -117,3 +125,7 @@ class TypeTable(LatestTable):
         with self.write_lock:
             if self.store.notes.get("yielded_to") != job:
                 self.store.replace(as_oldest(self.store.read()), yielded_to=job)
+
+    def _last_entries(self) -> DataFrame:
+        by_sensor = self.changelog.read().groupBy(SENSOR_ID)
+        return by_sensor.agg(F.max_by(F.struct("*"), ENTRY).alias("change")).select("change.*")

@@ -136,6 +136,18 @@ def test_an_erased_sensor_leaves_every_file_and_never_returns_and_subscribers_go
     assert tanks.rows() == [("kept", 3)]
 
 
+def test_a_compacted_changelog_still_brings_a_subscriber_up_to_date(folder, tanks):
+    table = tanks.types.table("tanks")
+    subscriber = Subscriber(table, folder / "subscriber")
+    tanks.send((0, "a", 0), (1, "b", 1))
+    run_to_end(subscriber.start())
+    tanks.send((2, "a", 2))
+    tanks.send((3, "a", 3))
+    assert table.compact_changelog() == [] and table.changelog.read().count() == 2
+    run_to_end(subscriber.start())
+    assert rows_of(subscriber.received.read().select("sensorID", "level")) == [("a", 0), ("a", 3), ("b", 1)]
+
+
 def test_a_retraction_publishes_its_corrections_once_and_holds_against_redelivery(tanks):
     faulty = [(2, "back", 9), (3, "gone", 9), (4, "same", 9)]
     tanks.send((1, "back", 1), *faulty, (5, "same", 5))
