@@ -4,6 +4,7 @@ import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from fractions import Fraction
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -26,7 +27,7 @@ DOCUMENT_LOAD = 400
 class Similarity:
     """Documents are linked if their sets of ``shingle_words``-word shingles have this Jaccard similarity or more.
 
-    A pair just at the threshold shares no table key with a chance of ``miss_rate``, and closer pairs far more rarely.
+    A pair just at the threshold is missed with a chance of at most ``miss_rate``, and closer pairs far more rarely.
     """
 
     threshold: float = 0.8
@@ -44,6 +45,14 @@ class Similarity:
         differs = 1 - self.threshold**self.minhashes_per_half
         return math.ceil(math.log(self.miss_rate / 2, differs)) if differs else 1
 
+    @property
+    def least_shared(self) -> int:
+        """The most half keys that can be demanded of a pair while the chance of a miss stays within ``miss_rate``."""
+        agrees, keys = self.threshold**self.minhashes_per_half, 2 * self.collection_size
+        spare = self.miss_rate - 2 * (1 - agrees) ** self.collection_size
+        exactly = (math.comb(keys, count) * agrees**count * (1 - agrees) ** (keys - count) for count in range(keys))
+        return sum(at_most <= spare for at_most in accumulate(exactly))
+
 
 def group_near_duplicates(documents: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """For each row: ``doc_id``, ``n_shingles``, ``component_id`` (the smallest ID that links reach) and ``kept``.
@@ -69,7 +78,8 @@ def group_near_duplicates(documents: DataFrame, similarity: Similarity = Similar
     copies = with_group_totals(usable, ["set_hash"], "doc_id", F.col("n") > 1, other=F.min("doc_id"), n=F.count("*"))
     copies = stored(copies.where(F.col("doc_id") != F.col("other")).select("doc_id", "other"), "copies")
 
-    candidates = stored(_with_shared_halves(usable.join(copies, "doc_id", "left_anti")), "candidates")
+    distinct = usable.join(copies, "doc_id", "left_anti")
+    candidates = stored(_with_shared_halves(distinct, similarity.least_shared), "candidates")
     texts = stored(Sieve(candidates).only(documents).select("doc_id", utf8("text").alias("text")), "candidate-texts")
     near_leaders = stored(_verified_links(_leader_meetings(candidates), texts, similarity), "leader-links")
     others = _verified_links(_remaining_meetings(candidates, near_leaders), texts, similarity)
@@ -94,17 +104,19 @@ def _sketch(similarity: Similarity) -> Column:
     return map_texts("text", sketch, "struct<n_shingles long, set_hash binary, halves array<long>>")
 
 
-def _with_shared_halves(sketches: DataFrame) -> DataFrame:
+def _with_shared_halves(sketches: DataFrame, least_shared: int) -> DataFrame:
     """The documents that can share a table key, with just their shared half keys: any other gives a lonely bucket.
 
-    ``popularity`` sums up how often those occur. It is highest for the most typical document of a group.
+    Demanding ``least_shared`` of them keeps most documents that merely quote a common passage out of its buckets.
+    ``popularity`` sums up how often the keys occur. It is highest for the most typical document of a group.
     """
     halves = sketches.select("doc_id", F.explode("halves").alias("half"))
     shared = with_group_totals(halves, ["half"], "doc_id", F.col("holders") > 1, holders=F.count("*"))
     left, right = (F.collect_set(F.when(F.pmod("half", 2) == side, F.col("half"))) for side in (0, 1))
     found = shared.groupBy("doc_id").agg(left.alias("left"), right.alias("right"), F.sum("holders").alias("popularity"))
     loads = sketches.groupBy("doc_id").agg((F.max("n_shingles") + DOCUMENT_LOAD).alias("load"))
-    return found.where((F.size("left") > 0) & (F.size("right") > 0)).join(loads, "doc_id")
+    sizes = F.size("left"), F.size("right")
+    return found.where((F.least(*sizes) > 0) & (sum(sizes) >= least_shared)).join(loads, "doc_id")
 
 
 def _in_mixed_buckets(candidates: DataFrame) -> DataFrame:

@@ -72,6 +72,13 @@ def test_tables_without_any_candidate(spark, rows):
     assert sorted(drop_near_duplicates(documents(spark, rows)).collect()) == rows
 
 
+@pytest.mark.parametrize("threshold", [0.5, 0.8, 0.85, 0.95, 1.0])
+def test_a_pair_at_the_threshold_is_missed_no_more_often_than_promised(threshold):
+    similarity = Similarity(threshold, miss_rate=0.01)
+    shared = np.random.default_rng(0).binomial(similarity.collection_size, threshold**3, (2, 500_000))
+    assert np.mean((shared.min(axis=0) == 0) | (shared.sum(axis=0) < similarity.least_shared)) <= 0.0105
+
+
 def test_half_keys_agree_as_often_and_as_independently_as_ideal_minhashes():
     pairs = [[str(1_000 * pair + n) for n in range(start, start + 94)] for pair in range(3_000) for start in (0, 10)]
     keys = half_keys(shingle_sets([" ".join(each).encode() for each in pairs], 5), 28, 3)
