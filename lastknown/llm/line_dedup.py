@@ -52,7 +52,8 @@ def remove_repeated_lines(documents: DataFrame, long_run: LongRun = LongRun()) -
     fingerprints = hashed.select("document", F.inline_outer(_fingerprints(F.col("lines"), long_run)))
     matches = _repeated(fingerprints, "fingerprint", F.col("around")[F.col("before")]["number"])
     runs = matches.select("document", F.inline_outer(_extensions(F.col("around"), F.col("before"), long_run)))
-    later = _repeated(runs, "run_hash", F.col("first_line")).where(F.col("place") != F.col("earliest"))
+    repeats = _repeated(stored(runs, "line-runs"), "run_hash", F.col("first_line"))
+    later = repeats.where(F.col("place") != F.col("earliest"))
     deletions = (
         later.select("document", F.explode(F.sequence("first_line", "last_line")).alias("number"))
         .groupBy("document")
