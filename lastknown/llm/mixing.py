@@ -15,6 +15,9 @@ WORD = r"[^\x20\x09-\x0D]+"
 # Up to this many sources, their few numbers each are broadcast. More are joined by a shuffle.
 MAX_BROADCAST_SOURCES = 100_000
 
+# Shards grow beyond their wanted size rather than beyond this number of tasks and files.
+MAX_SHARDS = 2**18
+
 
 @dataclass(frozen=True)
 class Mixture:
@@ -23,6 +26,7 @@ class Mixture:
     sources: DataFrame
     _documents: DataFrame
     _placements: DataFrame
+    _shard_count: int
 
     def report(self) -> DataFrame:
         """A row for each input row, without reading the texts again.
@@ -41,11 +45,11 @@ class Mixture:
     def shards(self) -> DataFrame:
         """The drawn rows, each as often as it was drawn, with their ``shard`` and their ``shuffle_key`` within it.
 
-        Each shard lies in one partition, sorted by that key.
+        Each shard is one partition, sorted by that key.
         """
         rows = self._documents.drop("shard", "shuffle_key").select(_identity(), F.struct("*").alias("row"))
         placed = rows.join(self._placements, "document").select("row", F.inline("places"))
-        placed = placed.repartition("shard").sortWithinPartitions("shard", "shuffle_key")
+        placed = placed.repartitionById(self._shard_count, "shard").sortWithinPartitions("shard", "shuffle_key")
         return placed.select("row.*", "shard", "shuffle_key")
 
 
@@ -86,7 +90,8 @@ def mix_sources(
     laid = with_shuffled_offsets(pooled, "pool", "document", "words", seed)
 
     quotas = sources.select("pool", F.ceil(F.col("target") / block_words).alias("quota"))
-    blocks = _shards_of_blocks(quotas, max(math.ceil((total or 0) / shard_words), 1), seed)
+    shards = min(max(math.ceil((total or 0) / shard_words), 1), MAX_SHARDS)
+    blocks = _shards_of_blocks(quotas, shards, seed)
     copies = laid.select("*", F.posexplode_outer(_positions()).alias("copy", "position"))
     # Documents that are not drawn get blocks that do not exist, so that they stay spread over the tasks.
     block = F.floor(F.coalesce("position", -1 - F.col("offset")) / block_words)
@@ -97,7 +102,7 @@ def mix_sources(
         .groupBy("document", "size", "rows", "source_size", "target")
         .agg(F.collect_list(F.when(F.col("shard").isNotNull(), place)).alias("places"))
     )
-    return Mixture(sources.drop("pool"), documents, placements)
+    return Mixture(sources.drop("pool"), documents, placements, shards)
 
 
 def _source_key() -> Column:
