@@ -15,9 +15,9 @@ from lastknown.llm.words import Words
 SENTENCE_MARKS = ".!?"
 LINE_BREAKS = "\r\n"
 
-# A worker remembers up to 4 million words and 8 million IDs, in about 100 MB.
-MEMORY_SLOT_BITS = 22
-MEMORY_IDS = 2**23
+# A worker remembers up to 2 million words and 4 million IDs, in about 50 MB.
+MEMORY_SLOT_BITS = 21
+MEMORY_IDS = 2**22
 
 # New words go to the tokenizer so many at a time, with this word between them.
 WORDS_PER_CALL = 256
