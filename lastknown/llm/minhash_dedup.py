@@ -17,6 +17,7 @@ from lastknown.llm.components import local_roots, with_components
 from lastknown.llm.frames import stored, with_group_totals
 from lastknown.llm.shingles import half_keys, shingle_sets, similar_pairs
 from lastknown.llm.sieve import Sieve
+from lastknown.operators.skew import salted_join
 
 # Each side of a tile holds about this load. A document weighs its shingles and a fixed amount, which bounds the pairs.
 TILE_LOAD = 500_000
@@ -64,8 +65,9 @@ def group_near_duplicates(documents: DataFrame, similarity: Similarity = Similar
     1. Documents with equal sets are linked at once, and one stands for them all.
     2. Each candidate is compared with the most typical document of its buckets. That settles a group of near copies
        in linear time, however large it is.
-    3. In the buckets that still hold several groups, the documents outside the leading group are compared with all
-       others there, in tiles of bounded size. A tile reports just enough links to connect what it found.
+    3. The buckets that still hold several groups merge into one *circle* per leading group. The documents outside
+       that group are compared with all members of the circle, in tiles of bounded size. A tile reports just enough
+       links to connect what it found.
 
     A null text, one without words, and a row with a null ID link with nothing and are kept. Rows that share an ID are
     one document, which is linked if any of its texts is. Whole texts count. Other columns are ignored, and an empty
@@ -80,9 +82,13 @@ def group_near_duplicates(documents: DataFrame, similarity: Similarity = Similar
 
     distinct = usable.join(copies, "doc_id", "left_anti")
     candidates = stored(_with_shared_halves(distinct, similarity.least_shared), "candidates")
-    texts = stored(Sieve(candidates).only(documents).select("doc_id", utf8("text").alias("text")), "candidate-texts")
+    texts = Sieve(candidates).only(documents).select("doc_id", utf8("text").alias("text"))
+    has_repeated_ids = not candidates.where(F.col("rows") > 1).isEmpty()
+    texts = stored(texts.distinct() if has_repeated_ids else texts, "candidate-texts")
+
     near_leaders = stored(_verified_links(_leader_meetings(candidates), texts, similarity), "leader-links")
-    others = _verified_links(_remaining_meetings(candidates, near_leaders), texts, similarity)
+    members = _circles(candidates, near_leaders)
+    others = _verified_links(_remaining_meetings(members, candidates), texts, similarity)
     return with_components(sketches.select("doc_id", "n_shingles"), "doc_id", near_leaders.union(others).union(copies))
 
 
@@ -114,7 +120,8 @@ def _with_shared_halves(sketches: DataFrame, least_shared: int) -> DataFrame:
     shared = with_group_totals(halves, ["half"], "doc_id", F.col("holders") > 1, holders=F.count("*"))
     left, right = (F.collect_set(F.when(F.pmod("half", 2) == side, F.col("half"))) for side in (0, 1))
     found = shared.groupBy("doc_id").agg(left.alias("left"), right.alias("right"), F.sum("holders").alias("popularity"))
-    loads = sketches.groupBy("doc_id").agg((F.max("n_shingles") + DOCUMENT_LOAD).alias("load"))
+    load = F.max("n_shingles") + DOCUMENT_LOAD
+    loads = sketches.groupBy("doc_id").agg(load.alias("load"), F.count("*").alias("rows"))
     sizes = F.size("left"), F.size("right")
     return found.where((F.least(*sizes) > 0) & (sum(sizes) >= least_shared)).join(loads, "doc_id")
 
@@ -142,24 +149,34 @@ def _leader_meetings(candidates: DataFrame) -> DataFrame:
     return attending.join(candidates.select("doc_id", "load"), "doc_id")
 
 
-def _remaining_meetings(candidates: DataFrame, links: DataFrame) -> DataFrame:
-    """Meetings for all pairs that share a bucket and are not known to be connected.
+def _circles(candidates: DataFrame, links: DataFrame) -> DataFrame:
+    """The members of the buckets that the links have not settled, once for each group that leads such a bucket.
 
-    At least one of such a pair is a stray: it is outside the group of the bucket's leader. Strays of the same leader
-    host together, so a document goes to each venue once, however many buckets it shares with the hosts there.
+    Similar documents meet in dozens of buckets, but in few circles. A member outside the leading group is a stray.
     """
     known = links.groupBy(F.col("node").alias("doc_id")).agg(F.min("other").alias("group"))
     grouped = candidates.join(known, "doc_id", "left").withColumn("group", F.coalesce("group", "doc_id"))
-    members = stored(_in_mixed_buckets(grouped).select("bucket", "doc_id", "group", "leader"), "open-buckets")
-    strays = members.where(F.col("group") != F.col("leader.group"))
-    loads = candidates.select("doc_id", "load")
+    circle = F.col("leader.group")
+    members = _in_mixed_buckets(grouped).select("doc_id", circle, circle != F.col("group"))
+    members = stored(members.toDF("doc_id", "circle", "is_stray").distinct(), "circles")
+    return stored(with_group_totals(members, ["circle"], "doc_id", members=F.count("*")), "sized-circles")
+
+
+def _remaining_meetings(members: DataFrame, candidates: DataFrame) -> DataFrame:
+    """Meetings for all pairs in a circle that are not known to be connected, of which at least one is a stray.
 
-    families = strays.groupBy("doc_id").agg(F.max("leader")["group"].alias("family")).join(loads, "doc_id")
+    Strays with the same largest circle are a family, which hosts in as few venues as hold it. A circle sends its
+    members to the venues of its strays, and a document goes to a venue once, however many circles send it.
+    """
+    strays, loads = members.where("is_stray"), candidates.select("doc_id", "load")
+    family = F.max(F.struct("members", "circle"))["circle"].alias("family")
+    families = strays.groupBy("doc_id").agg(family).join(loads, "doc_id")
     families = with_group_totals(families, ["family"], "doc_id", venues=F.ceil(F.sum("load") / TILE_LOAD))
     venue = F.xxhash64("family", F.pmod(F.xxhash64("doc_id", "family"), "venues"))
     hosts = stored(families.select("doc_id", venue.alias("venue")), "hosts")
-    invitations = strays.join(hosts, "doc_id").select("bucket", "venue").distinct()
-    guests = members.join(invitations, "bucket").select("doc_id", "venue").distinct()
+
+    invitations = strays.join(hosts, "doc_id").select("circle", "venue").distinct()
+    guests = salted_join(members, invitations, ["circle"], ["doc_id"]).select("doc_id", "venue").distinct()
     attending = guests.join(hosts.toDF("doc_id", "home"), "doc_id", "left").join(loads, "doc_id")
     is_host = F.col("venue").eqNullSafe(F.col("home"))
     return attending.select("venue", "doc_id", "load", is_host.alias("is_host"), F.lit(True).alias("is_guest"))
