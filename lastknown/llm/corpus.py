@@ -8,9 +8,18 @@ from lastknown.sources.folders import Folder
 MIN_SPREAD_BYTES = 2**20
 MAX_SPREAD_BYTES = 2**26
 
+# A batch of texts on its way to Python is copied several times outside the JVM's heap, so small ones save much memory.
+ARROW_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+ARROW_BATCH_BYTES = 2**22
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read ``<name>.parquet``. A small table is spread over the cores, since each of its rows takes much work."""
+    """Read ``<name>.parquet``. A small table is spread over the cores, since each of its rows takes much work.
+
+    This also gives the session small Arrow batches, unless their size has been set.
+    """
+    if spark.conf.get(ARROW_BATCH_SETTING, None) is None:
+        spark.conf.set(ARROW_BATCH_SETTING, ARROW_BATCH_BYTES)
     folder = Folder(spark, data_dir) / f"{name}.parquet"
     table = spark.read.parquet(folder.path)
     if folder.is_file() and MIN_SPREAD_BYTES <= folder.size() <= MAX_SPREAD_BYTES:
