@@ -6,6 +6,7 @@ restored archive all arrive at the same table, and why a flooding sensor shrinks
 """
 
 from collections.abc import Callable, Mapping, Sequence
+from functools import lru_cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -28,10 +29,14 @@ from lastknown.functions.columns import (
 from lastknown.operators.projection import identified, value_columns
 
 POSITIONS = "_positions"
+_OFFSET_OF = "_offset_of_"
 
 # Columns kept beside the latest values, each with an aggregate that can merge its own results: min, max or sum.
 Tallies = Mapping[str, Callable[[Column], Column]]
 
+# Gives the offset and the partition that a column's value came from. The offset is null where the value is.
+_Origin = Callable[[str], tuple[Column, Column]]
+
 # Nested values may hold maps, which Spark cannot compare.
 _NESTED = (T.ArrayType, T.MapType, T.StructType)
 _VARIABLE_WIDTH = (T.StringType, T.BinaryType, *_NESTED)
@@ -49,23 +54,21 @@ def latest_state(
     log: DataFrame, values: Sequence[str], keys: Sequence[str] = (SENSOR_ID,), tallies: Tallies | None = None
 ) -> DataFrame:
     """One state per key: the keys, the latest values, the tallies and ``_positions``."""
-    offsets = [F.when(column(name).isNotNull(), F.col(OFFSET)) for name in values]
-    if values and _can_hash(log, values):
-        log = log.groupBy(*keys, PARTITION).agg(
-            *(F.max_by(column(name), offset).alias(name) for name, offset in zip(values, offsets)),
-            *(F.max(offset).alias(f"_offset_{number}") for number, offset in enumerate(offsets)),
-            *_tallied(tallies),
-        )
-        offsets = [F.col(f"_offset_{number}") for number in range(len(values))]
-    positions = {name: (offset, F.col(PARTITION)) for name, offset in zip(values, offsets)}
-    return _keep_highest(log, keys, positions, tallies)
+    if not (values and _can_hash(log, values)):
+        return _keep_highest(log, keys, values, _in_record, tallies)
+    offsets = {name: _in_record(name)[0] for name in values}
+    reduced = log.groupBy(*keys, PARTITION).agg(
+        *(F.max_by(column(name), offset).alias(name) for name, offset in offsets.items()),
+        *(F.max(offset).alias(_OFFSET_OF + name) for name, offset in offsets.items()),
+        *_tallied(tallies),
+    )
+    return _keep_highest(reduced, keys, values, _in_reduced_partition, tallies)
 
 
 def merge_states(states: DataFrame, keys: Sequence[str] = (SENSOR_ID,), tallies: Tallies | None = None) -> DataFrame:
     """One state per key out of any number of them."""
     values = states.schema[POSITIONS].dataType.names if POSITIONS in states.columns else []
-    origins = {name: F.col(POSITIONS)[name] for name in values}
-    return _keep_highest(states, keys, {name: (at[OFFSET], at[PARTITION]) for name, at in origins.items()}, tallies)
+    return _keep_highest(states, keys, values, _in_state, tallies)
 
 
 def as_oldest(states: DataFrame) -> DataFrame:
@@ -119,24 +122,40 @@ def _tallied(tallies: Tallies | None) -> list[Column]:
     return [aggregate(column(name)).alias(name) for name, aggregate in (tallies or {}).items()]
 
 
+def _in_record(name: str) -> tuple[Column, Column]:
+    return F.when(column(name).isNotNull(), F.col(OFFSET)), F.col(PARTITION)
+
+
+def _in_reduced_partition(name: str) -> tuple[Column, Column]:
+    return column(_OFFSET_OF + name), F.col(PARTITION)
+
+
+def _in_state(name: str) -> tuple[Column, Column]:
+    origin = F.col(POSITIONS)[name]
+    return origin[OFFSET], origin[PARTITION]
+
+
 def _keep_highest(
-    rows: DataFrame, keys: Sequence[str], positions: Mapping[str, tuple[Column, Column]], tallies: Tallies | None
+    rows: DataFrame, keys: Sequence[str], values: Sequence[str], origin: _Origin, tallies: Tallies | None
 ) -> DataFrame:
-    """``positions`` gives each value's offset and partition. The offset is null where the value is."""
+    if not values:
+        return rows.groupBy(*keys).agg(*_tallied(tallies))
+    is_nested = [isinstance(rows.schema[name].dataType, _NESTED) for name in values]
+    winners, latest, positions = zip(*(_winner(name, nested, origin) for name, nested in zip(values, is_nested)))
+    states = rows.groupBy(*keys).agg(*winners, *_tallied(tallies))
+    return states.select(*keys, *latest, *columns(tallies or ()), F.struct(*positions).alias(POSITIONS))
 
-    def winner(name: str, offset: Column, partition: Column) -> Column:
-        entry = F.struct(offset.alias(OFFSET), partition.alias(PARTITION), column(name).alias("value"))
-        if isinstance(rows.schema[name].dataType, _NESTED):
-            return F.max_by(entry, F.when(offset.isNotNull(), F.struct(offset, partition)))
-        return F.max(F.when(offset.isNotNull(), entry))
 
-    winners = [winner(name, *at).alias(name) for name, at in positions.items()]
-    states = rows.groupBy(*keys).agg(*winners, *_tallied(tallies))
-    if not positions:
-        return states
-    return states.select(
-        *keys,
-        *(column(name)["value"].alias(name) for name in positions),
-        *columns(tallies or ()),
-        F.struct(*(column(name).dropFields("value").alias(name) for name in positions)).alias(POSITIONS),
-    )
+@lru_cache(maxsize=4_096)
+def _winner(name: str, is_nested: bool, origin: _Origin) -> tuple[Column, Column, Column]:
+    """The aggregate that picks a column's latest entry, and that entry's value and position.
+
+    Every batch and every lookup needs the same expressions, and building them takes a hundred calls into the JVM.
+    """
+    offset, partition = origin(name)
+    entry = F.struct(offset.alias(OFFSET), partition.alias(PARTITION), column(name).alias("value"))
+    if is_nested:
+        winner = F.max_by(entry, F.when(offset.isNotNull(), F.struct(offset, partition)))
+    else:
+        winner = F.max(F.when(offset.isNotNull(), entry))
+    return winner.alias(name), column(name)["value"].alias(name), column(name).dropFields("value").alias(name)
