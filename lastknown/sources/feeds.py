@@ -7,6 +7,7 @@ from pyspark.sql.types import IntegerType, StructField, StructType
 from lastknown.functions.columns import columns
 from lastknown.session import empty_frame
 from lastknown.sources.folders import Folder, release
+from lastknown.sources.logs import IN_ORDER_FILE_AGE
 from lastknown.sources.tables import Batch
 
 ENTRY = "_entry"
@@ -54,7 +55,7 @@ class Feed:
         """All rows from the oldest on. After a ``rewrite``, the rows that it kept come once more."""
         self._entries.create()
         # Files go missing only through a rewrite, whose own entry then delivers what is left of them.
-        options = {"recursiveFileLookup": True, "ignoreMissingFiles": True, "maxFileAge": "36500d"}
+        options = {"recursiveFileLookup": True, "ignoreMissingFiles": True, "maxFileAge": IN_ORDER_FILE_AGE}
         return self.folder.spark.readStream.options(**options).schema(self.schema).parquet(self._entries.path)
 
     def clean_up(self) -> list[str]:

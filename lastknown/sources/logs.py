@@ -20,6 +20,11 @@ STRICT_FILES = {"ignoreCorruptFiles": "false", "ignoreMissingFiles": "false"}
 # A backlog is taken in batches of this much per core, so that a failure costs minutes instead of the whole run.
 BATCH_BYTES_PER_CORE = 2**30
 
+# A stream remembers the files that are up to some age older than the newest it has read, and ignores older ones.
+# Others' files may appear at any age. A single writer's come in order, so their limit only has to outlast clock errors.
+ANY_FILE_AGE = "36500d"
+IN_ORDER_FILE_AGE = "30d"
+
 
 class Log(Protocol):
     """The records of a topic, each with its ``log_partition`` and ``log_offset``."""
@@ -34,10 +39,10 @@ class Log(Protocol):
         """All records from the oldest on, and those still to come."""
 
 
-def file_stream(spark: SparkSession) -> DataStreamReader:
-    """A reader of files as a stream that takes every file, however old it is when it appears."""
+def file_stream(spark: SparkSession, max_file_age: str = ANY_FILE_AGE) -> DataStreamReader:
+    """A reader of files as a stream, oldest first. By default it takes every file, however old when it appears."""
     batch_bytes = BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
-    return spark.readStream.options(**STRICT_FILES, maxFileAge="36500d", maxBytesPerTrigger=batch_bytes)
+    return spark.readStream.options(**STRICT_FILES, maxFileAge=max_file_age, maxBytesPerTrigger=batch_bytes)
 
 
 @dataclass(frozen=True, eq=False)

@@ -21,7 +21,7 @@ from lastknown.operators.projection import conform, find_sensor_id
 from lastknown.operators.schemas import SchemaVersion, reading_schema
 from lastknown.session import stacked
 from lastknown.sources.folders import Folder
-from lastknown.sources.logs import STRICT_FILES, Log, ParquetLog, file_stream
+from lastknown.sources.logs import IN_ORDER_FILE_AGE, STRICT_FILES, Log, ParquetLog, file_stream
 from lastknown.sources.registry import SchemaRegistry
 
 # PySpark ships the Avro file source, but registers its short name only with the spark-avro package.
@@ -116,30 +116,44 @@ class AvroTopic:
         return self._write(in_order, self._end(), partitions=None)
 
     def read(self) -> DataFrame:
-        records = self._load(range(self._appends())).drop(SOURCE_PARTITION, SOURCE_OFFSET)
+        """The records so far. The appends are examined one by one only if their total size is not as written."""
+        appends = range(self._appends())
+        if self._records.size() != self._bytes_before(len(appends)):
+            self._check_sizes(appends)
+        records = self._load(appends).drop(SOURCE_PARTITION, SOURCE_OFFSET)
         return stacked([records, *(conform(log.read(), self.schema, LOG_COLUMNS) for log in self._history())])
 
     def read_append(self, number: int) -> DataFrame:
         """The records of one append, with the positions they were copied from. No other files are opened."""
+        self._check_sizes([number])
         return self._load([number])
 
     def stream(self) -> DataFrame:
         self._records.create()
-        records = self._typed(file_stream(self.folder.spark).load(self._records.path, **self._source()))
-        records = records.drop(SOURCE_PARTITION, SOURCE_OFFSET)
+        files = file_stream(self.folder.spark, IN_ORDER_FILE_AGE).load(self._records.path, **self._source())
+        records = self._typed(files).drop(SOURCE_PARTITION, SOURCE_OFFSET)
         return stacked([records, *(conform(log.stream(), self.schema, LOG_COLUMNS) for log in self._history())])
 
     def _source(self) -> dict:
         schema = StructType([*self._file_schema]).add(_APPEND, IntegerType()).add(PARTITION, IntegerType())
         return {"format": AVRO, "schema": schema, "avroSchema": self._avro_schema, **STRICT_FILES}
 
-    def _load(self, appends: Sequence[int]) -> DataFrame:
-        folders = [self._append_folder(number) for number in appends]
-        for folder in folders:
-            # Avro readers take a file that is cut short for a complete one, so sizes are checked here.
+    def _check_sizes(self, appends: Sequence[int]) -> None:
+        """Refuse files that are cut short, which Avro readers take for complete ones."""
+        for folder in map(self._append_folder, appends):
             if folder.size() - (folder / _MANIFEST).size() != folder.read_json(_MANIFEST)["bytes"]:
                 raise OSError(f"the files in {folder.path} are not as they were written")
-        paths = [folder.path for folder in folders]
+
+    def _bytes_before(self, number: int) -> int:
+        """The size, as they were written, of all appends before one, with their manifests."""
+        if not number:
+            return 0
+        previous = self._append_folder(number - 1)
+        manifest = previous.read_json(_MANIFEST)
+        return manifest.get("bytes_before", 0) + manifest["bytes"] + (previous / _MANIFEST).size()
+
+    def _load(self, appends: Sequence[int]) -> DataFrame:
+        paths = [self._append_folder(number).path for number in appends]
         return self._typed(self.folder.spark.read.load(paths, basePath=self._records.path, **self._source()))
 
     def _typed(self, records: DataFrame) -> DataFrame:
@@ -176,8 +190,8 @@ class AvroTopic:
         return end.next_append
 
     def _publish(self, draft: Folder, end: _End, ends: list[int] | None) -> None:
-        manifest = {"starts": end.next_offsets, "ends": ends, "history": end.history, "bytes": draft.size()}
-        draft.publish_json(_MANIFEST, manifest)
+        sizes = {"bytes": draft.size(), "bytes_before": self._bytes_before(end.next_append)}
+        draft.publish_json(_MANIFEST, {"starts": end.next_offsets, "ends": ends, "history": end.history, **sizes})
         self._records.create()
         draft.publish_as(self._append_folder(end.next_append))
 

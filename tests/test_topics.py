@@ -1,6 +1,7 @@
 """Avro topics, the schema registry and named streams."""
 
 import hashlib
+import os
 from contextlib import nullcontext
 from datetime import UTC, datetime
 from pathlib import Path
@@ -13,6 +14,7 @@ from lastknown import NamedStream, SchemaRegistry, Topics
 from lastknown.errors import AlreadyExists, BadName, UnfitSchema
 from lastknown.functions.avro_schema import write_schema
 from lastknown.session import small_frame
+from lastknown.sources.folders import Folder
 from lastknown.sources.topics import AvroTopic
 from lastknown.streaming.runner import FolderSink, run_to_end, running
 from tests.compare import rows_of
@@ -153,3 +155,32 @@ def test_a_damaged_file_fails_the_read(spark, topics, damage):
     file.write_bytes(damage(file.read_bytes()))
     with pytest.raises((OSError, Py4JJavaError), match="not as they were written|FAILED_READ_FILE"):
         topic.read().collect()
+
+
+def test_a_read_opens_few_manifests_and_still_notices_old_damage(spark, topics, monkeypatch):
+    topic = topics.create("tanks", StructType.fromDDL(COLUMNS), partitions=1)
+    for number in range(5):
+        topic.append(readings(spark, [number]), ["n"])
+    opened, read_json = [], Folder.read_json
+    monkeypatch.setattr(Folder, "read_json", lambda folder, name: opened.append(name) or read_json(folder, name))
+    assert topic.read().count() == 5
+    assert len(opened) == 2
+
+    # The oldest file is cut short on purpose, and a later append must not make that size the expected one.
+    oldest = min(Path(topic.folder.path).rglob("*.avro"))
+    oldest.write_bytes(oldest.read_bytes()[:-30])
+    topic.append(readings(spark, [5]), ["n"])
+    with pytest.raises(OSError, match="append_no=1 are not as they were written"):
+        topic.read()
+
+
+def test_a_stream_takes_appends_that_lie_years_apart_once_each(spark, topics, folder):
+    topic = topics.create("tanks", StructType.fromDDL(COLUMNS), partitions=1)
+    topic.append(readings(spark, [0]), ["n"])
+    (file,) = Path(topic.folder.path).rglob("*.avro")
+    os.utime(file, (datetime(2020, 1, 1, tzinfo=UTC).timestamp(),) * 2)
+    for number in (1, 2):
+        topic.append(readings(spark, [number]), ["n"])
+        sink = FolderSink(topic.stream(), folder / "copy")
+        run_to_end(sink.start())
+    assert rows_of(sink.read().select("log_offset")) == [(0,), (1,), (2,)]
