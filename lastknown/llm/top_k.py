@@ -9,10 +9,17 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lastknown.llm.batches import matrix
+from lastknown.session import shuffle_width
 
-# A task searches about this many candidates for about this many queries.
-TILE_CANDIDATES = 8_192
-TILE_QUERIES = 4_096
+# A tile holds up to about this many candidates and queries, which bounds its time,
+# and on each side up to about this many components, which bounds its memory.
+TILE_CANDIDATES = 65_536
+TILE_QUERIES = 16_384
+TILE_COMPONENTS = 2**22
+
+# To give each task a few tiles, they shrink as far as to this many candidates.
+TILES_PER_TASK = 4
+MIN_TILE_CANDIDATES = 8_192
 
 # Within a task, so many queries meet so many candidates at a time, and so many dimensions are added up in one step.
 QUERIES_AT_ONCE = 128
@@ -48,8 +55,9 @@ def search_top_k(queries: DataFrame, candidates: DataFrame, k: int) -> DataFrame
     """
     if k < 1:
         raise ValueError("k must be positive")
-    query_blocks = max(math.ceil(queries.count() / TILE_QUERIES), 1)
-    candidate_blocks = max(math.ceil(candidates.count() / TILE_CANDIDATES), 1)
+    extent = F.count("*"), F.zeroifnull(F.max(F.size("embedding")))
+    counts, dimensions = zip(*(side.agg(*extent).first() for side in (queries, candidates)))
+    query_blocks, candidate_blocks = tile_grid(*counts, max(dimensions), shuffle_width(candidates.sparkSession))
     asking = _dealt(queries, "row", query_blocks, "column", candidate_blocks).withColumn("is_query", F.lit(True))
     offered = _dealt(candidates, "column", candidate_blocks, "row", query_blocks).withColumn("is_query", F.lit(False))
 
@@ -62,6 +70,18 @@ def search_top_k(queries: DataFrame, candidates: DataFrame, k: int) -> DataFrame
     return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
 
 
+def tile_grid(queries: int, candidates: int, dimensions: int, tasks: int) -> tuple[int, int]:
+    """Into how many blocks to deal the queries and the candidates. The result of a search does not depend on it.
+
+    Each side is shuffled once for every block of the other, so tiles are as large as keeps all tasks busy.
+    """
+    fitting = math.ceil(TILE_COMPONENTS / max(dimensions, 1))
+    query_blocks = max(math.ceil(queries / min(TILE_QUERIES, fitting)), 1)
+    needed = candidates / min(TILE_CANDIDATES, fitting)
+    useful = min(candidates / MIN_TILE_CANDIDATES, TILES_PER_TASK * tasks / query_blocks)
+    return query_blocks, math.ceil(max(needed, useful, 1))
+
+
 def _dealt(vectors: DataFrame, own: str, blocks: int, across: str, other_blocks: int) -> DataFrame:
     """The usable vectors, each in one block of its own side and once for every block of the other side."""
     rows = vectors.select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<long>"))

@@ -3,7 +3,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from lastknown.llm import top_k
-from lastknown.llm.top_k import search_top_k
+from lastknown.llm.top_k import search_top_k, tile_grid
 from lastknown.llm.vectors import quantized
 from lastknown.session import small_frame
 from tests.llm.made_up import with_clutter
@@ -29,6 +29,24 @@ def test_pruned_search_equals_brute_force_with_ties_and_huge_scores(spark, monke
     assert sorted(found.collect()) == list(brute_force(rows[::50], rows, 5))
 
 
+def test_a_few_long_vectors_make_the_tiles_small_and_leave_the_result_exact(spark, monkeypatch):
+    monkeypatch.setattr(top_k, "TILE_COMPONENTS", 4_000)
+    random = np.random.default_rng(1)
+    rows = [(number, random.integers(-9, 10, 4 if number % 40 else 500).tolist()) for number in range(100)]
+    assert tile_grid(10, 100, 500, tasks=8) == (2, 13)
+    found = search_top_k(vectors(spark, rows[::10]), vectors(spark, rows), 5)
+    assert sorted(found.collect()) == list(brute_force(rows[::10], rows, 5))
+
+
+@pytest.mark.parametrize("dimensions", [64, 4_096])
+@pytest.mark.parametrize("candidates", [10**7, 10**9])
+def test_tiles_fit_a_task_and_reach_all_tasks(candidates, dimensions):
+    queries = candidates // 50
+    query_blocks, candidate_blocks = tile_grid(queries, candidates, dimensions, tasks=1_000)
+    assert max(queries / query_blocks, candidates / candidate_blocks) * dimensions <= top_k.TILE_COMPONENTS
+    assert query_blocks * candidate_blocks >= 1_000
+
+
 def test_odd_and_repeated_rows_and_fewer_candidates_than_wanted(spark):
     usable = [(1, [1.0, -0.001]), (2, [0.5]), (3, []), (4, [-1.0, 0.0, 2.0])]
     ignored = [(None, [1.0]), (5, None), (6, [None]), (7, [float("nan")]), (8, [float("inf")]), (9, [1e30])]
