@@ -245,12 +245,13 @@ class SensorTable(StoredTable):
     """A table of rows about sensors that is updated by appending, so a batch costs what the batch holds.
 
     ``merge`` turns the rows of several segments into the current rows, in whatever order they come. Each appended
-    frame must be merged already. Large segments are bucketed by sensor, so that a lookup opens one file of each.
+    frame must be merged already. Large segments are bucketed by sensor, and a lookup opens one bucket of each.
     """
 
     def __init__(self, folder: Folder, schema: StructType, merge: Callable[[DataFrame], DataFrame]):
         super().__init__(folder, schema)
         self.merge = merge
+        self._last_size = 0
 
     def read(self, segments: Sequence[Segment] | None = None) -> DataFrame:
         """The merged rows of the table as it is now, or as it was when it had these segments."""
@@ -274,13 +275,19 @@ class SensorTable(StoredTable):
 
         return self._merged(self._scan(segments, their_buckets).join(sensors, SENSOR_ID), segments)
 
+    def stage(self, rows: DataFrame, *split_by: str) -> Segment:
+        """A backlog comes in batches of like size. After a large one, the next is bucketed as it is written."""
+        segment = self._stage_for_size(self._last_size, rows, *split_by)
+        self._last_size = segment.size
+        return segment
+
     def _merged(self, rows: DataFrame, segments: Sequence[Segment]) -> DataFrame:
         return self.merge(rows) if len(segments) > 1 else rows
 
     def _due_for_folding(self, segments: list[Segment]) -> list[Segment]:
         """Fold segments of similar size only, so that small batches never cause a rewrite of the whole table."""
         if len(segments) <= MAX_SEGMENTS:
-            return [each for each in segments if each.size > FULL_SEGMENT_BYTES and not each.buckets]
+            return [each for each in segments if each.size > FULL_SEGMENT_BYTES * max(each.buckets, 1)]
         due: list[Segment] = []
         for segment in sorted(segments, key=lambda each: each.size):
             if len(due) < 2 or segment.size <= 2 * sum(each.size for each in due):
@@ -288,14 +295,18 @@ class SensorTable(StoredTable):
         return due
 
     def _fold(self, segments: Sequence[Segment]) -> Segment:
-        size = sum(segment.size for segment in segments)
-        rows = self._merged(self.scan(segments), segments)
+        return self._stage_for_size(sum(each.size for each in segments), self._merged(self.scan(segments), segments))
+
+    def _stage_for_size(self, size: int, rows: DataFrame, *split_by: str) -> Segment:
         if size <= FULL_SEGMENT_BYTES:
-            return self.stage(rows)
+            return super().stage(rows, *split_by)
         buckets = math.ceil(4 * size / FULL_SEGMENT_BYTES)
-        bucketed = rows.repartition(buckets, SENSOR_ID).withColumn("sensor_bucket", _bucket(F.col(SENSOR_ID), buckets))
-        segment = self.stage(bucketed.sortWithinPartitions("sensor_bucket", SENSOR_ID), "sensor_bucket")
-        return replace(segment, buckets=buckets)
+        # Rebalancing gives a bucket several tasks if the rows turn out to be far more than ``size``.
+        spread = rows.hint("rebalance", buckets, SENSOR_ID)
+        bucketed = spread.withColumn("sensor_bucket", _bucket(F.col(SENSOR_ID), buckets))
+        segment = super().stage(bucketed.sortWithinPartitions("sensor_bucket", SENSOR_ID), "sensor_bucket", *split_by)
+        # Without rows there is no bucket folder, and so no column for a scan to filter on.
+        return replace(segment, buckets=buckets) if self._written[segment.name].names() else segment
 
 
 def _bucket(sensor_id: Column, buckets: int) -> Column:

@@ -1,6 +1,6 @@
 """Stored tables: whole batches, repeated batches, folding, buckets and replaced days."""
 
-from datetime import date
+from datetime import date, timedelta
 
 import pytest
 from pyspark.sql import functions as F
@@ -13,6 +13,7 @@ from lastknown.sources.dataset import DRONES, Dataset
 from lastknown.sources.latest_table import LatestTable
 from lastknown.sources.seen import DistinctTable, OffsetSet
 from lastknown.sources.tables import Batch, DailyTable, StoredTable
+from lastknown.streaming.activity import SilenceAlerts
 from tests.compare import rows_of
 from tests.logs import at, drone_log, plan_of
 
@@ -90,6 +91,43 @@ def test_a_lookup_reads_one_bucket_of_a_large_table(spark, folder, large_log, mo
     assert table.read().count() == 20_000
 
 
+def test_the_later_batches_of_a_backlog_are_written_once(spark, folder, large_log, monkeypatch):
+    monkeypatch.setattr(tables, "FULL_SEGMENT_BYTES", 400_000)
+    table = LatestTable.for_log(folder, large_log)
+    table.upsert(large_log)
+    written = len((folder / "data").names())
+    newer = large_log.withColumns({"log_offset": F.col("log_offset") + 50_000, "altitude": -F.col("altitude")})
+    table.upsert(newer)
+    assert len((folder / "data").names()) == written + 1
+    assert [segment.buckets > 4 for segment in table.store.segments()] == [True, True]
+
+    table.upsert(newer.limit(0))
+    wanted = newer.where("sensorID = 's7'")
+    assert rows_of(table.lookup("s7")) == rows_of(table.lookup_all(wanted)) == rows_of(latest_by_offset(wanted))
+    assert rows_of(table.read()) == rows_of(latest_by_offset(newer))
+
+
+def test_a_burst_gets_as_many_buckets_as_its_own_size_needs(spark, folder, large_log, monkeypatch):
+    monkeypatch.setattr(tables, "FULL_SEGMENT_BYTES", 100_000)
+    table = LatestTable.for_log(folder, large_log)
+    table.upsert(large_log.where("log_offset < 2500"))
+    table.upsert(large_log)
+    assert all(segment.size <= 100_000 * segment.buckets for segment in table.store.segments())
+    assert rows_of(table.read()) == rows_of(latest_by_offset(large_log))
+
+
+def test_folding_small_segments_keeps_the_withdrawal_of_an_alert_in_a_large_one(spark, folder, large_log, monkeypatch):
+    monkeypatch.setattr(tables, "MAX_SEGMENTS", 2)
+    time = F.lit("2025-03-01").cast("timestamp_ntz")
+    alerts = SilenceAlerts(large_log.withColumn("appended_at", time), folder, timedelta(hours=1)).alerts
+    raised = large_log.select("sensorID", time.alias("silent_since"), F.when(F.lit(False), time).alias("resumed_at"))
+    alerts.append(raised)
+    for number in range(2):
+        alerts.revise(raised.where(F.col("sensorID") == f"s{number}"), raised.limit(0), Batch("main", number))
+    assert len(alerts.segments()) == 2
+    assert alerts.read().count() == 19_998
+
+
 def test_running_a_day_again_replaces_only_that_day_and_frees_its_files(spark, folder, tmp_path, monkeypatch):
     def rows(*pairs):
         return small_frame(spark, [(date(2025, 3, day), text) for day, text in pairs], "day date, text string")
