@@ -28,6 +28,10 @@ _DEFAULTS_FOR_LOCAL_FILES = {
     )
 }
 
+# An idle job would list its input a hundred times a second, which remote storage throttles or charges for.
+# Unlike an interval, this pause never slows down a backlog.
+_DEFAULTS_FOR_REMOTE_FILES = {"spark.sql.streaming.pollingDelay": "1s"}
+
 # Jobs start one at a time, since that touches the session's settings and sets up PySpark's way back into Python.
 _start_lock = threading.RLock()
 
@@ -117,7 +121,8 @@ def _start(
     """A job copies the session's settings as it starts, so its own are taken back right afterwards."""
     writer = writer.queryName(f"{folder.path}#{job}").trigger(processingTime=interval)
     settings = folder.spark.conf
-    wanted = {**_DEFAULTS, **(_DEFAULTS_FOR_LOCAL_FILES if folder.is_local() else {}), **defaults}
+    for_storage = _DEFAULTS_FOR_LOCAL_FILES if folder.is_local() else _DEFAULTS_FOR_REMOTE_FILES
+    wanted = {**_DEFAULTS, **for_storage, **defaults}
     with _start_lock:
         own = {key: value for key, value in wanted.items() if settings.get(key, None) is None} | dict(overrides)
         before = {key: settings.get(key, None) for key in own}

@@ -1,4 +1,4 @@
-"""A small batch with a late record reads only a small part of the large tables that its job has built."""
+"""A job costs what arrives: a small batch reads a small part of its large tables, and an idle job pauses."""
 
 from datetime import timedelta
 
@@ -7,12 +7,13 @@ from pyspark.sql import functions as F
 
 from lastknown.functions.clock import HOUR, moment
 from lastknown.sources import tables
+from lastknown.sources.folders import Folder
 from lastknown.sources.latest_table import LatestTable
 from lastknown.sources.logs import ParquetLog
 from lastknown.streaming.activity import ExpiringLatest, Flights, SilenceAlerts
 from lastknown.streaming.lookups import LookupService
 from lastknown.streaming.resends import UniqueReadings
-from lastknown.streaming.runner import run_to_end
+from lastknown.streaming.runner import run_to_end, start_job
 from lastknown.streaming.summaries import GroupTotals
 from tests.logs import START
 
@@ -69,3 +70,17 @@ def test_a_small_batch_reads_a_small_part(spark, folder, monkeypatch, name):
     records(late_and_new).write.parquet(log.path, mode="append")
     run_to_end(query := job.start())
     assert 0 < rows_read_by(query, spark) < RECORDS / 5
+
+
+def test_an_idle_job_on_remote_storage_pauses_without_changing_the_session(spark, folder, monkeypatch):
+    monkeypatch.setattr(Folder, "is_local", lambda _: False)
+    setting, pauses = "spark.sql.streaming.pollingDelay", []
+    log = folder / "log"
+    records(spark.range(1)).write.parquet(log.path)
+
+    def note_pause(rows, _):
+        pauses.append(rows.sparkSession.conf.get(setting))
+
+    run_to_end(start_job(ParquetLog(log).stream(), folder / "job", note_pause))
+    assert pauses == ["1s"]
+    assert spark.conf.get(setting, None) is None
