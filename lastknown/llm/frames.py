@@ -1,6 +1,8 @@
 """DataFrame steps that stay balanced when one group holds a large share of all rows."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -9,10 +11,23 @@ from lastknown.session import shuffle_width
 from lastknown.sources.folders import work_folder
 from lastknown.sources.tables import saved
 
+_scratch: ContextVar[ExitStack | None] = ContextVar("scratch", default=None)
+
 
 def stored(rows: DataFrame, label: str) -> DataFrame:
     """Compute rows once into Parquet in the shared folder, and read them back without their lineage."""
-    return saved(rows, work_folder(rows.sparkSession, label))
+    folder = work_folder(rows.sparkSession, label)
+    if scratch := _scratch.get():
+        scratch.enter_context(folder)
+    return saved(rows, folder)
+
+
+@contextmanager
+def scratch_space() -> Iterator[None]:
+    """Remove, when the block ends, the working tables that were ``stored`` during it. Write results inside it."""
+    with ExitStack() as scratch:
+        scratch.callback(_scratch.reset, _scratch.set(scratch))
+        yield
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -37,15 +52,17 @@ def with_group_totals(
     return salted.join(groups.withColumn("_salt", F.explode("_salt")), [*keys, "_salt"]).drop("_salt")
 
 
-def with_shuffled_offsets(rows: DataFrame, group: str, identity: str, amount: str, seed: int) -> DataFrame:
+def with_shuffled_offsets(
+    rows: DataFrame, group: str, identity: str, amount: str, seed: int, tier: Column | int = 0
+) -> DataFrame:
     """Lay each group's rows end to end in a seeded random order, and add ``offset``: the amount before each row.
 
     ``identity`` must be unique within a group. The order is cut into lanes that are summed side by side, so no task
-    holds a whole group, and the result does not depend on the number of lanes.
+    holds a whole group, and the result does not depend on the number of lanes. Rows of a lower ``tier`` come first.
     """
     lane_bits = shuffle_width(rows.sparkSession).bit_length() + 1
     laid = rows.withColumn("_lot", F.xxhash64(F.lit(seed), group, identity))
-    laid = laid.withColumn("_lane", F.shiftright("_lot", 64 - lane_bits))
+    laid = laid.withColumn("_lane", F.shiftright("_lot", 64 - lane_bits) + tier * 2**lane_bits)
 
     def before(value: str, keys: list[str], order: list[str]) -> Column:
         so_far = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)

@@ -6,13 +6,25 @@ from pyspark.sql import functions as F
 
 from lastknown.llm import sieve
 from lastknown.llm.components import connected_components, local_roots
-from lastknown.llm.frames import with_group_totals, with_shuffled_offsets
+from lastknown.llm.frames import scratch_space, stored, with_group_totals, with_shuffled_offsets
 from lastknown.llm.sieve import Sieve
 from lastknown.llm.words import Words
 from lastknown.session import small_frame
+from lastknown.sources.folders import Folder
 from tests.llm.made_up import smallest_reachable
 
 
+def test_scratch_space_frees_just_the_tables_stored_within_it_also_after_a_failure(spark):
+    def stored_file():
+        return Folder(spark, stored(spark.range(1), "numbers").inputFiles()[0])
+
+    before = stored_file()
+    with pytest.raises(InterruptedError), scratch_space():
+        within = stored_file()
+        raise InterruptedError
+    assert [file.exists() for file in (before, within, stored_file())] == [True, False, True]
+
+
 def test_group_totals_reach_every_row_of_a_hot_group(spark):
     rows = spark.range(300).withColumn("key", F.when(F.col("id") < 100, -1).otherwise(F.col("id")))
     totals = with_group_totals(rows, ["key"], "id", F.col("n") > 1, n=F.count("*"), last=F.max("id"))
