@@ -18,6 +18,9 @@ MAX_BROADCAST_SOURCES = 100_000
 # Shards grow beyond their wanted size rather than beyond this number of tasks and files.
 MAX_SHARDS = 2**18
 
+# A document that holds more than this share of its source is too coarse a step towards the source's target.
+COARSE_SHARE = 1 / 256
+
 
 @dataclass(frozen=True)
 class Mixture:
@@ -66,9 +69,9 @@ def mix_sources(
 
     No target exceeds ``max_repeats`` times its source; the excess is shared among the other sources by weight. Each
     source is laid out in a seeded random order, again and again, up to its target. Documents stay whole, so a source
-    is within half a document of its target, and its documents' copies differ by one at most. That stream is cut into
-    blocks of ``block_words``. A splitting tree divides the sources' block quotas among shards of about
-    ``shard_words``; each shard draws its own blocks from a permutation of them, and shuffles its documents.
+    is within half a document, as a rule a short one, of its target, and its documents' copies differ by one at most.
+    That stream is cut into blocks of ``block_words``. A splitting tree divides the sources' block quotas among shards
+    of about ``shard_words``; each shard draws its own blocks from a permutation of them, and shuffles its documents.
 
     The result depends on the rows and the seed only. A null source is a source, and a null or negative weight is 0.
     Null and empty texts have no words and are never drawn. Null IDs are allowed. Rows that are equal in ``doc_id``,
@@ -87,7 +90,7 @@ def mix_sources(
     pools = sources.select(_source_key().alias("source_key"), "pool", "source_size", "target")
     pools = F.broadcast(pools) if count <= MAX_BROADCAST_SOURCES else pools
     pooled = sized.join(pools, F.col("document.source_key") == F.col("source_key"))
-    laid = with_shuffled_offsets(pooled, "pool", "document", "words", seed)
+    laid = with_shuffled_offsets(pooled, "pool", "document", "words", seed, _tier(seed))
 
     quotas = sources.select("pool", F.ceil(F.col("target") / block_words).alias("quota"))
     shards = min(max(math.ceil((total or 0) / shard_words), 1), MAX_SHARDS)
@@ -130,6 +133,19 @@ def _targets(sized: DataFrame, weight: Callable[[Column], Column], share: float,
     return levelled.select("source", "source_size", "weight", target.alias("target"), pool.alias("pool"))
 
 
+def _tier(seed: int) -> Column:
+    """Move coarse documents towards the ends of their source's order, so that its target falls among fine ones.
+
+    A document goes to the front with the chance that the last, partial pass takes it, unless its size leaves no choice.
+    """
+    share = F.try_divide("words", "source_size")
+    last_pass = F.try_divide("target", "source_size") % 1
+    chance = F.when(share > F.least(last_pass, 1 - last_pass), F.round(last_pass)).otherwise(last_pass)
+    coin = F.shiftrightunsigned(F.xxhash64("document", F.lit(seed)), 11) / 2.0**53
+    distance = F.greatest(F.ceil(F.log2(share / COARSE_SHARE)), F.lit(0))
+    return F.when(coin < chance, -distance).otherwise(distance)
+
+
 def _positions() -> Column:
     """Where the middle of a document lies in its source's stream, for each time that it lies before the target."""
     middle = F.col("offset") + F.col("words") / 2

@@ -54,6 +54,14 @@ def test_sources_reach_their_capped_targets_in_well_mixed_shards(spark):
     assert Counter(again.shards().collect()) == Counter(mixed) and not runs_python(mixture.shards())
 
 
+def test_a_long_document_does_not_throw_its_source_off_target(spark):
+    lengths = [400, *[10] * 60]
+    rows = [(100 * source + n, "word " * size, str(source)) for source in range(12) for n, size in enumerate(lengths)]
+    report = mix_sources(corpus(spark, rows), cycling_weight, share=0.9).report()
+    sources = report.groupBy(F.floor(F.col("doc_id") / 100), "target").agg(F.sum(F.col("size") * F.col("copies")))
+    assert [abs(taken - target) <= 5 for _, target, taken in sources.collect()] == [True] * 12
+
+
 def test_odd_long_and_repeated_rows_with_clashing_columns(spark):
     rows = [(number, text, "odd") for number, text in enumerate(ODD_TEXTS)]
     rows += [(None, "a b", "odd"), (9, "c", "odd"), (9, "c", "odd"), (9, "d " * 300_000, "odd"), (10, "", "wordless")]
