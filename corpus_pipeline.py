@@ -1,28 +1,40 @@
-"""From raw documents to packed training sequences: filter, deduplicate, mix and pack."""
+"""From raw documents to packed training sequences: filter, deduplicate, mix and pack.
+
+Every stage reads whole texts, however long, turns an empty table into an empty one, and leaves out any column beyond
+``DOCUMENT_COLUMNS``. Nulls in ``lang``, ``source`` and ``n_chars`` are carried along.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lastknown.llm import jobs
 from lastknown.llm.corpus import read_table
-from lastknown.llm.frames import stored
+from lastknown.llm.frames import scratch_space
 from lastknown.llm.line_dedup import remove_repeated_lines
 from lastknown.llm.minhash_dedup import drop_near_duplicates
 from lastknown.llm.mixing import mix_sources
 from lastknown.llm.packing import pack_documents
 from lastknown.llm.toxicity import drop_toxic, fit_toxicity
+from lastknown.sources.folders import work_folder
+from lastknown.sources.tables import saved
 
 DOCUMENT_COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
 
 def without_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that a model fitted on the folder's labels rejects."""
+    """Drop the documents that a model fitted on the folder's labels rejects.
+
+    Only the text decides, so repeated rows stay or go together. A null text is scored as an empty one.
+    """
     model = fit_toxicity(docs, read_table(spark, sf_dir, "labels"))
     return drop_toxic(docs.select(DOCUMENT_COLUMNS), model, jobs.TOXIC_FROM)
 
 
 def without_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Delete later copies of runs of lines, and drop the documents of which that leaves nothing."""
+    """Delete later copies of runs of lines, and drop the documents of which that leaves nothing.
+
+    Texts that came in null or empty stay. A null ID counts as the earliest, and repeated rows each get the same result.
+    """
     is_changed = F.size("removed_lines") > 0
     n_chars = F.when(is_changed, F.length("text")).otherwise(F.col("n_chars"))
     cleaned = remove_repeated_lines(docs).where(~is_changed | F.col("text").rlike(r"\S"))
@@ -30,17 +42,26 @@ def without_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group whose five-word shingles are at least 80% alike."""
+    """Keep the first document of each group whose five-word shingles are at least 80% alike.
+
+    The smallest ID is the first, with all its rows. Rows with a null ID or without words always stay.
+    """
     return drop_near_duplicates(docs.select(DOCUMENT_COLUMNS))
 
 
 def mixed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Leave out and repeat documents until the sources have their weights, in shuffled shards."""
+    """Leave out and repeat documents until the sources have their weights, in shuffled shards.
+
+    Null is a source and an ID like any other. Texts without words are never drawn, and repeated rows go together.
+    """
     return mix_sources(docs, jobs.cycling_weight).shards().select(DOCUMENT_COLUMNS)
 
 
 def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Pack the documents in the shuffled order in which they are stored, and return the pieces with their IDs."""
+    """Pack the documents in the shuffled order in which they are stored, and return the pieces with their IDs.
+
+    Every row is packed, also a repeated one or one with a null ID. A null or empty text is just the end token.
+    """
     return pack_documents(docs, jobs.PACKING_TOKENIZER, jobs.END_OF_DOCUMENT, jobs.CONTEXT_TOKENS, order_by=None)
 
 
@@ -54,8 +75,12 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Run all stages on the folder's documents. Each result is stored in the shared folder and read by the next."""
+    """Run all stages on the folder's documents. Each result is stored in the shared folder and read by the next.
+
+    The stages' results stay there. A stage's working tables are removed as soon as its result is written.
+    """
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir), name)
+        with scratch_space():
+            docs = saved(stage(spark, docs, sf_dir), work_folder(spark, name))
     return docs

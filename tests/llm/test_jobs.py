@@ -13,6 +13,7 @@ import pytest
 import corpus_pipeline
 from lastknown.llm import jobs
 from tests.compare import assert_matches_sql, sql_over
+from tests.llm.made_up import documents, prose, with_clutter
 from tests.llm.plain_tokens import plain_ids
 
 
@@ -114,3 +115,16 @@ def test_the_pipeline_takes_empty_tables_nulls_and_repeated_rows(spark, tmp_path
     spark.createDataFrame(rows, columns).selectExpr("*", "1 AS kept").write.parquet(f"{tmp_path}/documents.parquet")
     spark.createDataFrame([], "doc_id long, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
     assert [piece[:3] for piece in corpus_pipeline.run(spark, str(tmp_path)).collect()] == [(2, 0, 3)] * len(rows[2:])
+
+
+@pytest.mark.parametrize("name, stage", corpus_pipeline.STAGES)
+def test_each_stage_alone_takes_odd_long_and_repeated_rows_with_clashing_columns(spark, tmp_path, name, stage):
+    texts = [(None, "a b"), (1, None), (2, ""), (3, "c d"), (3, "c d"), (4, prose(0, 50_000))]
+    docs = documents(spark, [(*row, None, None, None) for row in texts], "lang string, source string, n_chars long")
+    docs.selectExpr("doc_id", "0 AS toxic").write.parquet(f"{tmp_path}/labels.parquet")
+    result = stage(spark, with_clutter(docs, "toxic", "removed_lines", "kept", "shard", "section"), str(tmp_path))
+    if name == "packing":
+        assert Counter(piece.doc_id for piece in result.where("start = 0").collect()) == Counter(n for n, _ in texts)
+    else:
+        assert result.dtypes == docs.dtypes
+        assert Counter(result.collect()) == Counter(row for row in docs.collect() if row.text or name != "mixing")
