@@ -41,7 +41,10 @@ def cycling_weight(source: Column) -> Column:
 
 
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The secrets of each document as ``kind:start:end``, with counts and a digest of those of a known shape."""
+    """The secrets of each document as ``kind:start:end``, with counts and a digest of those of a known shape.
+
+    A known shape's span is its whole match, so that of an assignment runs from its name to the end of its value.
+    """
 
     def of_kinds(*kinds: str) -> Column:
         return F.filter("secrets", lambda span: span["kind"].isin(*kinds))
@@ -49,7 +52,7 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     def listed(spans: Column) -> Column:
         return F.array_join(F.transform(spans, lambda at: F.concat_ws(":", at["kind"], at["start"], at["end"])), ",")
 
-    return find_secrets(read_table(spark, data_dir, "documents")).select(
+    return find_secrets(read_table(spark, data_dir, "documents"), whole_matches=True).select(
         "doc_id",
         *(F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in SHAPE_KINDS),
         F.sha2(listed(of_kinds(*SHAPE_KINDS)), 256).alias("base_sha256"),

@@ -51,10 +51,12 @@ def find_secrets(
     classes: Sequence[CharacterClass] = CHARACTER_CLASSES,
     allow_list: Sequence[str] = ALLOW_LIST,
     text: str = "text",
+    whole_matches: bool = False,
 ) -> DataFrame:
     """Add ``secrets``: a list of (``kind``, ``start``, ``end``) in code points, with the end exclusive.
 
-    Every match of a known shape is reported; for an assignment, the span is the assigned value. Beyond those, each
+    Every match of a known shape is reported. For an assignment, the span is the assigned value; with ``whole_matches``
+    it starts at the name, such as ``password``. Only the value counts towards the least length. Beyond those, each
     run of a character class is a candidate. It is reported if a window sliding over it reaches the class's Shannon
     entropy, unless it lies within a reported span or within a candidate in which an ``allow_list`` pattern is found.
 
@@ -62,7 +64,7 @@ def find_secrets(
     texts are scanned in linear time, row by row with no shuffle, so repeated rows stay repeated and an empty table
     stays empty. An existing ``secrets`` column is replaced.
     """
-    scanner = _Scanner(classes, allow_list)
+    scanner = _Scanner(classes, allow_list, whole_matches)
     spans = map_texts(text, lambda texts: [*map(scanner.spans, texts)], SPANS)
     return documents.withColumn("secrets", spans)
 
@@ -83,7 +85,8 @@ def window_entropies(candidate: bytes, window: int) -> Iterator[float]:
 
 
 class _Scanner:
-    def __init__(self, classes: Sequence[CharacterClass], allow_list: Sequence[str]):
+    def __init__(self, classes: Sequence[CharacterClass], allow_list: Sequence[str], whole_matches: bool):
+        self._whole_matches = whole_matches
         self._shapes = [(kind, re.compile(pattern.encode()), length) for kind, pattern, length in SHAPES]
         self._classes = [(each, re.compile(f"[{each.characters}]{{{each.window},}}".encode())) for each in classes]
         self._allowed = [re.compile(pattern.encode()) for pattern in allow_list]
@@ -95,7 +98,7 @@ class _Scanner:
         # One byte for each code point, so that offsets count code points. No pattern matches the replacement.
         flat = text.decode(errors="replace").encode("ascii", "replace")
         found = [
-            (kind, *match.span(pattern.groups))
+            (kind, *match.span(0 if self._whole_matches else pattern.groups))
             for kind, pattern, length in self._shapes
             for match in pattern.finditer(flat)
             if len(match[pattern.groups]) >= length

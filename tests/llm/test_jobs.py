@@ -54,7 +54,7 @@ def test_secret_spans_hold_all_matches_of_the_known_shapes(spark, sample_data, c
     assert len(rows) == len(corpus) and any(row.spans for row in rows)
     for row in rows:
         found = {
-            kind: [hit.span(1) for hit in re.finditer(pattern, corpus[row.doc_id]["text"]) if len(hit[1]) >= length]
+            kind: [hit.span() for hit in re.finditer(pattern, corpus[row.doc_id]["text"]) if len(hit[1]) >= length]
             for kind, (pattern, length) in shapes.items()
         }
         spans = sorted(((kind, *span) for kind in shapes for span in found[kind]), key=lambda span: span[1])
@@ -63,6 +63,21 @@ def test_secret_spans_hold_all_matches_of_the_known_shapes(spark, sample_data, c
         assert set(listed) <= set(row.spans.split(","))
 
 
+def test_an_assignment_is_spanned_from_its_name_and_judged_by_its_value(spark, tmp_path):
+    # These credentials are made up for the test.
+    cases = [
+        ("🦄 é PassWord = 'hunter2x' ok", (1, 0, 0), "assign:4:24"),
+        ("password=12345 apikey:123456", (1, 0, 0), "assign:15:28"),
+        ('token = "' + "0f" * 12 + '"', (1, 0, 1), "assign:0:33,hex:9:33"),
+        ("my_secret:AKIA" + "EXAMPLE0" * 2, (1, 1, 0), "assign:3:30,access:10:30"),
+        ("0f" * 12 + "api_key=token=abc", (1, 0, 1), "hex:0:25,assign:24:41"),
+        (None, (0, 0, 0), ""),
+    ]
+    documents(spark, enumerate(text for text, _, _ in cases)).write.parquet(f"{tmp_path}/documents.parquet")
+    expected = [(n, *counts, sha256(spans.encode()).hexdigest(), spans) for n, (_, counts, spans) in enumerate(cases)]
+    assert sorted(jobs.secret_spans(spark, str(tmp_path)).collect()) == expected
+
+
 def test_token_counts_equal_the_tokenizers(spark, sample_data, corpus):
     counts = {doc_id: len(plain_ids(jobs.COUNTING_TOKENIZER, row["text"])) for doc_id, row in corpus.items()}
     expected = [(n, len(corpus[n]["text"].encode()), count, count > 4096) for n, count in sorted(counts.items())]
